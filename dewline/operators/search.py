@@ -1,0 +1,22 @@
+"""Binary search in a sorted array column."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_at_or_below(
+    rows: DataFrame, name: str, sorted_array: str, value: str, max_length: int
+) -> DataFrame:
+    """Add column `name`: how many elements of `sorted_array` are at or below `value`.
+
+    Each halving is one projection, so the search stays in generated code and costs a row
+    log2(`max_length`) comparisons. A null array counts as empty.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_length.bit_length())):
+        step = 1 << bit
+        probe = f"get({sorted_array}, {name} + {step - 1})"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({probe} <= {value}, {step}, 0)"))
+    return rows
