@@ -1,8 +1,9 @@
 """Reading and writing JSON message bodies.
 
-Fields are parsed as variants and typed afterwards. Parsing straight into typed columns would
-blur distinctions that the jobs depend on: it reads the text "NaN" as a number, reads any value
-as text, and cannot tell a null field from a missing one.
+Parsing straight into typed columns is fast but blurs distinctions that the jobs depend on: it
+reads any value as text, ignores what follows the object, and cannot tell a null field from a
+missing one, or a mistyped field from broken JSON. So `parse_plain_body` does that only where it
+leaves no doubt, and `parse_body` reads any body exactly, into variants that are typed afterwards.
 """
 
 from __future__ import annotations
@@ -13,8 +14,20 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column types that a body schema may use, and the JSON type that each is sent as.
+JSON_TYPES = {
+    "int": "number",
+    "bigint": "number",
+    "double": "number",
+    "string": "string",
+    "boolean": "boolean",
+}
+
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
+# Text that the typed parser might have made of a value that was not text.
+_LIKE_ANOTHER_TYPE = r'\A(["\[]|(true|false|[-+.\dEe]+)\z)'
+
 # For each column type, the variant types that may be read as it. Objects and arrays never cast.
 _READABLE_AS = {
     "int": "= 'BIGINT'",
@@ -30,6 +43,35 @@ def body_text(body: Column | str) -> Column:
     return F.try_validate_utf8(body)
 
 
+def may_have_field(body: str, name: str) -> Column:
+    """A cheap test on the raw bytes that no body with this field fails, to spare parsing others.
+
+    A name of letters is either spelt out or written with Unicode escapes.
+    """
+    return F.expr(f"contains(string({body}), '{name}') or contains(string({body}), r'\\u')")
+
+
+def parse_plain_body(text: str, schema: Mapping[str, str]) -> Column:
+    """A struct of typed fields if the body is one flat, well-typed object without nulls or NaN.
+
+    For any other body the result is null.
+    """
+    flat = (
+        f"endswith({text}, '}}') "
+        f"and octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    )
+    fields = F.from_json(
+        F.expr(f"if({flat} and not contains({text}, 'null'), {text}, null)"),
+        ", ".join([*(f"`{name}` {kind}" for name, kind in schema.items()), "damaged string"]),
+        {**_PARSER_OPTIONS, "allowNonNumericNumbers": "false"},
+    )
+    certain = F.isnotnull(fields) & F.isnull(fields["damaged"])
+    for name, kind in schema.items():
+        if kind == "string":
+            certain &= ~F.coalesce(fields[name], F.lit("")).rlike(_LIKE_ANOTHER_TYPE)
+    return F.when(certain, fields)
+
+
 def parse_body(text: Column, fields: Iterable[str] | None = None) -> Column:
     """The top-level fields of a body as variants; null unless it is exactly one JSON object.
 

@@ -6,6 +6,7 @@ Both jobs replace whole partitions and expect to be the only writer of those whi
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from dewline.functions.clock import arrival_date
 from dewline.operators.decoding import to_telemetry, with_arrival_partition
 from dewline.sources.archive import read_archive
 from dewline.sources.envelopes import from_position
-from dewline.sources.sinks import clustered, replace_partitions, require_batch_table
-from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable
+from dewline.sources.sinks import clustered, require_batch_table
+from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable, replace_hours
 from dewline.storage import Files, materialize, write_and_read
 
+# Rows are dealt to files by a hash, so files are planned to be a little less than full.
+_FILL_FACTOR = 0.9
+
 
 def backfill(spark: SparkSession, archive: str, table: TelemetryTable, since: datetime) -> None:
     """Rebuild from the archive every hour from the one that holds `since` on.
@@ -29,7 +33,7 @@ def backfill(spark: SparkSession, archive: str, table: TelemetryTable, since: da
     first_hour = since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
     messages = read_archive(spark, archive, first_hour)
     rebuilt = to_telemetry(messages).withColumn("loaded_by", F.lit("backfill"))
-    _replace(table, clustered(rebuilt.select(table.read(spark).columns), PARTITION_COLUMNS))
+    replace_hours(clustered(rebuilt.select(table.read(spark).columns), PARTITION_COLUMNS), table)
 
     stored = table.read(spark).where(F.col("date_enqueued") >= arrival_date(F.lit(first_hour)))
     balance = (
@@ -46,46 +50,64 @@ def backfill(spark: SparkSession, archive: str, table: TelemetryTable, since: da
 def compact(
     spark: SparkSession,
     table: TelemetryTable,
-    where: str = "true",
+    into: TelemetryTable | None = None,
+    where: str | None = None,
     max_rows_per_file: int = 10_000_000,
 ) -> DataFrame:
     """Rewrite partitions into few files without their repeated rows, and report what changed.
 
-    `where` is a condition on the partition columns that picks the partitions. Each gets one file
-    per `max_rows_per_file` rows, but never more files than it had.
+    `where` is a condition on the partition columns that picks the partitions. Each gets about as few
+    files as `max_rows_per_file` allows.
 
-    The rows are first copied to a hidden folder of the table. If the job is interrupted while
-    partitions are swapped, that copy stays, and the next run merges it back in.
+    With `into`, the partitions replace those of that table and `table` is only read; a table that
+    a stream writes to can be compacted in no other way. In place, the rows are first copied to a
+    hidden folder of the table. If the job is interrupted while partitions are swapped, that copy
+    stays, and the next run merges it back in.
     """
     files = Files(spark)
-    require_batch_table(files, table.path)
     safety_copies = f"{table.path}/_compaction"
     unfinished = [
         folder
         for folder in files.glob(f"{safety_copies}/*")
         if files.exists(f"{folder}/rows/_SUCCESS") and not files.exists(f"{folder}/merged.json")
     ]
-    rows = table.read(spark).where(where).select("*", "_metadata.file_path")
+    if unfinished and (where or into):
+        raise RuntimeError("A compaction was interrupted; compact the whole table in place first")
+
+    sources = [table.read(spark).where(where or "true")]
+    sources += [spark.read.parquet(f"{folder}/rows") for folder in unfinished]
+    rows = reduce(DataFrame.unionByName, (s.select("*", "_metadata.file_path") for s in sources))
+    before = materialize(_sizes_before(rows))
+    distinct = rows.drop("file_path").distinct()
+
+    if into and into != table:
+        _rewrite(distinct, into, before, max_rows_per_file)
+    else:
+        require_batch_table(spark, table.path)
+        with files.staging_folder(safety_copies) as staging:
+            copy = write_and_read(distinct, f"{staging}/rows")
+            _rewrite(copy, table, before, max_rows_per_file)
     for folder in unfinished:
-        rows = rows.unionByName(spark.read.parquet(f"{folder}/rows").select("*", "_metadata.file_path"))
-    if unfinished and where != "true":
-        raise RuntimeError("A compaction was interrupted; compact the whole table to recover")
+        files.write_json(f"{folder}/merged.json", {"merged_at": datetime.now(UTC).isoformat()})
 
-    before = materialize(
-        _per_file(rows).agg(
-            F.expr("sum(count) as rows_before"), F.expr("count(1) as files_before")
-        )
+    after = _sizes_after((into or table).read(spark).where(where or "true"))
+    figures = ("rows_before", "rows_after", "devices", "last_time", "files_before", "files_after")
+    report = before.join(after, list(PARTITION_COLUMNS)).select(*PARTITION_COLUMNS, *figures)
+    return materialize(report)
+
+
+def _sizes_before(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*PARTITION_COLUMNS, "file_path")
+        .count()
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.expr("sum(count) as rows_before"), F.expr("count(1) as files_before"))
     )
-    with files.staging_folder(safety_copies) as staging:
-        distinct = write_and_read(rows.drop("file_path").distinct(), f"{staging}/rows")
-        _replace(table, _in_files(distinct, before, max_rows_per_file))
-    for folder in unfinished:
-        files.write_json(f"{folder}/merged.json", {"merged_at": datetime.now(UTC).isoformat()})
 
-    after = (
-        table.read(spark)
-        .where(where)
-        .groupBy(*PARTITION_COLUMNS, "device_id", "_metadata.file_name")
+
+def _sizes_after(stored: DataFrame) -> DataFrame:
+    return (
+        stored.groupBy(*PARTITION_COLUMNS, "device_id", "_metadata.file_name")
         .agg(F.expr("count(1) as count"), F.expr("max(enqueued_time) as last_time"))
         .groupBy(*PARTITION_COLUMNS)
         .agg(
@@ -95,35 +117,16 @@ def compact(
             F.expr("count(distinct file_name) as files_after"),
         )
     )
-    return materialize(
-        before.join(after, list(PARTITION_COLUMNS)).select(
-            *PARTITION_COLUMNS,
-            "rows_before",
-            "rows_after",
-            "devices",
-            "last_time",
-            "files_before",
-            "files_after",
-        )
-    )
-
 
-def _per_file(rows: DataFrame):
-    return rows.groupBy(*PARTITION_COLUMNS, "file_path").count().groupBy(*PARTITION_COLUMNS)
 
-
-def _in_files(rows: DataFrame, sizes: DataFrame, max_rows_per_file: int) -> DataFrame:
-    """Deal each partition's rows out to its files, sorted by device so that they compress well."""
-    file_count = f"least(ceil(rows_before / {max_rows_per_file}), files_before)"
+def _rewrite(rows: DataFrame, table: TelemetryTable, sizes: DataFrame, max_rows: int) -> None:
+    """Deal each partition's rows out to its files, so that many tasks share a crowded hour."""
+    file_count = F.expr(f"ceil(rows_before / {max_rows * _FILL_FACTOR}D)")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    dealt = (
         rows.join(sizes, list(PARTITION_COLUMNS))
-        .repartition(tasks, *PARTITION_COLUMNS, F.pmod(F.xxhash64(*rows.columns), F.expr(file_count)))
+        .repartition(tasks, *PARTITION_COLUMNS, F.pmod(F.xxhash64(*rows.columns), file_count))
         .select(rows.columns)
         .sortWithinPartitions(*PARTITION_COLUMNS, "device_id", "enqueued_time")
     )
-
-
-def _replace(table: TelemetryTable, rows: DataFrame) -> None:
-    replace_partitions(rows, table.path, PARTITION_COLUMNS)
-    rows.sparkSession.catalog.recoverPartitions(table.name)
+    replace_hours(dealt, table, maxRecordsPerFile=max_rows)

@@ -11,10 +11,14 @@ from dewline.functions.numeric import is_finite
 from dewline.protocol import MEASUREMENTS
 from dewline.storage import cached
 
-# Cells are a tenth of a standard deviation wide near the mean and widen outwards (by asinh). No
-# value lies more than sqrt(n) deviations out, so 10^18 readings still fit in this many cells.
+# Cells are a tenth of a standard deviation wide in the middle and widen outwards (by asinh). If
+# spikes inflate the deviation so that few cells are occupied, the grid zooms in. No value lies
+# more than sqrt(n) deviations out, so even 10^18 readings stay within the bound on the cells.
 _CELLS_PER_UNIT = 10
-_MAX_CELLS = 200_000
+_ZOOMS = (1, 1e3, 1e6)
+_ENOUGH_CELLS = 100
+_MAX_CELLS = 600_000
+_NEGLIGIBLE_GAIN = 1e-3
 _RESTARTS = 40
 _MAX_PASSES = 200
 
@@ -46,10 +50,10 @@ def find_regimes(readings: DataFrame, k: int = 4, tolerance: float = 0.003, seed
             member_means = clusters[:, :2]
             if len(clusters) < k:
                 centres = np.vstack([member_means, _farthest_point(points, member_means, k)])
-            elif np.linalg.norm(member_means - centres, axis=1).max() > tolerance:
-                centres = member_means
-            else:
+            elif _is_settled(centres, clusters, tolerance):
                 break
+            else:
+                centres = member_means
         else:
             raise ArithmeticError(f"The centres did not settle in {_MAX_PASSES} passes")
 
@@ -63,10 +67,25 @@ def find_regimes(readings: DataFrame, k: int = 4, tolerance: float = 0.003, seed
 
 def _grid_summary(points: DataFrame) -> np.ndarray:
     """Mean position and number of the points in each occupied cell."""
-    cells = points.groupBy([F.floor(F.asinh(axis) * _CELLS_PER_UNIT) for axis in "xy"]).agg(
-        F.expr("array(avg(x), avg(y), count(1)) as cell")
-    )
-    return np.array([row.cell for row in sorted(collect_at_most(cells, _MAX_CELLS, "grid cells"))])
+    middle = [0.0, 0.0]
+    for zoom in _ZOOMS:
+        offsets = [(F.col(axis) - origin) * zoom for axis, origin in zip("xy", middle, strict=True)]
+        grid = points.groupBy([F.floor(F.asinh(offset) * _CELLS_PER_UNIT) for offset in offsets])
+        summary = grid.agg(F.expr("array(avg(x), avg(y), count(1)) as cell"))
+        cells = np.array([row.cell for row in sorted(collect_at_most(summary, _MAX_CELLS, "cells"))])
+        if len(cells) >= _ENOUGH_CELLS:
+            break
+        middle = cells[cells[:, 2].argmax(), :2].tolist()
+    return cells
+
+
+def _is_settled(centres: np.ndarray, clusters: np.ndarray, tolerance: float) -> bool:
+    """True if moving to the members' means is a short way and would hardly lower the cost."""
+    means, sizes, costs = clusters[:, :2], clusters[:, 2], clusters[:, 3]
+    moves = np.linalg.norm(means - centres, axis=1)
+    if np.allclose(means, centres, rtol=1e-12, atol=0):
+        return True
+    return moves.max() <= tolerance and sizes @ moves**2 <= _NEGLIGIBLE_GAIN * costs.sum()
 
 
 def _best_start(cells: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

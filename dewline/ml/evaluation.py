@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.bounded import constant
-from dewline.functions.numeric import is_above, log_loss, ratio, sigmoid
+from dewline.functions.numeric import is_above, log_loss, ratio
 from dewline.ml.linear import LinearModel, log_odds_from_array
 from dewline.operators.registry import with_site
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD, FEATURES, LABEL
-from dewline.storage import materialize
 
 
 def compare_models(samples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:

@@ -11,27 +11,30 @@ from dewline.operators.summaries import feature_values
 from dewline.storage import materialize
 
 _SERIES = ("device_id", "feature", "utc_offset_minutes")
+_TRIMMED_MEAN = (
+    "if(count(1) > 2, (sum(value) - min(value) - max(value)) / (count(1) - 2), avg(value))"
+)
 
 
 def forecast(
     readings: DataFrame, registry: DataFrame, hours: int = 12, coverage: float = 0.8
 ) -> DataFrame:
-    """Per device and measurement, the expected median of each of the next `hours`, with a band.
+    """Per device and measurement, the typical value in each of the next `hours`, with a band.
 
     Devices report in bursts and give only a few hours of data each, too few for a model of their
     own. So a forecast is the device's usual level plus the fleet's daily cycle in the device's
-    local time. Medians throughout keep spikes and error codes out.
+    local time. Trimmed means and medians keep spikes and error codes out.
 
     The band from `lower` to `upper` should hold a share `coverage` of the outcomes. It is the
     spread of the errors that the same method makes on the last 24 hours without having seen them
     (split conformal prediction), and null if there is no earlier history to try that with.
     """
-    medians = (
+    typical = (
         feature_values(readings.where("device_id is not null"), keep=["device_id", "enqueued_time"])
         .groupBy("device_id", "feature", floor_time("enqueued_time", HOUR).alias("hour_start"))
-        .agg(F.expr("percentile_approx(value, 0.5, 200) as value"))
+        .agg(F.expr(f"{_TRIMMED_MEAN} as value"))
     )
-    hourly = materialize(_with_local_hour(with_site(medians, registry)))
+    hourly = materialize(_with_local_hour(with_site(typical, registry)))
     last_hour = F.timestamp_seconds(F.lit(hourly.agg(F.unix_seconds(F.max("hour_start"))).first()[0] or 0))
 
     is_recent = F.col("hour_start") > add_seconds(last_hour, -DAY)

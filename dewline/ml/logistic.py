@@ -158,9 +158,9 @@ def _fit_arrays(features: np.ndarray, labels: np.ndarray, penalty: Penalty) -> n
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Moments]:
         z = inputs @ trials[0]
-        softplus = np.logaddexp(0, z)
-        p, slope = np.exp(z - softplus), np.exp(z - 2 * softplus)
-        loss = (softplus - labels * z).sum()
+        tail = np.exp(-np.abs(z))
+        p, slope = np.where(z > 0, 1, tail) / (1 + tail), tail / (1 + tail) ** 2
+        loss = (np.maximum(z, 0) - labels * z + np.log1p(tail)).sum()
         return {0: Moments(loss, inputs.T @ (p - labels), (inputs.T * slope) @ inputs)}
 
     return minimize(evaluate, [penalty])[0].weights

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.bounded import constant
+from dewline.functions.body import may_have_field
 from dewline.functions.clock import arrival_date
 from dewline.functions.numeric import is_finite
 from dewline.ml.linear import LinearModel
@@ -54,8 +55,9 @@ def watchlist(
 
 def edge_agreement(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Per device, how the predictions in its messages compare with those of `model`."""
+    candidates = from_known_senders(messages).where(may_have_field("body", "prediction"))
     sent = (
-        decode(from_known_senders(messages), {**READING_BODY, "prediction": "int"})
+        decode(candidates, {**READING_BODY, "prediction": "int"})
         .where(is_finite(*MEASUREMENTS))
         .where("prediction in (0, 1)")
         .withColumnRenamed("prediction", "sent")

@@ -10,8 +10,9 @@ import numpy as np
 _MAX_PASSES = 500
 # A last step that moves scores by less than this leaves an error of about its square.
 _SCORE_TOLERANCE = 1e-4
-_RELATIVE_TOLERANCE = 1e-7
+_LEAST_CURVATURE = 1e-12
 _SUMMATION_NOISE = 1e-12
+_LONGEST_RETRY = 0.99
 
 
 class Moments(NamedTuple):
@@ -63,34 +64,53 @@ def minimize(
 
 
 class _Search:
-    """One problem's progress. A step that makes the objective worse is halved and tried again."""
+    """One problem's progress: the best weights so far and the next ones to try."""
 
     def __init__(self, penalty: Penalty, start: np.ndarray):
         self.penalty = penalty
         self.trial = self.best = start
-        self.lowest = np.inf
-        self.feature_sizes: np.ndarray | None = None
+        self.at_best: Moments | None = None
         self.optimum: Optimum | None = None
 
     def advance(self, moments: Moments) -> None:
         if not np.isfinite(moments.hessian).all():
             raise ArithmeticError("A feature is too large to be squared in double precision")
-        pull = self.penalty.precision @ (self.trial - self.penalty.centre)
-        objective = moments.loss + 0.5 * pull @ (self.trial - self.penalty.centre)
-        if objective > self.lowest * (1 + _SUMMATION_NOISE):
-            self.trial = (self.trial + self.best) / 2
-            return
-
-        gradient = moments.gradient + pull
-        hessian = moments.hessian + self.penalty.precision
-        scale = np.sqrt(np.diag(hessian))
-        step = -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        if self.feature_sizes is None:
-            self.feature_sizes = scale / scale[-1]
-        self.best, self.lowest, self.trial = self.trial, objective, self.trial + step
-
-        negligible = np.maximum(
-            _SCORE_TOLERANCE / self.feature_sizes, _RELATIVE_TOLERANCE * np.abs(self.trial)
+        offset = self.trial - self.penalty.centre
+        pull = self.penalty.precision @ offset
+        here = Moments(
+            moments.loss + 0.5 * pull @ offset,
+            moments.gradient + pull,
+            moments.hessian + self.penalty.precision + _LEAST_CURVATURE * np.eye(len(offset)),
         )
-        if (np.abs(step) <= negligible).all():
-            self.optimum = Optimum(self.trial, float(objective + 0.5 * gradient @ step), hessian)
+        if self.at_best and here.loss > self.at_best.loss * (1 + _SUMMATION_NOISE):
+            self._step_back(here)
+        else:
+            self._step_on(here)
+
+    def _step_on(self, here: Moments) -> None:
+        """Take a Newton step, the last one if it is tiny and the curvature has stopped changing.
+
+        Without the second condition, a spike in a feature could pass for convergence: it forces
+        tiny steps for as long as it dominates the curvature.
+        """
+        scale = np.sqrt(np.diag(here.hessian))
+        balanced = here.hessian / np.outer(scale, scale) + _LEAST_CURVATURE * np.eye(len(scale))
+        step = -np.linalg.solve(balanced, here.gradient / scale) / scale
+        steady = self.at_best and np.allclose(scale**2, np.diag(self.at_best.hessian), rtol=0.05)
+        self.best, self.at_best, self.trial = self.trial, here, self.trial + step
+
+        score_changes = np.abs(step) * np.maximum(scale / scale[-1], 1)
+        if steady and score_changes.max() <= _SCORE_TOLERANCE:
+            objective = here.loss + 0.5 * here.gradient @ step
+            self.optimum = Optimum(self.trial, float(objective), here.hessian)
+
+    def _step_back(self, here: Moments) -> None:
+        """Shorten a step that went uphill to where the tangents at its two ends meet.
+
+        On a parabola that halves the step. A spike in a feature puts a sharp bend into the loss,
+        which halving would take dozens of passes to find.
+        """
+        step = self.trial - self.best
+        falling, rising = self.at_best.gradient @ step, here.gradient @ step
+        meeting = (rising - here.loss + self.at_best.loss) / (rising - falling) if rising > 0 else 0
+        self.trial = self.best + step * (min(meeting, _LONGEST_RETRY) if meeting > 0 else 0.1)

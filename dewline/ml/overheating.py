@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import MINUTE, floor_time
-from dewline.functions.numeric import finite_or_null, is_finite
 from dewline.ml.evaluation import f1_score, sweep_thresholds
 from dewline.ml.polynomial import fit_polynomial_classifier, with_probability
+from dewline.operators.readings import measured
 from dewline.protocol import ALERT_THRESHOLD
 
 HORIZON_MINUTES = 10
-SIGNALS = ("temperature", "humidity", "rise", "recent_peak", "alert_share", "traffic")
+
+# How far the temperature is below the threshold, how it compares with the last five minutes, how
+# often the device has alerted so far, and how fast it reports. All but `rise` are logarithms.
+SIGNALS = ("headroom", "rise", "alert_share", "traffic")
 
 
 def situations(
@@ -28,14 +31,9 @@ def situations(
     row per minute, so their size does not depend on how much a device sends.
     """
     minutes = (
-        readings.where("device_id is not null")
-        .where(is_finite("temperature"))
+        measured(readings, "temperature")
         .groupBy("device_id", floor_time("enqueued_time", MINUTE).alias("minute_start"))
-        .agg(
-            F.expr("max(temperature) as temperature"),
-            F.avg(finite_or_null("humidity")).alias("humidity"),
-            F.expr("count(1) as readings"),
-        )
+        .agg(F.expr("max(temperature) as temperature"), F.expr("count(1) as readings"))
     )
 
     def over(frame: str) -> str:
@@ -43,16 +41,16 @@ def situations(
         return f"over (partition by device_id order by {minute} range between {frame})"
 
     alert = f"int(temperature > {threshold}D)"
+    lately = over("5 preceding and current row")
     so_far = over("unbounded preceding and current row")
     return minutes.selectExpr(
         "device_id",
         "minute_start",
         "temperature",
-        "humidity",
-        f"temperature - avg(temperature) {over('5 preceding and current row')} as rise",
-        f"max(temperature) {over('30 preceding and current row')} as recent_peak",
-        f"(sum({alert}) {so_far} + 1) / (count(1) {so_far} + 10) as alert_share",
-        f"ln(avg(readings) {over('5 preceding and current row')}) as traffic",
+        f"ln({threshold}D - temperature + 0.25) as headroom",
+        f"temperature - avg(temperature) {lately} as rise",
+        f"ln((sum({alert}) {so_far} + 1) / (count(1) {so_far} + 10)) as alert_share",
+        f"ln(avg(readings) {lately}) as traffic",
         f"max({alert}) {over(f'1 following and {horizon_minutes} following')} as overheated",
     ).where(f"{alert} = 0")
 

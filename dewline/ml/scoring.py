@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most, constant
 from dewline.functions.numeric import is_finite, sigmoid
+from dewline.functions.search import count_at_or_below
 from dewline.ml.linear import LinearModel, log_odds_from_array
-from dewline.operators.search import count_at_or_below
 from dewline.protocol import MEASUREMENTS, MODEL_NAME
 from dewline.sources.models import MAX_MODELS, newest_model
 
@@ -68,11 +68,9 @@ def score_as_of_arrival(
     scorable = readings.where(is_finite(*MEASUREMENTS)).withColumn(
         "_starts", constant([version["since"] for version in timeline], "array<bigint>")
     )
-    located = count_at_or_below(
-        scorable, "_begun", "_starts", "unix_micros(enqueued_time)", len(timeline)
-    )
+    begun = count_at_or_below("_starts", "unix_micros(enqueued_time)", len(timeline))
     models = constant(timeline, "array<struct<model_version: bigint, weights: array<double>>>")
-    in_force = located.withColumn("_model", F.get(models, F.expr("_begun - 1")))
+    in_force = scorable.withColumn("_model", F.get(models, begun - 1))
     return _with_verdict(in_force, log_odds_from_array("_model.weights", MEASUREMENTS)).select(
         *readings.columns, "_model.model_version", "prediction", "probability"
     )

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.body import body_text, json_type, parse_body
-from dewline.functions.clock import device_time_to_instant, millis_between
+from dewline.functions.clock import DAY, device_time_to_instant, millis_between
 from dewline.functions.envelope import get_property
 from dewline.functions.numeric import finite_or_null
-from dewline.operators.decoding import decode, from_known_senders, unwrap, with_device_time
+from dewline.operators.decoding import decode, from_known_senders, unwrap, validate, with_device_time
 from dewline.operators.quantiles import nearest_rank, order_statistics
 from dewline.operators.registry import with_site
 from dewline.operators.series import Fold, Frame, Series
-from dewline.protocol import ALERT_PROPERTY, ALERT_THRESHOLD, MESSAGE_LIFETIME_SECONDS
+from dewline.protocol import ALERT_PROPERTY, ALERT_THRESHOLD, FIRMWARE_PROPERTY, MESSAGE_LIFETIME_SECONDS
 from dewline.sources.envelopes import ARRIVAL_ORDER
 from dewline.storage import materialize
 
@@ -57,6 +57,16 @@ def envelope_contradictions(messages: DataFrame, threshold: float = ALERT_THRESH
     )
 
 
+def rejections_by_firmware(messages: DataFrame) -> DataFrame:
+    """Per firmware and validation status: messages, devices and the share of that firmware's."""
+    return (
+        validate(unwrap(messages))
+        .groupBy(get_property("app_properties", FIRMWARE_PROPERTY).alias("firmware"), "status")
+        .agg(F.expr("count(1) as messages"), F.expr("count(distinct device_id) as devices"))
+        .selectExpr("*", "messages / sum(messages) over (partition by firmware) as share")
+    )
+
+
 def counter_breaks(messages: DataFrame) -> DataFrame:
     """The messages whose counter does not follow that of the device's previous message."""
     senders = from_known_senders(messages)
@@ -106,6 +116,36 @@ def delay_percentiles(
     ).withColumnRenamed("n", "messages")
 
 
+def clock_errors(messages: DataFrame, registry: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per device, by how many seconds its clock runs ahead of its registered time zone.
+
+    Delivery only ever makes a clock look slow, so the estimate is the 90th percentile of clock
+    minus arrival: close to the promptest messages, yet safe from a few wild clocks. The `verdict`
+    is 'right' within the tolerance, 'wrong_zone' if the error is a whole number of quarter hours
+    within a day, and otherwise 'wrong_time'.
+    """
+    sent = device_time_to_instant("device_time", F.col("utc_offset_minutes"))
+    lead = F.unix_seconds(sent) - F.unix_seconds("enqueued_time")
+    leads = materialize(
+        with_site(with_device_time(from_known_senders(messages)), registry)
+        .groupBy("device_id", lead.alias("lead"))
+        .count()
+    )
+    series = Series.plan(leads, ["device_id"], ["lead"])
+    off_quarter_hour = "abs(ahead_seconds - round(ahead_seconds / 900) * 900)"
+    return order_statistics(
+        leads, series, {"ahead_seconds": nearest_rank(9, 10)}, weight="count"
+    ).selectExpr(
+        "device_id",
+        "n as messages",
+        "ahead_seconds",
+        f"""case when abs(ahead_seconds) <= {tolerance_seconds} then 'right'
+                 when abs(ahead_seconds) < {DAY} and {off_quarter_hour} <= {tolerance_seconds}
+                 then 'wrong_zone'
+                 else 'wrong_time' end as verdict""",
+    )
+
+
 def sample_per_device(messages: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     """A uniform sample of `size` messages from each device, with the device's message count.
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import floor_time
 from dewline.operators.asof import MERGED_ORDER, interleave
-from dewline.operators.decoding import decode, from_known_senders, keep_valid_clocks, unwrap
+from dewline.operators.decoding import from_known_senders, unwrap, with_device_time
 from dewline.operators.readings import temperature_points
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import CHART_LENGTH, MEASUREMENTS
-from dewline.schemas import CLOCKED_BODY
+from dewline.schemas import READING_BODY
 from dewline.sources.envelopes import ARRIVAL_ORDER
 from dewline.storage import materialize
 
@@ -28,8 +28,8 @@ def chart_points(messages: DataFrame) -> DataFrame:
 
     The measurements only have to be there; values that are not numbers become null.
     """
-    decoded = decode(unwrap(messages), CLOCKED_BODY, presence_of=MEASUREMENTS)
-    drawable = keep_valid_clocks(decoded.where("has_temperature and has_humidity"))
+    clocked = with_device_time(unwrap(messages), also=READING_BODY)
+    drawable = clocked.where("has_temperature and has_humidity")
     return drawable.select("device_id", *ARRIVAL_ORDER, *POINT_VALUES)
 
 

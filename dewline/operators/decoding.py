@@ -7,7 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.body import body_text, json_type, parse_body, read_field
+from dewline.functions.body import (
+    JSON_TYPES,
+    body_text,
+    json_type,
+    may_have_field,
+    parse_body,
+    parse_plain_body,
+    read_field,
+)
 from dewline.functions.clock import arrival_date, arrival_hour, parse_device_time
 from dewline.functions.envelope import get_property
 from dewline.functions.numeric import is_finite
@@ -47,17 +55,23 @@ def decode(
     To tell those cases apart, fields in `presence_of` also get `has_<field>`, and fields in
     `types_of` get `<field>_type`, their JSON type.
     """
-    columns = [read_field(f"_fields.`{name}`", kind).alias(name) for name, kind in schema.items()]
-    columns += [F.expr(f"_fields.`{name}` is not null as `has_{name}`") for name in presence_of]
-    columns += [json_type(f"_fields.`{name}`").alias(f"{name}_type") for name in types_of]
-    columns += [F.expr("_fields is not null as readable")]
-    # Filters cannot be pushed through a generator. Pushed below a plain projection, each would
-    # take a copy of the parser along and every body would be parsed several times.
-    return (
-        messages.withColumn("_fields", parse_body(body_text("body"), schema))
-        .select("*", F.inline(F.array(F.struct(*columns))))
-        .drop("_fields")
+    parsed = (
+        messages.withColumn("_text", body_text("body"))
+        .withColumn("_plain", parse_plain_body("_text", schema))
+        .withColumn("_exact", parse_body(F.expr("if(_plain is null, _text, null)"), schema))
     )
+    columns = [F.expr("_plain is not null or _exact is not null as readable")]
+    for name, kind in schema.items():
+        plain, exact = f"_plain.`{name}`", f"_exact.`{name}`"
+        columns.append(F.coalesce(plain, read_field(exact, kind)).alias(name))
+        if name in presence_of:
+            columns.append(F.expr(f"{plain} is not null or {exact} is not null as `has_{name}`"))
+        if name in types_of:
+            plain_type = F.expr(f"if({plain} is not null, '{JSON_TYPES[kind]}', null)")
+            columns.append(F.coalesce(plain_type, json_type(exact)).alias(f"{name}_type"))
+    # Filters cannot be pushed through a generator. Pushed below a mere projection, each would
+    # take a copy of the parsers along and every body would be parsed several times.
+    return parsed.select(*messages.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def with_arrival_partition(rows: DataFrame) -> DataFrame:
@@ -90,13 +104,13 @@ def with_temperature(messages: DataFrame) -> DataFrame:
     return decode(messages, {"temperature": "double"}).where(is_finite("temperature"))
 
 
-def with_device_time(messages: DataFrame) -> DataFrame:
-    """The messages whose body has a valid device clock, with it as `device_time`."""
-    return keep_valid_clocks(decode(messages, {"timestamp": "string"}))
-
+def with_device_time(messages: DataFrame, also: Mapping[str, str] | None = None) -> DataFrame:
+    """The messages whose body has a valid device clock, with it as `device_time`.
 
-def keep_valid_clocks(decoded: DataFrame) -> DataFrame:
-    """The rows whose `timestamp` text is a valid device clock, with it as `device_time`."""
+    The fields in `also` are decoded in the same go, each with its `has_<field>`.
+    """
+    candidates = messages.where(may_have_field("body", "timestamp"))
+    decoded = decode(candidates, {"timestamp": "string", **(also or {})}, presence_of=[*(also or {})])
     parsed_once = F.explode(F.array(parse_device_time("timestamp")))
     return decoded.withColumn("device_time", parsed_once).where("device_time is not null")
 

@@ -14,6 +14,7 @@ from dewline.ml.scoring import score
 from dewline.operators.decoding import validate
 from dewline.operators.encoding import encode
 from dewline.operators.series import Fold, Series
+from dewline.operators.summaries import count_messages
 from dewline.protocol import (
     ANY_OUTPUT,
     DEVICE_PROPERTY,
@@ -113,6 +114,12 @@ def scorer_output(entries: DataFrame, rules: DataFrame, model: LinearModel) -> D
     )
 
 
+def scorer_intake(entries: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per device and validation `status`, the `messages` that its scoring module accepted."""
+    judged = _judge_for_scoring(accept_input(route(entries, rules)))
+    return count_messages(judged, ["device_id", "status"])
+
+
 def hub_arrivals(entries: DataFrame, rules: DataFrame, model: LinearModel) -> DataFrame:
     """The envelopes that reach the hub, sent there directly or by way of the scoring module."""
     entries = drop_expired(entries)

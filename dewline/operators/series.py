@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.operators.search import count_at_or_below
+from dewline.functions.search import count_at_or_below
+from dewline.storage import materialize
 
 SLICE = "_slice"
 """Column with a row's slice: 0 for ordinary keys, else a number that no other slice has."""
@@ -85,7 +86,7 @@ class Fold(NamedTuple):
         if self.function != "nearest":
             return f"{self.function}({self.value})"
         pick = "min_by" if self.frame.looks_ahead else "max_by"
-        position = f"struct({', '.join(order)})"
+        position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
         return f"{pick}({self.value}, {position}) filter (where ({self.value}) is not null)"
 
     def merged(self, local: str, carried: str) -> str:
@@ -99,12 +100,13 @@ class Fold(NamedTuple):
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where the hot keys are cut: per key its sorted `_cuts` and its `_first_slice`."""
+    """Per hot key, its `_first_slice` and `_cuts`, sorted values of the SQL `position`."""
 
     table: DataFrame
+    position: str
     longest: int
     heavy_ties: bool
-    may_be_hot: Column
+    is_hot: Column
 
 
 @dataclass(frozen=True)
@@ -150,13 +152,9 @@ class Series:
         """`rows` with the columns of `partition`."""
         if not self.cuts or SLICE in rows.columns:
             return rows
-        position = f"struct({', '.join(self.order)})"
-        located = count_at_or_below(
-            self._with_cuts(rows), "_cut", "_cuts", position, self.cuts.longest
-        )
-        return located.selectExpr(
-            *_quoted(rows.columns), f"coalesce(_first_slice + _cut, 0) as {SLICE}"
-        )
+        passed = count_at_or_below("_cuts", self.cuts.position, self.cuts.longest)
+        number = F.when(F.isnotnull("_first_slice"), F.col("_first_slice") + passed)
+        return self._with_cuts(rows).select(*rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE))
 
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and position, partitioned for the windows that follow.
@@ -197,7 +195,7 @@ class Series:
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return self.sliced(rows).where(self.cuts.may_be_hot).where(f"{SLICE} > 0")
+        return self.sliced(rows).where(self.cuts.is_hot)
 
     def slice_ranges(self) -> list[range]:
         """For each hot key, the numbers of its slices in order."""
@@ -216,17 +214,18 @@ class Series:
         return rows.join(F.broadcast(cuts), F.expr(same_key), "left")
 
     def _carried(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """One row per hot slice: what the key's other slices contribute to each fold."""
+        """One row per hot slice: what the key's other slices contribute to each fold.
+
+        It is computed right away. Left in the plan, every further step would compute it again.
+        """
         summaries = (
             self.hot_rows(rows)
             .groupBy(*self.partition)
             .agg(*(F.expr(f"{f.of_whole_slice(self.order)} as {n}") for n, f in folds.items()))
         )
         across = {name: Fold(f.function, name, f.frame.without_own_row) for name, f in folds.items()}
-        return summaries.selectExpr(
-            SLICE,
-            *(f"{f.windowed(self.keys, [SLICE])} as _carried_{n}" for n, f in across.items()),
-        )
+        carries = (f"{f.windowed(self.keys, [SLICE])} as _carried_{n}" for n, f in across.items())
+        return materialize(summaries.selectExpr(SLICE, *carries))
 
 
 def _wanted_slices(spark: SparkSession) -> int:
@@ -245,38 +244,49 @@ def _choose_cuts(
 
     The cuts are collected, so that every stage and every retried task sees the same ones.
     """
+    whole_position = f"struct({', '.join(order)})"
     ranked = sample.selectExpr(
         *keys,
-        f"struct({', '.join(order)}) as _position",
+        f"{whole_position} as _position",
         f"count(1) {Frame.UP_TO.over(keys, order)} as _rank",
         f"count(1) {Frame.ALL.over(keys, order)} as _samples",
     )
     cuts = (
         ranked.where(f"_samples > {_SLICES_PER_PARTITION * per_slice} and _rank % {per_slice} = 0")
         .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_set(_position)) as _cuts"), F.expr("count(1) as _chosen"))
+        .agg(
+            F.expr("sort_array(collect_set(_position)) as _fine"),
+            F.expr(f"sort_array(collect_set(_position.{order[0]})) as _coarse"),
+            F.expr("int(count(1)) as _chosen"),
+        )
         .where("_chosen > 0")
         .toArrow()
     )
     if not cuts.num_rows:
         return None
-    lengths = pc.list_value_length(cuts["_cuts"]).cast("int64")
+    # The first order column is cheaper to compare, and mostly tells all cuts apart on its own.
+    coarse = pc.list_value_length(cuts["_coarse"]).equals(cuts["_chosen"])
+    values = cuts["_coarse" if coarse else "_fine"]
+    lengths = pc.list_value_length(values).cast("int64")
     first_slice = pc.subtract(pc.cumulative_sum(pc.add(lengths, 1)), lengths)
-    table = cuts.drop_columns("_chosen").append_column("_first_slice", first_slice)
+    table = pa.table({**{key: cuts[key] for key in keys}, "_cuts": values, "_first_slice": first_slice})
     return _Cuts(
         table=sample.sparkSession.createDataFrame(table),
+        position=order[0] if coarse else whole_position,
         longest=pc.max(lengths).as_py(),
         heavy_ties=pc.any(pc.less(lengths, cuts["_chosen"])).as_py(),
-        may_be_hot=_key_filter(cuts, keys),
+        is_hot=_hot_filter(cuts, keys),
     )
 
 
-def _key_filter(cuts: pa.Table, keys: Sequence[str]) -> Column:
-    """A condition that all hot rows meet. Unlike their slice, it can be pushed down to the scan."""
-    names = cuts[keys[0]].unique().to_pylist() if keys else []
-    if 0 < len(names) <= _MAX_KEYS_IN_FILTER and all(isinstance(name, str) for name in names):
+def _hot_filter(cuts: pa.Table, keys: Sequence[str]) -> Column:
+    """A condition for the hot rows; where possible one that can be pushed down to the scan."""
+    if not keys:
+        return F.lit(True)
+    names = cuts[keys[0]].to_pylist()
+    if len(keys) == 1 and len(names) <= _MAX_KEYS_IN_FILTER and set(map(type, names)) == {str}:
         return F.col(keys[0]).isin(names)
-    return F.lit(True)
+    return F.col(SLICE) > 0
 
 
 def _quoted(names: Sequence[str]) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import DAY, MICROS, MINUTE, floor_time
 from dewline.operators.quantiles import nearest_rank, order_statistics
-from dewline.operators.readings import measured, temperature_points, temperature_series
+from dewline.operators.readings import measured, temperature_series
 from dewline.operators.scan import State, scan
 from dewline.operators.series import Series
 from dewline.protocol import MEASUREMENTS
@@ -110,10 +110,11 @@ def change_points(readings: DataFrame, slack: float = 2.0, limit: float = 50.0)
     Deviations beyond `slack` degrees add up, upwards and downwards separately. A point at which
     either sum passes `limit` is reported with that `excess`, and both sums start again.
     """
-    points = materialize(temperature_points(readings))
-    by_value = Series.plan(points, ["device_id"], ["temperature"])
-    baselines = order_statistics(points, by_value, {"baseline": nearest_rank(1, 2)}).drop("n")
-    by_time = Series.plan(points, ["device_id"], ["enqueued_time"])
+    points, by_time = temperature_series(readings)
+    histogram = points.groupBy("device_id", "temperature").count()
+    by_value = Series.plan(readings, ["device_id"], ["temperature"])
+    medians = order_statistics(histogram, by_value, {"baseline": nearest_rank(1, 2)}, weight="count")
+    baselines = materialize(medians.drop("n"))
     deviations = by_time.attach(points, baselines).selectExpr(
         *by_time.partition, "enqueued_time", "baseline", "temperature - baseline as deviation"
     )

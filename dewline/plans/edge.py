@@ -92,6 +92,12 @@ def running_received_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoring_module_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each device's scoring module accepted, by the reason it could not be scored."""
+    fleet = Fleet(spark, data_dir)
+    return routing.scorer_intake(fleet.messages("edge_messages"), fleet.table("edge_routes"))
+
+
 def drop_expired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the entries that could leave their device within their lifetime, with their wait."""
     return routing.drop_expired(Fleet(spark, data_dir).table("edge_messages")).select(

@@ -63,6 +63,21 @@ select entry_id, route_name, device_id, accepted,
 from deliveries where destination = 'classification'
 """
 
+SCORER_INTAKE = f"""
+with {DELIVERIES}
+select device_id,
+       case when scorable then 'valid'
+            when body is null or octet_length(body) = 0 then 'empty'
+            when fields is null then 'malformed'
+            when coalesce(json_type(fields, '$.temperature'), 'NULL') = 'NULL'
+              or coalesce(json_type(fields, '$.humidity'), 'NULL') = 'NULL'
+              or not json_exists(fields, '$.timestamp') then 'missing'
+            when temperature is null or humidity is null then 'mistyped'
+            else 'not_finite' end as status,
+       count(*) as messages
+from deliveries where accepted group by all
+"""
+
 UNEXPIRED_ENTRIES = """
 select entry_id, device_id, message_id, sent_time, uplink_time,
        floor((epoch_us(uplink_time) - epoch_us(sent_time)) / 1000)::bigint as waited_ms

@@ -32,6 +32,11 @@ def envelope_body_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.envelope_contradictions(Fleet(spark, data_dir).messages())
 
 
+def firmware_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each firmware's messages down by validation status, to spot a faulty release."""
+    return audits.rejections_by_firmware(Fleet(spark, data_dir).messages())
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find skipped, repeated and backward counters, which reveal losses, resends and restarts."""
     return audits.counter_breaks(Fleet(spark, data_dir).messages())
@@ -43,6 +48,12 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delay_percentiles(fleet.messages(), fleet.table("device_registry"))
 
 
+def device_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clock or time zone is wrong, and whose charts are therefore shifted."""
+    fleet = Fleet(spark, data_dir)
+    return audits.clock_errors(fleet.messages(), fleet.table("device_registry"))
+
+
 def sample_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw five messages from every device, repeatably, to inspect a log too large to display."""
     return audits.sample_per_device(Fleet(spark, data_dir).table("hub_messages"))

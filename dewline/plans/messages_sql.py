@@ -28,6 +28,29 @@ select partition_id, log_offset, device_id,
 from log
 """
 
+REJECTIONS_BY_FIRMWARE = f"""
+with counted as (
+    select app_properties['firmware'] as firmware, status, count(*) as messages,
+           count(distinct device_id) as devices
+    from ({MESSAGE_STATUSES}) join hub_messages using (partition_id, log_offset) group by all)
+select *, messages / sum(messages) over (partition by firmware) as share from counted
+"""
+
+CLOCK_ERRORS = f"""
+with {LOG},
+leads as (
+    select device_id, epoch(device_time)::bigint - 60 * coalesce(utc_offset_minutes, 0)
+                      - floor(epoch(enqueued_time))::bigint as lead
+    from log left join device_registry using (device_id)
+    where device_id is not null and device_time is not null)
+select device_id, count(*) as messages,
+       list(lead order by lead)[ceil(9 * count(*) / 10)::bigint] as ahead_seconds,
+       case when abs(ahead_seconds) <= 60 then 'right'
+            when abs(ahead_seconds) < 86400 and abs(ahead_seconds) % 900 not between 61 and 839
+            then 'wrong_zone' else 'wrong_time' end as verdict
+from leads group by device_id
+"""
+
 FIELD_CENSUS = f"""
 with {LOG}
 select field.key as field_name,

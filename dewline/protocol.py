@@ -4,7 +4,9 @@
 DEVICE_PROPERTY = "iothub-connection-device-id"
 MODULE_PROPERTY = "iothub-connection-module-id"
 MESSAGE_ID_PROPERTY = "message-id"
-CORRELATION_PROPERTY = "correlation-id"
+
+# The application property that names the software version of the sender.
+FIRMWARE_PROPERTY = "firmware"
 
 # The heat alert: the application property that carries it, and its threshold in degrees Celsius.
 ALERT_PROPERTY = "temperatureAlert"

@@ -51,7 +51,6 @@ TABLES = {
 # Body schemas map each top-level JSON field, in the order in which it is sent, to its type.
 READING_BODY = {"temperature": "double", "humidity": "double"}
 INGESTED_BODY = {"messageId": "int", **READING_BODY}
-CLOCKED_BODY = {"timestamp": "string", **READING_BODY}
 
 BODY_SHAPES = {
     "basic": {"messageId": "int", "deviceId": "string", **READING_BODY},
@@ -61,5 +60,5 @@ BODY_SHAPES = {
         "temperature": "double",
         "timestamp": "string",
     },
-    "scored": {**CLOCKED_BODY, "prediction": "int", "probability": "double"},
+    "scored": {"timestamp": "string", **READING_BODY, "prediction": "int", "probability": "double"},
 }

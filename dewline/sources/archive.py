@@ -12,7 +12,6 @@ from dewline.functions.clock import arrival_date
 from dewline.schemas import ENVELOPE
 from dewline.sources.envelopes import from_position
 from dewline.sources.sinks import checkpointed, require_batch_table
-from dewline.storage import Files
 
 # Spark ships the format, but its short name is registered only by an optional package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -26,7 +25,7 @@ def archive_raw(
     if dated.isStreaming:
         writer = checkpointed(dated, checkpoint, every)
         return writer.format(AVRO).partitionBy("date_enqueued").start(path)
-    require_batch_table(Files(messages.sparkSession), path)
+    require_batch_table(messages.sparkSession, path)
     dated.write.format(AVRO).mode("append").partitionBy("date_enqueued").save(path)
     return None
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewline.storage import Files
@@ -25,21 +25,28 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def require_batch_table(files: Files, path: str) -> None:
-    """Fail if a streaming file sink owns `path`: its readers follow a list of committed files."""
-    if files.exists(f"{path}/_spark_metadata"):
+def is_stream_table(spark: SparkSession, path: str) -> bool:
+    """True if a streaming file sink owns `path`. Its readers follow a list of committed files."""
+    return Files(spark).exists(f"{path}/_spark_metadata")
+
+
+def require_batch_table(spark: SparkSession, path: str) -> None:
+    """Fail if files that a batch job adds or replaces at `path` would be invisible or missed."""
+    if is_stream_table(spark, path):
         raise ValueError(
             f"{path} belongs to a streaming file sink and cannot be changed by a batch job; "
-            "copy it into a batch table first"
+            "compact it into a batch table first"
         )
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], **options: str | int
+) -> None:
     """Replace exactly those partitions of a Parquet table that `rows` has data for."""
-    require_batch_table(Files(rows.sparkSession), path)
+    require_batch_table(rows.sparkSession, path)
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **options)
         .partitionBy(*partition_by)
         .parquet(path)
     )

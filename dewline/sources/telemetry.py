@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.sources.sinks import checkpointed, clustered, require_batch_table
+from dewline.sources.sinks import (
+    checkpointed,
+    clustered,
+    is_stream_table,
+    replace_partitions,
+    require_batch_table,
+)
 from dewline.storage import Files, unique_name
 
 PARTITION_COLUMNS = ("date_enqueued", "hour_enqueued")
@@ -26,8 +32,20 @@ class TelemetryTable:
         """A table with a name of its own, stored below `folder`."""
         return cls(unique_name("telemetry"), f"{folder}/telemetry")
 
+    def attach(self, spark: SparkSession) -> bool:
+        """Whether the table exists. Files from another session are entered in this one's catalog."""
+        if spark.catalog.tableExists(self.name):
+            return True
+        if not Files(spark).glob(f"{self.path}/{PARTITION_COLUMNS[0]}=*"):
+            return False
+        spark.catalog.createTable(self.name, self.path, self.format)
+        if not is_stream_table(spark, self.path):
+            spark.catalog.recoverPartitions(self.name)
+        return True
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that are committed by now."""
+        self.attach(spark)
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
@@ -43,7 +61,19 @@ def write_telemetry(
     if rows.isStreaming:
         writer = checkpointed(rows, checkpoint, every).format(table.format)
         return writer.partitionBy(*PARTITION_COLUMNS).toTable(table.name, path=table.path)
-    require_batch_table(Files(rows.sparkSession), table.path)
+    require_batch_table(rows.sparkSession, table.path)
+    table.attach(rows.sparkSession)
     writer = clustered(rows, PARTITION_COLUMNS).write.format(table.format).mode("append")
     writer.partitionBy(*PARTITION_COLUMNS).saveAsTable(table.name, path=table.path)
     return None
+
+
+def replace_hours(rows: DataFrame, table: TelemetryTable, **options: str | int) -> None:
+    """Replace the hours of a Parquet table that `rows` has data for, creating it if need be."""
+    spark = rows.sparkSession
+    if table.attach(spark):
+        replace_partitions(rows, table.path, PARTITION_COLUMNS, **options)
+        spark.catalog.recoverPartitions(table.name)
+    else:
+        writer = rows.write.partitionBy(*PARTITION_COLUMNS).options(**options)
+        writer.saveAsTable(table.name, "parquet", path=table.path)

@@ -10,17 +10,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.bounded import constant
 from dewline.functions.clock import MICROS
-from dewline.operators.search import count_at_or_below
+from dewline.functions.search import count_at_or_below
 from dewline.sources.envelopes import stream_files
 from dewline.storage import Files, new_folder
 from dewline.streaming.jobs import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
+
 _ROWS_PER_CORE_AND_BATCH = 10_000_000
 
 
@@ -39,9 +42,10 @@ class Replay:
         self._released = 0
         self.periods = len(cuts) + 1
         self._files.make_folder(f"{self._folder}/arrived")
-        with_cuts = rows.withColumn("_cuts", constant(sorted(cuts), "array<bigint>"))
-        dealt = count_at_or_below(with_cuts, "period", "_cuts", position, len(cuts)).drop("_cuts")
-        dealt.write.partitionBy("period").parquet(f"{self._folder}/waiting")
+        dealt = rows.withColumn("_cuts", constant(sorted(cuts), "array<bigint>")).withColumn(
+            "period", count_at_or_below("_cuts", position, len(cuts))
+        )
+        dealt.drop("_cuts").write.partitionBy("period").parquet(f"{self._folder}/waiting")
 
     @classmethod
     def evenly(
@@ -83,7 +87,7 @@ class Replay:
             self.release()
             yield self.stream()
 
-    def through[Job: StreamJob](self, job: Job) -> Job:
+    def through(self, job: Job) -> Job:
         """Run `job` after each period. Every run resumes from the checkpoint of the one before."""
         for stream in self:
             job.catch_up(stream)
