@@ -28,5 +28,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A nested literal. As JSON it crosses into the plan in one piece, however many parts it has."""
+    """A nested literal. As JSON it crosses into the plan in one piece, however large it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -83,8 +83,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, plan in PLANS.items():
-            print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+        print("\n".join(f"{name:28} {purpose}" for name, purpose in purposes.items()))
     else:
         options.handler(build_session(options.master), options)
 

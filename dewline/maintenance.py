@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import arrival_date
 from dewline.operators.decoding import to_telemetry, with_arrival_partition
+from dewline.session import shuffle_partitions
 from dewline.sources.archive import read_archive
 from dewline.sources.envelopes import from_position
 from dewline.sources.sinks import clustered, require_batch_table
@@ -56,8 +57,8 @@ def compact(
 ) -> DataFrame:
     """Rewrite partitions into few files without their repeated rows, and report what changed.
 
-    `where` is a condition on the partition columns that picks the partitions. Each gets about as few
-    files as `max_rows_per_file` allows.
+    `where` is a condition on the partition columns that picks the partitions. Each gets about as
+    few files as `max_rows_per_file` allows.
 
     With `into`, the partitions replace those of that table and `table` is only read; a table that
     a stream writes to can be compacted in no other way. In place, the rows are first copied to a
@@ -122,7 +123,7 @@ def _sizes_after(stored: DataFrame) -> DataFrame:
 def _rewrite(rows: DataFrame, table: TelemetryTable, sizes: DataFrame, max_rows: int) -> None:
     """Deal each partition's rows out to its files, so that many tasks share a crowded hour."""
     file_count = F.expr(f"ceil(rows_before / {max_rows * _FILL_FACTOR}D)")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     dealt = (
         rows.join(sizes, list(PARTITION_COLUMNS))
         .repartition(tasks, *PARTITION_COLUMNS, F.pmod(F.xxhash64(*rows.columns), file_count))

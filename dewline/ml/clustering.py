@@ -23,7 +23,9 @@ _RESTARTS = 40
 _MAX_PASSES = 200
 
 
-def find_regimes(readings: DataFrame, k: int = 4, tolerance: float = 0.003, seed: int = 0) -> DataFrame:
+def find_regimes(
+    readings: DataFrame, k: int = 4, tolerance: float = 0.003, seed: int = 0
+) -> DataFrame:
     """`k` centres of the standardised (temperature, humidity) pairs, with their size and cost.
 
     Spikes and error codes make k-means sensitive to its start. So many starts are tried on a
@@ -72,7 +74,9 @@ def _grid_summary(points: DataFrame) -> np.ndarray:
         offsets = [(F.col(axis) - origin) * zoom for axis, origin in zip("xy", middle, strict=True)]
         grid = points.groupBy([F.floor(F.asinh(offset) * _CELLS_PER_UNIT) for offset in offsets])
         summary = grid.agg(F.expr("array(avg(x), avg(y), count(1)) as cell"))
-        cells = np.array([row.cell for row in sorted(collect_at_most(summary, _MAX_CELLS, "cells"))])
+        cells = np.array(
+            [row.cell for row in sorted(collect_at_most(summary, _MAX_CELLS, "cells"))]
+        )
         if len(cells) >= _ENOUGH_CELLS:
             break
         middle = cells[cells[:, 2].argmax(), :2].tolist()

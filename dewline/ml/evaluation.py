@@ -32,7 +32,13 @@ def compare_models(samples: DataFrame, models: Sequence[LinearModel]) -> DataFra
         .agg(*_confusion("z > 0"), F.avg(log_loss("z", LABEL)).alias("log_loss"))
         .withColumn("model", F.get(identities, "model"))
         .selectExpr(
-            "model.*", "tp", "fp", "fn", "tn", "(tp + tn) / (tp + fp + fn + tn) as accuracy", "log_loss"
+            "model.*",
+            "tp",
+            "fp",
+            "fn",
+            "tn",
+            "(tp + tn) / (tp + fp + fn + tn) as accuracy",
+            "log_loss",
         )
         .selectExpr(
             "*",

@@ -35,7 +35,9 @@ def forecast(
         .agg(F.expr(f"{_TRIMMED_MEAN} as value"))
     )
     hourly = materialize(_with_local_hour(with_site(typical, registry)))
-    last_hour = F.timestamp_seconds(F.lit(hourly.agg(F.unix_seconds(F.max("hour_start"))).first()[0] or 0))
+    last_hour = F.timestamp_seconds(
+        F.lit(hourly.agg(F.unix_seconds(F.max("hour_start"))).first()[0] or 0)
+    )
 
     is_recent = F.col("hour_start") > add_seconds(last_hour, -DAY)
     trial_levels, trial_cycle = _fit(hourly.where(~is_recent))
@@ -72,7 +74,7 @@ def _with_local_hour(rows: DataFrame) -> DataFrame:
 
 
 def _fit(hourly: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each device's `level` and each local hour's `swing`, by one and a half steps of median polish."""
+    """Each device's `level` and each local hour's `swing`, by alternating medians."""
     rough = hourly.groupBy(*_SERIES).agg(F.expr("median(value) as level"), F.expr("count(1) as n"))
     cycle = materialize(
         hourly.join(rough.where("n > 1"), list(_SERIES))

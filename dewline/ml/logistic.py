@@ -67,18 +67,16 @@ class PartedSamples:
         inputs = [*self.features, "1"]
         sums = ["sum(loss)", *(f"sum((p - {self.label}) * {a})" for a in inputs)]
         sums += [f"sum(slope * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)]
+        models_of_row = F.get(constant(models_of_part, "array<array<int>>"), "part")
         totals = dict(
-            self.rows.withColumn(
-                "model", F.explode(F.get(constant(models_of_part, "array<array<int>>"), "part"))
-            )
+            self.rows.withColumn("model", F.explode(models_of_row))
             .withColumn("weights", F.get(weights, "model"))
             .withColumn("z", log_odds_from_array("weights", self.features))
-            .withColumns(
-                {
-                    "loss": log_loss("z", self.label),
-                    "p": F.expr("if(z > 0, 1, exp(-abs(z))) / (1 + exp(-abs(z)))"),
-                    "slope": F.expr("exp(-abs(z)) / (1 + exp(-abs(z))) / (1 + exp(-abs(z)))"),
-                }
+            .withColumns({"loss": log_loss("z", self.label), "tail": F.expr("exp(-abs(z))")})
+            .selectExpr(
+                "*",
+                "if(z > 0, 1, tail) / (1 + tail) as p",
+                "tail / (1 + tail) / (1 + tail) as slope",
             )
             .groupBy("model")
             .agg(F.expr(f"array({', '.join(sums)})"))
@@ -133,7 +131,9 @@ def fit_per_group(
     schema = f"{group} string, weights array<double>"
 
     def fit_in_task(members: pd.DataFrame) -> pd.DataFrame:
-        weights = _fit_arrays(members[list(features)].to_numpy(), members[label].to_numpy(), penalty)
+        weights = _fit_arrays(
+            members[list(features)].to_numpy(), members[label].to_numpy(), penalty
+        )
         return pd.DataFrame({group: members[group].iloc[:1], "weights": [weights]})
 
     if not large:
@@ -141,7 +141,9 @@ def fit_per_group(
 
     spark = samples.sparkSession
     parts = F.broadcast(
-        local_table(spark, [(g[group], i) for i, g in enumerate(large)], f"{group} string, part int")
+        local_table(
+            spark, [(g[group], i) for i, g in enumerate(large)], f"{group} string, part int"
+        )
     )
     mixed = [i for i, g in enumerate(large) if 0 < g.positives < g.samples]
     with cached(rows.join(parts, group).drop(group)) as shared:

@@ -96,11 +96,15 @@ def population_stability(samples: DataFrame, messages: DataFrame, bins: int = 10
         number = " + ".join(f"int(edges[{k}] < value)" for k in range(bins - 1))
         counts = ", ".join(f"sum(if(bin = {k}, {weight}, 0))" for k in range(bins))
         return (
-            values.withColumn("edges", constant(edges, "map<string, array<double>>")[F.col("feature")])
+            values.withColumn(
+                "edges", constant(edges, "map<string, array<double>>")[F.col("feature")]
+            )
             .withColumn("bin", F.expr(number))
             .groupBy(*by)
             .agg(F.expr(f"sum({weight}) as readings"), F.expr(f"array({counts}) as counts"))
-            .selectExpr(*by, "readings", f"transform(counts, n -> (n + 1) / (readings + {bins})) as shares")
+            .selectExpr(
+                *by, "readings", f"transform(counts, n -> (n + 1) / (readings + {bins})) as shares"
+            )
         )
 
     live = feature_values(decode(messages, READING_BODY), keep=["enqueued_time"]).withColumn(

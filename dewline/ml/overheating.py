@@ -68,7 +68,9 @@ class EarlyWarning(NamedTuple):
         model = fit_polynomial_classifier(known, SIGNALS, "overheated", degree=2)
         scored = with_probability(known, model, "p_overheat")
         sweep = sweep_thresholds(scored, F.col("p_overheat"), "overheated")
-        return cls(model, sweep.orderBy(f1_score().desc(), "threshold_pct").first().threshold_pct / 100)
+        return cls(
+            model, sweep.orderBy(f1_score().desc(), "threshold_pct").first().threshold_pct / 100
+        )
 
     def assess(self, current: DataFrame) -> DataFrame:
         """Add `p_overheat` and `warning` to situations."""

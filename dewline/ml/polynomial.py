@@ -1,4 +1,4 @@
-"""A richer classifier: logistic regression on products of cleaned features, as an MLlib pipeline."""
+"""A richer classifier: an MLlib pipeline of logistic regression on products of features."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ def fit_polynomial_classifier(
     Values that are not finite become the median, and spikes are clipped before any power is taken.
     """
     count, *spreads = samples.agg(
-        F.count(label), *(F.percentile_approx(finite_or_null(name), _QUANTILES) for name in features)
+        F.count(label), *(
+            F.percentile_approx(finite_or_null(name), _QUANTILES) for name in features
+        )
     ).first()
     if not count:
         raise ValueError("Training needs samples")
@@ -58,7 +60,9 @@ def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFr
     return model.transform(rows).select(*rows.columns, bounded.alias(name))
 
 
-def hold_out_last_day(rows: DataFrame, time: str, gap_seconds: int = 0) -> tuple[DataFrame, DataFrame]:
+def hold_out_last_day(
+    rows: DataFrame, time: str, gap_seconds: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """The rows until `gap_seconds` before the latest UTC day, and the rows of that day."""
     midnight = rows.agg(F.unix_seconds(floor_time(F.max(time), DAY))).first()[0] or 0
     return (

@@ -15,7 +15,9 @@ from dewline.protocol import MEASUREMENTS, MODEL_NAME
 from dewline.sources.models import MAX_MODELS, newest_model
 
 
-def predict(rows: DataFrame, model: LinearModel, features: Sequence[str] | None = None) -> DataFrame:
+def predict(
+    rows: DataFrame, model: LinearModel, features: Sequence[str] | None = None
+) -> DataFrame:
     """Add `prediction`: 1 if the log-odds are positive, else 0."""
     return rows.withColumn("prediction", _predicted_class(model.log_odds(features)))
 
@@ -28,7 +30,9 @@ def predict_proba(
     return rows.withColumn("probabilities", F.array(sigmoid(-log_odds), sigmoid(log_odds)))
 
 
-def score(readings: DataFrame, model: LinearModel, features: Sequence[str] = MEASUREMENTS) -> DataFrame:
+def score(
+    readings: DataFrame, model: LinearModel, features: Sequence[str] = MEASUREMENTS
+) -> DataFrame:
     """Add `prediction` and `probability`, which is that of the predicted class: at least 0.5."""
     return _with_verdict(readings, model.log_odds(features))
 

@@ -34,7 +34,7 @@ def split(
 
 
 def _quantile(draws: DataFrame, share: Fraction) -> Column:
-    """The ceil(`share` * n)-th smallest draw, found by counting ever longer prefixes of its bits."""
+    """The ceil(`share` * n)-th smallest draw, found by counting ever longer bit prefixes."""
     rank = None
     for shift in range(_HASH_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         prefix = F.shiftright("draw", shift)

@@ -18,7 +18,9 @@ from dewline.storage import cached
 MAX_DAYS = 3660
 
 
-def cross_validate(samples: DataFrame, c_exponents: Sequence[int] = (-4, -3, -2, -1, 0)) -> DataFrame:
+def cross_validate(
+    samples: DataFrame, c_exponents: Sequence[int] = (-4, -3, -2, -1, 0)
+) -> DataFrame:
     """The pooled held-out log loss for each C = 10^exponent, leaving out one day at a time.
 
     A day is skipped if the other days lack a class. The lowest loss is `chosen`, on a tie the
@@ -63,7 +65,9 @@ def backtest_retraining(samples: DataFrame) -> DataFrame:
         tested = [i for i in range(len(days)) if _has_both_classes(days[:i])]
         if not tested:
             return local_table(samples.sparkSession, [], schema)
-        optima = parted.fit([(range(i), Penalty.ridge(len(FEATURES))) for i in tested], _start(days))
+        optima = parted.fit(
+            [(range(i), Penalty.ridge(len(FEATURES))) for i in tested], _start(days)
+        )
         retrained = [([i], optimum.weights) for i, optimum in zip(tested, optima, strict=True)]
         frozen = [([i], optima[0].weights) for i in tested]
         losses = [moments.loss for moments in parted.moments(retrained + frozen)]
@@ -84,7 +88,9 @@ def backtest_retraining(samples: DataFrame) -> DataFrame:
 @contextmanager
 def _by_day(samples: DataFrame) -> Iterator[tuple[PartedSamples, list[Row]]]:
     """The dated samples with one part per UTC day, and each day's counts in the same order."""
-    dated = samples.where("recorded_time is not null").withColumn("day", arrival_date("recorded_time"))
+    dated = samples.where("recorded_time is not null").withColumn(
+        "day", arrival_date("recorded_time")
+    )
     counts = dated.groupBy("day").agg(
         F.expr("count(1) as samples"), F.expr(f"sum({LABEL}) as positives")
     )

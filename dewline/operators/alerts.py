@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import DAY, MICROS, add_seconds, arrival_date, floor_time, micros_between
+from dewline.functions.clock import (
+    DAY,
+    MICROS,
+    add_seconds,
+    arrival_date,
+    floor_time,
+    micros_between,
+)
 from dewline.functions.numeric import is_above
 from dewline.operators.readings import temperature_series
 from dewline.operators.runs import find_runs

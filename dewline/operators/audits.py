@@ -11,11 +11,22 @@ from dewline.functions.body import body_text, json_type, parse_body
 from dewline.functions.clock import DAY, device_time_to_instant, millis_between
 from dewline.functions.envelope import get_property
 from dewline.functions.numeric import finite_or_null
-from dewline.operators.decoding import decode, from_known_senders, unwrap, validate, with_device_time
+from dewline.operators.decoding import (
+    decode,
+    from_known_senders,
+    unwrap,
+    validate,
+    with_device_time,
+)
 from dewline.operators.quantiles import nearest_rank, order_statistics
 from dewline.operators.registry import with_site
 from dewline.operators.series import Fold, Frame, Series
-from dewline.protocol import ALERT_PROPERTY, ALERT_THRESHOLD, FIRMWARE_PROPERTY, MESSAGE_LIFETIME_SECONDS
+from dewline.protocol import (
+    ALERT_PROPERTY,
+    ALERT_THRESHOLD,
+    FIRMWARE_PROPERTY,
+    MESSAGE_LIFETIME_SECONDS,
+)
 from dewline.sources.envelopes import ARRIVAL_ORDER
 from dewline.storage import materialize
 
@@ -111,12 +122,16 @@ def delay_percentiles(
         Series.plan(delays, ["site"], ["delay"]),
         {f"p{percent}_ms": nearest_rank(percent, 100) for percent in percents},
         F.expr("sum(if(delay < 0, occurrences, 0)) as ahead"),
-        F.expr(f"sum(if(delay > {MESSAGE_LIFETIME_SECONDS * 1000}, occurrences, 0)) as over_lifetime"),
+        F.expr(
+            f"sum(if(delay > {MESSAGE_LIFETIME_SECONDS * 1000}, occurrences, 0)) as over_lifetime"
+        ),
         weight="count",
     ).withColumnRenamed("n", "messages")
 
 
-def clock_errors(messages: DataFrame, registry: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+def clock_errors(
+    messages: DataFrame, registry: DataFrame, tolerance_seconds: int = 60
+) -> DataFrame:
     """Per device, by how many seconds its clock runs ahead of its registered time zone.
 
     Delivery only ever makes a clock look slow, so the estimate is the 90th percentile of clock

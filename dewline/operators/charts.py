@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dewline.functions.clock import floor_time
 from dewline.operators.asof import MERGED_ORDER, interleave
 from dewline.operators.decoding import from_known_senders, unwrap, with_device_time
-from dewline.operators.readings import temperature_points
+from dewline.operators.readings import temperature_series
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import CHART_LENGTH, MEASUREMENTS
 from dewline.schemas import READING_BODY
@@ -63,7 +63,9 @@ def last_n(
     return kept.where(f"_age <= {n}").select(by, slot.alias("slot"), *others)
 
 
-def selection_charts(selections: DataFrame, messages: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
+def selection_charts(
+    selections: DataFrame, messages: DataFrame, n: int = CHART_LENGTH
+) -> DataFrame:
     """For each pick of a device, the last `n` points that arrived before the viewer's next pick.
 
     Each device's points are numbered, and each selection learns the number reached when it ends.
@@ -87,7 +89,8 @@ def selection_charts(selections: DataFrame, messages: DataFrame, n: int = CHART_
         .select(*selections.columns, "point_no", "enqueued_time", *POINT_VALUES)
     )
     wanted = events.where("selection_id is not null and point_no > 0").selectExpr(
-        *selections.columns, f"explode(sequence(greatest(point_no - {n - 1}, 1), point_no)) as point_no"
+        *selections.columns,
+        f"explode(sequence(greatest(point_no - {n - 1}, 1), point_no)) as point_no",
     )
     numbered = events.where("selection_id is null").select(
         "device_id", "point_no", "enqueued_time", *POINT_VALUES
@@ -114,9 +117,11 @@ def downsample(readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     point = "struct(enqueued_time, temperature)"
     roles = ("enqueued_time", "-unix_micros(enqueued_time)", "temperature", "-temperature")
     picks = ", ".join(f"min_by({point}, struct({role} as role, enqueued_time))" for role in roles)
+    points, _ = temperature_series(readings)
     return (
-        temperature_points(readings)
-        .groupBy("device_id", floor_time("enqueued_time", bucket_seconds).alias("bucket_start"))
+        points.groupBy(
+            "device_id", floor_time("enqueued_time", bucket_seconds).alias("bucket_start")
+        )
         .agg(F.expr(f"array({picks}) as picks"))
         .selectExpr("device_id", "bucket_start", "inline(array_distinct(picks))")
         .select("device_id", "enqueued_time", "bucket_start", "temperature")

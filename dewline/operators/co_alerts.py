@@ -13,6 +13,8 @@ from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD
 from dewline.storage import materialize
 
+_DEVICES_PER_TILE = 4096
+
 
 def alerting_groups(
     readings: DataFrame, registry: DataFrame, threshold: float = ALERT_THRESHOLD
@@ -23,7 +25,7 @@ def alerting_groups(
     is named after its smallest device id.
 
     Pairs of devices are never listed. Devices are numbered, and sets of them are bitmaps cut into
-    64-bit words, so the work for a very large site spreads over its devices and words.
+    64-bit words. A very large site is worked on in tiles of devices, each in a task of its own.
     """
     alerts = materialize(
         measured(readings, "temperature")
@@ -58,9 +60,11 @@ def _partner_bitmaps(alerts: DataFrame) -> DataFrame:
     present = alerts.groupBy("site", "minute", F.expr("node div 64 as word")).agg(
         F.expr(f"bit_or({own_bit}) as present")
     )
+    tiled = alerts.selectExpr("*", f"node div {_DEVICES_PER_TILE} as tile")
+    per_tile = tiled.select("site", "minute", "tile").distinct().join(present, ["site", "minute"])
     earlier = Frame.BEFORE.over(["node", "word"], ["minute"])
     return (
-        alerts.join(present, ["site", "minute"])
+        tiled.join(per_tile, ["site", "minute", "tile"])
         .selectExpr(
             "node", "word", "minute", f"present & ~if(word = node div 64, {own_bit}, 0) as met"
         )

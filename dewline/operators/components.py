@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct()
+    links = edges.selectExpr("greatest(a, b) as high", "least(a, b) as low")
+    return links.where("high != low").distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -35,7 +35,12 @@ def pending_messages(messages: DataFrame, saves: DataFrame) -> DataFrame:
         _for_each_group(decode(wanted, READING_BODY), groups)
         .where(_PENDING)
         .select(
-            "consumer_group", "partition_id", "log_offset", "enqueued_time", "device_id", *READING_BODY
+            "consumer_group",
+            "partition_id",
+            "log_offset",
+            "enqueued_time",
+            "device_id",
+            *READING_BODY,
         )
     )
 

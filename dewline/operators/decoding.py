@@ -110,7 +110,9 @@ def with_device_time(messages: DataFrame, also: Mapping[str, str] | None = None)
     The fields in `also` are decoded in the same go, each with its `has_<field>`.
     """
     candidates = messages.where(may_have_field("body", "timestamp"))
-    decoded = decode(candidates, {"timestamp": "string", **(also or {})}, presence_of=[*(also or {})])
+    decoded = decode(
+        candidates, {"timestamp": "string", **(also or {})}, presence_of=[*(also or {})]
+    )
     parsed_once = F.explode(F.array(parse_device_time("timestamp")))
     return decoded.withColumn("device_time", parsed_once).where("device_time is not null")
 

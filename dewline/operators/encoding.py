@@ -64,7 +64,9 @@ def timed_messages(reads: DataFrame, registry: DataFrame) -> DataFrame:
 
     Attempts count from 0 and commands do not apply. A failed attempt leaves a gap in the count.
     """
-    numbered = assign_sequence(_attempts(reads, "timed"), ["device_id"], READ_ORDER, 0, "messageCount")
+    numbered = assign_sequence(
+        _attempts(reads, "timed"), ["device_id"], READ_ORDER, 0, "messageCount"
+    )
     fields = with_site(numbered.where("not failed"), registry).withColumns(
         {
             "timestamp": format_device_time("read_time", F.col("utc_offset_minutes")),

@@ -2,13 +2,13 @@
 
 The registry grows with the fleet, so these joins carry no broadcast hint. Spark broadcasts it
 while its measured size is below `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles,
-and adaptive execution splits the partition of a hot device. Callers aggregate per device first
-wherever their result allows it.
+and adaptive execution splits the partition of a hot device.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 UNKNOWN_SITE = "unknown"
 
@@ -16,11 +16,16 @@ UNKNOWN_SITE = "unknown"
 def with_site(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add `site` and `utc_offset_minutes`; 'unknown' and 0 where the registry has none."""
     places = registry.select("device_id", "site", "utc_offset_minutes")
-    return rows.join(places, "device_id", "left").fillna(
-        {"site": UNKNOWN_SITE, "utc_offset_minutes": 0}
-    )
+    return _look_up(rows, places, "left").fillna({"site": UNKNOWN_SITE, "utc_offset_minutes": 0})
 
 
 def at_known_sites(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows of devices that are registered at a site, with that `site`."""
-    return rows.join(registry.where("site is not null").select("device_id", "site"), "device_id")
+    return _look_up(rows, registry.where("site is not null").select("device_id", "site"), "inner")
+
+
+def _look_up(rows: DataFrame, devices: DataFrame, how: str) -> DataFrame:
+    # Spark does not split a skewed join whose partitioning a later grouping by device relies on.
+    # A null-safe join partitions by a derived key, so nothing can come to rely on it.
+    listed = devices.where("device_id is not null").withColumnRenamed("device_id", "_listed")
+    return rows.join(listed, F.expr("device_id <=> _listed"), how).drop("_listed")

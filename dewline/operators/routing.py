@@ -27,6 +27,7 @@ from dewline.protocol import (
     SCORER_MODULE,
     SCORER_OUTPUT,
 )
+from dewline.storage import write_and_read
 
 QUARANTINE_OUTPUT = "quarantine"
 
@@ -51,6 +52,12 @@ def route(messages: DataFrame, rules: DataFrame, keep_unrouted: bool = False) ->
     return joined.drop("_module", "_output")
 
 
+def hand_over(deliveries: DataFrame, path: str) -> DataFrame:
+    """Store deliveries in one folder `inbox=<encoded name>` per destination, and return them."""
+    addressed = deliveries.withColumn("inbox", F.url_encode("destination"))
+    return write_and_read(addressed, path, "inbox").drop("inbox")
+
+
 def is_accepted(name: str = SCORER_INPUT, module: str = SCORER_MODULE) -> Column:
     """True for deliveries to one input of one module; never null."""
     return F.col("destination").eqNullSafe(module) & F.col("input_name").eqNullSafe(name)
@@ -76,7 +83,9 @@ def running_received(
 
 
 def is_in_time(
-    sent: str = "sent_time", arrived: str = "uplink_time", ttl_seconds: int = MESSAGE_LIFETIME_SECONDS
+    sent: str = "sent_time",
+    arrived: str = "uplink_time",
+    ttl_seconds: int = MESSAGE_LIFETIME_SECONDS,
 ) -> Column:
     """True for messages that arrived within their lifetime, its last instant included."""
     return F.isnotnull(arrived) & (F.col(arrived) <= add_seconds(sent, ttl_seconds))
@@ -170,7 +179,9 @@ def delivery_funnel(entries: DataFrame, rules: DataFrame) -> DataFrame:
             F.expr("sum(if(route_name is null, 0, entries)) as deliveries"),
             F.expr(f"sum(if(destination = '{HUB_DESTINATION}', entries, 0)) as to_hub"),
             F.expr("sum(if(taken, entries, 0)) as accepted"),
-            F.expr(f"sum(if(destination = '{SCORER_MODULE}' and not taken, entries, 0)) as discarded"),
+            F.expr(
+                f"sum(if(destination = '{SCORER_MODULE}' and not taken, entries, 0)) as discarded"
+            ),
             F.expr("sum(if(taken, valid, 0)) as scorable"),
         )
     )

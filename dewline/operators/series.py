@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.functions.search import count_at_or_below
+from dewline.session import shuffle_partitions
 from dewline.storage import materialize
 
 SLICE = "_slice"
@@ -154,7 +155,9 @@ class Series:
             return rows
         passed = count_at_or_below("_cuts", self.cuts.position, self.cuts.longest)
         number = F.when(F.isnotnull("_first_slice"), F.col("_first_slice") + passed)
-        return self._with_cuts(rows).select(*rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE))
+        return self._with_cuts(rows).select(
+            *rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE)
+        )
 
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and position, partitioned for the windows that follow.
@@ -223,17 +226,15 @@ class Series:
             .groupBy(*self.partition)
             .agg(*(F.expr(f"{f.of_whole_slice(self.order)} as {n}") for n, f in folds.items()))
         )
-        across = {name: Fold(f.function, name, f.frame.without_own_row) for name, f in folds.items()}
+        across = {
+            name: Fold(f.function, name, f.frame.without_own_row) for name, f in folds.items()
+        }
         carries = (f"{f.windowed(self.keys, [SLICE])} as _carried_{n}" for n, f in across.items())
         return materialize(summaries.selectExpr(SLICE, *carries))
 
 
 def _wanted_slices(spark: SparkSession) -> int:
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
-        spark.sparkContext.defaultParallelism,
-    )
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return int(spark.conf.get(SLICES_SETTING, str(_SLICES_PER_PARTITION * partitions)))
 
 
@@ -269,7 +270,9 @@ def _choose_cuts(
     values = cuts["_coarse" if coarse else "_fine"]
     lengths = pc.list_value_length(values).cast("int64")
     first_slice = pc.subtract(pc.cumulative_sum(pc.add(lengths, 1)), lengths)
-    table = pa.table({**{key: cuts[key] for key in keys}, "_cuts": values, "_first_slice": first_slice})
+    table = pa.table(
+        {**{key: cuts[key] for key in keys}, "_cuts": values, "_first_slice": first_slice}
+    )
     return _Cuts(
         table=sample.sparkSession.createDataFrame(table),
         position=order[0] if coarse else whole_position,

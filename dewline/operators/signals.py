@@ -113,7 +113,9 @@ def change_points(readings: DataFrame, slack: float = 2.0, limit: float = 50.0)
     points, by_time = temperature_series(readings)
     histogram = points.groupBy("device_id", "temperature").count()
     by_value = Series.plan(readings, ["device_id"], ["temperature"])
-    medians = order_statistics(histogram, by_value, {"baseline": nearest_rank(1, 2)}, weight="count")
+    medians = order_statistics(
+        histogram, by_value, {"baseline": nearest_rank(1, 2)}, weight="count"
+    )
     baselines = materialize(medians.drop("n"))
     deviations = by_time.attach(points, baselines).selectExpr(
         *by_time.partition, "enqueued_time", "baseline", "temperature - baseline as deviation"

@@ -42,7 +42,7 @@ def arrivals(readings: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def hourly_summary(readings: DataFrame) -> DataFrame:
-    """Counts and ranges per device and UTC hour. The input stays available as `stored_telemetry`."""
+    """Counts and ranges per device and UTC hour. SQL can go on using `stored_telemetry`."""
     telemetry = flag_alerts(readings).withColumns(
         {
             "hour_start": floor_time("enqueued_time", HOUR),
@@ -79,7 +79,9 @@ def site_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
             F.expr("sum(alerts) as alerts"),
             F.expr("try_divide(sum(degrees), sum(measured)) as mean_temperature"),
         )
-        .select("rollup_level", "site", "local_day", "messages", "devices", "alerts", "mean_temperature")
+        .select(
+            "rollup_level", "site", "local_day", "messages", "devices", "alerts", "mean_temperature"
+        )
     )
 
 
@@ -109,7 +111,8 @@ def liveness(traffic: DataFrame, registry: DataFrame, silent_after_seconds: int
 
 def feature_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite measurement: the `keep` columns, `feature` (its name) and `value`."""
-    return rows.unpivot(list(keep), list(MEASUREMENTS), "feature", "value").where(is_finite("value"))
+    values = rows.unpivot(list(keep), list(MEASUREMENTS), "feature", "value")
+    return values.where(is_finite("value"))
 
 
 def daily_quantiles(

@@ -53,7 +53,9 @@ IS_HOT = "coalesce(temperature > 30 and not isnan(temperature), false)"
 IS_COMPLETE = "isfinite(temperature) and isfinite(humidity)"
 ARRIVAL = "enqueued_time, partition_id, log_offset"
 NEWEST_FIRST = "enqueued_time desc, partition_id desc, log_offset desc"
-PARTITION = f"{utc_day('enqueued_time')} as date_enqueued, {utc_hour('enqueued_time')} as hour_enqueued"
+PARTITION = (
+    f"{utc_day('enqueued_time')} as date_enqueued, {utc_hour('enqueued_time')} as hour_enqueued"
+)
 Z = "(coefficients[1] * temperature + coefficients[2] * humidity + intercept)"
 
 LOG = f"""log as (

@@ -1,6 +1,13 @@
 """The results of the dashboard plans in DuckDB's SQL."""
 
-from dewline.plans.common_sql import ARRIVAL, CHART_POINTS, IS_COMPLETE, NEWEST_FIRST, POINTS, floored
+from dewline.plans.common_sql import (
+    ARRIVAL,
+    CHART_POINTS,
+    IS_COMPLETE,
+    NEWEST_FIRST,
+    POINTS,
+    floored,
+)
 
 DRAWABLE_POINTS = f"""
 with {CHART_POINTS}

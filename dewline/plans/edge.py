@@ -75,7 +75,7 @@ def route_edge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the routing rules, store the deliveries in a folder per destination, and list them."""
     fleet = Fleet(spark, data_dir)
     deliveries = routing.route(fleet.table("edge_messages"), fleet.table("edge_routes"))
-    stored = write_and_read(deliveries, new_folder(spark, "deliveries"), "destination")
+    stored = routing.hand_over(deliveries, new_folder(spark, "deliveries"))
     return stored.select("entry_id", "route_name", "device_id", "destination", "input_name")
 
 
@@ -124,7 +124,9 @@ def edge_delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_edge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring module on the stream of broker entries, and list what it forwarded."""
     fleet = Fleet(spark, data_dir)
-    job = EdgeScoring.in_new_folder(spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model())
+    job = EdgeScoring.in_new_folder(
+        spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model()
+    )
     forwarded = job.catch_up(fleet.stream("edge_messages")).forwarded()
     return decode(forwarded, BODY_SHAPES["scored"]).selectExpr(
         "entry_id",
@@ -140,9 +142,11 @@ def score_edge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_to_telemetry_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow broker entries through scoring and the uplink into a telemetry table, and return it."""
+    """Take broker entries through scoring and the uplink into a telemetry table, and return it."""
     fleet = Fleet(spark, data_dir)
-    uplink = Uplink.in_new_folder(spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model())
+    uplink = Uplink.in_new_folder(
+        spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model()
+    )
     uplink.catch_up(fleet.stream("edge_messages"))
     folder = new_folder(spark, "ingest")
     table = TelemetryTable.inside(folder)

@@ -72,7 +72,9 @@ def live_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that at-least-once delivery creates, and list the messages kept."""
     job = Replay.evenly(Fleet(spark, data_dir).messages()).through(DropResends.in_new_folder(spark))
-    return job.read().select("partition_id", "log_offset", "enqueued_time", "device_id", "message_id")
+    return job.read().select(
+        "partition_id", "log_offset", "enqueued_time", "device_id", "message_id"
+    )
 
 
 def live_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

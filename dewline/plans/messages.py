@@ -19,7 +19,9 @@ def decode_message_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid readings apart from rejected messages, and list each message with its status."""
     stored = write_validated(Fleet(spark, data_dir).messages(), new_folder(spark, "validated"))
-    return stored.select("partition_id", "log_offset", "device_id", "status", "temperature", "humidity")
+    return stored.select(
+        "partition_id", "log_offset", "device_id", "status", "temperature", "humidity"
+    )
 
 
 def body_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the devices whose clock or time zone is wrong, and whose charts are therefore shifted."""
+    """Find the devices whose clock or time zone is wrong, which shifts their charts."""
     fleet = Fleet(spark, data_dir)
     return audits.clock_errors(fleet.messages(), fleet.table("device_registry"))
 

@@ -82,7 +82,8 @@ with recursive alerts as (
     from telemetry_history join device_registry using (device_id)
     where isfinite(temperature) and temperature > 30 and site is not null),
 linked as (
-    select a.device_id, site, b.device_id as partner from alerts a join alerts b using (site, minute)
+    select a.device_id, site, b.device_id as partner
+    from alerts a join alerts b using (site, minute)
     where a.device_id != b.device_id group by all having count(*) >= 2),
 reach(device_id, reached) as (
     select device_id, device_id from linked

@@ -43,8 +43,10 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_growing_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out about a quarter of the usable samples, so that none changes sides as data arrives."""
-    return split(Fleet(spark, data_dir).samples().select("sample_id", LABEL), "sample_id", exact=False)
+    """Hold out about a quarter of the samples, so that none changes sides as data arrives."""
+    return split(
+        Fleet(spark, data_dir).samples().select("sample_id", LABEL), "sample_id", exact=False
+    )
 
 
 def fit_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def fit_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(
         spark,
         [(fit.samples, *fit.model.weights, fit.objective)],
-        "samples bigint, w_temperature double, w_humidity double, intercept double, objective double",
+        "samples bigint, w_temperature double, w_humidity double, intercept double, "
+        "objective double",
     )
 
 
@@ -99,7 +102,9 @@ def fit_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a non-linear classifier from all four sensors, and score the last day with it."""
-    dated = Fleet(spark, data_dir).samples().select("sample_id", "recorded_time", *_ALL_SENSORS, LABEL)
+    dated = Fleet(spark, data_dir).samples().select(
+        "sample_id", "recorded_time", *_ALL_SENSORS, LABEL
+    )
     earlier, last_day = hold_out_last_day(dated, "recorded_time")
     path = new_folder(spark, "challenger")
     fit_polynomial_classifier(earlier, _ALL_SENSORS, LABEL).save(path)
@@ -108,7 +113,7 @@ def train_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the classifier learn from the labelled readings batch by batch, and return its weights."""
+    """Let the classifier learn from labelled readings batch by batch, and return its weights."""
     rows = Fleet(spark, data_dir).table("labeled_readings").select("sample_id", *FEATURES, LABEL)
     feed = Replay.evenly(rows, "sample_id", min_periods=4)
     return feed.through(OnlineClassifier.in_new_folder(spark)).read()

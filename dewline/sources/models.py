@@ -73,7 +73,11 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
 
 def _from_row(row: Row) -> LinearModel:
     return LinearModel(
-        tuple(row.features), tuple(row.coefficients), row.intercept, row.model_name, row.model_version
+        tuple(row.features),
+        tuple(row.coefficients),
+        row.intercept,
+        row.model_name,
+        row.model_version,
     )
 
 

@@ -32,13 +32,17 @@ class TelemetryTable:
         """A table with a name of its own, stored below `folder`."""
         return cls(unique_name("telemetry"), f"{folder}/telemetry")
 
+    def location(self, spark: SparkSession) -> str:
+        """The path in full. The catalog would look for a relative one in its warehouse."""
+        return Files(spark).absolute(self.path)
+
     def attach(self, spark: SparkSession) -> bool:
-        """Whether the table exists. Files from another session are entered in this one's catalog."""
+        """Whether the table exists. Files from another session are entered in the catalog."""
         if spark.catalog.tableExists(self.name):
             return True
         if not Files(spark).glob(f"{self.path}/{PARTITION_COLUMNS[0]}=*"):
             return False
-        spark.catalog.createTable(self.name, self.path, self.format)
+        spark.catalog.createTable(self.name, self.location(spark), self.format)
         if not is_stream_table(spark, self.path):
             spark.catalog.recoverPartitions(self.name)
         return True
@@ -58,13 +62,16 @@ def write_telemetry(
     A stream needs a checkpoint and gives its query; the sink's commit log makes each batch count
     exactly once. A live batch spans an hour or two, so it is written without a shuffle.
     """
+    spark = rows.sparkSession
     if rows.isStreaming:
         writer = checkpointed(rows, checkpoint, every).format(table.format)
-        return writer.partitionBy(*PARTITION_COLUMNS).toTable(table.name, path=table.path)
-    require_batch_table(rows.sparkSession, table.path)
-    table.attach(rows.sparkSession)
+        return writer.partitionBy(*PARTITION_COLUMNS).toTable(
+            table.name, path=table.location(spark)
+        )
+    require_batch_table(spark, table.path)
+    table.attach(spark)
     writer = clustered(rows, PARTITION_COLUMNS).write.format(table.format).mode("append")
-    writer.partitionBy(*PARTITION_COLUMNS).saveAsTable(table.name, path=table.path)
+    writer.partitionBy(*PARTITION_COLUMNS).saveAsTable(table.name, path=table.location(spark))
     return None
 
 
@@ -76,4 +83,4 @@ def replace_hours(rows: DataFrame, table: TelemetryTable, **options: str | int)
         spark.catalog.recoverPartitions(table.name)
     else:
         writer = rows.write.partitionBy(*PARTITION_COLUMNS).options(**options)
-        writer.saveAsTable(table.name, "parquet", path=table.path)
+        writer.saveAsTable(table.name, "parquet", path=table.location(spark))

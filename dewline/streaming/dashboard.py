@@ -41,10 +41,10 @@ class LiveCounts(StreamJob):
 
     def read(self) -> DataFrame:
         """Each device's totals as last published."""
-        return (
-            self._read_target(f"{self.SCHEMA}, batch_id bigint")
-            .groupBy("device_id")
-            .agg(*(F.max_by(n, "batch_id").alias(n) for n in ("messages", "unreadable", "body_bytes")))
+        published = self._read_target(f"{self.SCHEMA}, batch_id bigint")
+        totals = ("messages", "unreadable", "body_bytes")
+        return published.groupBy("device_id").agg(
+            *(F.max_by(name, "batch_id").alias(name) for name in totals)
         )
 
 

@@ -52,7 +52,8 @@ class ChartHistory(StreamJob):
     )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return checkpointed(chart_points(stream), self.checkpoint, every).start(self.target, "parquet")
+        writer = checkpointed(chart_points(stream), self.checkpoint, every)
+        return writer.start(self.target, "parquet")
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,10 @@ class Consumer:
     every: str | None = None
 
 
-def standard_consumers(spark: SparkSession, folder: str, every: str | None = None) -> list[Consumer]:
-    """Ingestion, archive and dashboard. The dashboard takes the smallest batches, to stay current."""
+def standard_consumers(
+    spark: SparkSession, folder: str, every: str | None = None
+) -> list[Consumer]:
+    """Ingestion, archive and dashboard. The dashboard takes small batches, to stay current."""
     cores = spark.sparkContext.defaultParallelism
 
     def consumer(name: str, kind: type[StreamJob], megabytes_per_core: int) -> Consumer:
@@ -98,7 +101,9 @@ def fan_out(
 def stored_tally(consumers: Iterable[Consumer]) -> DataFrame:
     """Per consumer and log partition, how many rows it has stored and from which offsets."""
     stored = (
-        consumer.job.read().select(F.lit(consumer.name).alias("consumer"), "partition_id", "log_offset")
+        consumer.job.read().select(
+            F.lit(consumer.name).alias("consumer"), "partition_id", "log_offset"
+        )
         for consumer in consumers
     )
     return (

@@ -59,7 +59,10 @@ def run_ingest(
 
 
 def debug_sink(
-    stream: DataFrame, name: str | None = None, output_mode: str = "append", every: str | None = None
+    stream: DataFrame,
+    name: str | None = None,
+    output_mode: str = "append",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Show a small stream as the in-memory table `name`, or print it if there is no name."""
     writer = checkpointed(stream, new_folder(stream.sparkSession, "debug"), every)

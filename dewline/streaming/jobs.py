@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dewline.bounded import collect_at_most, local_table
+from dewline.bounded import local_table
 from dewline.functions.clock import arrival_date
 from dewline.sources.sinks import checkpointed, clustered, replace_partitions
 from dewline.storage import Files, cached, new_folder
 
-_DAYS_IN_FOUR_DIGIT_YEARS = 3_660_000
+# Hours from absurd clocks share the first and the last partition of a merged table.
+_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,11 @@ class StreamJob(ABC):
         folder = new_folder(spark, cls.__name__)
         return cls(spark, f"{folder}/target", f"{folder}/checkpoint", **options)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in `SCHEMA`."""
+        return StructType.fromDDL(self.SCHEMA).names
+
     @abstractmethod
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval in `every`, it ends once it has caught up."""
@@ -63,7 +70,7 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to the target. A repeated batch replaces its earlier attempt."""
-        output = rows.select(StructType.fromDDL(self.SCHEMA).names)
+        output = rows.select(self.columns)
         output.write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}")
 
 
@@ -109,7 +116,9 @@ class Snapshots:
         """The latest version, which is that of `batch_id` itself if the batch is being repeated."""
         latest = self.latest()
         if latest and latest.batch_id > batch_id:
-            raise RuntimeError(f"{self.path} is ahead of the checkpoint; they do not belong together")
+            raise RuntimeError(
+                f"{self.path} is ahead of the checkpoint; they do not belong together"
+            )
         return latest
 
 
@@ -178,11 +187,13 @@ class HourlyMergeJob(StreamJob):
         pending = Snapshots(self.spark, f"{self.checkpoint}/merged")
         staged = pending.at_start_of(batch_id)
         if staged is None or staged.batch_id < batch_id:
-            day = arrival_date("hour_start").alias("day")
+            day = F.least(
+                F.greatest(arrival_date("hour_start"), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)
+            )
             with cached(self.combine(self.updates(batch))) as updates:
-                days = collect_at_most(updates.select(day).distinct(), _DAYS_IN_FOUR_DIGIT_YEARS, "days")
+                days = updates.select(day).distinct().take((_LAST_DAY - _FIRST_DAY).days + 1)
                 stored = self._read_target(f"{self.SCHEMA}, day date")
-                touched = stored.where(F.col("day").isin([row.day for row in days])).drop("day")
+                touched = stored.where(F.col("day").isin([row[0] for row in days])).drop("day")
                 merged = self.combine(updates.unionByName(touched))
-                pending.write(merged.select("*", day), batch_id)
+                pending.write(merged.withColumn("day", day), batch_id)
         replace_partitions(clustered(pending.latest().rows, ["day"]), self.target, ["day"])

@@ -33,7 +33,8 @@ class OnlineClassifier(StreamJob):
     """
 
     SCHEMA = (
-        "samples bigint, anomalies bigint, w_temperature double, w_humidity double, intercept double"
+        "samples bigint, anomalies bigint, w_temperature double, w_humidity double, "
+        "intercept double"
     )
 
     c: float = 1.0

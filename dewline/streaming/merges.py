@@ -81,9 +81,14 @@ class ReadingHours(HourlyMergeJob):
     registry: DataFrame
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode(from_known_senders(stream), {"timestamp": "string", "temperature": "double"})
+        decoded = decode(
+            from_known_senders(stream), {"timestamp": "string", "temperature": "double"}
+        )
         return decoded.where(is_finite("temperature")).select(
-            "device_id", "enqueued_time", "temperature", parse_device_time("timestamp").alias("clock")
+            "device_id",
+            "enqueued_time",
+            "temperature",
+            parse_device_time("timestamp").alias("clock"),
         )
 
     def updates(self, batch: DataFrame) -> DataFrame:

@@ -37,24 +37,34 @@ class PerDeviceJob(CarryingJob):
         """
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        position = f"struct({', '.join(self.ORDER)})"
         with cached(batch):
             series = Series.plan(batch, ["device_id"], self.ORDER)
-            events = series.collapse(batch)
-            if carried:
-                known = carried.rows.selectExpr("device_id", "position", "state as carried")
-                # The copy of a repeated row can open the next batch.
-                events = series.attach(events, known, "left").where(f"not position <=> {position}")
-            else:
-                events = events.selectExpr("*", f"cast(null as {self.STATE}) as carried")
-
-            with cached(self.trace(events, series)) as traced:
+            events = self._with_carried_state(series.collapse(batch), series, carried)
+            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state"])
+            with cached(self.trace(events, series).select(*needed)) as traced:
                 self._append(traced.where("emit"), batch_id)
-                states = traced.selectExpr("device_id", f"{position} as position", "state")
-                latest = (states.unionByName(carried.rows) if carried else states).groupBy("device_id").agg(
-                    F.expr("max(position) as position"), F.expr("max_by(state, position) as state")
-                )
-                self.state.write(latest, batch_id)
+                self.state.write(self._latest_states(traced, carried), batch_id)
+
+    @property
+    def _position(self) -> str:
+        return f"struct({', '.join(self.ORDER)})"
+
+    def _with_carried_state(
+        self, events: DataFrame, series: Series, carried: Snapshot | None
+    ) -> DataFrame:
+        if carried is None:
+            return events.selectExpr("*", f"cast(null as {self.STATE}) as carried")
+        known = carried.rows.selectExpr("device_id", "position", "state as carried")
+        # The copy of a repeated row can open the next batch.
+        return series.attach(events, known, "left").where(f"not position <=> {self._position}")
+
+    def _latest_states(self, traced: DataFrame, carried: Snapshot | None) -> DataFrame:
+        states = traced.selectExpr("device_id", f"{self._position} as position", "state")
+        if carried:
+            states = states.unionByName(carried.rows)
+        return states.groupBy("device_id").agg(
+            F.expr("max(position) as position"), F.expr("max_by(state, position) as state")
+        )
 
 
 @dataclass(frozen=True)
@@ -94,9 +104,12 @@ class LiveGate(PerDeviceJob):
         return (
             series.running(gated, attempts=Fold("sum", "int(attempted)"))
             .selectExpr(
-                "*", f"coalesce(carried.message_no, {self.first_number - 1}) + attempts as message_no"
+                "*",
+                f"coalesce(carried.message_no, {self.first_number - 1}) + attempts as message_no",
+            )
+            .selectExpr(
+                "*", "attempted and not failed as emit", "struct(enabled, message_no) as state"
             )
-            .selectExpr("*", "attempted and not failed as emit", "struct(enabled, message_no) as state")
         )
 
 
@@ -120,7 +133,9 @@ class LateReadings(PerDeviceJob):
         return (
             series.running(events, newest_in_batch=Fold("max", "device_time", Frame.BEFORE))
             .withColumn("newest_time", F.greatest("newest_in_batch", "carried"))
-            .withColumn("seconds_behind", clock_seconds("newest_time") - clock_seconds("device_time"))
+            .withColumn(
+                "seconds_behind", clock_seconds("newest_time") - clock_seconds("device_time")
+            )
             .selectExpr(
                 "*",
                 f"seconds_behind > {self.tolerance_seconds} as emit",
@@ -147,10 +162,11 @@ class AlertTransitions(PerDeviceJob):
         return readings.select("device_id", *ARRIVAL_ORDER, "temperature")
 
     def trace(self, events: DataFrame, series: Series) -> DataFrame:
-        numbered = series.running(flag_alerts(events, threshold=self.threshold), place=Fold("sum", "1"))
-        streak_start = (
-            "coalesce(if(alert, last_cool, last_hot), if(carried.alert = alert, -carried.streak, 0))"
+        numbered = series.running(
+            flag_alerts(events, threshold=self.threshold), place=Fold("sum", "1")
         )
+        carried_streak = "if(carried.alert = alert, carried.streak, 0)"
+        streak_start = f"coalesce(if(alert, last_cool, last_hot), -{carried_streak})"
         judged = (
             series.running(
                 numbered,

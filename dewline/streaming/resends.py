@@ -35,7 +35,9 @@ class DropResends(CarryingJob):
         return (
             unwrap(stream)
             .withColumn("message_id", get_property("system_properties", MESSAGE_ID_PROPERTY))
-            .selectExpr("*", "unhex(sha2(to_json(struct(device_id, message_id, body)), 256)) as digest")
+            .selectExpr(
+                "*", "unhex(sha2(to_json(struct(device_id, message_id, body)), 256)) as digest"
+            )
         )
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
@@ -46,7 +48,9 @@ class DropResends(CarryingJob):
                 copies, last_copy=Fold("nearest", "enqueued_time", Frame.BEFORE)
             )
             is_resend = F.col("enqueued_time") <= add_seconds("last_copy", self.within_seconds)
-            kept = compared.where("log_offset is not null").where(F.isnull("last_copy") | ~is_resend)
+            kept = compared.where("log_offset is not null").where(
+                F.isnull("last_copy") | ~is_resend
+            )
             self._append(kept, batch_id)
 
             now = copies.agg(F.max("enqueued_time")).scalar()

@@ -59,7 +59,9 @@ class CommandResponses(CarryingJob):
             with cached(self._outcomes(events, heard, messages_at)) as outcomes:
                 self._append(outcomes.where("certain and not settled"), batch_id)
                 # A settled command is remembered for as long as a copy of its row can follow.
-                remembered = outcomes.where(~F.col("certain") | (F.col("command_time") >= commands_at))
+                remembered = outcomes.where(
+                    ~F.col("certain") | (F.col("command_time") >= commands_at)
+                )
                 waiting = remembered.selectExpr(
                     "device_id",
                     "command_time as enqueued_time",
@@ -78,14 +80,18 @@ class CommandResponses(CarryingJob):
         replies = heard.selectExpr("device_id", "enqueued_time as next_message")
         deadline = add_seconds("command_time", self.within_seconds)
         return (
-            asof_join(starts, ["command_time", "command_id"], replies, ["next_message"], forward=True)
-            .withColumn("first_message", F.when(F.col("next_message") <= deadline, F.col("next_message")))
+            asof_join(
+                starts, ["command_time", "command_id"], replies, ["next_message"], forward=True
+            )
+            .withColumn(
+                "first_message", F.when(F.col("next_message") <= deadline, F.col("next_message"))
+            )
             .withColumn("answered", F.isnotnull("first_message"))
             .withColumn("certain", F.expr("settled or answered") | (messages_at > deadline))
         )
 
     def still_open(self) -> DataFrame:
-        """The commands that are unanswered so far but whose deadline the messages have not passed."""
+        """The unanswered commands whose deadline the messages have not passed yet."""
         latest = self.state.latest()
         if latest is None:
             return local_table(self.spark, [], self.SCHEMA)

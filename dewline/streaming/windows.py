@@ -23,7 +23,7 @@ from dewline.sources.sinks import checkpointed
 from dewline.storage import Files
 from dewline.streaming.jobs import StreamJob
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -60,7 +60,7 @@ class DeviceSessions(WatermarkedJob):
             .count()
         )
         writer = checkpointed(self._describe(sessions), self.checkpoint, every)
-        with setting(stream.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+        with setting(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
             return writer.start(self.target, "parquet")
 
     def _from_state(self, state: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ ROUTES = [
     ("all_scores", "classification", "*", "$upstream", None),
     ("loop", "classification", "upstream_sink", "classification", "telemetryInput"),
     ("direct", "probe", "spare", "$upstream", None),
-    ("elsewhere", "probe", "*", "a/b c", "in"),
+    ("elsewhere", "probe", "*", "a/b é", "in"),
+    ("nameless", "probe", "out", "", "in"),
     ("unused", "nobody", "*", "$upstream", None),
 ]
 MODELS = [
@@ -49,11 +50,15 @@ MODELS = [
 _TEMPERATURES = [21.5, 22.0, 29.99, 30.0, 30.01, 31.0, 35.5] * 4 + [-40.0, 85.0, 0.0, 1e6]
 _HUMIDITIES = [40.0, 48.0, 48.0, 55.25] * 4 + [255.0, -1.0]
 _NOT_FINITE = [None, nan, inf, -inf]
-_ODD_VALUES = [*_NOT_FINITE, "21.5", "NaN", "", True, [1], {"temperature": 1}, 1.5, 2**31, 2**63, -1]
+_ODD_VALUES = [
+    *_NOT_FINITE, "21.5", "NaN", "", True, [1], {"temperature": 1}, 1.5, 2**31, 2**63, -1
+]
 _ODD_CLOCKS = [
     "2024-2-9 3:4:5",
     "2024-02-28\r\n\t01:00:00",
     "1970-01-01\n00:00:07",
+    "0001-01-01\n00:00:00",
+    "9999-12-31\n23:59:59",
     "2024-02-30\n00:00:00",
     "2024-02-28T01:00:00",
     "2024-02-28\n24:00:00",
@@ -105,6 +110,9 @@ class _Dice(Random):
     def device(self) -> str:
         return self.choice(DEVICES)
 
+    def device_or_none(self) -> str | None:
+        return self.rarely(self.device(), [None])
+
     def time(self) -> datetime:
         """Around a few midnights and two hours after one, now and then a microsecond off."""
         centre = self.choice([0, 0, 7200, 86400, 172800])
@@ -141,9 +149,11 @@ class _Dice(Random):
             time = self.time()
             flag = self.choice(["true", "false", "false", "TRUE", None])
             application = [("temperatureAlert", flag), ("firmware", self.choice(["1.0", "1.1"]))]
-            system = [("message-id", self.rarely(str(number), [None])), (DEVICE_PROPERTY, self.device())]
-            content = self.body(time), self.rarely(application, [None, []]), self.rarely(system, [None, []])
-            contents.append((time, *content))
+            system = [
+                ("message-id", self.rarely(str(number), [None])), (DEVICE_PROPERTY, self.device())
+            ]
+            properties = (self.rarely(entries, [None, []]) for entries in (application, system))
+            contents.append((time, self.body(time), *properties))
         resent = self.choices(contents, k=100) + [contents[0]] * 150
         contents += [(self.time(), *content) for _, *content in resent]
         contents.sort(key=lambda content: content[0] + timedelta(seconds=self.randint(0, 200)))
@@ -155,7 +165,7 @@ class _Dice(Random):
 
     def telemetry_history(self) -> list[tuple]:
         rows = [
-            (self.rarely(self.device(), [None]), self.time(), self.choice([1, 2, None]), *self.climate())
+            (self.device_or_none(), self.time(), self.choice([1, 2, None]), *self.climate())
             for _ in range(800)
         ]
         for device, points in [("gateway", 150), ("a", 20), ("b", 19), ("stuck", 40)]:
@@ -193,7 +203,7 @@ class _Dice(Random):
         anomaly = int(self.random() < (0.6 if (temperature or 0) > 30 else 0.15))
         return (
             sample_id,
-            self.rarely(self.device(), [None]),
+            self.device_or_none(),
             self.rarely(self.time(), [None]),
             temperature,
             humidity,

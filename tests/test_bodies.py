@@ -130,7 +130,9 @@ def test_valid_and_rejected_messages_make_up_the_input(spark):
         "mistyped": b'{"temperature": NaN, "humidity": "1"}',
         "not_finite": b'{"temperature": 1, "humidity": Infinity}',
     }
-    valid, rejected = split_valid(log_of(spark, {"temperature": -40, "humidity": 255}, *bodies.values()))
+    valid, rejected = split_valid(
+        log_of(spark, {"temperature": -40, "humidity": 255}, *bodies.values())
+    )
     assert valid.select("temperature", "humidity").collect() == [(-40.0, 255.0)]
     assert {row.reason: row.body for row in rejected.collect()} == bodies
 

@@ -41,13 +41,17 @@ def test_ingest_archive_compact_and_backfill(spark, dewline, odd_dir):
     dewline(f"archive {log} --archive WORK/archive --checkpoint WORK/two")
     # New names make each command find the tables by their folders, as a new session would.
     dewline("compact --table landed --path WORK/landing --into WORK/curated")
-    dewline("backfill --archive WORK/archive --table curated --path WORK/curated --since 2024-02-27")
+    dewline(
+        "backfill --archive WORK/archive --table curated --path WORK/curated --since 2024-02-27"
+    )
     expected = run_sql(ingestion_sql.TELEMETRY_ROWS, odd_dir)
     assert_same_rows(spark.table("curated").select(*TELEMETRY_COLUMNS), expected)
 
 
 def test_debug_mode_prints_and_stores_nothing(dewline, tmp_path, capsys):
-    dewline("ingest --log DATA/hub_messages.parquet --table t --path WORK/t --checkpoint WORK/c --debug")
+    dewline(
+        "ingest --log DATA/hub_messages.parquet --table t --path WORK/t --checkpoint WORK/c --debug"
+    )
     assert "2024-02-28" in capsys.readouterr().out
     assert not list(tmp_path.iterdir())
 

@@ -60,7 +60,9 @@ def test_scored_messages(spark, data_dir):
 
 def test_the_scoring_module_accounts_for_every_delivery_across_crashes(spark, odd_dir, tmp_path):
     fleet, inbox = Fleet(spark, odd_dir), Inbox(spark, tmp_path / "broker", TABLES["edge_messages"])
-    job = EdgeScoring.in_new_folder(spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model())
+    job = EdgeScoring.in_new_folder(
+        spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model()
+    )
     observed = 0
     for part in in_parts(read_table(odd_dir, "edge_messages"), 2):
         query = job.start(inbox.deliver(part))

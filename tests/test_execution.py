@@ -9,6 +9,7 @@ import pytest
 from dewline.bounded import collect_at_most
 from dewline.operators.charts import chart_points
 from dewline.operators.decoding import decode_shapes, split_valid, to_telemetry, with_temperature
+from dewline.operators.summaries import site_rollup
 from dewline.plans import dashboard, edge, health, ingestion, messages, reports, scoring
 from dewline.session import setting
 from dewline.sources.archive import archive_raw, read_archive
@@ -68,7 +69,9 @@ def test_no_window_spans_a_hot_device(spark, odd_dir, hot_keys, explain, plan):
     assert windows and all("_slice" in window for window in windows)
 
 
-@pytest.mark.parametrize("plan", [dashboard.last_readings_per_device, messages.sample_device_messages])
+@pytest.mark.parametrize(
+    "plan", [dashboard.last_readings_per_device, messages.sample_device_messages]
+)
 def test_top_rows_per_device_are_picked_before_the_shuffle(spark, odd_dir, explain, plan):
     assert re.search(r"WindowGroupLimit .*Partial", explain(plan(spark, odd_dir)))
 
@@ -90,6 +93,26 @@ def test_growing_tables_are_broadcast_only_while_they_are_small(spark, odd_dir,
         assert not re.search("Broadcast|Cartesian", explain(plan(spark, odd_dir)))
 
 
+def test_a_hot_device_is_split_when_the_registry_is_too_large_to_broadcast(spark, explain):
+    readings = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'gateway', string(id % 500)) as device_id",
+        "timestamp_seconds(id) as enqueued_time",
+        "rand(0) as temperature",
+    )
+    registry = spark.range(500).selectExpr(
+        "string(id) as device_id", "'hall' as site", "60 as utc_offset_minutes"
+    )
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+    ):
+        report = site_rollup(readings, registry)
+        report.collect()
+    assert "skew=true" in explain(report)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, explain):
     plan = explain(reports.alert_episodes(spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: .*IsNotNull\(device_id\).*LessThan\(temperature", plan)

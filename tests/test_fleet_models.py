@@ -59,7 +59,9 @@ def test_four_pairs_are_told_apart_beside_an_enormous_spike(spark, tmp_path):
 
 def test_regimes_need_four_distinct_pairs(spark, tmp_path):
     with pytest.raises(ValueError, match="distinct"):
-        training.operating_regimes(spark, history_of(tmp_path, [(0.1, 2.0), (0.2, 2.0), (0.7, 1.0)] * 3))
+        training.operating_regimes(
+            spark, history_of(tmp_path, [(0.1, 2.0), (0.2, 2.0), (0.7, 1.0)] * 3)
+        )
 
 
 def test_signals_do_not_look_into_the_future(spark, odd_dir):
@@ -85,7 +87,9 @@ def test_warnings_beat_watching_the_temperature_alone(spark, large_dir):
         .withColumn("outcome", F.col("overheated").cast("int"))
     )
     model, naive = (
-        ranking_metrics(known, F.col(score), "outcome").first() for score in ("p_overheat", "temperature")
+        ranking_metrics(known, F.col(score), "outcome").first() for score in (
+            "p_overheat", "temperature"
+        )
     )
     rates = dict(known.groupBy("warning").avg("outcome").collect())
     assert model.roc_auc > max(0.75, naive.roc_auc)
@@ -109,7 +113,9 @@ def test_a_daily_cycle_in_local_time_is_forecast_through_spikes(spark, tmp_path)
         (device, at(3600 * hour + second), None, value, float("nan"))
         for device in offsets
         for hour in range(96)
-        for second, value in enumerate([85.0, *(random.gauss(truth(device, hour), 0.1) for _ in "abcd")])
+        for second, value in enumerate(
+            [85.0, *(random.gauss(truth(device, hour), 0.1) for _ in "abcd")]
+        )
     ]
     registry = [(device, None, None, offset) for device, offset in offsets.items()]
     data_dir = write_tables(tmp_path, telemetry_history=readings, device_registry=registry)
@@ -131,7 +137,8 @@ def test_forecast_bands_hold_their_share_of_the_next_day(spark, large_dir):
             where isfinite(value) group by all order by hour_start""",
         large_dir,
     ).to_pandas()
-    last_seen = observed[observed.hour_start < at(-86400)].groupby(["device_id", "feature"]).value.last()
+    known = observed[observed.hour_start < at(-86400)]
+    last_seen = known.groupby(["device_id", "feature"]).value.last()
     compared = predicted.merge(observed).join(last_seen.rename("naive"), ["device_id", "feature"])
     for _, rows in compared.groupby("feature"):
         assert rows.value.between(rows.lower, rows.upper).mean() == pytest.approx(0.8, abs=0.07)

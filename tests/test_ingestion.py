@@ -10,7 +10,12 @@ from dewline import maintenance
 from dewline.bounded import local_table
 from dewline.maintenance import backfill, compact
 from dewline.operators.charts import select_device
-from dewline.operators.decoding import TELEMETRY_COLUMNS, to_telemetry, unwrap, with_arrival_partition
+from dewline.operators.decoding import (
+    TELEMETRY_COLUMNS,
+    to_telemetry,
+    unwrap,
+    with_arrival_partition,
+)
 from dewline.plans.ingestion_sql import TELEMETRY_ROWS
 from dewline.schemas import ENVELOPE
 from dewline.sources.archive import archive_raw, read_archive
@@ -19,7 +24,15 @@ from dewline.sources.quarantine import write_validated
 from dewline.sources.tables import Fleet
 from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable, write_telemetry
 from dewline.streaming.ingest import Inspection, after_log_end, run_ingest
-from tests.builders import Inbox, arrow_table, at, envelope, forget_last_commit, in_parts, read_table
+from tests.builders import (
+    Inbox,
+    arrow_table,
+    at,
+    envelope,
+    forget_last_commit,
+    in_parts,
+    read_table,
+)
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -47,7 +60,9 @@ def data_files(table, pattern="date_enqueued=*"):
     return set(Path(table.path).glob(f"{pattern}/hour_enqueued=*/*.parquet"))
 
 
-def test_every_message_is_stored_once_across_crashes_and_reruns(spark, odd_dir, inbox, table, checkpoint):
+def test_every_message_is_stored_once_across_crashes_and_reruns(
+    spark, odd_dir, inbox, table, checkpoint
+):
     for part in in_parts(read_table(odd_dir, "hub_messages"), 3):
         run_ingest(inbox.deliver(part), table, checkpoint).awaitTermination()
         forget_last_commit(checkpoint)
@@ -57,7 +72,9 @@ def test_every_message_is_stored_once_across_crashes_and_reruns(spark, odd_dir,
     assert data_files(table) and spark.table("live_telemetry").isStreaming
 
 
-def test_a_running_stream_can_be_inspected_without_storing_anything(spark, inbox, table, checkpoint):
+def test_a_running_stream_can_be_inspected_without_storing_anything(
+    spark, inbox, table, checkpoint
+):
     inspection = Inspection("hottest", "select max(temperature) as degrees from live_telemetry")
     query = run_ingest(inbox.stream(), table, checkpoint, inspection, every="100 milliseconds")
     try:
@@ -72,7 +89,9 @@ def test_a_running_stream_can_be_inspected_without_storing_anything(spark, inbox
 
 def test_messages_that_arrive_during_a_stop_are_not_skipped(spark, inbox, table, checkpoint):
     for offset in (5, 6, 7):
-        stream = inbox.deliver(arrow_table("hub_messages", [envelope(offset, {"humidity": offset})]))
+        stream = inbox.deliver(
+            arrow_table("hub_messages", [envelope(offset, {"humidity": offset})])
+        )
         later = after_log_end(stream, read_envelopes(spark, str(inbox.folder)), checkpoint)
         run_ingest(later, table, checkpoint, with_message_id=False).awaitTermination()
     assert sorted(row.humidity for row in table.read(spark).collect()) == [6, 7]
@@ -94,7 +113,13 @@ def test_positions_in_the_log(spark):
 
 def test_connector_rows_become_envelopes(log):
     events = log.withColumns({name: F.col(name).cast("string") for name in log.columns[:2]}).toDF(
-        "offset", "partition", "enqueuedTime", "partitionKey", "body", "properties", "systemProperties"
+        "offset",
+        "partition",
+        "enqueuedTime",
+        "partitionKey",
+        "body",
+        "properties",
+        "systemProperties",
     )
     assert from_hub_connector(events).toArrow().equals(log.toArrow())
 
@@ -105,18 +130,23 @@ def test_the_archive_gives_back_whole_messages(spark, odd_dir, log, inbox, tmp_p
         archive_raw(inbox.deliver(part), archive, checkpoint).awaitTermination()
         forget_last_commit(checkpoint)
     archive_raw(inbox.stream(), archive, checkpoint).awaitTermination()
-    assert read_archive(spark, archive).sort("log_offset").collect() == log.sort("log_offset").collect()
+    archived = read_archive(spark, archive)
+    assert archived.sort("log_offset").collect() == log.sort("log_offset").collect()
     assert {path.read_bytes()[:3] for path in Path(archive).glob("*/*.avro")} == {b"Obj"}
 
 
 def test_the_quarantine_keeps_the_original_bytes(spark, log, tmp_path):
     write_validated(log, f"{tmp_path}/out")
-    valid, rejected = (spark.read.parquet(f"{tmp_path}/out/outcome={o}") for o in ("valid", "rejected"))
+    valid, rejected = (
+        spark.read.parquet(f"{tmp_path}/out/outcome={o}") for o in ("valid", "rejected")
+    )
     others = log.join(valid, "log_offset", "anti")
     assert_same_rows(rejected.select("log_offset", "body"), others.select("log_offset", "body"))
 
 
-def test_backfill_completes_later_hours_and_leaves_earlier_files(spark, odd_dir, log, table, tmp_path):
+def test_backfill_completes_later_hours_and_leaves_earlier_files(
+    spark, odd_dir, log, table, tmp_path
+):
     archive = str(tmp_path / "archive")
     archive_raw(log, archive)
     write_telemetry(to_telemetry(log.where(F.col("enqueued_time") < at(86400 + 200))), table)
@@ -155,7 +185,9 @@ def test_compaction_keeps_one_of_each_row_in_one_file(spark, table, history):
         "count(distinct device_id) as devices",
         "max(enqueued_time) as last_time",
     )
-    expected = per_partition(history, "count(1) as rows_before").join(after, list(PARTITION_COLUMNS))
+    expected = per_partition(history, "count(1) as rows_before").join(
+        after, list(PARTITION_COLUMNS)
+    )
     report = compact(spark, table)
     assert_same_rows(report, expected.selectExpr("*", "2L as files_before", "1L as files_after"))
     assert len(data_files(table)) == report.count()
@@ -189,8 +221,11 @@ def test_a_compaction_that_dies_while_swapping_loses_nothing(spark, table, histo
     assert compact(spark, table).where("rows_before != rows_after").isEmpty()
 
 
-def test_a_streamed_table_is_compacted_into_another(spark, odd_dir, inbox, table, checkpoint, tmp_path):
-    run_ingest(inbox.deliver(read_table(odd_dir, "hub_messages")), table, checkpoint).awaitTermination()
+def test_a_streamed_table_is_compacted_into_another(
+    spark, odd_dir, inbox, table, checkpoint, tmp_path
+):
+    stream = inbox.deliver(read_table(odd_dir, "hub_messages"))
+    run_ingest(stream, table, checkpoint).awaitTermination()
     with pytest.raises(ValueError, match="streaming file sink"):
         compact(spark, table)
     curated = TelemetryTable.inside(f"{tmp_path}/curated")

@@ -24,8 +24,9 @@ SCHEMA = "key string, time timestamp, id bigint, value bigint"
 @pytest.fixture(scope="module")
 def rows():
     random = Random(1)
+    values = [None] * 12 + [-3, 1, 2, 9]
     return [
-        (random.choice(KEYS), at(random.randint(0, 9)), i, random.choice([None] * 12 + [-3, 1, 2, 9]))
+        (random.choice(KEYS), at(random.randint(0, 9)), i, random.choice(values))
         for i in range(600)
     ]
 

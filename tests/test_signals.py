@@ -43,7 +43,10 @@ def expected_change_points(spark, data_dir):
                 rows.append((device, time, baseline, "up" if up > 50 else "down", max(up, down)))
                 up = down = 0.0
     assert rows
-    schema = "device_id string, enqueued_time timestamp, baseline double, direction string, excess double"
+    schema = (
+        "device_id string, enqueued_time timestamp, baseline double, direction string, "
+        "excess double"
+    )
     return local_table(spark, rows, schema)
 
 
@@ -99,7 +102,9 @@ def test_clipping(spark, data_dir):
 
 
 def test_clipping_of_devices_with_too_many_values_for_one_task(spark, odd_dir):
-    found = clipped_baselines(Fleet(spark, odd_dir).table("telemetry_history"), max_values_per_task=5)
+    found = clipped_baselines(
+        Fleet(spark, odd_dir).table("telemetry_history"), max_values_per_task=5
+    )
     assert_same_rows(found, expected_baselines(spark, odd_dir))
 
 

@@ -110,7 +110,9 @@ def test_late_readings_correct_past_hours(spark, fleet, inbox, in_any_order):
 def test_a_merge_rewrites_only_the_days_that_it_touches(spark, fleet, inbox):
     job = ReadingHours.in_new_folder(spark, registry=fleet.table("device_registry"))
     first_day = set(send(job, inbox, envelope(0, {"temperature": 20})).read().inputFiles())
-    assert first_day < set(send(job, inbox, envelope(1, {"temperature": 21}, 86400)).read().inputFiles())
+    assert first_day < set(
+        send(job, inbox, envelope(1, {"temperature": 21}, 86400)).read().inputFiles()
+    )
 
 
 def test_site_windows(spark, fleet, inbox, in_order):
@@ -143,7 +145,9 @@ def test_dropped_copies_renew_the_period_and_old_ones_are_forgotten(spark, inbox
     assert job.state.latest().rows.count() == 1
 
 
-def test_the_gate_counts_a_row_once_whose_copy_opens_the_next_batch(spark, fleet, tmp_path, either_way):
+def test_the_gate_counts_a_row_once_whose_copy_opens_the_next_batch(
+    spark, fleet, tmp_path, either_way
+):
     events = device_events(fleet.table("sensor_reads"), fleet.table("device_commands"))
     inbox, job = Inbox(spark, tmp_path / "events", events.schema), LiveGate.in_new_folder(spark)
     first, second = in_parts(events.orderBy(*MERGED_ORDER).toArrow(), 2)
@@ -156,7 +160,9 @@ def test_the_gate_counts_a_row_once_whose_copy_opens_the_next_batch(spark, fleet
 
 
 @pytest.mark.parametrize("pace", ["cccmmm", "mmmccc", "cmmccm"])
-def test_responses_do_not_depend_on_which_stream_runs_ahead(spark, fleet, inbox, in_order, tmp_path, pace):
+def test_responses_do_not_depend_on_which_stream_runs_ahead(
+    spark, fleet, inbox, in_order, tmp_path, pace
+):
     commands = Inbox(spark, tmp_path / "commands", TABLES["device_commands"])
     waiting = {
         "c": (commands, in_parts(read_table(fleet.folder, "device_commands", "enqueued_time"), 3)),

@@ -99,7 +99,9 @@ def test_the_fit_reaches_the_optimum(spark, data_dir):
     best = solve(samples)
     assert count == len(samples)
     assert weights == pytest.approx(best, abs=1e-6)
-    assert objective == pytest.approx(losses(samples, best).sum() + best[:2] @ best[:2] / 2, rel=1e-10)
+    assert objective == pytest.approx(
+        losses(samples, best).sum() + best[:2] @ best[:2] / 2, rel=1e-10
+    )
 
 
 def test_the_fit_agrees_with_mllib(spark, small_dir):
@@ -114,7 +116,9 @@ AWKWARD_SETS = {
     "separable": [(20.0, 40.0, 0), (85.0, 255.0, 1)],
     "constant": [(25.0, 50.0, 0), (25.0, 50.0, 0), (25.0, 50.0, 1)],
     "collinear": [(t, 2 * t, int(t % 3 == 0)) for t in np.arange(20.0, 40.0)],
-    "spike": [(1e9, 50.0, 1)] + [(t, 50 - t % 4, int(t > 30) ^ (t == 22)) for t in np.arange(20.0, 40.0)],
+    "spike": [(1e9, 50.0, 1)] + [
+        (t, 50 - t % 4, int(t > 30) ^ (t == 22)) for t in np.arange(20.0, 40.0)
+    ],
     "rare": [(20.0 + i % 7, 50.0, 0) for i in range(500)] + [(60.0, 10.0, 1)],
     "healthy": [(20.0, 40.0, 0), (21.0, 41.0, 0)],
 }
@@ -153,10 +157,8 @@ def test_cross_validation_pools_the_held_out_days(spark, data_dir):
     found = sorted(training.tune_regularization(spark, data_dir).collect())
     assert [row[:3] for row in found] == [(e, len(days), len(samples)) for e in range(-4, 1)]
     for row in found:
-        total = sum(
-            losses(samples[samples.day == d], solve(samples[samples.day != d], 10.0**row.c_exponent)).sum()
-            for d in days
-        )
+        models = {day: solve(samples[samples.day != day], 10.0**row.c_exponent) for day in days}
+        total = sum(losses(samples[samples.day == day], models[day]).sum() for day in days)
         assert row.log_loss == pytest.approx(total / len(samples), rel=1e-7)
     assert [row for row in found if row.chosen] == [min(found, key=lambda row: row.log_loss)]
 
@@ -182,7 +184,9 @@ def test_the_backtest_learns_from_earlier_days_only(spark, data_dir):
         train, test = samples[samples.day < day], samples[samples.day == day]
         weights = solve(train)
         means = [losses(test, weights).mean(), losses(test, frozen).mean()]
-        assert figures == pytest.approx([len(train), len(test), *weights, *means], rel=1e-6, abs=1e-7)
+        assert figures == pytest.approx(
+            [len(train), len(test), *weights, *means], rel=1e-6, abs=1e-7
+        )
 
 
 def test_the_training_run_fits_on_train_and_measures_on_test(spark, data_dir):
