@@ -18,7 +18,7 @@ from dewline.sources.archive import read_archive
 from dewline.sources.envelopes import from_position
 from dewline.sources.sinks import clustered, require_batch_table
 from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable, replace_hours
-from dewline.storage import Files, materialize, write_and_read
+from dewline.storage import Files, Scratch, materialize, write_and_read
 
 # Rows are dealt to files by a hash, so files are planned to be a little less than full.
 _FILL_FACTOR = 0.9
@@ -85,9 +85,10 @@ def compact(
         _rewrite(distinct, into, before, max_rows_per_file)
     else:
         require_batch_table(spark, table.path)
-        with files.staging_folder(safety_copies) as staging:
-            copy = write_and_read(distinct, f"{staging}/rows")
-            _rewrite(copy, table, before, max_rows_per_file)
+        scratch = Scratch(spark, safety_copies)
+        copy = write_and_read(distinct, f"{scratch.make('copy')}/rows")
+        _rewrite(copy, table, before, max_rows_per_file)
+        scratch.discard()
     for folder in unfinished:
         files.write_json(f"{folder}/merged.json", {"merged_at": datetime.now(UTC).isoformat()})
 

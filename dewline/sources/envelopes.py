@@ -13,7 +13,8 @@ from dewline.bounded import collect_at_most
 from dewline.schemas import ENVELOPE
 from dewline.storage import Files
 
-ARRIVAL_ORDER = ("enqueued_time", "partition_id", "log_offset")
+LOG_POSITION = ("partition_id", "log_offset")
+ARRIVAL_ORDER = ("enqueued_time", *LOG_POSITION)
 BEGINNING = -1
 MAX_LOG_PARTITIONS = 10_000
 

@@ -64,6 +64,7 @@ def write_telemetry(
     """
     spark = rows.sparkSession
     if rows.isStreaming:
+        Files(spark).make_folder(table.path)
         writer = checkpointed(rows, checkpoint, every).format(table.format)
         return writer.partitionBy(*PARTITION_COLUMNS).toTable(
             table.name, path=table.location(spark)

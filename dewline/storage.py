@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -71,38 +72,39 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def absolute(self, path: str) -> str:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.exists(location)
 
     def file_size(self, path: str) -> int | None:
         """The length of a file in bytes; None if `path` is a folder or absent."""
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
     def glob(self, pattern: str) -> list[str]:
-        system, location = self._resolve(pattern)
+        system, location = self.resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
     def make_folder(self, path: str) -> None:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         system.mkdirs(location)
 
     def rename(self, path: str, target: str) -> None:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         if not system.rename(location, self._path(target)):
             raise OSError(f"Could not rename {path} to {target}")
 
     def read_json(self, path: str) -> Any:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -112,7 +114,7 @@ class Files:
     def write_json(self, path: str, value: Any) -> None:
         """Create a JSON file that appears whole or not at all."""
         draft = f"{path}.draft"
-        system, location = self._resolve(draft)
+        system, location = self.resolve(draft)
         stream = system.create(location)
         try:
             stream.write(json.dumps(value).encode())
@@ -120,11 +122,24 @@ class Files:
             stream.close()
         self.rename(draft, path)
 
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new folder below `parent`. It is removed if the block succeeds and kept if it fails."""
-        folder = f"{parent}/{unique_name('staging')}"
-        self.make_folder(folder)
-        yield folder
-        system, location = self._resolve(folder)
-        system.delete(location, True)
+
+class Scratch:
+    """Folders that this run makes for itself. They are the only ones that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._files = Files(spark)
+        self._parent = parent
+        self._made: deque[str] = deque()
+
+    def make(self, prefix: str) -> str:
+        """Create a folder with a name of its own."""
+        folder = f"{self._parent}/{unique_name(prefix)}"
+        self._files.make_folder(folder)
+        self._made.append(folder)
+        return folder
+
+    def discard(self, keep_latest: int = 0) -> None:
+        """Remove the folders made so far, except for the latest ones."""
+        while len(self._made) > keep_latest:
+            system, location = self._files.resolve(self._made.popleft())
+            system.delete(location, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class LiveCounts(StreamJob):
             )
         )
         writer = checkpointed(totals, self.checkpoint, every).outputMode("update")
-        return writer.foreachBatch(self._append).start()
+        return writer.foreachBatch(partial(self._append, key=["device_id"])).start()
 
     def read(self) -> DataFrame:
         """Each device's totals as last published."""

@@ -9,9 +9,12 @@ every write here is keyed by the batch id.
 
 from __future__ import annotations
 
+import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 from dewline.bounded import local_table
 from dewline.functions.clock import arrival_date
 from dewline.sources.sinks import checkpointed, clustered, replace_partitions
-from dewline.storage import Files, cached, new_folder
+from dewline.storage import Files, Scratch, cached, new_folder
 
 # Hours from absurd clocks share the first and the last partition of a merged table.
 _FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
@@ -68,10 +71,18 @@ class StreamJob(ABC):
         columns = StructType.fromDDL(schema)
         return self.spark.read.schema(columns).parquet(self.target).select(columns.names)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to the target. A repeated batch replaces its earlier attempt."""
-        output = rows.select(self.columns)
-        output.write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}")
+    def _append(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
+        """Add a batch's rows, which differ in `key`, to the target.
+
+        A repeated batch adds only the rows that its earlier attempts did not get to store.
+        """
+        folder = f"{self.target}/batch_id={batch_id}"
+        rows = rows.select(self.columns)
+        attempts = Files(self.spark).glob(f"{folder}/attempt=*")
+        if attempts:
+            stored = self.spark.read.schema(rows.select(*key).schema).parquet(folder)
+            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "anti")
+        rows.write.parquet(f"{folder}/attempt={len(attempts)}")
 
 
 class Snapshot(NamedTuple):
@@ -82,34 +93,33 @@ class Snapshot(NamedTuple):
     facts: dict[str, Any]
 
 
-@dataclass(frozen=True)
 class Snapshots:
-    """The latest few versions of a table that every batch writes anew.
+    """The versions of a table that every batch writes anew.
 
-    Versions take turns in three folders, so storage stays bounded, and a version is not reused
-    while the next is computed from it or a reader is still at it. A version counts once its
-    manifest, written last, exists.
+    A version counts once its manifest, written last, exists. Of its own versions a run keeps the
+    latest three, for readers that are still at them. Those of earlier runs are left alone.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._files = Files(spark)
+        self._versions = Scratch(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int, **facts: Any) -> None:
-        folder = f"{self.path}/version-{batch_id % 3}"
-        rows.write.mode("overwrite").parquet(folder)
+        folder = self._versions.make(f"version_{batch_id + 1:012d}")
+        rows.write.parquet(f"{folder}/rows")
         manifest = {"batch_id": batch_id, "schema": rows.schema.jsonValue(), "facts": facts}
-        Files(self.spark).write_json(f"{folder}/_manifest.json", manifest)
+        self._files.write_json(f"{folder}/manifest.json", manifest)
+        self._versions.discard(keep_latest=3)
 
     def latest(self) -> Snapshot | None:
-        files = Files(self.spark)
-        manifests = {
-            path.removesuffix("/_manifest.json"): files.read_json(path)
-            for path in files.glob(f"{self.path}/version-*/_manifest.json")
-        }
+        manifests = self._files.glob(f"{self.path}/version_*/manifest.json")
         if not manifests:
             return None
-        folder, manifest = max(manifests.items(), key=lambda item: item[1]["batch_id"])
-        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(folder)
+        manifest = self._files.read_json(manifests[-1])
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        rows = reader.parquet(f"{posixpath.dirname(manifests[-1])}/rows")
         return Snapshot(manifest["batch_id"], rows, manifest["facts"])
 
     def at_start_of(self, batch_id: int) -> Snapshot | None:
@@ -125,7 +135,7 @@ class Snapshots:
 class CarryingJob(StreamJob):
     """A job that computes each batch's output and state from the batch and the state before it."""
 
-    @property
+    @cached_property
     def state(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.checkpoint}/carried")
 
@@ -150,7 +160,7 @@ class CarryingJob(StreamJob):
 class PublishedStateJob(CarryingJob):
     """A job whose result is its state."""
 
-    @property
+    @cached_property
     def state(self) -> Snapshots:
         return Snapshots(self.spark, self.target)
 

@@ -18,15 +18,19 @@ from dewline.operators.asof import MERGED_ORDER
 from dewline.operators.decoding import from_known_senders, with_device_time, with_temperature
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD, MEASUREMENTS
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.sources.envelopes import ARRIVAL_ORDER, LOG_POSITION
 from dewline.storage import cached
 from dewline.streaming.jobs import CarryingJob, Snapshot
 
 
 class PerDeviceJob(CarryingJob):
-    """Hands `trace` each batch together with the state in which its devices were left."""
+    """Hands `trace` each batch together with the state in which its devices were left.
+
+    `ORDER` sorts a device's events, `KEY` tells output rows apart, and `STATE` is the state's type.
+    """
 
     ORDER: ClassVar[tuple[str, ...]] = ARRIVAL_ORDER
+    KEY: ClassVar[tuple[str, ...]] = LOG_POSITION
     STATE: ClassVar[str]
 
     @abstractmethod
@@ -42,7 +46,7 @@ class PerDeviceJob(CarryingJob):
             events = self._with_carried_state(series.collapse(batch), series, carried)
             needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state"])
             with cached(self.trace(events, series).select(*needed)) as traced:
-                self._append(traced.where("emit"), batch_id)
+                self._append(traced.where("emit"), batch_id, self.KEY)
                 self.state.write(self._latest_states(traced, carried), batch_id)
 
     @property
@@ -76,6 +80,7 @@ class LiveGate(PerDeviceJob):
     """
 
     ORDER = MERGED_ORDER
+    KEY = ("read_id",)
     STATE = "struct<enabled: boolean, message_no: bigint>"
     SCHEMA = (
         "read_id bigint, device_id string, read_time timestamp, message_no bigint, "

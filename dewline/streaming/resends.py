@@ -13,7 +13,7 @@ from dewline.operators.decoding import unwrap
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import MESSAGE_ID_PROPERTY, MESSAGE_LIFETIME_SECONDS
 from dewline.schemas import ENVELOPE
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.sources.envelopes import ARRIVAL_ORDER, LOG_POSITION
 from dewline.storage import cached
 from dewline.streaming.jobs import CarryingJob, Snapshot
 
@@ -51,7 +51,7 @@ class DropResends(CarryingJob):
             kept = compared.where("log_offset is not null").where(
                 F.isnull("last_copy") | ~is_resend
             )
-            self._append(kept, batch_id)
+            self._append(kept, batch_id, LOG_POSITION)
 
             now = copies.agg(F.max("enqueued_time")).scalar()
             recent = copies.where(add_seconds("enqueued_time", self.within_seconds) >= now)

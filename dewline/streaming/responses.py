@@ -57,7 +57,7 @@ class CommandResponses(CarryingJob):
             )
             heard = events.where("not is_command and device_id is not null")
             with cached(self._outcomes(events, heard, messages_at)) as outcomes:
-                self._append(outcomes.where("certain and not settled"), batch_id)
+                self._append(outcomes.where("certain and not settled"), batch_id, ["command_id"])
                 # A settled command is remembered for as long as a copy of its row can follow.
                 remembered = outcomes.where(
                     ~F.col("certain") | (F.col("command_time") >= commands_at)

@@ -107,7 +107,7 @@ class SiteWindows(WatermarkedJob):
         )
 
         def write(closed: DataFrame, batch_id: int) -> None:
-            self._append(self._per_site(closed), batch_id)
+            self._append(self._per_site(closed), batch_id, ["site", "window_start"])
 
         return checkpointed(per_device, self.checkpoint, every).foreachBatch(write).start()
 

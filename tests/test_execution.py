@@ -14,7 +14,7 @@ from dewline.plans import dashboard, edge, health, ingestion, messages, reports,
 from dewline.session import setting
 from dewline.sources.archive import archive_raw, read_archive
 from dewline.sources.tables import Fleet
-from dewline.storage import Files, materialize, shared_folder
+from dewline.storage import Scratch, materialize, shared_folder
 from tests.builders import at
 
 
@@ -141,12 +141,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
-def test_a_staging_folder_outlives_only_a_failure(spark, tmp_path):
-    with Files(spark).staging_folder(str(tmp_path)):
-        pass
-    with pytest.raises(OSError), Files(spark).staging_folder(str(tmp_path)) as failed:
-        raise OSError
-    assert list(tmp_path.iterdir()) == [Path(failed)]
+def test_a_run_removes_only_the_folders_that_it_made(spark, tmp_path):
+    earlier_run = Scratch(spark, str(tmp_path)).make("version")
+    scratch = Scratch(spark, str(tmp_path))
+    *_, latest = (scratch.make("version") for _ in range(3))
+    scratch.discard(keep_latest=1)
+    assert set(tmp_path.iterdir()) == {Path(earlier_run), Path(latest)}
 
 
 def test_a_table_that_should_be_small_is_never_truncated(spark):

@@ -126,6 +126,12 @@ def test_a_daily_cycle_in_local_time_is_forecast_through_spikes(spark, tmp_path)
         assert row.forecast == pytest.approx(truth(row.device_id, 95 + row.hours_ahead), abs=0.2)
 
 
+def test_forecasts_bear_odd_rows(spark, odd_dir):
+    found = training.forecast_device_climate(spark, odd_dir).toArrow().to_pandas()
+    assert set(found.groupby(["device_id", "feature"]).size()) == {12}
+    assert np.isfinite(found[["lower", "forecast", "upper"]]).all(axis=None)
+
+
 def test_forecast_bands_hold_their_share_of_the_next_day(spark, large_dir):
     fleet = Fleet(spark, large_dir)
     past = fleet.table("telemetry_history").where(F.col("enqueued_time") < at(-86400))

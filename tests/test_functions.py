@@ -16,6 +16,7 @@ def apply(spark, expression, kind, *inputs):
 
 def test_device_clocks_are_lenient_about_padding_and_space_only(spark):
     accepted = ["2022-05-04\n03:05:09", "2022-05-04 03:05:09", "2022-5-4\r\n\t3:5:9"]
+    # Damaged clocks, made up for this test.
     refused = [
         "2022-02-30\n00:00:00",
         "2023-02-29\n00:00:00",

@@ -1,5 +1,7 @@
 """Stateful jobs give their batch result wherever batches are cut, through restarts and crashes."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from dewline.schemas import TABLES
 from dewline.sources.envelopes import ARRIVAL_ORDER
 from dewline.sources.tables import Fleet
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
+from dewline.streaming.jobs import Snapshots
 from dewline.streaming.merges import DeviceState, ReadingHours
 from dewline.streaming.per_device import AlertTransitions, LateReadings, LiveGate
 from dewline.streaming.replay import Replay
@@ -65,6 +68,10 @@ def send(job, inbox, *envelopes):
     return job.catch_up(inbox.deliver(arrow_table("hub_messages", envelopes)))
 
 
+def lose_the_connection(*arguments, **options):
+    raise OSError("made up for the test")
+
+
 def assert_result(rows, sql, fleet):
     expected = run_sql(sql, fleet.folder)
     assert_same_rows(rows.select(expected.schema.names), expected)
@@ -96,6 +103,33 @@ def test_ordered_jobs_carry_their_state(spark, fleet, inbox, in_order, either_wa
     assert_result(feed(kind.in_new_folder(spark), inbox, in_order).read(), sql, fleet)
 
 
+def test_a_batch_that_dies_half_written_is_completed(spark, fleet, inbox, in_order, monkeypatch):
+    job = LateReadings.in_new_folder(spark)
+    first, second = in_parts(in_order, 2)
+    job.catch_up(inbox.deliver(first))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Snapshots, "write", lose_the_connection)
+        job.catch_up(inbox.deliver(second))
+    written = Path(job.target).glob("batch_id=1/*/*.parquet")
+    max(written, key=lambda path: path.stat().st_size).unlink()
+
+    restarted = LateReadings(spark, job.target, job.checkpoint).catch_up(inbox.stream())
+    assert_result(restarted.read(), live_sql.LATE_READINGS, fleet)
+
+
+def test_a_merge_that_dies_while_swapping_days_loses_nothing(
+    spark, fleet, inbox, in_any_order, monkeypatch
+):
+    job = ReadingHours.in_new_folder(spark, registry=fleet.table("device_registry"))
+    first, second = in_parts(in_any_order, 2)
+    job.catch_up(inbox.deliver(first))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("dewline.streaming.jobs.replace_partitions", lose_the_connection)
+        job.catch_up(inbox.deliver(second))
+    next(Path(job.target).glob("day=2024-02-28/*.parquet")).unlink()
+    assert_result(job.catch_up(inbox.stream()).read(), ingestion_sql.HOURS_BY_READING_TIME, fleet)
+
+
 def test_device_state_is_built_once_and_merged_once(spark, fleet, inbox, in_any_order):
     history = fleet.table("telemetry_history")
     job = feed(DeviceState.in_new_folder(spark).begin_with(history), inbox, in_any_order)
