@@ -6,10 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_at_or_below(sorted_array: str, value: str, max_length: int) -> Column:
-    """How many elements of a sorted array are at or below a value, in log2(`max_length`) steps."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length())))
-    return F.expr(
-        f"aggregate(array({steps}), 0, (_found, _step) -> "
-        f"if(get({sorted_array}, _found + _step - 1) <= {value}, _found + _step, _found))"
-    )
+def first_above(
+    value: Column, array: Column, max_length: int, bounds: tuple[Column, Column] | None = None
+) -> Column:
+    """The index of the first element above `value`, or the end if there is none.
+
+    With `bounds`, only the elements from the first index up to the second are searched, and only
+    they need to be sorted. A row takes log2(`max_length`) steps.
+    """
+    start, end = bounds or (F.lit(0), F.lit(max_length))
+    steps = [1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))]
+
+    def advance(index: Column, step: Column) -> Column:
+        further = index + step
+        passed = (further <= end) & (F.get(array, further - 1) <= value)
+        return F.when(passed, further).otherwise(index)
+
+    return F.aggregate(F.lit(steps), start, advance)

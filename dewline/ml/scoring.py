@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most, constant
 from dewline.functions.numeric import is_finite, sigmoid
-from dewline.functions.search import count_at_or_below
+from dewline.functions.search import first_above
 from dewline.ml.linear import LinearModel, log_odds_from_array
 from dewline.protocol import MEASUREMENTS, MODEL_NAME
 from dewline.sources.models import MAX_MODELS, newest_model
@@ -69,11 +69,10 @@ def score_as_of_arrival(
         if not timeline or version.model_version > timeline[-1]["model_version"]:
             timeline.append(version.asDict())
 
-    scorable = readings.where(is_finite(*MEASUREMENTS)).withColumn(
-        "_starts", constant([version["since"] for version in timeline], "array<bigint>")
-    )
-    begun = count_at_or_below("_starts", "unix_micros(enqueued_time)", len(timeline))
+    starts = constant([version["since"] for version in timeline], "array<bigint>")
+    begun = first_above(F.unix_micros("enqueued_time"), starts, len(timeline))
     models = constant(timeline, "array<struct<model_version: bigint, weights: array<double>>>")
+    scorable = readings.where(is_finite(*MEASUREMENTS))
     in_force = scorable.withColumn("_model", F.get(models, begun - 1))
     return _with_verdict(in_force, log_odds_from_array("_model.weights", MEASUREMENTS)).select(
         *readings.columns, "_model.model_version", "prediction", "probability"

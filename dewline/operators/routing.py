@@ -115,7 +115,7 @@ def scorer_output(entries: DataFrame, rules: DataFrame, model: LinearModel) -> D
         "device_id",
         "sent_time",
         "uplink_time",
-        f"'{SCORER_MODULE}' as module_name",
+        "destination as module_name",
         f"if(status = 'valid', '{SCORER_OUTPUT}', '{QUARANTINE_OUTPUT}') as output_name",
         "if(status = 'valid', _new_id, message_id) as message_id",
         "if(status = 'valid', body, _received) as body",

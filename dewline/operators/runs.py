@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import MICROS
-from dewline.operators.series import SLICE, Frame, Series
+from dewline.operators.series import Frame, Series
+from dewline.operators.slicing import SLICE
 
 
 def find_runs(
@@ -49,7 +50,7 @@ def find_runs(
             *(F.expr(f"max({value}) as {name}") for name, value in maxima.items()),
         )
     )
-    if series.cuts:
+    if series.slicing:
         pieces = _join_across_cuts(pieces, series, same, keep, max_gap_seconds, list(maxima))
     return pieces.where(keep).select(
         *series.keys, *same, "start_time", "end_time", "points", *maxima

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dewline.operators.series import SLICE, Series
+from dewline.operators.series import Series
+from dewline.operators.slicing import SLICE
 from dewline.storage import cached
 
 State = tuple[float, ...]
@@ -31,7 +32,7 @@ def scan(
     rows: DataFrame, series: Series, value: str, result: str, step: Step, initial: State
 ) -> DataFrame:
     """Add the double column `result`, computed by `step` from each key's `value`s in order."""
-    rows = series.sliced(rows) if series.cuts else rows.withColumn(SLICE, F.lit(0))
+    rows = series.sliced(rows) if series.slicing else rows.withColumn(SLICE, F.lit(0))
     ordered = rows.withColumn("_opens", F.row_number().over(series.window) == 1)
     entry_states = _entry_states(ordered, series, value, step, initial)
     kept = [field for field in rows.schema if field.name != SLICE]
@@ -41,11 +42,16 @@ def scan(
         for batch, results, _ in _advance(batches, value, step, initial, entry_states):
             yield batch.select(names).append_column(result, pa.array(results))
 
-    return ordered.sortWithinPartitions(*series.partition, *series.order).mapInArrow(
+    return _sorted(ordered, series).mapInArrow(
         extend, StructType([*kept, StructField(result, DoubleType())])
     )
 
 
+def _sorted(rows: DataFrame, series: Series) -> DataFrame:
+    """States the order that the window has left the rows in, so that Spark has to keep it."""
+    return rows.sortWithinPartitions(*series.partition, *series.order)
+
+
 def _advance(
     batches: Iterator[pa.RecordBatch],
     value: str,
@@ -74,15 +80,16 @@ def _entry_states(
     ordered: DataFrame, series: Series, value: str, step: Step, initial: State
 ) -> dict[int, State]:
     """The state in which the recurrence enters each slice of the hot keys."""
-    chains = series.slice_ranges()
-    if not chains:
+    if not series.slicing:
         return {}
+    chains = series.slicing.ranges
     exits: dict[int, dict[State, State]] = {number: {} for c in chains for number in c[:-1]}
     trials = dict.fromkeys(exits, initial)
-    with cached(series.hot_rows(ordered)) as hot:
-        hot = hot.sortWithinPartitions(*series.partition, *series.order)
+    needed = dict.fromkeys([*series.partition, *series.order, "_opens", value])
+    with cached(series.hot_rows(ordered).select(*needed)) as hot:
         while trials:
-            reached = trials | _exit_states(hot.select(SLICE, "_opens", value), value, step, trials)
+            tried = hot.where(f"{SLICE} in ({', '.join(map(str, trials))})")
+            reached = trials | _exit_states(_sorted(tried, series), value, step, trials)
             for number, state in trials.items():
                 exits[number][state] = reached[number]
             trials = {
@@ -104,10 +111,8 @@ def _exit_states(
     """Run the slices in `trials` from the given states. Slices without rows give no entry."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tried = np.array(list(trials))
-        wanted = (batch.filter(np.isin(batch[SLICE].to_numpy(), tried)) for batch in batches)
         states = {}
-        for _, _, latest in _advance(wanted, value, step, (), trials):
+        for _, _, latest in _advance(batches, value, step, (), trials):
             states.update(latest)
         yield pa.record_batch(
             {

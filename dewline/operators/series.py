@@ -14,29 +14,12 @@ from dataclasses import dataclass
 from enum import Enum
 from typing import Literal, NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.functions.search import count_at_or_below
-from dewline.session import shuffle_partitions
+from dewline.operators.slicing import SLICE, Slicing, plan_slicing
 from dewline.storage import materialize
 
-SLICE = "_slice"
-"""Column with a row's slice: 0 for ordinary keys, else a number that no other slice has."""
-
-SLICES_SETTING = "spark.dewline.series.slices"
-MIN_SLICE_ROWS_SETTING = "spark.dewline.series.minSliceRows"
-
-# MAX_SLICES bounds everything that is collected or broadcast here.
-MAX_SLICES = 100_000
-_MIN_SLICE_ROWS = 5_000
-_SLICES_PER_PARTITION = 4
-_MIN_SAMPLES = 10_000
-_MIN_SAMPLES_PER_SLICE = 20
-_MAX_KEYS_IN_FILTER = 100
-
 
 class Frame(Enum):
     """Which rows of its key a row looks at."""
@@ -99,17 +82,6 @@ class Fold(NamedTuple):
         return f"{merge}({local}, {carried})"
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Per hot key, its `_first_slice` and `_cuts`, sorted values of the SQL `position`."""
-
-    table: DataFrame
-    position: str
-    longest: int
-    heavy_ties: bool
-    is_hot: Column
-
-
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
@@ -120,29 +92,21 @@ class Series:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts | None = None
+    slicing: Slicing | None = None
 
     @classmethod
     def plan(cls, profile: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Find the hot keys of `profile` and choose their cuts.
+        """The series, with the hot keys of `profile` cut into slices.
 
-        A key is hot if it would overfill a shuffle partition on its own. `profile` is counted
-        and sampled, so pass the cheapest table that is distributed like the rows to come.
+        `profile` is counted and sampled, so pass the cheapest table that is distributed like the
+        rows to come.
         """
-        spark = profile.sparkSession
-        total = profile.count()
-        fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        slices = min(_wanted_slices(spark), total // fewest_rows, MAX_SLICES)
-        if slices <= _SLICES_PER_PARTITION:
-            return cls(tuple(keys), tuple(order))
-        per_slice = min(max(_MIN_SAMPLES_PER_SLICE, _MIN_SAMPLES // slices), total // slices)
-        sample = profile.select(*keys, *order).sample(per_slice * slices / total, seed=0)
-        return cls(tuple(keys), tuple(order), _choose_cuts(sample, keys, order, per_slice))
+        return cls(tuple(keys), tuple(order), plan_slicing(profile, keys, order))
 
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns whose equal values must meet in one task."""
-        return (*self.keys, SLICE) if self.cuts else self.keys
+        return (*self.keys, SLICE) if self.slicing else self.keys
 
     @property
     def window(self) -> WindowSpec:
@@ -151,13 +115,9 @@ class Series:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """`rows` with the columns of `partition`."""
-        if not self.cuts or SLICE in rows.columns:
+        if not self.slicing or SLICE in rows.columns:
             return rows
-        passed = count_at_or_below("_cuts", self.cuts.position, self.cuts.longest)
-        number = F.when(F.isnotnull("_first_slice"), F.col("_first_slice") + passed)
-        return self._with_cuts(rows).select(
-            *rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE)
-        )
+        return self.slicing.assign(rows)
 
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and position, partitioned for the windows that follow.
@@ -167,7 +127,7 @@ class Series:
         shuffle of their own instead.
         """
         rows = self.sliced(rows)
-        if self.partition and not (self.cuts and self.cuts.heavy_ties):
+        if self.partition and not (self.slicing and self.slicing.heavy_ties):
             rows = rows.repartition(*self.partition)
         if not aggregates:
             return rows.distinct()
@@ -180,7 +140,7 @@ class Series:
             "*",
             *(f"{f.windowed(self.partition, self.order)} as {name}" for name, f in folds.items()),
         )
-        if not self.cuts:
+        if not self.slicing:
             return local
         return local.join(F.broadcast(self._carried(rows, folds)), SLICE, "left").selectExpr(
             *_quoted(rows.columns),
@@ -189,32 +149,13 @@ class Series:
 
     def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per key. A hot key's row is copied to each of its slices."""
-        if self.cuts:
-            slices = "coalesce(sequence(_first_slice, _first_slice + size(_cuts)), array(0L))"
-            per_key = self._with_cuts(per_key).selectExpr(
-                *_quoted(per_key.columns), f"explode({slices}) as {SLICE}"
-            )
+        if self.slicing:
+            per_key = self.slicing.copy_to_slices(per_key)
         return self.sliced(rows).join(per_key, list(self.partition), how)
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return self.sliced(rows).where(self.cuts.is_hot)
-
-    def slice_ranges(self) -> list[range]:
-        """For each hot key, the numbers of its slices in order."""
-        if not self.cuts:
-            return []
-        spans = self.cuts.table.selectExpr("_first_slice", "size(_cuts) + 1").collect()
-        return [range(first, first + count) for first, count in spans]
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows.withColumns(
-                {"_cuts": self.cuts.table.select("_cuts").scalar(), "_first_slice": F.expr("1L")}
-            )
-        cuts = self.cuts.table.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys})
-        same_key = " and ".join(f"{key} <=> _hot_{key}" for key in self.keys)
-        return rows.join(F.broadcast(cuts), F.expr(same_key), "left")
+        return self.sliced(rows).where(self.slicing.is_hot())
 
     def _carried(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per hot slice: what the key's other slices contribute to each fold.
@@ -233,64 +174,5 @@ class Series:
         return materialize(summaries.selectExpr(SLICE, *carries))
 
 
-def _wanted_slices(spark: SparkSession) -> int:
-    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(SLICES_SETTING, str(_SLICES_PER_PARTITION * partitions)))
-
-
-def _choose_cuts(
-    sample: DataFrame, keys: Sequence[str], order: Sequence[str], per_slice: int
-) -> _Cuts | None:
-    """Cut each hot key at every `per_slice`-th of its sampled positions.
-
-    The cuts are collected, so that every stage and every retried task sees the same ones.
-    """
-    whole_position = f"struct({', '.join(order)})"
-    ranked = sample.selectExpr(
-        *keys,
-        f"{whole_position} as _position",
-        f"count(1) {Frame.UP_TO.over(keys, order)} as _rank",
-        f"count(1) {Frame.ALL.over(keys, order)} as _samples",
-    )
-    cuts = (
-        ranked.where(f"_samples > {_SLICES_PER_PARTITION * per_slice} and _rank % {per_slice} = 0")
-        .groupBy(*keys)
-        .agg(
-            F.expr("sort_array(collect_set(_position)) as _fine"),
-            F.expr(f"sort_array(collect_set(_position.{order[0]})) as _coarse"),
-            F.expr("int(count(1)) as _chosen"),
-        )
-        .where("_chosen > 0")
-        .toArrow()
-    )
-    if not cuts.num_rows:
-        return None
-    # The first order column is cheaper to compare, and mostly tells all cuts apart on its own.
-    coarse = pc.list_value_length(cuts["_coarse"]).equals(cuts["_chosen"])
-    values = cuts["_coarse" if coarse else "_fine"]
-    lengths = pc.list_value_length(values).cast("int64")
-    first_slice = pc.subtract(pc.cumulative_sum(pc.add(lengths, 1)), lengths)
-    table = pa.table(
-        {**{key: cuts[key] for key in keys}, "_cuts": values, "_first_slice": first_slice}
-    )
-    return _Cuts(
-        table=sample.sparkSession.createDataFrame(table),
-        position=order[0] if coarse else whole_position,
-        longest=pc.max(lengths).as_py(),
-        heavy_ties=pc.any(pc.less(lengths, cuts["_chosen"])).as_py(),
-        is_hot=_hot_filter(cuts, keys),
-    )
-
-
-def _hot_filter(cuts: pa.Table, keys: Sequence[str]) -> Column:
-    """A condition for the hot rows; where possible one that can be pushed down to the scan."""
-    if not keys:
-        return F.lit(True)
-    names = cuts[keys[0]].to_pylist()
-    if len(keys) == 1 and len(names) <= _MAX_KEYS_IN_FILTER and set(map(type, names)) == {str}:
-        return F.col(keys[0]).isin(names)
-    return F.col(SLICE) > 0
-
-
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{name}`" for name in names]

@@ -100,7 +100,7 @@ def live_command_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the command and message streams to see if each started device was heard in a minute."""
     fleet = Fleet(spark, data_dir)
     commands = Replay.evenly(fleet.table("device_commands").drop("payload"))
-    log = Replay.evenly(fleet.table("hub_messages").select(*_SENDER))
+    log = Replay.evenly(fleet.table("hub_messages").select(*_SENDER, "log_offset"))
     job = CommandResponses.in_new_folder(spark)
     for _ in range(max(commands.periods, log.periods)):
         commands.release()

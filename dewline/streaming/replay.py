@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from dewline.bounded import constant
 from dewline.functions.clock import MICROS
-from dewline.functions.search import count_at_or_below
+from dewline.functions.search import first_above
 from dewline.sources.envelopes import stream_files
 from dewline.storage import Files, new_folder
 from dewline.streaming.jobs import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-_ROWS_PER_CORE_AND_BATCH = 10_000_000
+_ROWS_PER_CORE_AND_BATCH = 2_000_000
 
 
 class Replay:
@@ -42,10 +42,9 @@ class Replay:
         self._released = 0
         self.periods = len(cuts) + 1
         self._files.make_folder(f"{self._folder}/arrived")
-        dealt = rows.withColumn("_cuts", constant(sorted(cuts), "array<bigint>")).withColumn(
-            "period", count_at_or_below("_cuts", position, len(cuts))
-        )
-        dealt.drop("_cuts").write.partitionBy("period").parquet(f"{self._folder}/waiting")
+        period = first_above(F.expr(position), constant(sorted(cuts), "array<bigint>"), len(cuts))
+        writer = rows.withColumn("period", period).write.partitionBy("period")
+        writer.parquet(f"{self._folder}/waiting")
 
     @classmethod
     def evenly(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.bounded import local_table
-from dewline.functions.clock import add_seconds
+from dewline.functions.clock import MICROS
 from dewline.operators.asof import asof_join
 from dewline.operators.decoding import unwrap
 from dewline.protocol import START_COMMAND
@@ -23,12 +23,16 @@ def commands_and_messages(commands: DataFrame, messages: DataFrame) -> DataFrame
 
     Other commands and messages without a device stay in, since they show how far a stream is.
     """
-    return commands.selectExpr(
+    issued = commands.selectExpr(
         "device_id",
         "enqueued_time",
         "true as is_command",
         f"if(command = '{START_COMMAND}', command_id, null) as command_id",
-    ).union(unwrap(messages).selectExpr("device_id", "enqueued_time", "false", "bigint(null)"))
+    )
+    heard = unwrap(messages).selectExpr(
+        "device_id", "enqueued_time", "false as is_command", "log_offset"
+    )
+    return issued.unionByName(heard, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -49,45 +53,37 @@ class CommandResponses(CarryingJob):
     within_seconds: int = 60
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        events = batch.withColumn("settled", F.lit(False))
-        with cached(events.unionByName(carried.rows) if carried else events) as events:
+        arrivals = batch.withColumn("settled", F.lit(False))
+        with cached(arrivals.unionByName(carried.rows) if carried else arrivals) as events:
             fronts = _fronts(events, carried)
-            commands_at, messages_at = (
-                F.timestamp_micros(F.lit(fronts[stream])) for stream in ("commands", "messages")
-            )
             heard = events.where("not is_command and device_id is not null")
-            with cached(self._outcomes(events, heard, messages_at)) as outcomes:
+            with cached(self._outcomes(events, heard, fronts["messages"])) as outcomes:
                 self._append(outcomes.where("certain and not settled"), batch_id, ["command_id"])
-                # A settled command is remembered for as long as a copy of its row can follow.
-                remembered = outcomes.where(
-                    ~F.col("certain") | (F.col("command_time") >= commands_at)
-                )
-                waiting = remembered.selectExpr(
-                    "device_id",
-                    "command_time as enqueued_time",
-                    "true as is_command",
-                    "command_id",
-                    "certain as settled",
-                ).unionByName(heard.where(F.col("enqueued_time") >= commands_at))
+                waiting = _still_needed(outcomes, heard, fronts["commands"])
                 self.state.write(waiting, batch_id, **fronts)
 
-    def _outcomes(self, events: DataFrame, heard: DataFrame, messages_at: Column) -> DataFrame:
+    def _outcomes(self, events: DataFrame, heard: DataFrame, message_front: int) -> DataFrame:
+        """Each start command with its outcome so far, and whether that is `certain`."""
         starts = (
             events.where("command_id is not null")
             .groupBy("command_id", "device_id", F.col("enqueued_time").alias("command_time"))
             .agg(F.expr("bool_or(settled) as settled"))
         )
-        replies = heard.selectExpr("device_id", "enqueued_time as next_message")
-        deadline = add_seconds("command_time", self.within_seconds)
-        return (
-            asof_join(
-                starts, ["command_time", "command_id"], replies, ["next_message"], forward=True
-            )
-            .withColumn(
-                "first_message", F.when(F.col("next_message") <= deadline, F.col("next_message"))
-            )
-            .withColumn("answered", F.isnotnull("first_message"))
-            .withColumn("certain", F.expr("settled or answered") | (messages_at > deadline))
+        replies = heard.selectExpr("device_id", "enqueued_time as reply_time", "log_offset")
+        deadline = f"unix_micros(command_time) + {self.within_seconds * MICROS}"
+        matched = asof_join(
+            starts,
+            ["command_time", "command_id"],
+            replies,
+            ["reply_time", "log_offset"],
+            forward=True,
+        )
+        return matched.selectExpr(
+            "*", f"(unix_micros(reply_time) <= {deadline}) is true as answered"
+        ).selectExpr(
+            "*",
+            "if(answered, reply_time, null) as first_message",
+            f"settled or answered or {message_front} > {deadline} as certain",
         )
 
     def still_open(self) -> DataFrame:
@@ -104,6 +100,20 @@ class CommandResponses(CarryingJob):
         )
 
 
+def _still_needed(outcomes: DataFrame, heard: DataFrame, command_front: int) -> DataFrame:
+    """The open commands, and what a command yet to come can be answered by or be a copy of."""
+    commands = outcomes.selectExpr(
+        "device_id",
+        "command_time as enqueued_time",
+        "true as is_command",
+        "command_id",
+        "certain as settled",
+    )
+    return commands.unionByName(heard, allowMissingColumns=True).where(
+        f"(is_command and not settled) or unix_micros(enqueued_time) >= {command_front}"
+    )
+
+
 def _fronts(events: DataFrame, carried: Snapshot | None) -> dict[str, int]:
     """The latest arrival that each stream has shown so far, in microseconds."""
     fronts = dict(carried.facts) if carried else {"commands": _NOT_BEGUN, "messages": _NOT_BEGUN}

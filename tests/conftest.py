@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from dewline.operators.series import MIN_SLICE_ROWS_SETTING, SLICES_SETTING
+from dewline.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICES_SETTING
 from dewline.session import build_session
 from tests import odd_fleet
 

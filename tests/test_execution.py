@@ -9,6 +9,7 @@ import pytest
 from dewline.bounded import collect_at_most
 from dewline.operators.charts import chart_points
 from dewline.operators.decoding import decode_shapes, split_valid, to_telemetry, with_temperature
+from dewline.operators.routing import hub_arrivals
 from dewline.operators.summaries import site_rollup
 from dewline.plans import dashboard, edge, health, ingestion, messages, reports, scoring
 from dewline.session import setting
@@ -113,6 +114,12 @@ def test_a_hot_device_is_split_when_the_registry_is_too_large_to_broadcast(spark
     assert "skew=true" in explain(report)
 
 
+def test_every_routing_step_is_an_equi_join(spark, odd_dir, explain):
+    fleet = Fleet(spark, odd_dir)
+    entries, rules = fleet.table("edge_messages"), fleet.table("edge_routes")
+    assert "NestedLoop" not in explain(hub_arrivals(entries, rules, fleet.deployed_model()))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, explain):
     plan = explain(reports.alert_episodes(spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: .*IsNotNull\(device_id\).*LessThan\(temperature", plan)

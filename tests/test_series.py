@@ -13,7 +13,8 @@ from dewline.operators.asof import asof_join
 from dewline.operators.encoding import assign_sequence
 from dewline.operators.runs import find_runs
 from dewline.operators.scan import scan
-from dewline.operators.series import SLICE, Fold, Frame, Series
+from dewline.operators.series import Fold, Frame, Series
+from dewline.operators.slicing import SLICE
 from dewline.session import setting
 from tests.builders import at, rows_of
 
@@ -142,5 +143,5 @@ def test_a_third_of_all_rows_as_copies_is_combined_before_the_shuffle(spark):
     table = spark.range(90_000).selectExpr("string(id % 3) as key", "if(id % 3 = 0, 0, id) as time")
     series = Series.plan(table, ["key"], ["time"])
     collapsed = series.collapse(table, F.expr("count(1) as copies"))
-    assert series.cuts.heavy_ties
+    assert series.slicing.heavy_ties
     assert collapsed.agg(F.max("copies"), F.count("copies")).first() == (30_000, 60_001)
