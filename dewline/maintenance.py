@@ -34,7 +34,8 @@ def backfill(spark: SparkSession, archive: str, table: TelemetryTable, since: da
     first_hour = since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
     messages = read_archive(spark, archive, first_hour)
     rebuilt = to_telemetry(messages).withColumn("loaded_by", F.lit("backfill"))
-    replace_hours(clustered(rebuilt.select(table.read(spark).columns), PARTITION_COLUMNS), table)
+    with clustered(rebuilt.select(table.read(spark).columns), PARTITION_COLUMNS) as hours:
+        replace_hours(hours, table)
 
     stored = table.read(spark).where(F.col("date_enqueued") >= arrival_date(F.lit(first_hour)))
     balance = (
@@ -82,12 +83,12 @@ def compact(
     distinct = rows.drop("file_path").distinct()
 
     if into and into != table:
-        _rewrite(distinct, into, before, max_rows_per_file)
+        _rewrite(distinct, into, before.withColumnRenamed("rows_before", "count"), max_rows_per_file)
     else:
         require_batch_table(spark, table.path)
         scratch = Scratch(spark, safety_copies)
         copy = write_and_read(distinct, f"{scratch.make('copy')}/rows")
-        _rewrite(copy, table, before, max_rows_per_file)
+        _rewrite(copy, table, copy.groupBy(*PARTITION_COLUMNS).count(), max_rows_per_file)
         scratch.discard()
     for folder in unfinished:
         files.write_json(f"{folder}/merged.json", {"merged_at": datetime.now(UTC).isoformat()})
@@ -122,8 +123,11 @@ def _sizes_after(stored: DataFrame) -> DataFrame:
 
 
 def _rewrite(rows: DataFrame, table: TelemetryTable, sizes: DataFrame, max_rows: int) -> None:
-    """Deal each partition's rows out to its files, so that many tasks share a crowded hour."""
-    file_count = F.expr(f"ceil(rows_before / {max_rows * _FILL_FACTOR}D)")
+    """Deal each partition's rows out to its files, so that many tasks share a crowded hour.
+
+    `sizes` has each partition's `count` of rows, or an upper bound on it.
+    """
+    file_count = F.expr(f"ceil(count / {max_rows * _FILL_FACTOR}D)")
     tasks = shuffle_partitions(rows.sparkSession)
     dealt = (
         rows.join(sizes, list(PARTITION_COLUMNS))

@@ -16,7 +16,7 @@ from dewline.ml.splits import split
 from dewline.protocol import MODEL_NAME, MODEL_TAGS
 from dewline.sources.models import as_next_version, export_model, read_registry, register_model
 from dewline.sources.training_set import read_training_set, stage_training_set
-from dewline.storage import unique_name, write_and_read
+from dewline.storage import Files, unique_name, write_and_read
 
 
 class TrainingRun(NamedTuple):
@@ -41,8 +41,8 @@ def train_and_publish(
     """Stage the data, fit on three quarters, evaluate on the rest, register and export.
 
     The staged set goes to `workspace/training_set` and the report to `workspace/reports`. The
-    model is registered as fitted, whatever its accuracy, and only once its report is stored, so
-    a run that fails on the way leaves the registry as it was.
+    model is registered as fitted, whatever its accuracy, and only once its report is stored and
+    the export folder exists, so a run that fails on the way leaves the registry as it was.
     """
     staged = stage_training_set(read_training_set(spark, data_path), f"{workspace}/training_set")
     samples = split(staged, "sample_id")
@@ -58,6 +58,7 @@ def train_and_publish(
     )
     accuracy = report.where("report_row = 'accuracy'").first().recall
 
+    Files(spark).make_folder(export_path)
     register_model(spark, model, registry_path, description, tags)
     export_model(spark, model, export_path)
     return TrainingRun(model, accuracy, report, predictions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ TELEMETRY_COLUMNS = (
     "humidity",
 )
 
+# Jobs in one session share its view names, so defining a view and resolving it must be one step.
+_VIEW_NAMES = threading.Lock()
+
 
 def unwrap(messages: DataFrame) -> DataFrame:
     """Add `device_id`: the identity that the hub authenticated, not the one a body claims."""
@@ -95,8 +99,9 @@ def to_telemetry(
 
 def query_view(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Expose a table or stream under `name` and run SQL over it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.sql(sql)
+    with _VIEW_NAMES:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.sql(sql)
 
 
 def with_temperature(messages: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from dewline.session import setting
 from dewline.storage import Files
 
 
@@ -20,9 +22,15 @@ def checkpointed(stream: DataFrame, checkpoint: str, every: str | None = None) -
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for writing; an oversized partition is split."""
-    return rows.hint("rebalance", *partition_by)
+@contextmanager
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """For a write started in the block, `rows` regrouped so that each partition makes few files.
+
+    An oversized partition is split over several tasks. Small ones are not merged into one task,
+    as creating their files takes longer than filling them.
+    """
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+        yield rows.hint("rebalance", *partition_by)
 
 
 def is_stream_table(spark: SparkSession, path: str) -> bool:

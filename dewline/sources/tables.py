@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from dewline.functions.clock import HOUR, floor_time
 from dewline.ml.linear import LinearModel
 from dewline.ml.samples import usable_samples
 from dewline.schemas import TABLES
@@ -19,7 +18,6 @@ BATCH_BYTES_SETTING = "spark.dewline.stream.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _SMALL_FILE_BYTES = 16 * 2**20
 _MESSAGE_NUMBERS = {"hub_messages": "log_offset", "edge_messages": "entry_id"}
-_MESSAGE_TIMES = {"hub_messages": "enqueued_time", "edge_messages": "sent_time"}
 
 
 @dataclass(frozen=True)
@@ -37,15 +35,14 @@ class Fleet:
 
     def messages(self, name: str = "hub_messages") -> DataFrame:
         """A message table whose bodies are about to be parsed."""
-        return self._spread(self.table(name), name, _MESSAGE_NUMBERS[name])
+        return self._spread(self.table(name), name)
 
     def stream(self, name: str = "hub_messages") -> DataFrame:
         """A message table as a stream of its files, in batches of bounded size and any order."""
         per_batch = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(per_batch))
         files = stream_files(self.spark, self.path(name), TABLES[name], maxBytesPerTrigger=limit)
-        # Streams end in tables partitioned by hour, where an hour should not be many files.
-        return self._spread(files, name, floor_time(_MESSAGE_TIMES[name], HOUR))
+        return self._spread(files, name)
 
     def samples(self) -> DataFrame:
         """The labelled readings that can be learnt from."""
@@ -55,9 +52,11 @@ class Fleet:
         """The newest version of the anomaly classifier."""
         return newest_model(self.table("model_versions"))
 
-    def _spread(self, messages: DataFrame, name: str, by: Column | str) -> DataFrame:
+    def _spread(self, messages: DataFrame, name: str) -> DataFrame:
         """Share out a table that is one small file, as a single task would have to parse it all."""
         size = Files(self.spark).file_size(self.path(name))
         if size is None or size > _SMALL_FILE_BYTES:
             return messages
-        return messages.repartition(self.spark.sparkContext.defaultParallelism, by)
+        return messages.repartition(
+            self.spark.sparkContext.defaultParallelism, _MESSAGE_NUMBERS[name]
+        )

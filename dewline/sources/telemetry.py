@@ -60,20 +60,19 @@ def write_telemetry(
     """Append rows to the table, creating it if need be.
 
     A stream needs a checkpoint and gives its query; the sink's commit log makes each batch count
-    exactly once. A live batch spans an hour or two, so it is written without a shuffle.
+    exactly once.
     """
     spark = rows.sparkSession
-    if rows.isStreaming:
-        Files(spark).make_folder(table.path)
-        writer = checkpointed(rows, checkpoint, every).format(table.format)
-        return writer.partitionBy(*PARTITION_COLUMNS).toTable(
-            table.name, path=table.location(spark)
-        )
-    require_batch_table(spark, table.path)
-    table.attach(spark)
-    writer = clustered(rows, PARTITION_COLUMNS).write.format(table.format).mode("append")
-    writer.partitionBy(*PARTITION_COLUMNS).saveAsTable(table.name, path=table.location(spark))
-    return None
+    with clustered(rows, PARTITION_COLUMNS) as by_hour:
+        if rows.isStreaming:
+            Files(spark).make_folder(table.path)
+            writer = checkpointed(by_hour, checkpoint, every).partitionBy(*PARTITION_COLUMNS)
+            return writer.toTable(table.name, table.format, path=table.location(spark))
+        require_batch_table(spark, table.path)
+        table.attach(spark)
+        writer = by_hour.write.mode("append").partitionBy(*PARTITION_COLUMNS)
+        writer.saveAsTable(table.name, table.format, path=table.location(spark))
+        return None
 
 
 def replace_hours(rows: DataFrame, table: TelemetryTable, **options: str | int) -> None:

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators.charts import chart_points
 from dewline.operators.decoding import to_telemetry
+from dewline.schemas import ENVELOPE
 from dewline.sources.archive import archive_raw, read_archive
-from dewline.sources.sinks import checkpointed
+from dewline.sources.sinks import checkpointed, clustered
 from dewline.sources.telemetry import PARTITION_COLUMNS
 from dewline.streaming.jobs import StreamJob
 
@@ -29,13 +30,16 @@ class TableIngest(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         telemetry = to_telemetry(stream, keep=["partition_id", "log_offset"])
-        writer = checkpointed(telemetry, self.checkpoint, every).partitionBy(*PARTITION_COLUMNS)
-        return writer.start(self.target, "parquet")
+        with clustered(telemetry, PARTITION_COLUMNS) as by_hour:
+            writer = checkpointed(by_hour, self.checkpoint, every).partitionBy(*PARTITION_COLUMNS)
+            return writer.start(self.target, "parquet")
 
 
 class RawArchive(StreamJob):
     """Stores every message unchanged."""
 
+    SCHEMA = ENVELOPE
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return archive_raw(stream, self.target, self.checkpoint, every)
 

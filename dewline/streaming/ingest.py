@@ -50,12 +50,11 @@ def run_ingest(
     The decoded stream is available to SQL as `live_telemetry`. With `debug`, only the inspection
     runs, and neither the table nor its checkpoint is touched.
     """
-    telemetry = to_telemetry(source, with_message_id)
+    sql = debug.sql if debug else f"select * from {DECODED_VIEW}"
+    rows = query_view(to_telemetry(source, with_message_id), DECODED_VIEW, sql)
     if debug:
-        inspected = query_view(telemetry, DECODED_VIEW, debug.sql)
-        return debug_sink(inspected, debug.name, debug.output_mode, every)
-    telemetry.createOrReplaceTempView(DECODED_VIEW)
-    return write_telemetry(telemetry, target, checkpoint, every)
+        return debug_sink(rows, debug.name, debug.output_mode, every)
+    return write_telemetry(rows, target, checkpoint, every)
 
 
 def debug_sink(

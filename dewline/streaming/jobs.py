@@ -27,6 +27,8 @@ from dewline.functions.clock import arrival_date
 from dewline.sources.sinks import checkpointed, clustered, replace_partitions
 from dewline.storage import Files, Scratch, cached, new_folder
 
+BEFORE_FIRST_BATCH = -1
+
 # Hours from absurd clocks share the first and the last partition of a merged table.
 _FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
 
@@ -107,7 +109,7 @@ class Snapshots:
         self._versions = Scratch(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int, **facts: Any) -> None:
-        folder = self._versions.make(f"version_{batch_id + 1:012d}")
+        folder = self._versions.make(f"version_{batch_id - BEFORE_FIRST_BATCH:012d}")
         rows.write.parquet(f"{folder}/rows")
         manifest = {"batch_id": batch_id, "schema": rows.schema.jsonValue(), "facts": facts}
         self._files.write_json(f"{folder}/manifest.json", manifest)
@@ -125,10 +127,8 @@ class Snapshots:
     def at_start_of(self, batch_id: int) -> Snapshot | None:
         """The latest version, which is that of `batch_id` itself if the batch is being repeated."""
         latest = self.latest()
-        if latest and latest.batch_id > batch_id:
-            raise RuntimeError(
-                f"{self.path} is ahead of the checkpoint; they do not belong together"
-            )
+        if (latest.batch_id if latest else BEFORE_FIRST_BATCH) not in (batch_id - 1, batch_id):
+            raise RuntimeError(f"{self.path} and the stream's checkpoint do not belong together")
         return latest
 
 
@@ -193,17 +193,25 @@ class HourlyMergeJob(StreamJob):
         writer = checkpointed(self.prepare(stream), self.checkpoint, every)
         return writer.foreachBatch(self._merge).start()
 
+    @cached_property
+    def _merged_days(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.checkpoint}/merged")
+
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        pending = Snapshots(self.spark, f"{self.checkpoint}/merged")
-        staged = pending.at_start_of(batch_id)
+        staged = self._merged_days.at_start_of(batch_id)
         if staged is None or staged.batch_id < batch_id:
-            day = F.least(
-                F.greatest(arrival_date("hour_start"), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)
-            )
             with cached(self.combine(self.updates(batch))) as updates:
-                days = updates.select(day).distinct().take((_LAST_DAY - _FIRST_DAY).days + 1)
-                stored = self._read_target(f"{self.SCHEMA}, day date")
-                touched = stored.where(F.col("day").isin([row[0] for row in days])).drop("day")
-                merged = self.combine(updates.unionByName(touched))
-                pending.write(merged.withColumn("day", day), batch_id)
-        replace_partitions(clustered(pending.latest().rows, ["day"]), self.target, ["day"])
+                merged = self.combine(updates.unionByName(self._stored_on_days_of(updates)))
+                self._merged_days.write(_with_day(merged), batch_id)
+        with clustered(self._merged_days.latest().rows, ["day"]) as days:
+            replace_partitions(days, self.target, ["day"])
+
+    def _stored_on_days_of(self, updates: DataFrame) -> DataFrame:
+        days = _with_day(updates).select("day").distinct().take((_LAST_DAY - _FIRST_DAY).days + 1)
+        stored = self._read_target(f"{self.SCHEMA}, day date")
+        return stored.where(F.col("day").isin([row.day for row in days])).drop("day")
+
+
+def _with_day(hours: DataFrame) -> DataFrame:
+    day = F.greatest(arrival_date("hour_start"), F.lit(_FIRST_DAY))
+    return hours.withColumn("day", F.least(day, F.lit(_LAST_DAY)))

@@ -14,9 +14,7 @@ from dewline.operators.decoding import decode, from_known_senders
 from dewline.operators.registry import with_site
 from dewline.protocol import MEASUREMENTS
 from dewline.schemas import READING_BODY
-from dewline.streaming.jobs import HourlyMergeJob, PublishedStateJob, Snapshot
-
-_BEFORE_FIRST_BATCH = -1
+from dewline.streaming.jobs import BEFORE_FIRST_BATCH, HourlyMergeJob, PublishedStateJob, Snapshot
 
 
 class DeviceState(PublishedStateJob):
@@ -31,7 +29,7 @@ class DeviceState(PublishedStateJob):
         """Build the table from stored readings, unless it exists already."""
         if self.state.latest() is None:
             known = history.where("device_id is not null")
-            self.state.write(self._merged(self._as_state(known)), _BEFORE_FIRST_BATCH)
+            self.state.write(self._merged(self._as_state(known)), BEFORE_FIRST_BATCH)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every plan that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dewline.plans import (
@@ -132,27 +134,50 @@ def silent_dir(spark, tmp_path_factory):
     )
 
 
-def check(spark, plan, data_dir):
-    result = plan(spark, data_dir).toArrow()
-    assert_same_rows(result, run_sql(STATEMENTS[plan], data_dir))
-    return result.num_rows
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def check(spark, outcomes, request):
+    """Compares a plan with its statement, and gives the number of rows.
+
+    On small tables a plan mostly waits. So the first case of a test starts all its selected cases
+    side by side, which also shows that plans can share a session.
+    """
+
+    def run(plan, data_dir):
+        return plan(spark, data_dir).toArrow()
+
+    def compare(plan, data_dir):
+        if request.function not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(4) as pool:
+                plans = (case.callspec.params["plan"] for case in cases)
+                outcomes[request.function] = {p: pool.submit(run, p, data_dir) for p in plans}
+        result = outcomes[request.function][plan].result()
+        assert_same_rows(result, run_sql(STATEMENTS[plan], data_dir))
+        return result.num_rows
+
+    return compare
 
 
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, plan):
-    assert check(spark, plan, odd_dir) > 0
+def test_on_odd_rows(check, odd_dir, plan):
+    assert check(plan, odd_dir) > 0
 
 
 @pytest.mark.parametrize("plan", ORDERED_PLANS)
-def test_with_hot_keys_cut_into_slices(spark, odd_dir, hot_keys, plan):
-    check(spark, plan, odd_dir)
+def test_with_hot_keys_cut_into_slices(check, odd_dir, hot_keys, plan):
+    check(plan, odd_dir)
 
 
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_on_recorded_tables(spark, small_dir, plan):
-    check(spark, plan, small_dir)
+def test_on_recorded_tables(check, small_dir, plan):
+    check(plan, small_dir)
 
 
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_without_any_traffic(spark, silent_dir, plan):
-    check(spark, plan, silent_dir)
+def test_without_any_traffic(check, silent_dir, plan):
+    check(plan, silent_dir)
