@@ -83,7 +83,8 @@ def compact(
     distinct = rows.drop("file_path").distinct()
 
     if into and into != table:
-        _rewrite(distinct, into, before.withColumnRenamed("rows_before", "count"), max_rows_per_file)
+        sizes = before.withColumnRenamed("rows_before", "count")
+        _rewrite(distinct, into, sizes, max_rows_per_file)
     else:
         require_batch_table(spark, table.path)
         scratch = Scratch(spark, safety_copies)

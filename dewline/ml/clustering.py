@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most, constant, local_table
@@ -11,55 +13,60 @@ from dewline.functions.numeric import is_finite
 from dewline.protocol import MEASUREMENTS
 from dewline.storage import cached
 
-# Cells are a tenth of a standard deviation wide in the middle and widen outwards (by asinh). If
-# spikes inflate the deviation so that few cells are occupied, the grid zooms in. No value lies
-# more than sqrt(n) deviations out, so even 10^18 readings stay within the bound on the cells.
+# The grid has a fixed number of cells. They are narrowest in its middle and widen outwards.
+_CELLS_EACH_WAY = 200
+_MAX_GROUPS = (2 * _CELLS_EACH_WAY + 1) ** 2
 _CELLS_PER_UNIT = 10
-_ZOOMS = (1, 1e3, 1e6)
 _ENOUGH_CELLS = 100
-_MAX_CELLS = 600_000
-_NEGLIGIBLE_GAIN = 1e-3
+_MAX_ZOOMS = 3
+
 _RESTARTS = 40
 _MAX_PASSES = 200
+_NEGLIGIBLE_GAIN = 1e-3
+
+
+class _Groups(NamedTuple):
+    """Groups of points: their mean positions, their sizes, and their summed squared distances."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, grouped: GroupedData, cost: str) -> _Groups:
+        # Equal values must give exactly their value, as a spike's last bit can outweigh all else.
+        means = ", ".join(f"if(min({v}) < max({v}), avg({v}), min({v}))" for v in "xy")
+        summary = grouped.agg(F.expr(f"array({means}, count(1), {cost}) as figures"))
+        rows = sorted(collect_at_most(summary, _MAX_GROUPS, "groups of readings"))
+        figures = np.array([row.figures for row in rows])
+        return cls(figures[:, :2], figures[:, 2], figures[:, 3])
 
 
 def find_regimes(
     readings: DataFrame, k: int = 4, tolerance: float = 0.003, seed: int = 0
 ) -> DataFrame:
-    """`k` centres of the standardised (temperature, humidity) pairs, with their size and cost.
+    """`k` centres of the (temperature, humidity) pairs, with their `readings` and `cost`.
 
-    Spikes and error codes make k-means sensitive to its start. So many starts are tried on a
-    bounded grid summary of the readings, and the best is refined on all of them until each centre
-    lies within `tolerance` of its members' mean. Fails with fewer than `k` distinct pairs.
+    Distances are in standard deviations. Spikes and error codes make k-means sensitive to its
+    start. So many starts are tried on a bounded grid summary of the readings, and the best is
+    refined on all of them until each centre lies within `tolerance` of its members' mean. Fails
+    with fewer than `k` distinct pairs.
     """
-    pairs = readings.where(is_finite(*MEASUREMENTS)).select(*MEASUREMENTS)
-    count, means, deviations = pairs.selectExpr(
+    pairs = readings.where(is_finite(*MEASUREMENTS)).select(*MEASUREMENTS).toDF("x", "y")
+    count, means, scales = pairs.selectExpr(
         "count(1)",
-        "array(avg(temperature), avg(humidity))",
-        "array(stddev_pop(temperature), stddev_pop(humidity))",
+        "array(avg(x), avg(y))",
+        "array(if(min(x) < max(x), stddev_pop(x), 1), if(min(y) < max(y), stddev_pop(y), 1))",
     ).first()
     if not count:
         raise ValueError(f"Clustering needs at least {k} distinct readings")
-    scales = [deviation or 1.0 for deviation in deviations]
-    standardised = pairs.select(
-        [(F.col(name) - means[i]) / scales[i] for i, name in enumerate(MEASUREMENTS)]
-    ).toDF("x", "y")
 
-    with cached(standardised) as points:
-        centres = _best_start(_grid_summary(points), k, np.random.default_rng(seed))
-        for _ in range(_MAX_PASSES):
-            clusters = _clusters(points, centres)
-            member_means = clusters[:, :2]
-            if len(clusters) < k:
-                centres = np.vstack([member_means, _farthest_point(points, member_means, k)])
-            elif _is_settled(centres, clusters, tolerance):
-                break
-            else:
-                centres = member_means
-        else:
-            raise ArithmeticError(f"The centres did not settle in {_MAX_PASSES} passes")
+    with cached(pairs.selectExpr(f"x / {scales[0]!r}D as x", f"y / {scales[1]!r}D as y")) as points:
+        cells = _grid_summary(points, np.divide(means, scales))
+        start = _best_start(cells, k, np.random.default_rng(seed))
+        centres, clusters = _refine(points, start, k, tolerance)
 
-    regimes = sorted(np.column_stack([centres * scales + means, clusters[:, 2:]]).tolist())
+    regimes = sorted(np.column_stack([centres * scales, clusters.sizes, clusters.costs]).tolist())
     return local_table(
         readings.sparkSession,
         [(i, t, h, int(size), cost) for i, (t, h, size, cost) in enumerate(regimes, start=1)],
@@ -67,35 +74,33 @@ def find_regimes(
     )
 
 
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """Mean position and number of the points in each occupied cell."""
-    middle = [0.0, 0.0]
-    for zoom in _ZOOMS:
-        offsets = [(F.col(axis) - origin) * zoom for axis, origin in zip("xy", middle, strict=True)]
-        grid = points.groupBy([F.floor(F.asinh(offset) * _CELLS_PER_UNIT) for offset in offsets])
-        summary = grid.agg(F.expr("array(avg(x), avg(y), count(1)) as cell"))
-        cells = np.array(
-            [row.cell for row in sorted(collect_at_most(summary, _MAX_CELLS, "cells"))]
-        )
-        if len(cells) >= _ENOUGH_CELLS:
+def _grid_summary(points: DataFrame, middle: np.ndarray) -> _Groups:
+    """The occupied cells of a grid around `middle`.
+
+    If spikes inflate the deviation so much that few cells are occupied, the grid zooms in on the
+    cell that hides the most.
+    """
+    unit = 1.0
+    for _ in range(1 + _MAX_ZOOMS):
+        indices = [
+            F.floor(F.asinh((F.col(axis) - origin) / unit) * _CELLS_PER_UNIT)
+            for axis, origin in zip("xy", middle.tolist(), strict=True)
+        ]
+        edge = F.lit(_CELLS_EACH_WAY)
+        grid = points.groupBy([F.least(F.greatest(index, -edge), edge) for index in indices])
+        cells = _Groups.of(grid, cost="count(1) * pow(hypot(max(x) - min(x), max(y) - min(y)), 2)")
+        coarsest = cells.costs.argmax()
+        if len(cells.sizes) >= _ENOUGH_CELLS or not cells.costs[coarsest]:
             break
-        middle = cells[cells[:, 2].argmax(), :2].tolist()
+        middle = cells.means[coarsest]
+        unit = float(np.sqrt(cells.costs[coarsest] / cells.sizes[coarsest])) / _CELLS_PER_UNIT
     return cells
 
 
-def _is_settled(centres: np.ndarray, clusters: np.ndarray, tolerance: float) -> bool:
-    """True if moving to the members' means is a short way and would hardly lower the cost."""
-    means, sizes, costs = clusters[:, :2], clusters[:, 2], clusters[:, 3]
-    moves = np.linalg.norm(means - centres, axis=1)
-    if np.allclose(means, centres, rtol=1e-12, atol=0):
-        return True
-    return moves.max() <= tolerance and sizes @ moves**2 <= _NEGLIGIBLE_GAIN * costs.sum()
-
-
-def _best_start(cells: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _best_start(cells: _Groups, k: int, random: np.random.Generator) -> np.ndarray:
     """The cheapest of several weighted k-means++ runs on the cells; at most `k` centres."""
-    positions, weights = cells[:, :2], cells[:, 2]
-    if len(cells) <= k:
+    positions, weights = cells.means, cells.sizes
+    if len(positions) <= k:
         return positions
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -118,29 +123,47 @@ def _best_start(cells: np.ndarray, k: int, random: np.random.Generator) -> np.nd
     return min((attempt() for _ in range(_RESTARTS)), key=lambda outcome: outcome[0])[1]
 
 
+def _refine(
+    points: DataFrame, centres: np.ndarray, k: int, tolerance: float
+) -> tuple[np.ndarray, _Groups]:
+    """Lloyd's iterations over all points. A missing centre is put on the farthest point."""
+    for _ in range(_MAX_PASSES):
+        clusters = _Groups.of(_assigned(points, centres).groupBy("centre"), cost="sum(distance)")
+        if len(clusters.sizes) < k:
+            centres = np.vstack([clusters.means, _farthest_point(points, clusters.means, k)])
+        elif _is_settled(centres, clusters, tolerance):
+            return centres, clusters
+        else:
+            centres = clusters.means
+    raise ArithmeticError(f"The centres did not settle in {_MAX_PASSES} passes")
+
+
+def _is_settled(centres: np.ndarray, clusters: _Groups, tolerance: float) -> bool:
+    """True if moving to the members' means is a short way and would hardly lower the cost."""
+    if np.allclose(clusters.means, centres, rtol=1e-12, atol=0):
+        return True
+    moves = np.linalg.norm(clusters.means - centres, axis=1)
+    gain = clusters.sizes @ moves**2
+    return moves.max() <= tolerance and gain <= _NEGLIGIBLE_GAIN * clusters.costs.sum()
+
+
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each point with its nearest `centre` and the squared `distance` to it."""
+    # Equally near centres are told apart by their position, as the final numbering is.
+    numbers = sorted(range(len(centres)), key=lambda i: tuple(centres[i]))
     squares = [
-        f"pow(x - centres[{i}][0], 2) + pow(y - centres[{i}][1], 2)" for i in range(len(centres))
+        f"pow(x - centres[{i}][0], 2) + pow(y - centres[{i}][1], 2) as d{i}" for i in numbers
     ]
-    # Equally near centres are told apart by their position, as the final numbering is.
-    by_position = sorted(range(len(centres)), key=lambda i: tuple(centres[i]))
-    choices = " ".join(f"when d{i} then {i}" for i in by_position)
+    nearest = f"least(double('inf'), {', '.join(f'd{i}' for i in numbers)})"
+    choices = " ".join(f"when d{i} then {i}" for i in numbers)
     return (
         points.withColumn("centres", constant(centres.tolist(), "array<array<double>>"))
-        .selectExpr("x", "y", *(f"{square} as d{i}" for i, square in enumerate(squares)))
-        .selectExpr("*", f"least(d0, {', '.join(f'd{i}' for i in by_position)}) as distance")
+        .selectExpr("x", "y", *squares)
+        .selectExpr("*", f"{nearest} as distance")
         .selectExpr("x", "y", "distance", f"case distance {choices} end as centre")
     )
 
 
-def _clusters(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Mean position, size and cost of each centre that has members, in the centres' order."""
-    summary = F.expr("array(avg(x), avg(y), count(1), sum(distance))")
-    found = _assigned(points, centres).groupBy("centre").agg(summary).take(len(centres))
-    return np.array([values for _, values in sorted(found)])
-
-
 def _farthest_point(points: DataFrame, centres: np.ndarray, k: int) -> tuple[float, float]:
     if points.distinct().limit(k).count() < k:
         raise ValueError(f"Clustering needs at least {k} distinct readings")

@@ -10,7 +10,7 @@ from dewline.operators.registry import with_site
 from dewline.operators.summaries import feature_values
 from dewline.storage import materialize
 
-_SERIES = ("device_id", "feature", "utc_offset_minutes")
+_SERIES = ("device_id", "site", "utc_offset_minutes", "feature")
 _TRIMMED_MEAN = (
     "if(count(1) > 2, (sum(value) - min(value) - max(value)) / (count(1) - 2), avg(value))"
 )
@@ -57,6 +57,7 @@ def forecast(
         .join(errors, "feature", "left")
         .selectExpr(
             "device_id",
+            "site",
             "feature",
             "hour_start",
             "hours_ahead",

@@ -27,7 +27,7 @@ from dewline.protocol import (
     FIRMWARE_PROPERTY,
     MESSAGE_LIFETIME_SECONDS,
 )
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER
 from dewline.storage import materialize
 
 

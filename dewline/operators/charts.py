@@ -14,12 +14,12 @@ from dewline.operators.decoding import from_known_senders, unwrap, with_device_t
 from dewline.operators.readings import temperature_series
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import CHART_LENGTH, MEASUREMENTS
-from dewline.schemas import READING_BODY
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER, READING_BODY
 from dewline.storage import materialize
 
 POINT_VALUES = ("device_time", *MEASUREMENTS)
 
+_MESSAGES_TRIED_PER_POINT = 100
 _END_OF_TIME = "timestamp'9999-12-31 23:59:59.999999Z'"
 
 
@@ -28,9 +28,24 @@ def chart_points(messages: DataFrame) -> DataFrame:
 
     The measurements only have to be there; values that are not numbers become null.
     """
-    clocked = with_device_time(unwrap(messages), also=READING_BODY)
-    drawable = clocked.where("has_temperature and has_humidity")
-    return drawable.select("device_id", *ARRIVAL_ORDER, *POINT_VALUES)
+    return _drawable(unwrap(messages)).select("device_id", *ARRIVAL_ORDER, *POINT_VALUES)
+
+
+def _drawable(messages: DataFrame) -> DataFrame:
+    return with_device_time(messages, also=READING_BODY).where("has_temperature and has_humidity")
+
+
+def latest_points(messages: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
+    """The last `n` chart points to arrive, from whichever device.
+
+    They are nearly always among the newest messages, so those are parsed first. Only if they hold
+    too few points are all messages parsed.
+    """
+    newest = messages.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(_MESSAGES_TRIED_PER_POINT * n)
+    points = materialize(_drawable(newest))
+    if points.count() < n:
+        points = _drawable(messages)
+    return last_n(points.select(*ARRIVAL_ORDER, *POINT_VALUES), ARRIVAL_ORDER, n)
 
 
 def select_device(rows: DataFrame, device_id: str, since: datetime | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from dewline.operators.asof import MERGED_ORDER, asof_join, interleave
 from dewline.operators.decoding import from_known_senders
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import START_COMMAND, STOP_COMMAND
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER
 from dewline.storage import materialize
 
 COMMAND_ORDER = ("enqueued_time", "command_id")

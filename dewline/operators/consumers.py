@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most
 from dewline.operators.decoding import decode, unwrap
-from dewline.schemas import READING_BODY
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER, READING_BODY
 
 MAX_CONSUMER_GROUPS = 10_000
 

@@ -5,6 +5,10 @@ ENVELOPE = (
     "body binary, app_properties map<string,string>, system_properties map<string,string>"
 )
 
+# What names a message in the log, and the order in which messages count as having arrived.
+LOG_POSITION = ("partition_id", "log_offset")
+ARRIVAL_ORDER = ("enqueued_time", *LOG_POSITION)
+
 MODEL = (
     "model_name string, model_version bigint, registered_time timestamp, description string, "
     "model_tags map<string,string>, features array<string>, coefficients array<double>, "

@@ -13,8 +13,6 @@ from dewline.bounded import collect_at_most
 from dewline.schemas import ENVELOPE
 from dewline.storage import Files
 
-LOG_POSITION = ("partition_id", "log_offset")
-ARRIVAL_ORDER = ("enqueued_time", *LOG_POSITION)
 BEGINNING = -1
 MAX_LOG_PARTITIONS = 10_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dewline.operators.decoding import unwrap, validate
 from dewline.protocol import MEASUREMENTS
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER
 from dewline.storage import write_and_read
 
 

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.operators.charts import chart_points, last_n
+from dewline.operators.charts import chart_points, last_n, latest_points
 from dewline.operators.decoding import decode, unwrap
 from dewline.protocol import CHART_LENGTH
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER
 from dewline.sources.sinks import checkpointed
 from dewline.streaming.jobs import PublishedStateJob, Snapshot, StreamJob
 
 _POINT = (
-    "device_id string, enqueued_time timestamp, partition_id bigint, log_offset bigint, "
+    "enqueued_time timestamp, partition_id bigint, log_offset bigint, "
     "device_time timestamp_ntz, temperature double, humidity double"
 )
 
@@ -58,10 +58,10 @@ class LiveFeed(PublishedStateJob):
     n: int = CHART_LENGTH
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ARRIVAL_ORDER, "body", "system_properties")
+        return stream.select(*ARRIVAL_ORDER, "body")
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        points, received = chart_points(batch), batch.count()
+        points, received = latest_points(batch, self.n).drop("slot"), batch.count()
         if carried:
             points = points.unionByName(carried.rows.select(points.columns))
             received += carried.facts["received"]
@@ -78,7 +78,7 @@ class LiveFeed(PublishedStateJob):
 class LiveDeviceCharts(PublishedStateJob):
     """Each device's last `n` chart points. Batches may come in any order."""
 
-    SCHEMA = f"slot int, {_POINT}, added_in bigint"
+    SCHEMA = f"device_id string, slot int, {_POINT}, added_in bigint"
 
     n: int = CHART_LENGTH
 

@@ -18,7 +18,7 @@ from dewline.operators.asof import MERGED_ORDER
 from dewline.operators.decoding import from_known_senders, with_device_time, with_temperature
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD, MEASUREMENTS
-from dewline.sources.envelopes import ARRIVAL_ORDER, LOG_POSITION
+from dewline.schemas import ARRIVAL_ORDER, LOG_POSITION
 from dewline.storage import cached
 from dewline.streaming.jobs import CarryingJob, Snapshot
 

@@ -12,8 +12,7 @@ from dewline.functions.envelope import get_property
 from dewline.operators.decoding import unwrap
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import MESSAGE_ID_PROPERTY, MESSAGE_LIFETIME_SECONDS
-from dewline.schemas import ENVELOPE
-from dewline.sources.envelopes import ARRIVAL_ORDER, LOG_POSITION
+from dewline.schemas import ARRIVAL_ORDER, ENVELOPE, LOG_POSITION
 from dewline.storage import cached
 from dewline.streaming.jobs import CarryingJob, Snapshot
 

@@ -51,8 +51,9 @@ def test_regimes_are_settled_and_hard_to_beat(spark, request, tables):
     assert found[:, 4].sum() <= 1.02 * cheapest_of_many_tries(points)
 
 
-def test_four_pairs_are_told_apart_beside_an_enormous_spike(spark, tmp_path):
-    pairs = [(20.0, 50.0), (20.5, 50.0), (21.0, 50.0), (1e6, 50.0)]
+@pytest.mark.parametrize("spike", [1e6, 3.4e38])
+def test_four_pairs_are_told_apart_beside_an_enormous_spike(spark, tmp_path, spike):
+    pairs = [(20.0, 50.0), (20.5, 50.0), (21.0, spike), (spike, 50.0)]
     found = training.operating_regimes(spark, history_of(tmp_path, pairs * 3)).collect()
     assert np.array(found)[:, 1:4] == pytest.approx(np.array([(*pair, 3) for pair in pairs]))
 

@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 from dewline.operators.asof import MERGED_ORDER
 from dewline.operators.commands import device_events
 from dewline.plans import ingestion_sql, live_sql
-from dewline.schemas import TABLES
-from dewline.sources.envelopes import ARRIVAL_ORDER
+from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
 from dewline.streaming.jobs import Snapshots
@@ -220,6 +219,13 @@ def test_only_charts_that_gained_a_point_count_as_changed(spark, inbox):
     assert sorted(changed.collect()) == [("a", 1, 1), ("a", 2, 3)]
 
 
+def test_the_feed_finds_points_behind_a_flood_of_other_messages(spark, inbox):
+    point = {"timestamp": "2024-02-28 00:00:00", "temperature": 1, "humidity": 2}
+    log = [envelope(i, point if i in (0, 1, 2999) else "{}", i) for i in range(3000)]
+    job = send(LiveFeed.in_new_folder(spark, n=2), inbox, *log)
+    assert sorted(job.read().select("slot", "log_offset").collect()) == [(1, 1), (2, 2999)]
+
+
 def test_the_feed_counts_messages_that_it_cannot_draw(spark, inbox):
     job = send(LiveFeed.in_new_folder(spark), inbox, envelope(0, None), envelope(1, "{}"))
     assert job.read().isEmpty() and job.received() == 2
