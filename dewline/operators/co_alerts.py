@@ -25,7 +25,8 @@ def alerting_groups(
     is named after its smallest device id.
 
     Pairs of devices are never listed. Devices are numbered, and sets of them are bitmaps cut into
-    64-bit words. A very large site is worked on in tiles of devices, each in a task of its own.
+    64-bit words. Devices that alert in exactly the same minutes have equally many partners in the
+    same group, so one of them stands for all. A very large site is worked on in tiles of devices.
     """
     alerts = materialize(
         measured(readings, "temperature")
@@ -33,19 +34,12 @@ def alerting_groups(
         .select("device_id", floor_time("enqueued_time", MINUTE).alias("minute"))
         .distinct()
     )
-    repeaters = materialize(
-        at_known_sites(alerts.groupBy("device_id").count().where("count >= 2"), registry)
-    )
-    devices = materialize(
-        Series.plan(repeaters, [], ["site", "device_id"])
-        .running(repeaters, node=Fold("sum", "1"))
-        .select("node", "device_id", "site")
-    )
-    partners = materialize(_partner_bitmaps(alerts.join(devices, "device_id")))
-    links = partners.groupBy("node").agg(F.expr("sum(bit_count(partners)) as links"))
-    members = materialize(
-        devices.join(links, "node").join(connected_components(_spanning_edges(partners)), "node")
-    )
+    devices = _numbered_repeaters(alerts, registry)
+    delegates = devices.groupBy("pattern").agg(F.expr("min(node) as node"))
+    partners = materialize(_partner_bitmaps(alerts.join(devices, "device_id"), delegates))
+    links = partners.groupBy("pattern").agg(F.expr("sum(bit_count(partners)) as links"))
+    components = connected_components(_spanning_edges(partners))
+    members = materialize(devices.join(links, "pattern").join(components, "node"))
     groups = members.groupBy("component").agg(
         F.expr("min(device_id) as group_id"), F.expr("count(1) as group_size")
     )
@@ -54,23 +48,36 @@ def alerting_groups(
     )
 
 
-def _partner_bitmaps(alerts: DataFrame) -> DataFrame:
-    """Per device and word, the other devices that it has met in at least two minutes."""
+def _numbered_repeaters(alerts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Devices that alert repeatedly, numbered as `node`; `pattern` digests site and minutes."""
+    minutes = alerts.groupBy("device_id").agg(F.expr("sort_array(collect_list(minute)) as minutes"))
+    repeaters = materialize(
+        at_known_sites(minutes.where("size(minutes) >= 2"), registry).selectExpr(
+            "device_id", "site", "unhex(sha2(to_json(struct(site, minutes)), 256)) as pattern"
+        )
+    )
+    series = Series.plan(repeaters, [], ["site", "device_id"])
+    numbered = series.running(repeaters, node=Fold("sum", "1"))
+    return materialize(numbered.select("node", *repeaters.columns))
+
+
+def _partner_bitmaps(alerts: DataFrame, delegates: DataFrame) -> DataFrame:
+    """Per delegate and word, the other devices that it has met in at least two minutes."""
     own_bit = "shiftleft(1L, int(node % 64))"
     present = alerts.groupBy("site", "minute", F.expr("node div 64 as word")).agg(
         F.expr(f"bit_or({own_bit}) as present")
     )
-    tiled = alerts.selectExpr("*", f"node div {_DEVICES_PER_TILE} as tile")
+    tiled = alerts.join(delegates, "node", "semi").selectExpr(
+        "*", f"node div {_DEVICES_PER_TILE} as tile"
+    )
     per_tile = tiled.select("site", "minute", "tile").distinct().join(present, ["site", "minute"])
     earlier = Frame.BEFORE.over(["node", "word"], ["minute"])
     return (
         tiled.join(per_tile, ["site", "minute", "tile"])
-        .selectExpr(
-            "node", "word", "minute", f"present & ~if(word = node div 64, {own_bit}, 0) as met"
-        )
+        .selectExpr("*", f"present & ~if(word = node div 64, {own_bit}, 0) as met")
         .where("met != 0")
-        .selectExpr("node", "word", f"met & bit_or(met) {earlier} as met_again")
-        .groupBy("node", "word")
+        .selectExpr("*", f"met & bit_or(met) {earlier} as met_again")
+        .groupBy("node", "pattern", "word")
         .agg(F.expr("bit_or(met_again) as partners"))
         .where("partners != 0")
     )

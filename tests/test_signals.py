@@ -10,6 +10,7 @@ import pytest
 
 from dewline.bounded import local_table
 from dewline.operators.clipping import clipped_baselines
+from dewline.operators.co_alerts import alerting_groups
 from dewline.operators.components import connected_components
 from dewline.plans import health, reports, reports_sql
 from dewline.sources.tables import Fleet
@@ -117,6 +118,17 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert sorted(found) == [(node, node // 1000 * 1000) for node in nodes]
 
 
+def test_a_whole_site_alerting_at_once_is_not_paired_up(spark):
+    registry = spark.range(100_000).selectExpr("string(id) as device_id", "'plant' as site")
+    readings = registry.selectExpr(
+        "device_id",
+        "explode(array(timestamp_seconds(0), timestamp_seconds(60))) as enqueued_time",
+        "31D as temperature",
+    )
+    groups = alerting_groups(readings, registry).groupBy("links", "group_id", "group_size").count()
+    assert groups.collect() == [(99_999, "0", 100_000, 100_000)]
+
+
 def test_alerting_groups_at_a_site_of_many_bitmap_words(spark, tmp_path):
     random = Random(3)
     devices = [f"node-{i:03}" for i in range(300)]
