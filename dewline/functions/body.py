@@ -118,5 +118,7 @@ def format_body(schema: Mapping[str, str]) -> Column:
     """
     values = ", ".join(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in schema.items())
     text = F.to_json(F.expr(f"struct({values})"), {"ignoreNullFields": "false"})
-    doubles = "|".join(re.escape(name) for name, kind in schema.items() if kind == "double")
-    return F.regexp_replace(text, f'"({doubles})":"(NaN|-?Infinity)"', '"$1":$2')
+    doubles = [name for name, kind in schema.items() if kind == "double"]
+    not_finite = " or ".join(["false", *(f"abs(`{name}`) >= double('inf')" for name in doubles)])
+    quoted = f'"({"|".join(map(re.escape, doubles))})":"(NaN|-?Infinity)"'
+    return F.when(F.expr(not_finite), F.regexp_replace(text, quoted, '"$1":$2')).otherwise(text)

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs and micro-batches cycle through more generated classes than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column operation dominates the time to build a plan.
