@@ -8,7 +8,8 @@ from dewline.plans import edge, edge_sql
 from dewline.plans.common_sql import DELIVERIES
 from dewline.schemas import BODY_SHAPES, TABLES
 from dewline.sources.tables import Fleet
-from dewline.streaming.scoring import EdgeScoring
+from dewline.sources.telemetry import TelemetryTable
+from dewline.streaming.scoring import ARRIVAL_COLUMNS, EdgeScoring, Uplink
 from tests.builders import Inbox, at, forget_last_commit, in_parts, read_table, write_tables
 from tests.compare import assert_same_rows, comparable, run_sql
 
@@ -82,3 +83,17 @@ def test_the_scoring_module_accounts_for_every_delivery_across_crashes(spark, od
         job.quarantined().where("reason is not null").select("entry_id", "body"),
         accepted("entry_id, body", "and not scorable"),
     )
+
+
+def test_the_way_to_the_table_repeats_nothing_across_crashes(spark, odd_dir, tmp_path):
+    fleet, inbox = Fleet(spark, odd_dir), Inbox(spark, tmp_path / "broker", TABLES["edge_messages"])
+    table, checkpoint = TelemetryTable.inside(str(tmp_path)), f"{tmp_path}/checkpoint"
+    uplink = Uplink.in_new_folder(
+        spark, rules=fleet.table("edge_routes"), model=fleet.deployed_model()
+    )
+    for part in in_parts(read_table(odd_dir, "edge_messages"), 3):
+        uplink.catch_up(inbox.deliver(part)).ingest(table, checkpoint).awaitTermination()
+        forget_last_commit(uplink.checkpoint)
+        forget_last_commit(checkpoint)
+    stored = table.read(spark).select(*ARRIVAL_COLUMNS)
+    assert_same_rows(stored, run_sql(edge_sql.HUB_ARRIVALS, odd_dir))
