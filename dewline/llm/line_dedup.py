@@ -10,6 +10,7 @@ each of its variants, and no pairs are formed however many lines share it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,11 @@ def _edited_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
             lists = to_lists(np.concatenate(keys), np.array([len(own) for own in keys]))
             yield pa.record_batch({"place": batch["place"], "variants": lists})
 
+    @F.arrow_udf("boolean")
+    def verified(lines: pa.Array, originals: pa.Array) -> pa.Array:
+        pairs = zip(decoded(lines), decoded(originals), strict=True)
+        return pa.array([within_edits(*pair, max_edits) for pair in pairs], pa.bool_())
+
     schema = suspects.selectExpr("place", "array(cast(null as long)) as variants").schema
     variants = (
         suspects.selectExpr("place", "line as text")
@@ -140,12 +146,21 @@ def _edited_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
         .distinct()
         .join(suspects, "place")
         .join(suspects.selectExpr("place as earlier", "line as original"), "earlier")
-        .where(F.levenshtein("line", "original", max_edits) >= 0)
+        .where(verified("line", "original"))
         .select("digest")
         .distinct()
     )
 
 
+def within_edits(first: str, second: str, edits: int) -> bool:
+    """Is the edit distance at most `edits`? Unlike Spark's `levenshtein`, it takes linear time."""
+    if first == second or not edits or abs(len(first) - len(second)) > edits:
+        return first == second
+    same = len(commonprefix([first, second]))
+    steps = ((1, 0), (0, 1), (1, 1))
+    return any(within_edits(first[same + a :], second[same + b :], edits - 1) for a, b in steps)
+
+
 def variant_keys(line: str, max_edits: int) -> np.ndarray:
     """Hashes of all ways to delete one character or none at up to `max_edits` places of a line."""
     symbols = scramble(np.frombuffer(line.encode("utf-32-le"), np.uint32) + _BASE)
