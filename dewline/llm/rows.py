@@ -18,8 +18,8 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again. A result takes the place of its namesake or goes to the end."""
     names = packed.schema["row"].dataType.names
     columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns |= {name.lower(): column.alias(name) for name, column in results.items()}
-    return packed.select(*columns.values())
+    columns |= {name.lower(): F.col("results")[name].alias(name) for name in results}
+    return packed.select("row", F.struct(*_named(results)).alias("results")).select(*columns.values())
 
 
 def document_key(id_column: str, text_column: str) -> Column:

@@ -101,6 +101,8 @@ def _combine(needs_all: bool, parts: Iterable[Query | str]) -> Query:
             return ANY_TEXT
         flat = isinstance(part, Query) and (part.needs_all == needs_all or len(part.terms) == 1)
         terms |= part.terms if flat else {part}
+    if len(terms) == 1 and isinstance(only := next(iter(terms)), Query):
+        return only
     return Query(needs_all, frozenset(terms))
 
 
