@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 
 from dewline.bounded import constant
 from dewline.functions.numeric import is_above, log_loss, ratio
-from dewline.ml.linear import LinearModel, log_odds_from_array
+from dewline.ml.linear import Model, log_odds_of_chosen
 from dewline.operators.registry import with_site
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD, FEATURES, LABEL
 
 
-def compare_models(samples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+def compare_models(samples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Confusion counts, accuracy and log loss of every model, from one scan of the samples.
 
     `accuracy_rank` orders the versions of one name; on a tie the higher version comes first.
     """
-    weights = constant([model.weights for model in models], "array<array<double>>")
+    places = constant(list(range(len(models))), "array<int>")
     identities = constant(
         [{"model_name": model.name, "model_version": model.version} for model in models],
         "array<struct<model_name: string, model_version: bigint>>",
     )
     return (
-        samples.select(*FEATURES, LABEL, F.posexplode(weights).alias("model", "weights"))
-        .withColumn("z", log_odds_from_array("weights", FEATURES))
+        samples.select(*FEATURES, LABEL, F.explode(places).alias("model"))
+        .withColumn("z", log_odds_of_chosen(models, "model", FEATURES))
         .groupBy("model")
         .agg(*_confusion("z > 0"), F.avg(log_loss("z", LABEL)).alias("log_loss"))
         .withColumn("model", F.get(identities, "model"))
@@ -117,7 +117,7 @@ def calibration(
     )
 
 
-def rule_versus_model(samples: DataFrame, registry: DataFrame, model: LinearModel) -> DataFrame:
+def rule_versus_model(samples: DataFrame, registry: DataFrame, model: Model) -> DataFrame:
     """Per site, the heat alert ('rule') and the 'model' as detectors of labelled anomalies."""
     verdicts = samples.groupBy(
         "device_id",

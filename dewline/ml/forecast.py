@@ -14,6 +14,14 @@ _SERIES = ("device_id", "site", "utc_offset_minutes", "feature")
 _TRIMMED_MEAN = (
     "if(count(1) > 2, (sum(value) - min(value) - max(value)) / (count(1) - 2), avg(value))"
 )
+_RECENT_HOURS = 48
+_TREND_KEPT_PER_HOUR = 0.98
+# A rise between the older and the newer hours counts half at this many standard errors.
+_TREND_EVIDENCE = 4
+# The fleet's noise counts as this many hours of a device's own.
+_PRIOR_HOURS = 6
+_HOURS_TO_DOUBLE_VARIANCE = 240
+_LEAST_NOISE = 1e-3
 
 
 def forecast(
@@ -21,13 +29,14 @@ def forecast(
 ) -> DataFrame:
     """Per device and measurement, the typical value in each of the next `hours`, with a band.
 
-    Devices report in bursts and give only a few hours of data each, too few for a model of their
-    own. So a forecast is the device's usual level plus the fleet's daily cycle in the device's
-    local time. Trimmed means and medians keep spikes and error codes out.
+    Devices report in bursts and give only a few hours of data each, so the daily cycle, in local
+    time, is the fleet's. A device adds its recent level and, as far as it stands out from the
+    device's noise, a damped trend. Trimmed means and medians keep spikes and error codes out.
 
-    The band from `lower` to `upper` should hold a share `coverage` of the outcomes. It is the
-    spread of the errors that the same method makes on the last 24 hours without having seen them
-    (split conformal prediction), and null if there is no earlier history to try that with.
+    The band from `lower` to `upper` should hold a share `coverage` of the outcomes. It widens with
+    the device's noise and with the time since it was heard, and is scaled by the errors that the
+    same method makes on the last 24 hours without having seen them (split conformal prediction).
+    It is null if there is no earlier history to try that with.
     """
     typical = (
         feature_values(readings.where("device_id is not null"), keep=["device_id", "enqueued_time"])
@@ -40,16 +49,15 @@ def forecast(
     )
 
     is_recent = F.col("hour_start") > add_seconds(last_hour, -DAY)
-    trial_levels, trial_cycle = _fit(hourly.where(~is_recent))
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    trial_states, trial_cycle = _fit(hourly.where(~is_recent))
     errors = (
-        _predict(hourly.where(is_recent).join(trial_levels, list(_SERIES)), trial_cycle)
+        _predict(hourly.where(is_recent).join(trial_states, list(_SERIES)), trial_cycle)
         .groupBy("feature")
-        .agg(F.percentile_approx(F.expr("value - forecast"), tails).alias("errors"))
+        .agg(F.percentile_approx(F.expr("abs(value - forecast) / spread"), coverage).alias("error"))
     )
 
-    levels, cycle = _fit(hourly)
-    ahead = levels.selectExpr("*", f"explode(sequence(1, {hours})) as hours_ahead").withColumn(
+    states, cycle = _fit(hourly)
+    ahead = states.selectExpr("*", f"explode(sequence(1, {hours})) as hours_ahead").withColumn(
         "hour_start", add_seconds(last_hour, F.col("hours_ahead") * HOUR)
     )
     return (
@@ -62,8 +70,8 @@ def forecast(
             "hour_start",
             "hours_ahead",
             "forecast",
-            "forecast + if(errors[0] > 0, 0, errors[0]) as lower",
-            "forecast + if(errors[1] < 0, 0, errors[1]) as upper",
+            "forecast - spread * error as lower",
+            "forecast + spread * error as upper",
             "hours_observed",
         )
     )
@@ -75,24 +83,67 @@ def _with_local_hour(rows: DataFrame) -> DataFrame:
 
 
 def _fit(hourly: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each device's `level` and each local hour's `swing`, by alternating medians."""
+    """The state of each device's series, and each local hour's `swing` around the usual level."""
     rough = hourly.groupBy(*_SERIES).agg(F.expr("median(value) as level"), F.expr("count(1) as n"))
     cycle = materialize(
         hourly.join(rough.where("n > 1"), list(_SERIES))
         .groupBy("feature", "local_hour")
         .agg(F.expr("percentile_approx(value - level, 0.5) as swing"))
     )
-    levels = (
-        _with_swing(hourly, cycle)
-        .groupBy(*_SERIES)
-        .agg(F.expr("median(value - swing) as level"), F.expr("count(1) as hours_observed"))
+    adjusted = _with_swing(hourly, cycle).selectExpr(
+        *_SERIES, f"unix_seconds(hour_start) / {HOUR} as hour", "value - swing as value"
     )
-    return levels, cycle
+    return _states(materialize(_recent(adjusted))), cycle
+
+
+def _recent(hours: DataFrame) -> DataFrame:
+    """The last observed hours of each series, each with its `jump` from the one before."""
+    series = f"partition by {', '.join(_SERIES)}"
+    return (
+        hours.selectExpr(
+            "*",
+            f"row_number() over ({series} order by hour desc) as age",
+            f"abs(value - lead(value) over ({series} order by hour desc)) as jump",
+            f"count(1) over ({series}) as hours_observed",
+        )
+        .where(f"age <= {_RECENT_HOURS}")
+        .selectExpr("*", f"2 * age <= least(hours_observed, {_RECENT_HOURS}) as newer")
+    )
+
+
+def _states(recent: DataFrame) -> DataFrame:
+    """Per series: its `noise`, and a line through the medians of its older and newer hours."""
+    fleet = recent.groupBy("feature").agg(F.expr("percentile_approx(jump, 0.5) as usual_jump"))
+    halves = recent.groupBy(*_SERIES, "hours_observed").agg(
+        F.expr("count(1) as n"),
+        F.expr("max(hour) as last_hour"),
+        F.expr("coalesce(median(jump), 0) as jump"),
+        F.expr("median(if(newer, value, null)) - median(if(newer, null, value)) as rise"),
+        F.expr("median(if(newer, hour, null)) - median(if(newer, null, hour)) as run"),
+    )
+    pooled = f"((n - 1) * jump + {_PRIOR_HOURS} * usual_jump) / (n - 1 + {_PRIOR_HOURS})"
+    trust = f"1 - 1 / (1 + pow(rise * sqrt(n) / (2.5 * noise * {_TREND_EVIDENCE}), 4))"
+    trends = (
+        halves.join(fleet, "feature")
+        .selectExpr("*", f"greatest({pooled}, {_LEAST_NOISE}D) as noise")
+        .selectExpr("*", f"if(n >= 6, ({trust}) * rise / run, 0) as slope")
+        .select(*_SERIES, "hours_observed", "n", "last_hour", "noise", "slope")
+    )
+    level = F.expr("median(value + slope * (last_hour - hour)) as level")
+    return recent.drop("hours_observed").join(trends, list(_SERIES)).groupBy(trends.columns).agg(level)
 
 
 def _with_swing(rows: DataFrame, cycle: DataFrame) -> DataFrame:
     return rows.join(cycle, ["feature", "local_hour"], "left").fillna({"swing": 0.0})
 
 
-def _predict(levelled: DataFrame, cycle: DataFrame) -> DataFrame:
-    return _with_swing(levelled, cycle).selectExpr("*", "level + swing as forecast")
+def _predict(states: DataFrame, cycle: DataFrame) -> DataFrame:
+    """The `forecast` for each row's hour, and the `spread` that its error is measured in."""
+    gap = f"(unix_seconds(hour_start) / {HOUR} - last_hour)"
+    damped = f"(1 - pow({_TREND_KEPT_PER_HOUR}, {gap})) / {1 / _TREND_KEPT_PER_HOUR - 1}D"
+    wander = f"noise * sqrt(1 + 1 / n + {gap} / {_HOURS_TO_DOUBLE_VARIANCE})"
+    return _with_swing(states, cycle).selectExpr(
+        "*",
+        f"level + swing + slope * {damped} as forecast",
+        f"{wander} + abs(slope) * least({gap} - {damped}, {damped}) as spread",
+    )

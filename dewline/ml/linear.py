@@ -1,13 +1,17 @@
-"""A trained linear classifier."""
+"""Trained classifiers, in forms that Spark evaluates as plain column arithmetic."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dewline.bounded import constant
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -35,13 +39,38 @@ class LinearModel:
         return F.expr(weighted_sum(weights, columns or self.features))
 
 
+@dataclass(frozen=True)
+class FormulaModel:
+    """Log-odds of class 1 as any SQL expression, in which {0}, {1}, ... stand for the features."""
+
+    features: tuple[str, ...]
+    formula: str
+    name: str | None = None
+    version: int | None = None
+
+    def log_odds(self, columns: Sequence[str] | None = None) -> Column:
+        """The score of each row. `columns` bind to the features by position, not by name."""
+        return F.expr(self.formula.format(*(columns or self.features)))
+
+
+Model = LinearModel | FormulaModel
+
+
+def log_odds_of_chosen(models: Sequence[Model], index: str, columns: Sequence[str]) -> Column:
+    """The score of each row under the model that its column `index` picks; null if it picks none."""
+    table = [model.weights if isinstance(model, LinearModel) else None for model in models]
+    weights = F.get(constant(table, "array<array<double>>"), index)
+    terms = [weights[place] * F.col(name) for place, name in enumerate(columns)]
+    formulas = (
+        F.when(F.col(index) == place, model.log_odds(columns))
+        for place, model in enumerate(models)
+        if isinstance(model, FormulaModel)
+    )
+    return F.coalesce(reduce(operator.add, [*terms, weights[len(columns)]]), *formulas)
+
+
 def weighted_sum(weights: Sequence[str], columns: Sequence[str]) -> str:
     """SQL that adds up weight times column from left to right, and then the last weight."""
     *coefficients, intercept = weights
     terms = [f"{weight} * {name}" for weight, name in zip(coefficients, columns, strict=True)]
     return " + ".join([*terms, intercept])
-
-
-def log_odds_from_array(weights: str, columns: Sequence[str]) -> Column:
-    """The score of each row under its own model, given as an array column of weights."""
-    return F.expr(weighted_sum([f"{weights}[{i}]" for i in range(len(columns) + 1)], columns))

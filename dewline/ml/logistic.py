@@ -7,8 +7,9 @@ of models can share them.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -17,15 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.bounded import constant, local_table
-from dewline.functions.numeric import log_loss
-from dewline.ml.linear import LinearModel, log_odds_from_array
-from dewline.ml.newton import Moments, Optimum, Penalty, minimize
+from dewline.bounded import constant
+from dewline.ml.linear import LinearModel, weighted_sum
+from dewline.ml.newton import SHARPEST, Moments, Optimum, Search, Trial, minimize, ridge
 from dewline.protocol import FEATURES, LABEL
 from dewline.storage import cached, materialize
 
-_MAX_SHARED_FITS = 10_000
-
 
 class Fit(NamedTuple):
     """A model, the rows it learnt from, and its value of 0.5 * |w|^2 + C * summed log loss."""
@@ -37,7 +35,7 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class PartedSamples:
-    """Samples with a column `part`, numbered from 0. Each model learns from its own set of parts.
+    """Samples, each with its `count` and a `part` from 0. A model learns from some of the parts.
 
     Cache the rows: every pass reads them.
     """
@@ -47,54 +45,41 @@ class PartedSamples:
     label: str = LABEL
 
     def fit(
-        self, problems: Sequence[tuple[Collection[int], Penalty]], start: np.ndarray | None = None
+        self, problems: Sequence[tuple[Collection[int], np.ndarray]], start: np.ndarray
     ) -> list[Optimum]:
         """The optimum of each problem, given as the parts to learn from and a penalty."""
 
-        def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Moments]:
-            found = self.moments([(problems[i][0], weights) for i, weights in trials.items()])
+        def evaluate(trials: Mapping[int, Trial]) -> dict[int, Moments]:
+            found = self.moments([(problems[i][0], trial) for i, trial in trials.items()])
             return dict(zip(trials, found, strict=True))
 
         return minimize(evaluate, [penalty for _, penalty in problems], start)
 
-    def moments(self, models: Sequence[tuple[Collection[int], np.ndarray]]) -> list[Moments]:
+    def moments(self, models: Sequence[tuple[Collection[int], Trial]]) -> list[Moments]:
         """In one scan, each model's loss and derivatives over its parts, which must have rows."""
         models_of_part = [[] for _ in range(max(max(parts) for parts, _ in models) + 1)]
         for index, (parts, _) in enumerate(models):
             for part in parts:
                 models_of_part[part].append(index)
-        weights = constant([w.tolist() for _, w in models], "array<array<double>>")
-        inputs = [*self.features, "1"]
-        sums = ["sum(loss)", *(f"sum((p - {self.label}) * {a})" for a in inputs)]
-        sums += [f"sum(slope * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)]
+        trials = constant([_flat(trial) for _, trial in models], "array<array<double>>")
         models_of_row = F.get(constant(models_of_part, "array<array<int>>"), "part")
-        totals = dict(
-            self.rows.withColumn("model", F.explode(models_of_row))
-            .withColumn("weights", F.get(weights, "model"))
-            .withColumn("z", log_odds_from_array("weights", self.features))
-            .withColumns({"loss": log_loss("z", self.label), "tail": F.expr("exp(-abs(z))")})
-            .selectExpr(
-                "*",
-                "if(z > 0, 1, tail) / (1 + tail) as p",
-                "tail / (1 + tail) / (1 + tail) as slope",
-            )
-            .groupBy("model")
-            .agg(F.expr(f"array({', '.join(sums)})"))
-            .collect()
+        tried = self.rows.withColumn("model", F.explode(models_of_row)).withColumn(
+            "trial", F.get(trials, "model")
         )
-        return [_unpack(totals[index], len(inputs)) for index in range(len(models))]
+        totals = dict(_sums(tried, "model", self.features, self.label).collect())
+        return [_unpack(totals[index], len(self.features) + 1) for index in range(len(models))]
 
 
 def fit_classifier(
     samples: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, c: float = 1.0
 ) -> Fit:
     """Fit one model to usable samples; fails unless both classes occur."""
-    with cached(samples.selectExpr(*features, label, "0 as part")) as rows:
+    with cached(samples.selectExpr(*features, label, "0 as part", "1 as count")) as rows:
         count, positives = rows.agg(F.count(label), F.sum(label)).first()
         if not count or positives in (0, count):
             raise ValueError("Training needs samples of both classes")
         (optimum,) = PartedSamples(rows, features, label).fit(
-            [([0], Penalty.ridge(len(features), c))], base_rate_weights(features, count, positives)
+            [([0], ridge(len(features), c))], base_rate_weights(features, count, positives)
         )
     return Fit(LinearModel.from_weights(features, optimum.weights), count, c * optimum.objective)
 
@@ -114,61 +99,147 @@ def fit_per_group(
 ) -> DataFrame:
     """One model per value of the text column `group`: `samples`, `positives` and `weights`.
 
-    The weights are the coefficients followed by the intercept; null for a group of one class.
-    Groups of ordinary size are each solved inside a task, after one shuffle. The largest groups
-    above `max_rows_per_task` stay spread over the cluster and share their passes.
+    The weights are the coefficients followed by the intercept. They are null for a group of one
+    class, or if its search fails; no group can hold up another.
+
+    A group's distinct samples are dealt into blocks of about `max_rows_per_task`, and a task solves
+    its first block. Groups with further blocks go on from there in passes over the whole cluster,
+    with the state of their searches in a table.
     """
-    penalty = Penalty.ridge(len(features), c)
-    rows = samples.select(group, *features, label)
+    penalty = ridge(len(features), c)
+
+    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
+        arrays = (block[columns].to_numpy() for columns in (list(features), label, "count"))
+        return block[[group]].head(1).assign(weights=[fit_arrays(*arrays, penalty)])
+
+    rows = materialize(samples.groupBy(group, *features, label).count())
     sizes = materialize(
-        rows.groupBy(group).agg(F.expr("count(1) as samples"), F.expr(f"sum({label}) as positives"))
+        rows.groupBy(group).agg(
+            F.expr("sum(count) as samples"),
+            F.expr(f"sum(count * {label}) as positives"),
+            F.expr(f"ceil(count(1) / {max(max_rows_per_task, 1)}) as blocks"),
+        )
     )
-    large = (
-        sizes.where(f"samples > {max_rows_per_task}")
-        .orderBy(F.desc("samples"))
-        .take(_MAX_SHARED_FITS)
+    first_blocks = (
+        rows.join(sizes.select(group, "blocks"), group)
+        .where(F.pmod(F.xxhash64(*features, label), "blocks") == 0)
+        .groupBy(F.xxhash64(group), group)
+        .applyInPandas(solve_block, f"{group} string, weights array<double>")
     )
-    schema = f"{group} string, weights array<double>"
+    begun = materialize(sizes.join(first_blocks, group, "left"))
+    unfinished = F.expr("blocks > 1 and positives between 1 and samples - 1")
+    continued = _continue_fits(rows, begun.where(unfinished), group, features, label, penalty)
+    return begun.join(continued, group, "left").select(
+        group,
+        "samples",
+        "positives",
+        F.when(unfinished, F.col("optimum")).otherwise(F.col("weights")).alias("weights"),
+    )
+
 
-    def fit_in_task(members: pd.DataFrame) -> pd.DataFrame:
-        weights = _fit_arrays(
-            members[list(features)].to_numpy(), members[label].to_numpy(), penalty
+def fit_arrays(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: np.ndarray
+) -> np.ndarray | None:
+    """The best weights for samples held in memory; None with one class, or if the search fails."""
+    if len(set(labels)) < 2:
+        return None
+    inputs = np.column_stack([features, np.ones(len(labels))])
+    sizes, signs = np.abs(inputs).max(axis=1), 2 * labels - 1
+    search = Search(penalty)
+    while not search.ended:
+        weights, reach = search.trial
+        scaled = inputs * (signs * sizes.clip(max=min(reach, SHARPEST)) / sizes)[:, None]
+        mass = counts * (sizes.clip(max=reach) / SHARPEST).clip(min=1)
+        margins = scaled @ weights
+        tail = np.exp(-np.abs(margins))
+        loss = mass @ (np.maximum(-margins, 0) + np.log1p(tail))
+        errors = mass * np.where(margins > 0, tail, 1) / (1 + tail)
+        slopes = mass * tail / (1 + tail) ** 2
+        search.advance(Moments(loss, -errors @ scaled, (scaled.T * slopes) @ scaled, sizes.max()))
+    return search.optimum and search.optimum.weights
+
+
+def _continue_fits(
+    rows: DataFrame,
+    begun: DataFrame,
+    group: str,
+    features: Sequence[str],
+    label: str,
+    penalty: np.ndarray,
+) -> DataFrame:
+    """Each begun group's `optimum`. Its search is kept as the `history` of sums that it was fed."""
+
+    def resumed(start: np.ndarray | None, history: np.ndarray) -> tuple:
+        search = Search(penalty, start)
+        for sums in history:
+            search.advance(_unpack(sums, len(penalty)))
+        optimum = search.optimum and search.optimum.weights
+        return None if search.ended else _flat(search.trial), optimum
+
+    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            trials, optima = zip(*map(resumed, batch.weights, batch.history), strict=True)
+            yield batch.assign(trial=list(trials), optimum=list(optima))
+
+    vector = "array<double>"
+    schema = (
+        f"{group} string, weights {vector}, history array<{vector}>, "
+        f"trial {vector}, optimum {vector}"
+    )
+    searches = begun.selectExpr(group, "weights", f"cast(array() as array<{vector}>) as history")
+    solved = []
+    while True:
+        states = materialize(searches.mapInPandas(advance, schema))
+        solved.append(states.where("trial is null").select(group, "optimum"))
+        going = states.where("trial is not null")
+        if going.isEmpty():
+            return reduce(DataFrame.union, solved)
+        sums = _sums(rows.join(going.select(group, "trial"), group), group, features, label)
+        searches = going.join(sums, group).selectExpr(
+            group, "weights", "array_append(history, sums) as history"
         )
-        return pd.DataFrame({group: members[group].iloc[:1], "weights": [weights]})
 
-    if not large:
-        return sizes.join(rows.groupBy(group).applyInPandas(fit_in_task, schema), group)
 
-    spark = samples.sparkSession
-    parts = F.broadcast(
-        local_table(
-            spark, [(g[group], i) for i, g in enumerate(large)], f"{group} string, part int"
+def _sums(tried: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
+    """Per `key`, the `sums` that make up the moments at the weights and reach in `trial`.
+
+    Inputs are negated for label 0. The error of a row far on its right side is then a tiny number
+    rather than the difference of two that round to 1.
+    """
+    inputs = [f"_input_{index}" for index in range(len(features) + 1)]
+    *weights, reach = (f"trial[{index}]" for index in range(len(inputs) + 1))
+    sharpest = f"if({reach} = double('inf'), {reach}, {SHARPEST}D)"
+    sums = ["max(_size)", "sum(_loss)", *(f"-sum(_error * {a})" for a in inputs)]
+    sums += [f"sum(_slope * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)]
+    return (
+        tried.withColumn("_size", F.greatest(F.lit(1.0), *map(F.abs, features)))
+        .selectExpr(
+            "*",
+            f"(2 * {label} - 1) * least(_size, {reach}, {sharpest}) / _size as _factor",
+            f"count * greatest(least(_size, {reach}) / {sharpest}, 1D) as _mass",
+        )
+        .selectExpr(
+            "*", *(f"_factor * {x} as {a}" for x, a in zip([*features, 1], inputs, strict=True))
         )
+        .selectExpr("*", f"{weighted_sum([*weights, '0D'], inputs)} as _margin")
+        .selectExpr("*", "exp(-abs(_margin)) as _tail")
+        .selectExpr(
+            "*",
+            "_mass * (greatest(-_margin, 0D) + log1p(_tail)) as _loss",
+            "_mass * if(_margin > 0, _tail, 1) / (1 + _tail) as _error",
+            "_mass * _tail / (1 + _tail) / (1 + _tail) as _slope",
+        )
+        .groupBy(key)
+        .agg(F.expr(f"array({', '.join(sums)}) as sums"))
     )
-    mixed = [i for i, g in enumerate(large) if 0 < g.positives < g.samples]
-    with cached(rows.join(parts, group).drop(group)) as shared:
-        optima = PartedSamples(shared, features, label).fit([([i], penalty) for i in mixed])
-    solved = [(large[i][group], o.weights.tolist()) for i, o in zip(mixed, optima, strict=True)]
-    ordinary = rows.join(parts, group, "anti").groupBy(group).applyInPandas(fit_in_task, schema)
-    return sizes.join(ordinary.unionByName(local_table(spark, solved, schema)), group, "left")
-
-
-def _fit_arrays(features: np.ndarray, labels: np.ndarray, penalty: Penalty) -> np.ndarray | None:
-    if labels.min() == labels.max():
-        return None
-    inputs = np.column_stack([features, np.ones(len(labels))])
 
-    def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Moments]:
-        z = inputs @ trials[0]
-        tail = np.exp(-np.abs(z))
-        p, slope = np.where(z > 0, 1, tail) / (1 + tail), tail / (1 + tail) ** 2
-        loss = (np.maximum(z, 0) - labels * z + np.log1p(tail)).sum()
-        return {0: Moments(loss, inputs.T @ (p - labels), (inputs.T * slope) @ inputs)}
 
-    return minimize(evaluate, [penalty])[0].weights
+def _flat(trial: Trial) -> list[float]:
+    return [*map(float, trial.weights), trial.reach]
 
 
 def _unpack(sums: Sequence[float], size: int) -> Moments:
+    largest, loss, *derivatives = sums
     upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = sums[1 + size :]
-    return Moments(sums[0], np.array(sums[1 : 1 + size]), upper + np.triu(upper, 1).T)
+    upper[np.triu_indices(size)] = derivatives[size:]
+    return Moments(loss, np.array(derivatives[:size]), upper + np.triu(upper, 1).T, largest)

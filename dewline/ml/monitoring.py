@@ -9,7 +9,7 @@ from dewline.bounded import constant
 from dewline.functions.body import may_have_field
 from dewline.functions.clock import arrival_date
 from dewline.functions.numeric import is_finite
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import Model
 from dewline.ml.scoring import predict
 from dewline.operators.decoding import decode, from_known_senders
 from dewline.operators.quantiles import nearest_rank, order_statistics
@@ -21,7 +21,7 @@ from dewline.storage import materialize
 
 
 def watchlist(
-    readings: DataFrame, registry: DataFrame, model: LinearModel, places: int = 10
+    readings: DataFrame, registry: DataFrame, model: Model, places: int = 10
 ) -> DataFrame:
     """Per UTC day, the devices with the most predicted anomalies among their distinct readings."""
     distinct = readings.where("device_id is not null").where(is_finite(*MEASUREMENTS)).distinct()
@@ -53,7 +53,7 @@ def watchlist(
     )
 
 
-def edge_agreement(messages: DataFrame, model: LinearModel) -> DataFrame:
+def edge_agreement(messages: DataFrame, model: Model) -> DataFrame:
     """Per device, how the predictions in its messages compare with those of `model`."""
     candidates = from_known_senders(messages).where(may_have_field("body", "prediction"))
     sent = (

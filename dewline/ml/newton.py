@@ -1,4 +1,13 @@
-"""Newton's method on sums that are computed elsewhere, for many small problems at once."""
+"""Newton's method on sums that are computed elsewhere, for many small problems at once.
+
+A spike in a feature puts a bend into the loss that is as sharp as the spike is large, and its
+curvature drowns that of all other rows. So the search goes through stages of growing `reach`, in
+each of which a row larger than that is scaled down along its own direction. It ends with the first
+stage that scales no row, so ordinary data has a single one.
+
+No bend is made sharper than `SHARPEST`, beyond which doubles cannot resolve it: a larger row gains
+weight instead, and with it its pull. That moves the optimum by a few millionths at most.
+"""
 
 from __future__ import annotations
 
@@ -7,88 +16,99 @@ from typing import NamedTuple
 
 import numpy as np
 
+SHARPEST = 1e10
+
+# The last one outweighs more ordinary rows than any table holds.
+_REACHES = (1e4, 1e6, 1e8, 1e10, 1e13, 1e16)
 _MAX_PASSES = 500
 # A last step that moves scores by less than this leaves an error of about its square.
 _SCORE_TOLERANCE = 1e-4
-_LEAST_CURVATURE = 1e-12
+_LEAST_CURVATURE = 1e-14
 _SUMMATION_NOISE = 1e-12
-_LONGEST_RETRY = 0.99
+_LONGEST_RETRY = 0.999
+
+
+class Trial(NamedTuple):
+    """Weights at which to measure the loss. With an infinite reach, no row is scaled."""
+
+    weights: np.ndarray
+    reach: float = np.inf
 
 
 class Moments(NamedTuple):
-    """The summed log loss at some weights, with its first and second derivatives."""
+    """The summed log loss of a trial, its two derivatives, and the largest feature that was seen."""
 
     loss: float
     gradient: np.ndarray
     hessian: np.ndarray
-
-
-class Penalty(NamedTuple):
-    """The term 0.5 * (w - centre)' precision (w - centre), which is added to the loss."""
-
-    centre: np.ndarray
-    precision: np.ndarray
-
-    @classmethod
-    def ridge(cls, features: int, c: float = 1.0) -> Penalty:
-        """Half the squared coefficients divided by `c`. The intercept, last, is not penalised."""
-        return cls(np.zeros(features + 1), np.diag([1 / c] * features + [0.0]))
+    largest: float = 0.0
 
 
 class Optimum(NamedTuple):
-    """The weights that minimise loss plus penalty, with that minimum and the curvature there."""
+    """The weights that minimise loss plus penalty, and that minimum."""
 
     weights: np.ndarray
     objective: float
-    hessian: np.ndarray
+
+
+def ridge(features: int, c: float = 1.0) -> np.ndarray:
+    """The penalty on each half squared weight: 1 / `c`, but none on the intercept, which is last."""
+    return np.array([1 / c] * features + [0.0])
 
 
 def minimize(
-    evaluate: Callable[[Mapping[int, np.ndarray]], Mapping[int, Moments]],
-    penalties: Sequence[Penalty],
+    evaluate: Callable[[Mapping[int, Trial]], Mapping[int, Moments]],
+    penalties: Sequence[np.ndarray],
     start: np.ndarray | None = None,
 ) -> list[Optimum]:
-    """Solve one problem per penalty, from `start` or else from the penalty's centre.
+    """Solve one problem per penalty, from `start` or else from zero.
 
-    `evaluate` is called once per pass with the trial weights of all unsolved problems, so that
-    they can share one scan of the data.
+    `evaluate` is called once per pass with the trials of all unsolved problems, so that they can
+    share one scan of the data.
     """
-    searches = [_Search(p, p.centre if start is None else start) for p in penalties]
-    for _ in range(_MAX_PASSES):
-        trials = {i: search.trial for i, search in enumerate(searches) if search.optimum is None}
-        if not trials:
-            return [search.optimum for search in searches]
+    searches = [Search(penalty, start) for penalty in penalties]
+    while trials := {i: search.trial for i, search in enumerate(searches) if not search.ended}:
         for index, moments in evaluate(trials).items():
             searches[index].advance(moments)
-    raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes")
+    if not all(search.optimum for search in searches):
+        raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes")
+    return [search.optimum for search in searches]
 
 
-class _Search:
-    """One problem's progress: the best weights so far and the next ones to try."""
+class Search:
+    """One problem's progress. Measure `trial` and `advance` until it has `ended`."""
 
-    def __init__(self, penalty: Penalty, start: np.ndarray):
-        self.penalty = penalty
-        self.trial = self.best = start
-        self.at_best: Moments | None = None
+    def __init__(self, penalty: np.ndarray, start: np.ndarray | None = None):
         self.optimum: Optimum | None = None
+        self._penalty = penalty
+        self._next = self._best = np.zeros(len(penalty)) if start is None else np.array(start)
+        self._at_best: Moments | None = None
+        self._stage = self._passes = 0
+
+    @property
+    def trial(self) -> Trial:
+        return Trial(self._next, _REACHES[self._stage])
+
+    @property
+    def ended(self) -> bool:
+        """True once there is an `optimum`, or no hope of one."""
+        return self.optimum is not None or self._passes >= _MAX_PASSES
 
     def advance(self, moments: Moments) -> None:
-        if not np.isfinite(moments.hessian).all():
-            raise ArithmeticError("A feature is too large to be squared in double precision")
-        offset = self.trial - self.penalty.centre
-        pull = self.penalty.precision @ offset
-        here = Moments(
-            moments.loss + 0.5 * pull @ offset,
-            moments.gradient + pull,
-            moments.hessian + self.penalty.precision + _LEAST_CURVATURE * np.eye(len(offset)),
+        self._passes += 1
+        pull = self._penalty * self._next
+        here = moments._replace(
+            loss=moments.loss + 0.5 * pull @ self._next,
+            gradient=moments.gradient + pull,
+            hessian=moments.hessian + np.diag(self._penalty + _LEAST_CURVATURE**4),
         )
-        if self.at_best and here.loss > self.at_best.loss * (1 + _SUMMATION_NOISE):
+        if self._at_best and here.loss > self._at_best.loss * (1 + _SUMMATION_NOISE):
             self._step_back(here)
         else:
             self._step_on(here)
 
     def _step_on(self, here: Moments) -> None:
-        """Take a Newton step, the last one if it is tiny and the curvature has stopped changing.
+        """Take a Newton step, a stage's last if it is tiny and the curvature has stopped changing.
 
         Without the second condition, a spike in a feature could pass for convergence: it forces
         tiny steps for as long as it dominates the curvature.
@@ -96,13 +116,17 @@ class _Search:
         scale = np.sqrt(np.diag(here.hessian))
         balanced = here.hessian / np.outer(scale, scale) + _LEAST_CURVATURE * np.eye(len(scale))
         step = -np.linalg.solve(balanced, here.gradient / scale) / scale
-        steady = self.at_best and np.allclose(scale**2, np.diag(self.at_best.hessian), rtol=0.05)
-        self.best, self.at_best, self.trial = self.trial, here, self.trial + step
-
-        score_changes = np.abs(step) * np.maximum(scale / scale[-1], 1)
-        if steady and score_changes.max() <= _SCORE_TOLERANCE:
-            objective = here.loss + 0.5 * here.gradient @ step
-            self.optimum = Optimum(self.trial, float(objective), here.hessian)
+        before = self._at_best
+        steady = before and np.allclose(scale**2, np.diag(before.hessian), rtol=0.05, atol=0)
+        self._best, self._at_best, self._next = self._next, here, self._next + step
+
+        gain = abs(here.gradient @ step)
+        if not steady or max(np.sqrt(gain) / scale[-1], *np.abs(step)) > _SCORE_TOLERANCE:
+            return
+        if here.largest > _REACHES[self._stage] and self._stage + 1 < len(_REACHES):
+            self._stage, self._at_best = self._stage + 1, None
+        else:
+            self.optimum = Optimum(self._next, float(here.loss - gain / 2))
 
     def _step_back(self, here: Moments) -> None:
         """Shorten a step that went uphill to where the tangents at its two ends meet.
@@ -110,7 +134,8 @@ class _Search:
         On a parabola that halves the step. A spike in a feature puts a sharp bend into the loss,
         which halving would take dozens of passes to find.
         """
-        step = self.trial - self.best
-        falling, rising = self.at_best.gradient @ step, here.gradient @ step
-        meeting = (rising - here.loss + self.at_best.loss) / (rising - falling) if rising > 0 else 0
-        self.trial = self.best + step * (min(meeting, _LONGEST_RETRY) if meeting > 0 else 0.1)
+        step = self._next - self._best
+        falling, rising = self._at_best.gradient @ step, here.gradient @ step
+        rise = here.loss - self._at_best.loss
+        meeting = (rising - rise) / (rising - falling) if rising > max(falling, 0) else 0
+        self._next = self._best + step * (min(meeting, _LONGEST_RETRY) if meeting > 0 else 0.1)

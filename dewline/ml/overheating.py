@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import MINUTE, floor_time
 from dewline.ml.evaluation import f1_score, sweep_thresholds
+from dewline.ml.linear import Model
 from dewline.ml.polynomial import fit_polynomial_classifier, with_probability
 from dewline.operators.readings import measured
 from dewline.protocol import ALERT_THRESHOLD
@@ -58,7 +58,7 @@ def situations(
 class EarlyWarning(NamedTuple):
     """A classifier of situations and the probability above which it warns."""
 
-    model: PipelineModel
+    model: Model
     threshold: float
 
     @classmethod

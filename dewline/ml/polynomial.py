@@ -1,28 +1,28 @@
-"""A richer classifier: an MLlib pipeline of logistic regression on products of features."""
+"""A richer classifier: logistic regression on products of features."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import DAY, floor_time
-from dewline.functions.numeric import finite_or_null
+from dewline.functions.numeric import finite_or_null, sigmoid
+from dewline.ml.linear import FormulaModel, Model
+from dewline.ml.samples import select_features
 
 # The range that features are clipped to, and between them the quartiles that they are scaled by.
 _QUANTILES = (0.005, 0.25, 0.5, 0.75, 0.995)
-_LEAST_PROBABILITY = 1e-4
+_MAX_LOG_ODDS = 9.2
 
 
 def fit_polynomial_classifier(
     samples: DataFrame, features: Sequence[str], label: str, degree: int = 3, c: float = 0.3
-) -> PipelineModel:
-    """Fit a pipeline that takes raw columns, so that saving it also saves their order.
+) -> FormulaModel:
+    """Fit a formula in the raw columns, whose probabilities stay strictly between 0 and 1.
 
     Values that are not finite become the median, and spikes are clipped before any power is taken.
     """
@@ -33,31 +33,33 @@ def fit_polynomial_classifier(
     ).first()
     if not count:
         raise ValueError("Training needs samples")
-    cleaned = [f"_cleaned_{name}" for name in features]
-    cleaning = ", ".join(
-        f"{_clean(name, spread)} as {alias}"
-        for name, spread, alias in zip(features, spreads, cleaned, strict=True)
-    )
-    stages = [
-        SQLTransformer(statement=f"select *, {cleaning} from __THIS__"),
-        VectorAssembler(inputCols=cleaned, outputCol="_inputs"),
-        PolynomialExpansion(degree=degree, inputCol="_inputs", outputCol="_terms"),
-        LogisticRegression(
-            featuresCol="_terms",
-            labelCol=label,
-            probabilityCol="_probabilities",
-            regParam=1 / (c * count),
-            tol=1e-4,
-        ),
+    cleaned = [_clean(f"{{{place}}}", spread) for place, spread in enumerate(spreads)]
+    products = [
+        factors
+        for size in range(1, degree + 1)
+        for factors in combinations_with_replacement(range(len(features)), size)
     ]
-    return Pipeline(stages=stages).fit(samples)
+    inputs = samples.selectExpr(
+        label, *(f"{sql.format(*features)} as _{place}" for place, sql in enumerate(cleaned))
+    )
+    terms = {f"_term_{n}": F.expr(" * ".join(f"_{i}" for i in p)) for n, p in enumerate(products)}
+    fitted = LogisticRegression(regParam=1 / (c * count), tol=1e-4).fit(
+        select_features(inputs.withColumns(terms), list(terms), label)
+    )
+    weights = {(): fitted.intercept, **dict(zip(products, fitted.coefficients, strict=True))}
+
+    def horner(prefix: tuple[int, ...]) -> str:
+        longer = [factors for factors in products if factors[:-1] == prefix]
+        parts = (f"{cleaned[factors[-1]]} * ({horner(factors)})" for factors in longer)
+        return " + ".join([f"{float(weights[prefix])!r}D", *parts])
+
+    bounded = f"least(greatest({horner(())}, -{_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
+    return FormulaModel(tuple(features), bounded)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the probability of class 1, kept strictly between 0 and 1."""
-    raw = vector_to_array(F.col("_probabilities"))[1]
-    bounded = F.least(F.greatest(raw, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return model.transform(rows).select(*rows.columns, bounded.alias(name))
+def with_probability(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    """Add the probability of class 1."""
+    return rows.withColumn(name, sigmoid(model.log_odds()))
 
 
 def hold_out_last_day(

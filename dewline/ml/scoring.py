@@ -1,4 +1,4 @@
-"""Applying linear models to readings, as plain column arithmetic on tables and streams."""
+"""Applying models to readings, as plain column arithmetic on tables and streams."""
 
 from __future__ import annotations
 
@@ -8,22 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most, constant
-from dewline.functions.numeric import is_finite, sigmoid
+from dewline.functions.numeric import confidence, is_finite, sigmoid
 from dewline.functions.search import first_above
-from dewline.ml.linear import LinearModel, log_odds_from_array
+from dewline.ml.linear import Model, log_odds_of_chosen
 from dewline.protocol import MEASUREMENTS, MODEL_NAME
-from dewline.sources.models import MAX_MODELS, newest_model
+from dewline.sources.models import MAX_MODELS, model_from_row, newest_model
 
 
 def predict(
-    rows: DataFrame, model: LinearModel, features: Sequence[str] | None = None
+    rows: DataFrame, model: Model, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Add `prediction`: 1 if the log-odds are positive, else 0."""
     return rows.withColumn("prediction", _predicted_class(model.log_odds(features)))
 
 
 def predict_proba(
-    rows: DataFrame, model: LinearModel, features: Sequence[str] | None = None
+    rows: DataFrame, model: Model, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Add `probabilities`, those of class 0 and class 1."""
     log_odds = model.log_odds(features)
@@ -31,7 +31,7 @@ def predict_proba(
 
 
 def score(
-    readings: DataFrame, model: LinearModel, features: Sequence[str] = MEASUREMENTS
+    readings: DataFrame, model: Model, features: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """Add `prediction` and `probability`, which is that of the predicted class: at least 0.5."""
     return _with_verdict(readings, model.log_odds(features))
@@ -43,11 +43,13 @@ def score_latest(readings: DataFrame, registry: DataFrame, name: str = MODEL_NAM
     Adds `model_version`, `prediction`, `probability` and `p_anomaly`, the probability of class 1.
     """
     model = newest_model(registry, name)
-    return score(readings.where(is_finite(*MEASUREMENTS)), model).withColumns(
-        {
-            "model_version": F.lit(model.version).cast("bigint"),
-            "p_anomaly": sigmoid(model.log_odds(MEASUREMENTS)),
-        }
+    scorable = readings.where(is_finite(*MEASUREMENTS))
+    return predict_proba(predict(scorable, model, MEASUREMENTS), model, MEASUREMENTS).select(
+        *readings.columns,
+        "prediction",
+        confidence("probabilities").alias("probability"),
+        F.lit(model.version).cast("bigint").alias("model_version"),
+        F.col("probabilities")[1].alias("p_anomaly"),
     )
 
 
@@ -60,22 +62,19 @@ def score_as_of_arrival(
     versions form a short timeline that each row searches, so the readings are not shuffled.
     """
     versions = registry.where(F.col("model_name") == name).selectExpr(
-        "unix_micros(registered_time) as since",
-        "model_version",
-        "array_append(coefficients, intercept) as weights",
+        "unix_micros(registered_time) as since", "*"
     )
-    timeline = []
-    for version in sorted(collect_at_most(versions, MAX_MODELS, "model versions")):
-        if not timeline or version.model_version > timeline[-1]["model_version"]:
-            timeline.append(version.asDict())
-
-    starts = constant([version["since"] for version in timeline], "array<bigint>")
-    begun = first_above(F.unix_micros("enqueued_time"), starts, len(timeline))
-    models = constant(timeline, "array<struct<model_version: bigint, weights: array<double>>>")
-    scorable = readings.where(is_finite(*MEASUREMENTS))
-    in_force = scorable.withColumn("_model", F.get(models, begun - 1))
-    return _with_verdict(in_force, log_odds_from_array("_model.weights", MEASUREMENTS)).select(
-        *readings.columns, "_model.model_version", "prediction", "probability"
+    starts, models = [], []
+    for row in sorted(collect_at_most(versions, MAX_MODELS, "model versions"), key=lambda r: r.since):
+        if not models or row.model_version > models[-1].version:
+            starts.append(row.since)
+            models.append(model_from_row(row))
+
+    begun = first_above(F.unix_micros("enqueued_time"), constant(starts, "array<long>"), len(starts))
+    version = F.get(constant([model.version for model in models], "array<long>"), "_model")
+    in_force = readings.where(is_finite(*MEASUREMENTS)).withColumn("_model", begun - 1)
+    return _with_verdict(in_force, log_odds_of_chosen(models, "_model", MEASUREMENTS)).select(
+        *readings.columns, version.alias("model_version"), "prediction", "probability"
     )
 
 

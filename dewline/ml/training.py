@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import Model
 from dewline.ml.logistic import fit_classifier
-from dewline.ml.metrics import report_table
+from dewline.ml.metrics import accuracy, report_table
+from dewline.ml.polynomial import fit_polynomial_classifier
 from dewline.ml.scoring import predict
 from dewline.ml.splits import split
-from dewline.protocol import MODEL_NAME, MODEL_TAGS
-from dewline.sources.models import as_next_version, export_model, read_registry, register_model
+from dewline.protocol import FEATURES, LABEL, MODEL_NAME, MODEL_TAGS
+from dewline.sources.models import as_next_version, pending_export, read_registry, register_model
 from dewline.sources.training_set import read_training_set, stage_training_set
-from dewline.storage import Files, unique_name, write_and_read
+from dewline.storage import unique_name, write_and_read
+
+Learner = Callable[[DataFrame], Model]
+"""From usable samples to a model of the two ambient features."""
+
+
+def linear_learner(samples: DataFrame) -> Model:
+    """The standard learner: logistic regression on the unscaled features."""
+    return fit_classifier(samples).model
+
+
+def cubic_learner(samples: DataFrame) -> Model:
+    """Logistic regression on all products of up to three features."""
+    return fit_polynomial_classifier(samples, FEATURES, LABEL)
 
 
 class TrainingRun(NamedTuple):
     """The registered model, its accuracy and report on the test rows, and every prediction."""
 
-    model: LinearModel
+    model: Model
     accuracy: float
     report: DataFrame
     predictions: DataFrame
@@ -37,28 +51,28 @@ def train_and_publish(
     name: str = MODEL_NAME,
     description: str = "Anomaly classifier on ambient temperature and humidity",
     tags: Mapping[str, str] = MODEL_TAGS,
+    learner: Learner = linear_learner,
 ) -> TrainingRun:
-    """Stage the data, fit on three quarters, evaluate on the rest, register and export.
+    """Stage the data, run `learner` on three quarters, evaluate on the rest, register and export.
 
     The staged set goes to `workspace/training_set` and the report to `workspace/reports`. The
-    model is registered as fitted, whatever its accuracy, and only once its report is stored and
-    the export folder exists, so a run that fails on the way leaves the registry as it was.
+    model is registered as fitted, whatever its accuracy, and only once its report and its export
+    are written, so a run that fails on the way leaves the registry as it was.
     """
     staged = stage_training_set(read_training_set(spark, data_path), f"{workspace}/training_set")
     samples = split(staged, "sample_id")
-    fitted = fit_classifier(samples.where("subset = 'train'")).model
+    fitted = learner(samples.where("subset = 'train'"))
     model = as_next_version(read_registry(spark, registry_path), fitted, name)
 
     predictions = predict(samples, model)
+    tested = predictions.where("subset = 'test'")
     report = write_and_read(
-        report_table(predictions.where("subset = 'test'")).withColumns(
+        report_table(tested).withColumns(
             {"model_name": F.lit(name), "model_version": F.lit(model.version).cast("bigint")}
         ),
         f"{workspace}/reports/run={unique_name('training')}",
     )
-    accuracy = report.where("report_row = 'accuracy'").first().recall
-
-    Files(spark).make_folder(export_path)
-    register_model(spark, model, registry_path, description, tags)
-    export_model(spark, model, export_path)
-    return TrainingRun(model, accuracy, report, predictions)
+    run = TrainingRun(model, accuracy(tested).first().accuracy, report, predictions)
+    with pending_export(spark, model, export_path):
+        register_model(spark, model, registry_path, description, tags)
+    return run

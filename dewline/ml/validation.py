@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dewline.bounded import collect_at_most, constant, local_table
 from dewline.functions.clock import arrival_date
 from dewline.ml.logistic import PartedSamples, base_rate_weights
-from dewline.ml.newton import Penalty
+from dewline.ml.newton import Trial, ridge
 from dewline.protocol import FEATURES, LABEL
 from dewline.storage import cached
 
@@ -31,14 +31,14 @@ def cross_validate(
         folds = [i for i in everything if _has_both_classes([days[j] for j in everything - {i}])]
         if not folds:
             raise ValueError("No day can be held out with both classes left to learn from")
-        (pooled,) = parted.fit([(everything, Penalty.ridge(len(FEATURES)))], _start(days))
+        (pooled,) = parted.fit([(everything, ridge(len(FEATURES)))], _start(days))
         grid = [(exponent, fold) for exponent in c_exponents for fold in folds]
         optima = parted.fit(
-            [(everything - {fold}, Penalty.ridge(len(FEATURES), 10.0**e)) for e, fold in grid],
+            [(everything - {fold}, ridge(len(FEATURES), 10.0**e)) for e, fold in grid],
             pooled.weights,
         )
         held_out = parted.moments(
-            [([fold], optimum.weights) for (_, fold), optimum in zip(grid, optima, strict=True)]
+            [([fold], Trial(best.weights)) for (_, fold), best in zip(grid, optima, strict=True)]
         )
     evaluated = sum(days[fold].samples for fold in folds)
     losses = dict.fromkeys(sorted(c_exponents), 0.0)
@@ -65,11 +65,9 @@ def backtest_retraining(samples: DataFrame) -> DataFrame:
         tested = [i for i in range(len(days)) if _has_both_classes(days[:i])]
         if not tested:
             return local_table(samples.sparkSession, [], schema)
-        optima = parted.fit(
-            [(range(i), Penalty.ridge(len(FEATURES))) for i in tested], _start(days)
-        )
-        retrained = [([i], optimum.weights) for i, optimum in zip(tested, optima, strict=True)]
-        frozen = [([i], optima[0].weights) for i in tested]
+        optima = parted.fit([(range(i), ridge(len(FEATURES))) for i in tested], _start(days))
+        retrained = [([i], Trial(best.weights)) for i, best in zip(tested, optima, strict=True)]
+        frozen = [([i], Trial(optima[0].weights)) for i in tested]
         losses = [moments.loss for moments in parted.moments(retrained + frozen)]
     rows = [
         (
@@ -87,7 +85,10 @@ def backtest_retraining(samples: DataFrame) -> DataFrame:
 
 @contextmanager
 def _by_day(samples: DataFrame) -> Iterator[tuple[PartedSamples, list[Row]]]:
-    """The dated samples with one part per UTC day, and each day's counts in the same order."""
+    """The dated samples with one part per UTC day, and each day's counts in the same order.
+
+    Equal samples become one row, so the fits cost what the sensors can resolve, not what they send.
+    """
     dated = samples.where("recorded_time is not null").withColumn(
         "day", arrival_date("recorded_time")
     )
@@ -97,7 +98,7 @@ def _by_day(samples: DataFrame) -> Iterator[tuple[PartedSamples, list[Row]]]:
     days = sorted(collect_at_most(counts, MAX_DAYS, "days of samples"))
     calendar = constant([row.day.isoformat() for row in days], "array<date>")
     part = (F.array_position(calendar, F.col("day")) - 1).cast("int").alias("part")
-    with cached(dated.select(*FEATURES, LABEL, part)) as rows:
+    with cached(dated.groupBy(*FEATURES, LABEL, part).count()) as rows:
         yield PartedSamples(rows), days
 
 

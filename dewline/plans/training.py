@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +13,19 @@ from dewline.ml.logistic import fit_classifier, fit_per_group
 from dewline.ml.overheating import HORIZON_MINUTES, EarlyWarning, situations
 from dewline.ml.polynomial import fit_polynomial_classifier, hold_out_last_day, with_probability
 from dewline.ml.splits import split
-from dewline.ml.training import train_and_publish
+from dewline.ml.training import Learner, cubic_learner, train_and_publish
 from dewline.ml.validation import backtest_retraining, cross_validate
+from dewline.operators.decoding import decode
 from dewline.operators.registry import at_known_sites
-from dewline.protocol import FEATURES, LABEL
+from dewline.protocol import FEATURES, LABEL, MEASUREMENTS
+from dewline.schemas import READING_BODY
 from dewline.sources import training_set
 from dewline.sources.models import export_model, load_model
 from dewline.sources.tables import Fleet
 from dewline.storage import materialize, new_folder
 from dewline.streaming.learning import OnlineClassifier
 from dewline.streaming.replay import Replay
+from dewline.streaming.scoring import EdgeScoring
 
 _WEIGHT_COLUMNS = ("w_temperature", "w_humidity", "intercept")
 _ALL_SENSORS = (*FEATURES, "machine_temperature", "machine_pressure")
@@ -78,6 +80,31 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deploy_custom_model(
+    spark: SparkSession, data_dir: str, learner: Learner = cubic_learner
+) -> DataFrame:
+    """Train, register and export with another learner, and score samples and the edge stream."""
+    fleet = Fleet(spark, data_dir)
+    folder = new_folder(spark, "training")
+    registry, export = f"{folder}/registry", f"{folder}/export"
+    fleet.table("model_versions").write.parquet(registry)
+    data = fleet.path("labeled_readings")
+    run = train_and_publish(spark, data, registry, export, folder, learner=learner)
+    model = load_model(spark, export)
+    job = EdgeScoring.in_new_folder(spark, rules=fleet.table("edge_routes"), model=model)
+    forwarded = decode(job.catch_up(fleet.stream("edge_messages")).forwarded(), READING_BODY)
+    samples = run.predictions.selectExpr(
+        "'sample' as source", "sample_id as row_id", "null as route_name", "subset", *FEATURES
+    )
+    readings = forwarded.selectExpr("'edge'", "entry_id", "route_name", "null", *MEASUREMENTS)
+    return with_probability(samples.union(readings), model, "p_anomaly").selectExpr(
+        *samples.columns[:4],
+        f"{model.version}L as model_version",
+        "p_anomaly",
+        "int(p_anomaly > 0.5) as prediction",
+    )
+
+
 def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the classifier's regularisation by holding out one day at a time."""
     return cross_validate(Fleet(spark, data_dir).samples())
@@ -107,8 +134,8 @@ def train_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     earlier, last_day = hold_out_last_day(dated, "recorded_time")
     path = new_folder(spark, "challenger")
-    fit_polynomial_classifier(earlier, _ALL_SENSORS, LABEL).save(path)
-    scored = with_probability(last_day, PipelineModel.load(path), "p_anomaly")
+    export_model(spark, fit_polynomial_classifier(earlier, _ALL_SENSORS, LABEL), path)
+    scored = with_probability(last_day, load_model(spark, path), "p_anomaly")
     return scored.select("sample_id", LABEL, "p_anomaly")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most, local_table
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import FormulaModel, LinearModel, Model
 from dewline.protocol import MODEL_NAME, MODEL_TAGS
 from dewline.schemas import MODEL
-from dewline.storage import Files
+from dewline.storage import Files, Scratch, unique_name
 
 MAX_MODELS = 10_000
 
+# A model that is not linear has no coefficients, and its formula under this tag.
+_FORMULA_TAG = "log_odds_sql"
+
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """All registered versions; none if nothing has been registered at `path` yet."""
@@ -27,7 +31,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 def newest_model(
     registry: DataFrame, name: str = MODEL_NAME, as_of: datetime | None = None
-) -> LinearModel:
+) -> Model:
     """The highest version of a name, optionally among those registered by `as_of`."""
     versions = registry.where(F.col("model_name") == name)
     if as_of is not None:
@@ -35,15 +39,15 @@ def newest_model(
     row = versions.orderBy(F.desc("model_version")).first()
     if row is None:
         raise LookupError(f"No version of the model {name!r} is registered")
-    return _from_row(row)
+    return model_from_row(row)
 
 
-def all_models(registry: DataFrame) -> list[LinearModel]:
+def all_models(registry: DataFrame) -> list[Model]:
     """Every version of every name."""
-    return [_from_row(row) for row in collect_at_most(registry, MAX_MODELS, "model versions")]
+    return [model_from_row(row) for row in collect_at_most(registry, MAX_MODELS, "model versions")]
 
 
-def as_next_version(registry: DataFrame, model: LinearModel, name: str) -> LinearModel:
+def as_next_version(registry: DataFrame, model: Model, name: str) -> Model:
     """`model` under `name`, numbered one above the highest version of that name."""
     highest = registry.where(F.col("model_name") == name).agg(F.max("model_version")).first()[0]
     return replace(model, name=name, version=(highest or 0) + 1)
@@ -51,7 +55,7 @@ def as_next_version(registry: DataFrame, model: LinearModel, name: str) -> Linea
 
 def register_model(
     spark: SparkSession,
-    model: LinearModel,
+    model: Model,
     path: str,
     description: str | None = None,
     tags: Mapping[str, str] = MODEL_TAGS,
@@ -60,38 +64,45 @@ def register_model(
     _to_table(spark, model, description, tags).write.mode("append").parquet(path)
 
 
-def export_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+def export_model(spark: SparkSession, model: Model, path: str) -> None:
     """Save a model with its feature order. `load_model` gives the one saved last."""
-    _to_table(spark, model, None, {}).write.mode("append").parquet(path)
+    with pending_export(spark, model, path):
+        pass
+
+
+@contextmanager
+def pending_export(spark: SparkSession, model: Model, path: str) -> Iterator[None]:
+    """Write an export out of sight now, and publish it by a rename if the block succeeds."""
+    scratch = Scratch(spark, path)
+    draft = f"{scratch.make('_draft')}/model"
+    try:
+        _to_table(spark, model, None, {}).write.parquet(draft)
+        yield
+        Files(spark).rename(draft, f"{path}/{unique_name('export')}")
+    finally:
+        scratch.discard()
 
 
-def load_model(spark: SparkSession, path: str) -> LinearModel:
+def load_model(spark: SparkSession, path: str) -> Model:
     """The model that was last exported to `path`."""
-    exports = spark.read.schema(MODEL).parquet(path)
-    return _from_row(exports.orderBy(F.desc("registered_time")).first())
+    exports = spark.read.schema(MODEL).parquet(path, recursiveFileLookup=True)
+    return model_from_row(exports.orderBy(F.desc("registered_time")).first())
 
 
-def _from_row(row: Row) -> LinearModel:
-    return LinearModel(
-        tuple(row.features),
-        tuple(row.coefficients),
-        row.intercept,
-        row.model_name,
-        row.model_version,
-    )
+def model_from_row(row: Row) -> Model:
+    """The model in a row of the registry."""
+    identity = row.model_name, row.model_version
+    if not row.coefficients:
+        return FormulaModel(tuple(row.features), row.model_tags[_FORMULA_TAG], *identity)
+    return LinearModel(tuple(row.features), tuple(row.coefficients), row.intercept, *identity)
 
 
 def _to_table(
-    spark: SparkSession, model: LinearModel, description: str | None, tags: Mapping[str, str]
+    spark: SparkSession, model: Model, description: str | None, tags: Mapping[str, str]
 ) -> DataFrame:
-    row = (
-        model.name,
-        model.version,
-        datetime.now(UTC),
-        description,
-        list(tags.items()),
-        model.features,
-        model.coefficients,
-        model.intercept,
-    )
-    return local_table(spark, [row], MODEL)
+    if isinstance(model, FormulaModel):
+        tags, weights = {**tags, _FORMULA_TAG: model.formula}, ((), 0.0)
+    else:
+        weights = model.coefficients, model.intercept
+    labels = model.name, model.version, datetime.now(UTC), description, list(tags.items())
+    return local_table(spark, [(*labels, model.features, *weights)], MODEL)

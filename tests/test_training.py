@@ -7,11 +7,14 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from dewline.bounded import local_table
-from dewline.ml.logistic import fit_classifier, fit_per_group
+from dewline.ml.linear import FormulaModel
+from dewline.ml.logistic import fit_arrays, fit_classifier, fit_per_group
+from dewline.ml.newton import ridge
 from dewline.ml.samples import select_features
+from dewline.ml.scoring import score_as_of_arrival, score_latest
 from dewline.ml.splits import split
 from dewline.ml.training import train_and_publish
-from dewline.plans import training
+from dewline.plans import edge_sql, training
 from dewline.plans.common_sql import SAMPLES, utc_day
 from dewline.protocol import FEATURES, MODEL_NAME, MODEL_TAGS
 from dewline.schemas import TABLES
@@ -141,6 +144,40 @@ def test_a_fit_needs_both_classes(spark, rows):
         fit_classifier(local_table(spark, rows, SAMPLE))
 
 
+def spiked(samples, size, direction, label):
+    """A made-up spike, and the optimum with it: the best weights that put it on its right side."""
+    direction = np.array(direction, float)
+    spike = (*np.where(direction, size * direction, [25, 50]).tolist(), label)
+    best = solve(samples)
+    if (2 * label - 1) * (best[:2] @ direction) > 0:
+        return spike, best
+    across = np.eye(2) - np.outer(direction, direction) / (direction @ direction)
+    flattened = samples.copy()
+    flattened[list(FEATURES)] = samples[list(FEATURES)].to_numpy() @ across
+    return spike, solve(flattened)
+
+
+@pytest.mark.parametrize("size", [1e9, 1e15, 3.4e38, 1e300])
+@pytest.mark.parametrize("direction", [(1, 0), (0, 1), (1, 1)])
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_fit_in_memory_reaches_the_optimum_despite_a_spike(medium_dir, size, direction, label):
+    samples = usable(medium_dir)
+    spike, best = spiked(samples, size, direction, label)
+    rows = np.vstack([samples[[*FEATURES, "anomaly"]], spike])
+    found = fit_arrays(rows[:, :2], rows[:, 2], np.ones(len(rows)), ridge(2))
+    assert found == pytest.approx(best, abs=1e-5)
+
+
+@pytest.mark.parametrize("case", [(3.4e38, (1, 0), 1), (1e15, (1, 1), 0)])
+def test_a_fit_on_spark_reaches_the_optimum_despite_a_spike(spark, medium_dir, case):
+    samples = usable(medium_dir)
+    spike, best = spiked(samples, *case)
+    rows = Fleet(spark, medium_dir).samples().select(*FEATURES, "anomaly")
+    fit = fit_classifier(rows.union(local_table(spark, [spike], SAMPLE)))
+    assert fit.model.weights == pytest.approx(best, abs=1e-5)
+    assert fit.objective == pytest.approx(losses(samples, best).sum() + best[:2] @ best[:2] / 2)
+
+
 def test_site_models(spark, data_dir):
     found = {row.site: row for row in training.fit_site_models(spark, data_dir).collect()}
     for site, samples in usable(data_dir).groupby("site"):
@@ -223,6 +260,51 @@ def test_each_successful_run_registers_the_next_version(spark, odd_dir, tmp_path
     assert spark.read.parquet(f"{workspace}/reports").count() == 10
 
 
+def test_a_run_whose_export_fails_registers_nothing(spark, odd_dir, tmp_path):
+    (tmp_path / "export").write_text("a file where a folder should be")
+    folders = (f"{tmp_path}/{name}" for name in ("registry", "export", "work"))
+    with pytest.raises(Exception, match="export"):
+        train_and_publish(spark, f"{odd_dir}/labeled_readings.parquet", *folders)
+    assert read_registry(spark, f"{tmp_path}/registry").isEmpty()
+
+
+def test_any_learner_is_registered_beside_the_earlier_versions(spark, odd_dir, tmp_path):
+    def rule_of_thumb(samples):
+        return FormulaModel(FEATURES, "if({0} > 30 or {1} > 90, 2D, -2D)")
+
+    fleet, folders = Fleet(spark, odd_dir), [f"{tmp_path}/{name}" for name in "rew"]
+    fleet.table("model_versions").write.parquet(folders[0])
+    run = train_and_publish(spark, fleet.path("labeled_readings"), *folders, learner=rule_of_thumb)
+    registry = read_registry(spark, folders[0])
+    assert load_model(spark, folders[1]) == newest_model(registry) == run.model
+    rows = [(at(4e9), 20.0, 95.0), (at(4e9), 20.0, 50.0)]
+    readings = local_table(spark, rows, "enqueued_time timestamp, temperature double, humidity double")
+    for score in (score_latest, score_as_of_arrival):
+        assert [row.prediction for row in score(readings, registry).collect()] == [1, 0]
+
+
+def test_the_cubic_learner_goes_all_the_way_to_the_edge(spark, large_dir):
+    found = training.deploy_custom_model(spark, large_dir).toArrow().to_pandas()
+    scored_at_edge = run_sql(edge_sql.SCORED_MESSAGE_VALUES, large_dir).num_rows
+    assert (found.source == "edge").sum() == scored_at_edge
+    samples = usable(large_dir).join(found[found.source == "sample"].set_index("row_id"), "sample_id")
+    test, train = (samples[samples.subset == subset] for subset in ("test", "train"))
+    loss = -np.log(np.where(test.anomaly == 1, test.p_anomaly, 1 - test.p_anomaly)).mean()
+    assert loss <= 0.95 * losses(test, solve(train)).mean()
+
+
+@pytest.mark.parametrize("order", ["anomaly", "ambient_temperature", "machine_pressure"])
+def test_online_learning_does_not_depend_on_the_order(spark, medium_dir, tmp_path, order):
+    inbox = Inbox(spark, tmp_path / "samples", TABLES["labeled_readings"])
+    for part in in_parts(read_table(medium_dir, "labeled_readings", order), 4):
+        inbox.deliver(part)
+    job = OnlineClassifier.in_new_folder(spark, max_cells=1_000)
+    weights = job.catch_up(inbox.stream(maxFilesPerTrigger=1)).model().weights
+    samples = usable(medium_dir)
+    assert job.state.latest().rows.count() <= 1_000
+    assert losses(samples, weights).mean() <= 1.001 * losses(samples, solve(samples, 1e9)).mean()
+
+
 def test_online_learning_comes_close_to_the_full_fit(spark, medium_dir):
     samples = usable(medium_dir)
     count, anomalies, *weights = training.live_model_updates(spark, medium_dir).first()
