@@ -82,14 +82,15 @@ def parse_body(text: Column, fields: Iterable[str] | None = None) -> Column:
     else:
         content = f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>"
     # The parser stops at the end of the first value. Framing the text makes it read on, so that
-    # anything after the object is noticed.
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    frame = F.from_json(
-        framed, f"values array<{content}>, complete boolean, damaged string", _PARSER_OPTIONS
+    # anything after the object is noticed. The frame's keys hold the text's own hash, which a body
+    # cannot contain, so it cannot close the frame and open another.
+    marker = F.sha1(text)
+    framed = F.concat(
+        F.lit('{"frame":{"'), marker, F.lit('":'), text, F.lit(',"/'), marker, F.lit('":{}}}')
     )
-    values = frame["values"]
-    intact = frame["complete"] & F.isnull(frame["damaged"]) & (F.size(values) == 1)
-    return F.when(intact, F.get(values, 0))
+    parsed = F.from_json(framed, f"frame map<string, {content}>, damaged string", _PARSER_OPTIONS)
+    intact = F.map_keys(parsed["frame"]) == F.array(marker, F.concat(F.lit("/"), marker))
+    return F.when(F.isnull(parsed["damaged"]) & intact, F.get(F.map_values(parsed["frame"]), 0))
 
 
 def read_field(variant: str, data_type: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import (
     DAY,
+    HOUR,
     MICROS,
     add_seconds,
     arrival_date,
@@ -15,6 +16,7 @@ from dewline.functions.clock import (
 )
 from dewline.functions.numeric import is_above
 from dewline.operators.readings import temperature_series
+from dewline.operators.registry import with_site
 from dewline.operators.runs import find_runs
 from dewline.operators.series import Fold, Frame
 from dewline.protocol import ALERT_THRESHOLD
@@ -50,6 +52,40 @@ def episodes(
     )
 
 
+def survival(
+    readings: DataFrame, registry: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Per site, the Kaplan-Meier estimate of running for more than so many `hours` without alert.
+
+    A spell is a device's stretch of points at or below the threshold. It fails at the hot point
+    that ends it; one that is still going on is censored at its last point.
+    """
+    points, series = temperature_series(readings)
+    marked = series.running(
+        flag_alerts(points, threshold=threshold),
+        was_alert=Fold("nearest", "alert", Frame.BEFORE),
+        last_time=Fold("max", "enqueued_time", Frame.ALL),
+    )
+    begins = "if(not alert and was_alert is not false, enqueued_time, null)"
+    hours = F.floor(micros_between("begun", "enqueued_time") / (HOUR * MICROS)).alias("hours")
+    spells = (
+        series.running(marked, begun=Fold("max", begins))
+        .where("if(alert, not was_alert, enqueued_time = last_time)")
+        .groupBy("device_id", hours)
+        .agg(F.expr("count_if(alert) as failures"), F.expr("count_if(not alert) as censored"))
+    )
+    so_far = "over (partition by site order by hours)"
+    at_risk = "sum(failures + censored) over (partition by site order by hours desc) as at_risk"
+    product = f"if(failures = at_risk, 0D, exp(sum(log1p(-failures / at_risk)) {so_far}))"
+    return (
+        with_site(spells, registry)
+        .groupBy("site", "hours")
+        .agg(F.expr("sum(failures) as failures"), F.expr("sum(censored) as censored"))
+        .selectExpr("site", "hours", at_risk, "failures", "censored")
+        .selectExpr("*", f"{product} as survival")
+    )
+
+
 def heat_exposure(
     readings: DataFrame, threshold: float = ALERT_THRESHOLD, max_hold_seconds: int = 300
 ) -> DataFrame:

@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.operators.readings import measured
-from dewline.storage import cached, materialize
 
 _COLUMNS = ("device_id", "readings", "kept", "rounds", "mean_temperature", "sd_temperature")
 _TYPES = ("string", "bigint", "bigint", "int", "double", "double")
 
 
 def clipped_baselines(
-    readings: DataFrame,
-    sigmas: float = 3.0,
-    tolerance: float = 0.001,
-    max_values_per_task: int = 200_000,
+    readings: DataFrame, sigmas: float = 3.0, tolerance: float = 0.001
 ) -> DataFrame:
     """Per device, the mean and standard deviation left when no temperature is an outlier any more.
 
@@ -28,24 +24,11 @@ def clipped_baselines(
     the mean of those still kept; `rounds` counts the passes that discarded something.
 
     Sensors have a finite resolution, so even a gateway's readings shrink to a short histogram
-    that one task can clip. Devices with more than `max_values_per_task` distinct values are
-    clipped by repeated aggregations over the cluster instead.
+    before a task clips them.
     """
-    values = measured(readings, "temperature").drop("enqueued_time")
-    histogram = materialize(values.groupBy("device_id", "temperature").count())
-    crowded = materialize(
-        histogram.groupBy("device_id").count().where(f"count > {max_values_per_task}").drop("count")
-    )
-    if crowded.isEmpty():
-        return _clip_histograms(histogram, sigmas, tolerance)
-    ordinary = _clip_histograms(histogram.join(crowded, "device_id", "anti"), sigmas, tolerance)
-    with cached(values.join(crowded, "device_id", "semi")) as many:
-        return ordinary.unionByName(_clip_by_aggregation(many, sigmas, tolerance))
-
 
-def _clip_histograms(histogram: DataFrame, sigmas: float, tolerance: float) -> DataFrame:
     def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
-        readings, passes = counts.sum(), 0
+        total, passes = counts.sum(), 0
         while True:
             kept = counts.sum()
             mean = (values * counts).sum() / kept
@@ -53,7 +36,7 @@ def _clip_histograms(histogram: DataFrame, sigmas: float, tolerance: float) -> D
             deviation = np.sqrt((distances**2 * counts).sum() / kept)
             outlying = distances > sigmas * deviation + tolerance
             if not outlying.any():
-                return readings, kept, passes, mean, deviation
+                return total, kept, passes, mean, deviation
             values, counts, passes = values[~outlying], counts[~outlying], passes + 1
 
     def clip_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,37 +44,10 @@ def _clip_histograms(histogram: DataFrame, sigmas: float, tolerance: float) -> D
             rows = [(device, *clip(values, counts)) for device, values, counts in batch.to_numpy()]
             yield pd.DataFrame(rows, columns=_COLUMNS)
 
+    histogram = measured(readings, "temperature").groupBy("device_id", "temperature").count()
     return (
         histogram.groupBy("device_id")
         .agg(F.expr("sort_array(collect_list((temperature, count))) as bins"))
         .select("device_id", "bins.temperature", "bins.count")
         .mapInPandas(clip_all, ", ".join(map(" ".join, zip(_COLUMNS, _TYPES, strict=True))))
     )
-
-
-def _clip_by_aggregation(values: DataFrame, sigmas: float, tolerance: float) -> DataFrame:
-    """The kept values always form an interval, so each device only carries its two bounds."""
-    moments = (
-        F.expr("count(1) as kept"),
-        F.expr("avg(temperature) as mean_temperature"),
-        F.expr("stddev_pop(temperature) as sd_temperature"),
-        F.expr("min(temperature) as low"),
-        F.expr("max(temperature) as high"),
-    )
-
-    def is_near(value: str) -> str:
-        return f"abs({value} - mean_temperature) <= {sigmas}D * sd_temperature + {tolerance}D"
-
-    settled = F.expr(f"{is_near('low')} and {is_near('high')}")
-    devices = materialize(
-        values.groupBy("device_id").agg(*moments).selectExpr("*", "kept as readings", "0 as rounds")
-    )
-    while not devices.where(~settled).isEmpty():
-        narrowed = (
-            values.join(devices.where(~settled), "device_id")
-            .where(f"temperature between low and high and {is_near('temperature')}")
-            .groupBy("device_id", "readings", F.expr("rounds + 1 as rounds"))
-            .agg(*moments)
-        )
-        devices = materialize(devices.where(settled).unionByName(narrowed))
-    return devices.select(*_COLUMNS)

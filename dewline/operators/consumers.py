@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.bounded import collect_at_most
+from dewline.functions.search import first_above
 from dewline.operators.decoding import decode, unwrap
-from dewline.schemas import ARRIVAL_ORDER, READING_BODY
-
-MAX_CONSUMER_GROUPS = 10_000
-
-_PENDING = "start_offset is null or log_offset >= start_offset"
+from dewline.schemas import READING_BODY
+from dewline.storage import materialize
 
 
 def current_positions(saves: DataFrame) -> DataFrame:
@@ -26,13 +23,24 @@ def pending_messages(messages: DataFrame, saves: DataFrame) -> DataFrame:
 
     A body is parsed once however many groups are to receive it, and not at all if none is.
     """
-    groups = _group_names(saves)
-    wanted = _with_positions(unwrap(messages), saves).where(
-        f"coalesce(size(_positions), 0) < {len(groups)} or log_offset >= _lowest_position"
+    positions = (
+        current_positions(saves)
+        .groupBy("partition_id")
+        .agg(
+            F.expr("map_from_entries(collect_list((consumer_group, start_offset))) as positions"),
+            F.expr("min(start_offset) as lowest"),
+        )
+    )
+    groups = saves.agg(F.collect_set("consumer_group")).scalar()
+    unsaved = F.coalesce(F.size("positions"), F.lit(0)) < F.size(groups)
+    wanted = (
+        unwrap(messages)
+        .join(positions, "partition_id", "left")
+        .where(unsaved | F.expr("log_offset >= lowest"))
     )
     return (
-        _for_each_group(decode(wanted, READING_BODY), groups)
-        .where(_PENDING)
+        _for_each_group(decode(wanted, READING_BODY), saves)
+        .where("(log_offset < try_element_at(positions, consumer_group)) is not true")
         .select(
             "consumer_group",
             "partition_id",
@@ -45,39 +53,52 @@ def pending_messages(messages: DataFrame, saves: DataFrame) -> DataFrame:
 
 
 def lag_report(messages: DataFrame, saves: DataFrame) -> DataFrame:
-    """Per group and partition, the count, size and oldest arrival of the unread messages."""
-    sizes = messages.selectExpr(*ARRIVAL_ORDER, "coalesce(length(body), 0) as body_bytes")
-    return (
-        _for_each_group(_with_positions(sizes, saves), _group_names(saves))
-        .groupBy("consumer_group", "partition_id", "start_offset")
+    """Per group and partition, the count, size and oldest arrival of the unread messages.
+
+    The saved offsets cut a partition into stretches. Each message is counted once, in its stretch,
+    and a group's lag is the sum of the stretches from its offset on.
+    """
+    positions = current_positions(saves)
+    cuts = positions.groupBy("partition_id").agg(
+        F.expr("sort_array(collect_set(start_offset)) as cuts")
+    )
+    most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0] or 0
+    stretch = first_above(F.col("log_offset"), F.col("cuts"), most_cuts).alias("stretch")
+    stretches = materialize(
+        messages.withColumn("bytes", F.expr("coalesce(length(body), 0)"))
+        .join(cuts, "partition_id", "left")
+        .groupBy("partition_id", stretch)
         .agg(
-            F.expr("max(log_offset) as end_offset"),
-            F.expr(f"count_if({_PENDING}) as pending"),
-            F.expr(f"sum(if({_PENDING}, body_bytes, 0)) as pending_bytes"),
-            F.expr(f"min(enqueued_time) filter (where {_PENDING}) as oldest_pending"),
+            F.expr("max(log_offset) as offset"),
+            F.expr("count(1) as messages"),
+            F.expr("sum(bytes) as bytes"),
+            F.expr("min(enqueued_time) as oldest"),
         )
     )
-
-
-def _group_names(saves: DataFrame) -> list[str]:
-    names = saves.select("consumer_group").distinct()
-    return [name for (name,) in collect_at_most(names, MAX_CONSUMER_GROUPS, "consumer groups")]
-
-
-def _with_positions(messages: DataFrame, saves: DataFrame) -> DataFrame:
-    per_partition = (
-        current_positions(saves)
-        .groupBy("partition_id")
-        .agg(
-            F.expr("map_from_entries(collect_list((consumer_group, start_offset))) as _positions"),
-            F.expr("min(start_offset) as _lowest_position"),
+    readers = (
+        _for_each_group(stretches.select("partition_id").distinct(), saves)
+        .join(positions, ["consumer_group", "partition_id"], "left")
+        .withColumnRenamed("start_offset", "offset")
+    )
+    onward = "over (partition by partition_id order by offset desc nulls last)"
+    return (
+        stretches.unionByName(readers, allowMissingColumns=True)
+        .selectExpr(
+            "consumer_group",
+            "partition_id",
+            "offset as start_offset",
+            "max(if(messages > 0, offset, null)) over (partition by partition_id) as end_offset",
+            f"coalesce(sum(messages) {onward}, 0) as pending",
+            f"coalesce(sum(bytes) {onward}, 0) as pending_bytes",
+            f"min(oldest) {onward} as oldest_pending",
         )
+        .where("consumer_group is not null")
     )
-    return messages.join(per_partition, "partition_id", "left")
 
 
-def _for_each_group(messages: DataFrame, groups: list[str]) -> DataFrame:
+def _for_each_group(rows: DataFrame, saves: DataFrame) -> DataFrame:
     """Every group reads every partition, from the beginning where it has saved no position."""
-    return messages.withColumn(
-        "consumer_group", F.explode(F.lit(groups).cast("array<string>"))
-    ).withColumn("start_offset", F.try_element_at("_positions", "consumer_group"))
+    groups = saves.agg(F.collect_set("consumer_group")).scalar()
+    return rows.withColumn("groups", groups).select(
+        *rows.columns, F.explode("groups").alias("consumer_group")
+    )

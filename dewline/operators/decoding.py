@@ -52,12 +52,16 @@ def decode(
     schema: Mapping[str, str],
     presence_of: Sequence[str] = (),
     types_of: Sequence[str] = (),
+    for_filtering: bool = True,
 ) -> DataFrame:
     """Add one column per field of `schema`, and `readable`: whether the body is a JSON object.
 
     No row is dropped. A field that is missing or mistyped is null while its siblings survive.
     To tell those cases apart, fields in `presence_of` also get `has_<field>`, and fields in
     `types_of` get `<field>_type`, their JSON type.
+
+    With `for_filtering`, a body is parsed once however many conditions on its fields follow.
+    Without, it is not even read unless one of its fields is selected.
     """
     parsed = (
         messages.withColumn("_text", body_text("body"))
@@ -73,6 +77,8 @@ def decode(
         if name in types_of:
             plain_type = F.expr(f"if({plain} is not null, '{JSON_TYPES[kind]}', null)")
             columns.append(F.coalesce(plain_type, json_type(exact)).alias(f"{name}_type"))
+    if not for_filtering:
+        return parsed.select(*messages.columns, *columns)
     # Filters cannot be pushed through a generator. Pushed below a mere projection, each would
     # take a copy of the parsers along and every body would be parsed several times.
     return parsed.select(*messages.columns, F.inline(F.array(F.struct(*columns))))
@@ -94,7 +100,8 @@ def to_telemetry(
     """One telemetry row per message, readable or not, plus the envelope columns in `keep`."""
     schema = INGESTED_BODY if with_message_id else READING_BODY
     columns = TELEMETRY_COLUMNS if with_message_id else TELEMETRY_COLUMNS[1:]
-    return with_arrival_partition(decode(unwrap(messages), schema)).select(*columns, *keep)
+    decoded = decode(unwrap(messages), schema, for_filtering=False)
+    return with_arrival_partition(decoded).select(*columns, *keep)
 
 
 def query_view(rows: DataFrame, name: str, sql: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import add_seconds
 from dewline.functions.envelope import make_properties, message_id
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import Model
 from dewline.ml.scoring import score
 from dewline.operators.decoding import validate
 from dewline.operators.encoding import encode
@@ -101,7 +101,7 @@ def drop_expired(
     return messages.where(is_in_time(sent, arrived, ttl_seconds))
 
 
-def scorer_output(entries: DataFrame, rules: DataFrame, model: LinearModel) -> DataFrame:
+def scorer_output(entries: DataFrame, rules: DataFrame, model: Model) -> DataFrame:
     """What the scoring module makes of each delivery that it accepts.
 
     A scorable reading becomes a scored message with a new id on the module's output. Any other
@@ -129,7 +129,7 @@ def scorer_intake(entries: DataFrame, rules: DataFrame) -> DataFrame:
     return count_messages(judged, ["device_id", "status"])
 
 
-def hub_arrivals(entries: DataFrame, rules: DataFrame, model: LinearModel) -> DataFrame:
+def hub_arrivals(entries: DataFrame, rules: DataFrame, model: Model) -> DataFrame:
     """The envelopes that reach the hub, sent there directly or by way of the scoring module."""
     entries = drop_expired(entries)
     to_hub = rules.where(F.col("destination") == HUB_DESTINATION)

@@ -2,10 +2,10 @@
 
 No window function expresses these, so sorted Arrow batches stream through a step function.
 
-The slices of a hot key still run in parallel. Each is first run from the initial state, then
-from the states in which its predecessor was seen to end, until no new state turns up. That
-leaves a known chain of states through the key, so the result is exact. Recurrences that forget
-their past, as decaying averages and sums with resets do, need two such passes.
+The slices of a hot key still run in parallel: all from the initial state, then all from the state
+in which their predecessor ended. That settles recurrences that forget their past, as decaying
+averages and sums with resets do. Otherwise each further pass runs only the first unsettled slice
+of each key. The result is exact, and no slice is tried more than three times.
 """
 
 from __future__ import annotations
@@ -84,24 +84,26 @@ def _entry_states(
         return {}
     chains = series.slicing.ranges
     exits: dict[int, dict[State, State]] = {number: {} for c in chains for number in c[:-1]}
-    trials = dict.fromkeys(exits, initial)
     needed = dict.fromkeys([*series.partition, *series.order, "_opens", value])
     with cached(series.hot_rows(ordered).select(*needed)) as hot:
-        while trials:
-            tried = hot.where(f"{SLICE} in ({', '.join(map(str, trials))})")
-            reached = trials | _exit_states(_sorted(tried, series), value, step, trials)
-            for number, state in trials.items():
-                exits[number][state] = reached[number]
-            trials = {
-                number + 1: state
-                for number, state in reached.items()
-                if number + 1 in exits and state not in exits[number + 1]
-            }
-    entries = {}
-    for chain in chains:
-        entries[chain[0]] = initial
-        for number in chain[:-1]:
-            entries[number + 1] = exits[number][entries[number]]
+
+        def run(trials: dict[int, State]) -> None:
+            if trials := {n: state for n, state in trials.items() if state not in exits[n]}:
+                tried = _sorted(hot.where(f"{SLICE} in ({', '.join(map(str, trials))})"), series)
+                for number, state in (trials | _exit_states(tried, value, step, trials)).items():
+                    exits[number][trials[number]] = state
+
+        run(dict.fromkeys(exits, initial))
+        run({number: exits[number - 1][initial] for number in exits if number - 1 in exits})
+        entries = {chain[0]: initial for chain in chains}
+        fronts = list(entries)
+        while fronts := [number for number in fronts if number in exits]:
+            run({number: entries[number] for number in fronts})
+            for place, number in enumerate(fronts):
+                while entries[number] in exits.get(number, ()):
+                    entries[number + 1] = exits[number][entries[number]]
+                    number += 1
+                fronts[place] = number
     return entries
 
 

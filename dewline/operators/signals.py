@@ -143,15 +143,22 @@ def _decay(weight: float, state: State, values: np.ndarray) -> tuple[State, np.n
 def _accumulate(
     slack: float, limit: float, state: State, deviations: np.ndarray
 ) -> tuple[State, np.ndarray]:
-    """Gives the upward sum, or minus the downward sum, where it passes the limit, and else 0."""
+    """Gives the upward sum, or minus the downward sum, where it passes the limit, and else 0.
+
+    Sums at 0 stay there until a deviation exceeds the slack, so only excursions are followed.
+    """
     up, down = state
     alarms = np.zeros(len(deviations))
-    if not (up or down or (np.abs(deviations) > slack).any()):
-        return state, alarms
-    for index, deviation in enumerate(deviations.tolist()):
-        up = max(0.0, up + deviation - slack)
-        down = max(0.0, down - deviation - slack)
-        if up > limit or down > limit:
-            alarms[index] = up if up > limit else -down
-            up = down = 0.0
+    values, index = deviations.tolist(), 0
+    for start in [0, *np.flatnonzero(np.abs(deviations) > slack).tolist()]:
+        if start < index:
+            continue
+        index = start
+        while index < len(values) and (up or down or index == start):
+            up = max(0.0, up + values[index] - slack)
+            down = max(0.0, down - values[index] - slack)
+            if up > limit or down > limit:
+                alarms[index] = up if up > limit else -down
+                up = down = 0.0
+            index += 1
     return (up, down), alarms

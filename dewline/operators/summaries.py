@@ -55,13 +55,13 @@ def hourly_summary(readings: DataFrame) -> DataFrame:
 def site_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Traffic, devices, alerts and mean temperature per site and local day, with all subtotals.
 
-    Readings shrink to one row per device and day before the grouping sets multiply them.
+    Readings shrink to one row per device and minute before they meet the registry, and to one per
+    device and day before the grouping sets multiply them.
     """
-    local_time = add_seconds("enqueued_time", F.col("utc_offset_minutes").cast("bigint") * MINUTE)
-    device_days = (
-        with_site(flag_alerts(readings), registry)
+    minutes = (
+        flag_alerts(readings)
         .withColumn("temperature", finite_or_null("temperature"))
-        .groupBy("site", arrival_date(local_time).alias("local_day"), "device_id")
+        .groupBy("device_id", floor_time("enqueued_time", MINUTE).alias("minute"))
         .agg(
             F.expr("count(1) as messages"),
             F.expr("count_if(alert) as alerts"),
@@ -69,6 +69,12 @@ def site_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
             F.expr("count(temperature) as measured"),
         )
     )
+    local_time = add_seconds("minute", F.col("utc_offset_minutes").cast("bigint") * MINUTE)
+    device_days = (
+        with_site(minutes, registry)
+        .groupBy("site", arrival_date(local_time).alias("local_day"), "device_id")
+        .agg(*(F.sum(name).alias(name) for name in ("messages", "alerts", "degrees", "measured")))
+    )
     level = F.expr("array('site_day', 'site', 'day', 'fleet')[int(grouping_id())] as rollup_level")
     return (
         device_days.cube("site", "local_day")

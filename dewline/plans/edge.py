@@ -95,7 +95,7 @@ def running_received_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_module_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each device's scoring module accepted, by the reason it could not be scored."""
     fleet = Fleet(spark, data_dir)
-    return routing.scorer_intake(fleet.messages("edge_messages"), fleet.table("edge_routes"))
+    return routing.scorer_intake(fleet.table("edge_messages"), fleet.table("edge_routes"))
 
 
 def drop_expired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def edge_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each module output loses messages: no route, the wrong input or a bad body."""
     fleet = Fleet(spark, data_dir)
-    return routing.delivery_funnel(fleet.messages("edge_messages"), fleet.table("edge_routes"))
+    return routing.delivery_funnel(fleet.table("edge_messages"), fleet.table("edge_routes"))
 
 
 def score_edge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dewline.sources.tables import Fleet
 from dewline.sources.telemetry import TelemetryTable
 from dewline.storage import new_folder, unique_name
 from dewline.streaming.fan_out import RawArchive, fan_out, standard_consumers, stored_tally
-from dewline.streaming.ingest import Inspection, after_log_end, run_ingest
+from dewline.streaming.ingest import COMPLETENESS_BY_HOUR, Inspection, after_log_end, run_ingest
 from dewline.streaming.merges import DeviceState, ReadingHours
 from dewline.streaming.replay import Replay
 
@@ -48,7 +48,15 @@ def ingest_from_log_end(
 def debug_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion in debug mode and show per hour how complete the decoded messages are."""
     folder = new_folder(spark, "ingest")
-    inspection = Inspection(unique_name("completeness"))
+    inspection = Inspection(unique_name("completeness"), COMPLETENESS_BY_HOUR)
+    source, table = Fleet(spark, data_dir).stream(), TelemetryTable.inside(folder)
+    run_ingest(source, table, f"{folder}/checkpoint", debug=inspection).awaitTermination()
+    return spark.table(inspection.name)
+
+
+def debug_decoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingestion in debug mode and show the decoded rows themselves."""
+    folder, inspection = new_folder(spark, "ingest"), Inspection()
     source, table = Fleet(spark, data_dir).stream(), TelemetryTable.inside(folder)
     run_ingest(source, table, f"{folder}/checkpoint", debug=inspection).awaitTermination()
     return spark.table(inspection.name)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.operators import audits
+from dewline.operators import audits, clocks
 from dewline.operators.decoding import decode_shapes
 from dewline.sources.quarantine import write_validated
 from dewline.sources.tables import Fleet
-from dewline.storage import new_folder
+from dewline.storage import new_folder, write_and_read
 
 
 def decode_message_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,17 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the devices whose clock or time zone is wrong, which shifts their charts."""
     fleet = Fleet(spark, data_dir)
-    return audits.clock_errors(fleet.messages(), fleet.table("device_registry"))
+    return clocks.clock_errors(fleet.messages(), fleet.table("device_registry"))
+
+
+def correct_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each device's clock offset, and the log with the times at which readings were taken."""
+    log, folder = Fleet(spark, data_dir).messages(), new_folder(spark, "reading_times")
+    offsets = write_and_read(clocks.clock_offsets(log), f"{folder}/offsets")
+    dated = write_and_read(clocks.with_reading_time(log, offsets), f"{folder}/messages")
+    return dated.select(
+        "partition_id", "log_offset", "device_id", "offset_seconds", "reading_time", "time_source"
+    )
 
 
 def sample_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:

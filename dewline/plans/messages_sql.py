@@ -36,19 +36,42 @@ with counted as (
 select *, messages / sum(messages) over (partition by firmware) as share from counted
 """
 
+
+def _clock_offsets(confirmations: int) -> str:
+    return f"""{LOG},
+    leads as (
+        select *, epoch(device_time)::bigint - floor(epoch(enqueued_time))::bigint as lead from log),
+    offsets as (
+        select device_id, max(lead) as offset_seconds
+        from (
+            select a.device_id, a.lead
+            from (select distinct device_id, lead from leads) a
+            join leads b on a.device_id = b.device_id and b.lead between a.lead - 2 and a.lead
+            group by all having count(distinct b.device_time) >= {confirmations})
+        group by all)"""
+
+
 CLOCK_ERRORS = f"""
-with {LOG},
-leads as (
-    select device_id, epoch(device_time)::bigint - 60 * coalesce(utc_offset_minutes, 0)
-                      - floor(epoch(enqueued_time))::bigint as lead
-    from log left join device_registry using (device_id)
-    where device_id is not null and device_time is not null)
+with {_clock_offsets(2)}
 select device_id, count(*) as messages,
-       list(lead order by lead)[ceil(9 * count(*) / 10)::bigint] as ahead_seconds,
-       case when abs(ahead_seconds) <= 60 then 'right'
+       max(offset_seconds - 60 * coalesce(utc_offset_minutes, 0)) as ahead_seconds,
+       case when ahead_seconds is null then 'unknown'
+            when abs(ahead_seconds) <= 60 then 'right'
             when abs(ahead_seconds) < 86400 and abs(ahead_seconds) % 900 not between 61 and 839
             then 'wrong_zone' else 'wrong_time' end as verdict
-from leads group by device_id
+from leads left join offsets using (device_id) left join device_registry using (device_id)
+where device_id is not null and lead is not null
+group by device_id
+"""
+
+READING_TIMES = f"""
+with {_clock_offsets(5)}
+select partition_id, log_offset, device_id, offset_seconds,
+       if(plausible, to_timestamp(epoch(device_time) - offset_seconds), enqueued_time)
+       as reading_time,
+       if(plausible, 'clock', 'arrival') as time_source
+from (select *, offset_seconds - lead between 0 and 7200 as plausible
+      from leads left join offsets using (device_id))
 """
 
 FIELD_CENSUS = f"""

@@ -52,6 +52,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(Fleet(spark, data_dir).table("telemetry_history"))
 
 
+def alert_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per site how long devices run until their next heat alert, to plan service."""
+    fleet = Fleet(spark, data_dir)
+    return alerts.survival(fleet.table("telemetry_history"), fleet.table("device_registry"))
+
+
 def daily_heat_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each device spent above the alert threshold on each day."""
     return alerts.heat_exposure(Fleet(spark, data_dir).table("telemetry_history"))

@@ -93,3 +93,27 @@ select device_id, site, links, group_id, count(*) over (partition by group_id) a
 from (select device_id, site, count(*) as links from linked group by all)
 join (select device_id, min(reached) as group_id from reach group by all) using (device_id)
 """
+
+ALERT_FREE_SURVIVAL = f"""
+with {POINTS},
+numbered as (
+    select *, count_if(temperature > 30) over timeline as spell,
+           lead(enqueued_time) over timeline as next_time
+    from points window timeline as (partition by device_id order by enqueued_time)),
+spells as (
+    select device_id, count(next_time) = count(*) as failed,
+           (epoch_us(max(coalesce(next_time, enqueued_time))) - epoch_us(min(enqueued_time)))
+           // 3600000000 as hours
+    from numbered where temperature <= 30 group by device_id, spell),
+ends as (
+    select coalesce(site, 'unknown') as site, hours,
+           count_if(failed)::bigint as failures, count_if(not failed)::bigint as censored
+    from spells left join device_registry using (device_id) group by all)
+select *, product(1 - failures / at_risk) over (partition by site order by hours) as survival
+from (
+    select site, hours,
+           (sum(failures + censored) over (partition by site order by hours desc))::bigint
+           as at_risk,
+           failures, censored
+    from ends)
+"""

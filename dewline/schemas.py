@@ -5,6 +5,12 @@ ENVELOPE = (
     "body binary, app_properties map<string,string>, system_properties map<string,string>"
 )
 
+# An envelope as the hub's own Spark connector lays it out.
+CONNECTOR_EVENT = (
+    "offset string, partition string, enqueuedTime timestamp, partitionKey string, body binary, "
+    "properties map<string,string>, systemProperties map<string,string>"
+)
+
 # What names a message in the log, and the order in which messages count as having arrived.
 LOG_POSITION = ("partition_id", "log_offset")
 ARRIVAL_ORDER = ("enqueued_time", *LOG_POSITION)

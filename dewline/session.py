@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +25,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and key: the value from before the first open `setting` block, then those of all blocks.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str]] = {}
+_OVERRIDES_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,10 +56,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for a block. A stream started inside keeps it for as long as it runs."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting for a block. A stream started inside keeps it for as long as it runs.
+
+    Blocks may overlap across threads; the last one to end restores the original value.
+    """
+    with _OVERRIDES_LOCK:
+        values = _OVERRIDES.setdefault((spark, key), [spark.conf.get(key)])
+        spark.conf.set(key, value)
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _OVERRIDES_LOCK:
+            del values[values.index(value, 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _OVERRIDES[spark, key]

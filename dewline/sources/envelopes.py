@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.bounded import collect_at_most
-from dewline.schemas import ENVELOPE
+from dewline.schemas import CONNECTOR_EVENT, ENVELOPE
 from dewline.storage import Files
 
 BEGINNING = -1
 MAX_LOG_PARTITIONS = 10_000
+BATCH_BYTES_SETTING = "spark.dewline.stream.maxBytesPerBatch"
+
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def stream_files(
@@ -22,8 +26,12 @@ def stream_files(
 ) -> DataFrame:
     """A stream of the files in a folder, or of one file.
 
-    Options such as `maxFilesPerTrigger` and `maxBytesPerTrigger` set the size of a batch.
+    The option `maxFilesPerTrigger` or `maxBytesPerTrigger` sets the size of a batch. Without
+    either, `BATCH_BYTES_SETTING` does, so that a backlog is never taken in one piece.
     """
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options)):
+        per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(per_batch))
     if Files(spark).file_size(path) is not None:
         # The file source takes folders and patterns only.
         folder, name = posixpath.split(path)
@@ -57,22 +65,60 @@ def from_hub_connector(events: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class LogSource:
+    """Where messages come from: files at `path`, or without a path a connector named by `format`.
+
+    A connector's rows, and with `connector_layout` those of the files, are `CONNECTOR_EVENT`s.
+    `batch_bound` counts files, or else the connector's events.
+    """
+
+    path: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    connector_layout: bool = False
+    batch_bound: int | None = None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The envelopes as they arrive."""
+        options = dict(self.options)
+        if self.batch_bound:
+            options["maxFilesPerTrigger" if self.path else "maxEventsPerTrigger"] = self.batch_bound
+        if self.path is None:
+            return from_hub_connector(spark.readStream.load(format=self.format, **options))
+        return self._envelopes(stream_files(spark, self.path, self._schema, self.format, **options))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The envelopes that have arrived so far."""
+        if self.path is None:
+            return from_hub_connector(spark.read.load(format=self.format, **self.options))
+        return self._envelopes(spark.read.load(self.path, self.format, self._schema, **self.options))
+
+    @property
+    def _schema(self) -> str:
+        return CONNECTOR_EVENT if self.connector_layout else ENVELOPE
+
+    def _envelopes(self, rows: DataFrame) -> DataFrame:
+        return from_hub_connector(rows) if self.connector_layout else rows
+
+
 def from_position(
     messages: DataFrame, start: int | datetime | Mapping[int, int], inclusive: bool = True
 ) -> DataFrame:
     """The messages from a position on: an offset, an arrival time, or an offset per partition.
 
-    Partitions that a mapping leaves out are read from their beginning.
+    Partitions that a mapping leaves out are read from their beginning. The condition is made of
+    plain comparisons, so a scan skips the files that lie before the position.
     """
-    if isinstance(start, Mapping):
-        if not start:
-            return messages
-        offsets = ", ".join(f"{partition}L, {offset}L" for partition, offset in start.items())
-        position, bound = F.col("log_offset"), F.expr(f"map({offsets})[partition_id]")
-    else:
+    if not isinstance(start, Mapping):
         position = F.col("enqueued_time" if isinstance(start, datetime) else "log_offset")
-        bound = F.lit(start)
-    return messages.where(bound.isNull() | (position >= bound if inclusive else position > bound))
+        return messages.where(position >= start if inclusive else position > start)
+    if not start:
+        return messages
+    reaches = ">=" if inclusive else ">"
+    cases = [f"(partition_id = {p}L and log_offset {reaches} {at}L)" for p, at in start.items()]
+    listed = ", ".join(f"{partition}L" for partition in start)
+    return messages.where(" or ".join([*cases, f"partition_id not in ({listed})"]))
 
 
 def log_end(messages: DataFrame) -> dict[int, int]:

@@ -6,18 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import Model
 from dewline.ml.samples import usable_samples
 from dewline.schemas import TABLES
 from dewline.sources.envelopes import stream_files
 from dewline.sources.models import newest_model
-from dewline.storage import Files
-
-BATCH_BYTES_SETTING = "spark.dewline.stream.maxBytesPerBatch"
-
-_BATCH_BYTES_PER_CORE = 256 * 2**20
-_SMALL_FILE_BYTES = 16 * 2**20
-_MESSAGE_NUMBERS = {"hub_messages": "log_offset", "edge_messages": "entry_id"}
 
 
 @dataclass(frozen=True)
@@ -33,30 +26,18 @@ class Fleet:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def messages(self, name: str = "hub_messages") -> DataFrame:
-        """A message table whose bodies are about to be parsed."""
-        return self._spread(self.table(name), name)
+    def messages(self) -> DataFrame:
+        """The hub's log."""
+        return self.table("hub_messages")
 
     def stream(self, name: str = "hub_messages") -> DataFrame:
         """A message table as a stream of its files, in batches of bounded size and any order."""
-        per_batch = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(per_batch))
-        files = stream_files(self.spark, self.path(name), TABLES[name], maxBytesPerTrigger=limit)
-        return self._spread(files, name)
+        return stream_files(self.spark, self.path(name), TABLES[name])
 
     def samples(self) -> DataFrame:
         """The labelled readings that can be learnt from."""
         return usable_samples(self.table("labeled_readings"))
 
-    def deployed_model(self) -> LinearModel:
+    def deployed_model(self) -> Model:
         """The newest version of the anomaly classifier."""
         return newest_model(self.table("model_versions"))
-
-    def _spread(self, messages: DataFrame, name: str) -> DataFrame:
-        """Share out a table that is one small file, as a single task would have to parse it all."""
-        size = Files(self.spark).file_size(self.path(name))
-        if size is None or size > _SMALL_FILE_BYTES:
-            return messages
-        return messages.repartition(
-            self.spark.sparkContext.defaultParallelism, _MESSAGE_NUMBERS[name]
-        )

@@ -30,6 +30,9 @@ UNREADABLE = [
     '{"d": 1}{"d": 2}',
     '{"d": 1},{"d": 2}',
     '{"d": 1}]}',
+    '{"d": 1}],"x":[1',
+    '{"d": 1},"x":{}',
+    '{"d": 1}},"frame":{"x":{"d": 2}',
     '{"s": "}',
     '{"d": {"x": tru}, "i": 1}',
     "{'d': 1}",
@@ -106,6 +109,14 @@ def test_anything_but_one_object_has_no_fields(spark, schema):
         assert fields == [False] + [None] * len(schema), body
 
 
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.randoms(use_true_random=True))
+def test_nothing_may_follow_the_object(spark, random):
+    pieces = ["}", "]", ",", ":", "{", "[", '"frame"', '"x"', "1", "{}", "null", '},"frame":{"x":{}']
+    bodies = ['{"d": 1}' + "".join(random.choices(pieces, k=1 + n % 6)) for n in range(600)]
+    assert decode(log_of(spark, *bodies), SCHEMA).where("readable").select("body").collect() == []
+
+
 def test_telemetry_takes_its_device_from_the_envelope(spark):
     body = {"messageId": 1, "deviceId": "claimed", "temperature": 21, "humidity": "40"}
     messages = local_table(spark, [envelope(0, body, -1e-6, "real"), envelope(1, body)], ENVELOPE)

@@ -1,6 +1,7 @@
 """Properties of the physical plans and of storage that matter on a cluster."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -14,6 +15,7 @@ from dewline.operators.summaries import site_rollup
 from dewline.plans import dashboard, edge, health, ingestion, messages, reports, scoring
 from dewline.session import setting
 from dewline.sources.archive import archive_raw, read_archive
+from dewline.sources.envelopes import from_position
 from dewline.sources.tables import Fleet
 from dewline.storage import Scratch, materialize, shared_folder
 from tests.builders import at
@@ -48,6 +50,9 @@ def test_decoding_stays_in_the_jvm_without_shuffle_or_reparsing(spark, odd_dir,
 @pytest.mark.parametrize(
     ("plan", "most"),
     [
+        (ingestion.decode_telemetry, 0),
+        (messages.decode_message_shapes, 0),
+        (dashboard.chart_points, 0),
         (scoring.score_with_model_in_force, 0),
         (edge.drop_expired_messages, 0),
         (edge.gate_reads_by_commands, 1),
@@ -126,6 +131,27 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, explain):
     assert "struct<device_id:string,enqueued_time:timestamp,temperature:double>" in plan
 
 
+def test_bodies_are_not_read_unless_a_field_is_selected(spark, odd_dir, explain):
+    plan = explain(ingestion.decode_telemetry(spark, odd_dir).select("device_id"), "formatted")
+    assert "ReadSchema: struct<system_properties:" in plan
+
+
+def test_offsets_per_partition_reach_the_scan(spark, odd_dir, explain):
+    plan = explain(from_position(Fleet(spark, odd_dir).messages(), {0: 5, 1: 9}), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_offset,9\)", plan)
+
+
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(setting(spark, key, "4k"))
+        second.enter_context(setting(spark, key, "4k"))
+        first.close()
+        assert spark.conf.get(key) == "4k"
+    assert spark.conf.get(key) == before
+
+
 def test_reading_the_archive_from_a_time_skips_earlier_days(spark, odd_dir, tmp_path, explain):
     archive_raw(Fleet(spark, odd_dir).table("hub_messages"), f"{tmp_path}/archive")
     plan = explain(read_archive(spark, f"{tmp_path}/archive", at(86400)), "formatted")
@@ -152,7 +178,7 @@ def test_a_run_removes_only_the_folders_that_it_made(spark, tmp_path):
     earlier_run = Scratch(spark, str(tmp_path)).make("version")
     scratch = Scratch(spark, str(tmp_path))
     *_, latest = (scratch.make("version") for _ in range(3))
-    scratch.discard(keep_latest=1)
+    scratch.discard(keep=[latest])
     assert set(tmp_path.iterdir()) == {Path(earlier_run), Path(latest)}
 
 

@@ -92,6 +92,9 @@ STATEMENTS = {
     live.live_message_counts: live_sql.MESSAGE_TOTALS,
     live.live_site_windows: live_sql.SITE_WINDOWS,
     live.live_device_sessions: live_sql.DEVICE_SESSIONS,
+    ingestion.debug_decoded_rows: ingestion_sql.TELEMETRY_ROWS,
+    messages.correct_reading_times: messages_sql.READING_TIMES,
+    reports.alert_free_survival: reports_sql.ALERT_FREE_SURVIVAL,
     live.live_drop_resends: live_sql.MESSAGES_WITHOUT_RESENDS,
     live.live_late_readings: live_sql.LATE_READINGS,
     live.live_alert_transitions: live_sql.ALERT_TRANSITIONS,
@@ -103,7 +106,6 @@ STATEMENTS = {
 # Batch plans that cut hot keys into slices. The streaming ones are cut in their own tests.
 ORDERED_PLANS = [
     messages.sequence_gaps,
-    messages.device_clock_errors,
     messages.delivery_delay_percentiles,
     edge.gate_reads_by_commands,
     edge.messages_while_stopped,
@@ -113,6 +115,7 @@ ORDERED_PLANS = [
     scoring.feature_drift,
     dashboard.selected_device_series,
     reports.alert_episodes,
+    reports.alert_free_survival,
     reports.daily_heat_exposure,
     reports.co_alerting_groups,
     health.sensor_failure_streaks,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.bounded import local_table
+from dewline.operators import scan as scanning
 from dewline.operators.asof import asof_join
 from dewline.operators.encoding import assign_sequence
 from dewline.operators.runs import find_runs
@@ -81,7 +82,15 @@ def test_runs_continue_across_cuts(spark, rows, either_way):
     assert Counter(rows_of(runs)) == expected
 
 
-def test_a_scan_is_exact_even_if_it_never_forgets(spark, rows, either_way):
+def test_a_scan_is_exact_even_if_it_never_forgets(spark, rows, either_way, monkeypatch):
+    tries, run_slices = Counter(), scanning._exit_states
+
+    def counted(*arguments):
+        tries.update(list(arguments[-1]))
+        return run_slices(*arguments)
+
+    monkeypatch.setattr(scanning, "_exit_states", counted)
+
     def total(state, values):
         sums = state[0] + np.cumsum(values)
         return (float(sums[-1]),), sums
@@ -93,7 +102,7 @@ def test_a_scan_is_exact_even_if_it_never_forgets(spark, rows, either_way):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         scanned = scan(local_table(spark, kept, SCHEMA), series, "id", "total", total, (0.0,))
         found = dict(scanned.select("id", "total").collect())
-    assert len(found) == len(kept)
+    assert len(found) == len(kept) and max(tries.values(), default=0) <= 3
     for timeline in timelines(kept):
         ids = [row[2] for row in timeline]
         assert [found[i] for i in ids] == list(accumulate(ids))

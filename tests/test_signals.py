@@ -13,7 +13,6 @@ from dewline.operators.clipping import clipped_baselines
 from dewline.operators.co_alerts import alerting_groups
 from dewline.operators.components import connected_components
 from dewline.plans import health, reports, reports_sql
-from dewline.sources.tables import Fleet
 from tests.builders import at, read_table, write_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -102,11 +101,14 @@ def test_clipping(spark, data_dir):
     assert_same_rows(found, expected_baselines(spark, data_dir))
 
 
-def test_clipping_of_devices_with_too_many_values_for_one_task(spark, odd_dir):
-    found = clipped_baselines(
-        Fleet(spark, odd_dir).table("telemetry_history"), max_values_per_task=5
+def test_clipping_of_a_device_with_very_many_values(spark):
+    readings = spark.range(300_001).selectExpr(
+        "'gateway' as device_id",
+        "timestamp_seconds(id) as enqueued_time",
+        "if(id = 300000, 255D, 20 + id / 300000) as temperature",
     )
-    assert_same_rows(found, expected_baselines(spark, odd_dir))
+    (found,) = clipped_baselines(readings).collect()
+    assert found[1:] == pytest.approx((300_001, 300_000, 1, 20.5, 12**-0.5), abs=1e-5)
 
 
 def test_components_of_long_chains_and_a_hub(spark):
