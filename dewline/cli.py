@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.maintenance import backfill, compact
-from dewline.ml.training import train_and_publish
+from dewline.ml.training import cubic_learner, linear_learner, train_and_publish
 from dewline.plans import (
     dashboard,
     edge,
@@ -26,11 +27,11 @@ from dewline.protocol import MODEL_NAME
 from dewline.schemas import TABLES
 from dewline.session import build_session
 from dewline.sources.archive import archive_raw
-from dewline.sources.envelopes import read_envelopes, stream_files
+from dewline.sources.envelopes import LogSource, stream_files
 from dewline.sources.models import export_model, load_model, newest_model, read_registry
 from dewline.sources.telemetry import TelemetryTable
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
-from dewline.streaming.ingest import COMPLETENESS_BY_HOUR, Inspection, after_log_end, run_ingest
+from dewline.streaming.ingest import ALL_ROWS, Inspection, ingest
 from dewline.streaming.merges import DeviceState, ReadingHours, TopSenders
 from dewline.streaming.per_device import AlertTransitions, LateReadings
 from dewline.streaming.resends import DropResends
@@ -56,6 +57,7 @@ MONITORS = {
     "alerts": AlertTransitions,
 }
 MONITORS_WITH_REGISTRY = {"site-windows": SiteWindows, "reading-hours": ReadingHours}
+LEARNERS = {"linear": linear_learner, "cubic": cubic_learner}
 
 _OPTIONS = {
     "archive": "folder of the Avro archive",
@@ -66,7 +68,6 @@ _OPTIONS = {
     "every": 'keep running at this interval, such as "30 seconds"; default: catch up and end',
     "export": "folder of the exported model",
     "into": "folder of another table to compact into; default: in place",
-    "log": "folder into which the hub's messages arrive",
     "output": "new folder for the result; default: print its first rows",
     "path": "folder of the telemetry table",
     "registry": "folder of the model registry",
@@ -105,26 +106,39 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", help=_OPTIONS[option])
         return subparser
 
+    def log_command(handler: Callable, required: str, optional: str) -> argparse.ArgumentParser:
+        subparser = command(handler, required, optional)
+        add = subparser.add_argument_group("source").add_argument
+        add("--log", help="folder into which messages arrive; default: --format is a connector")
+        add("--format", default="parquet", help="format of the files, or name of the connector")
+        add("--option", action="append", default=[], metavar="KEY=VALUE", help="of the source")
+        add("--connector-layout", action="store_true", help="the files hold the connector's rows")
+        add("--batch-bound", type=int, help="most files, or events of a connector, in one batch")
+        return subparser
+
     command(_run, "data", "output").add_argument("plan", choices=PLANS, metavar="plan")
-    ingest = command(_ingest, "log table path checkpoint", "every")
-    ingest.add_argument("--from-end", action="store_true", help="skip what the log holds at first")
-    ingest.add_argument("--no-message-id", action="store_true", help="leave out the id column")
-    ingest.add_argument(
+    add = log_command(_ingest, "table path checkpoint", "every").add_argument
+    add("--start", default="beginning", help="beginning, end, or the first offset to read")
+    add("--no-message-id", action="store_true", help="leave out the id column")
+    add(
         "--debug",
         nargs="?",
-        const=COMPLETENESS_BY_HOUR,
+        const=ALL_ROWS,
         metavar="SQL",
-        help="store nothing, but print this aggregation of the view live_telemetry",
+        help="store nothing, but print the decoded rows or this query of the view live_telemetry",
     )
-    command(_archive, "log archive checkpoint", "every")
+    log_command(_archive, "archive checkpoint", "every")
     command(_backfill, "archive table path since")
-    command(_compact, "table path", "into where")
+    command(_compact, "table path", "into where").add_argument(
+        "--keep-repeats", action="store_true", help="with --into, keep every row"
+    )
     train = command(_train, "samples registry export workspace")
+    train.add_argument("--learner", default="linear", help="linear, cubic or module:function")
     export = command(_export, "registry export")
     for subparser in (train, export):
         subparser.add_argument("--name", default=MODEL_NAME, help="name of the model")
     command(_score, "entries routes export target checkpoint", "every")
-    monitor = command(_monitor, "log target checkpoint", "devices every")
+    monitor = log_command(_monitor, "target checkpoint", "devices every")
     monitor.add_argument("kind", choices=[*MONITORS, *MONITORS_WITH_REGISTRY])
     return parser
 
@@ -140,15 +154,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the log into the telemetry table."""
-    if options.debug and options.from_end:
-        raise SystemExit("--debug leaves the checkpoint alone, so it cannot remember the log's end")
-    source = read_envelopes(spark, options.log, streaming=True)
-    if options.from_end:
-        source = after_log_end(source, read_envelopes(spark, options.log), options.checkpoint)
-    debug = Inspection("inspection", options.debug) if options.debug else None
-    table = TelemetryTable(options.table, options.path)
-    query = run_ingest(
-        source, table, options.checkpoint, debug, not options.no_message_id, options.every
+    debug = Inspection(sql=options.debug) if options.debug else None
+    query = ingest(
+        spark,
+        _log(options),
+        TelemetryTable(options.table, options.path),
+        options.checkpoint,
+        options.start,
+        debug,
+        with_message_id=not options.no_message_id,
+        every=options.every,
     )
     while debug and query.isActive:
         query.awaitTermination(10)
@@ -158,7 +173,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the log into the Avro archive."""
-    source = read_envelopes(spark, options.log, streaming=True)
+    source = _log(options).stream(spark)
     archive_raw(source, options.archive, options.checkpoint, options.every).awaitTermination()
 
 
@@ -172,15 +187,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the telemetry table into few files without repeated rows."""
     into = TelemetryTable(f"{options.table}_compacted", options.into) if options.into else None
-    compact(spark, TelemetryTable(options.table, options.path), into, options.where).show()
+    table = TelemetryTable(options.table, options.path)
+    compact(spark, table, into, options.where, keep_repeats=options.keep_repeats).show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate, register and export a new version of the classifier."""
-    run = train_and_publish(
-        spark, options.samples, options.registry, options.export, options.workspace, options.name
-    )
-    run.report.show()
+    learner = LEARNERS.get(options.learner) or pkgutil.resolve_name(options.learner)
+    paths = options.samples, options.registry, options.export, options.workspace
+    train_and_publish(spark, *paths, options.name, learner=learner).report.show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -206,4 +221,12 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         job = kind(spark, options.target, options.checkpoint, spark.read.parquet(options.devices))
     else:
         raise SystemExit(f"The monitor {options.kind} needs --devices")
-    job.start(read_envelopes(spark, options.log, streaming=True), options.every).awaitTermination()
+    job.start(_log(options).stream(spark), options.every).awaitTermination()
+
+
+def _log(options: argparse.Namespace) -> LogSource:
+    if not options.log and options.format == "parquet":
+        raise SystemExit("Name a folder with --log or a connector with --format")
+    settings = dict(option.partition("=")[::2] for option in options.option)
+    layout = options.connector_layout
+    return LogSource(options.log, options.format, settings, layout, options.batch_bound)

@@ -17,7 +17,12 @@ from dewline.session import shuffle_partitions
 from dewline.sources.archive import read_archive
 from dewline.sources.envelopes import from_position
 from dewline.sources.sinks import clustered, require_batch_table
-from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable, replace_hours
+from dewline.sources.telemetry import (
+    PARTITION_COLUMNS,
+    TelemetryTable,
+    mark_restored,
+    replace_hours,
+)
 from dewline.storage import Files, Scratch, materialize, write_and_read
 
 # Rows are dealt to files by a hash, so files are planned to be a little less than full.
@@ -29,12 +34,15 @@ def backfill(spark: SparkSession, archive: str, table: TelemetryTable, since: da
 
     Earlier partitions keep their files, and running it again changes nothing. If the table has a
     column `loaded_by`, the rebuilt rows say 'backfill' there. Afterwards each hour must hold as
-    many rows as the archive has messages, or the job fails.
+    many rows as the archive has messages, or the job fails. Stop ingestion meanwhile; when it
+    resumes, it skips the messages that were restored.
     """
     first_hour = since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
     messages = read_archive(spark, archive, first_hour)
     rebuilt = to_telemetry(messages).withColumn("loaded_by", F.lit("backfill"))
-    with clustered(rebuilt.select(table.read(spark).columns), PARTITION_COLUMNS) as hours:
+    columns = table.read(spark).columns
+    mark_restored(messages, table)
+    with clustered(rebuilt.select(columns), PARTITION_COLUMNS) as hours:
         replace_hours(hours, table)
 
     stored = table.read(spark).where(F.col("date_enqueued") >= arrival_date(F.lit(first_hour)))
@@ -55,17 +63,20 @@ def compact(
     into: TelemetryTable | None = None,
     where: str | None = None,
     max_rows_per_file: int = 10_000_000,
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """Rewrite partitions into few files without their repeated rows, and report what changed.
 
     `where` is a condition on the partition columns that picks the partitions. Each gets about as
     few files as `max_rows_per_file` allows.
 
-    With `into`, the partitions replace those of that table and `table` is only read; a table that
-    a stream writes to can be compacted in no other way. In place, the rows are first copied to a
-    hidden folder of the table. If the job is interrupted while partitions are swapped, that copy
-    stays, and the next run merges it back in.
+    With `into`, the partitions replace those of that table and `table` is only read; then
+    `keep_repeats` keeps every row, also the equal ones of resent messages. In place, the rows are
+    first copied to a hidden folder of the table. If the job is interrupted while partitions are
+    swapped, that copy stays, and the next run merges it back in.
     """
+    if keep_repeats and into in (None, table):
+        raise ValueError("Repeated rows can be kept only when compacting into another table")
     files = Files(spark)
     safety_copies = f"{table.path}/_compaction"
     unfinished = [
@@ -80,15 +91,15 @@ def compact(
     sources += [spark.read.parquet(f"{folder}/rows") for folder in unfinished]
     rows = reduce(DataFrame.unionByName, (s.select("*", "_metadata.file_path") for s in sources))
     before = materialize(_sizes_before(rows))
-    distinct = rows.drop("file_path").distinct()
+    kept = rows.drop("file_path") if keep_repeats else rows.drop("file_path").distinct()
 
     if into and into != table:
         sizes = before.withColumnRenamed("rows_before", "count")
-        _rewrite(distinct, into, sizes, max_rows_per_file)
+        _rewrite(kept, into, sizes, max_rows_per_file)
     else:
         require_batch_table(spark, table.path)
         scratch = Scratch(spark, safety_copies)
-        copy = write_and_read(distinct, f"{scratch.make('copy')}/rows")
+        copy = write_and_read(kept, f"{scratch.make('copy')}/rows")
         _rewrite(copy, table, copy.groupBy(*PARTITION_COLUMNS).count(), max_rows_per_file)
         scratch.discard()
     for folder in unfinished:

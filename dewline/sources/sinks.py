@@ -41,10 +41,7 @@ def is_stream_table(spark: SparkSession, path: str) -> bool:
 def require_batch_table(spark: SparkSession, path: str) -> None:
     """Fail if files that a batch job adds or replaces at `path` would be invisible or missed."""
     if is_stream_table(spark, path):
-        raise ValueError(
-            f"{path} belongs to a streaming file sink and cannot be changed by a batch job; "
-            "compact it into a batch table first"
-        )
+        raise ValueError(f"{path} belongs to a streaming file sink; a batch job cannot change it")
 
 
 def replace_partitions(

@@ -1,20 +1,28 @@
-"""The telemetry table, partitioned by arrival day and hour."""
+"""The telemetry table, partitioned by arrival day and hour.
+
+It is a plain folder of files, so streams and batch jobs can take turns at it. Spark's own file sink
+would claim it for the stream alone. Instead, a batch is written to a hidden folder, sealed, and then
+moved into place; after a failure only the moving is repeated.
+"""
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.bounded import local_table
+from dewline.schemas import ARRIVAL_ORDER, LOG_POSITION
 from dewline.sources.sinks import (
     checkpointed,
     clustered,
-    is_stream_table,
     replace_partitions,
     require_batch_table,
 )
-from dewline.storage import Files, unique_name
+from dewline.storage import Files, Scratch, unique_name
 
 PARTITION_COLUMNS = ("date_enqueued", "hour_enqueued")
 
@@ -43,12 +51,11 @@ class TelemetryTable:
         if not Files(spark).glob(f"{self.path}/{PARTITION_COLUMNS[0]}=*"):
             return False
         spark.catalog.createTable(self.name, self.location(spark), self.format)
-        if not is_stream_table(spark, self.path):
-            spark.catalog.recoverPartitions(self.name)
+        spark.catalog.recoverPartitions(self.name)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows that are committed by now."""
+        """All rows that are in place by now."""
         self.attach(spark)
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
@@ -59,20 +66,80 @@ def write_telemetry(
 ) -> StreamingQuery | None:
     """Append rows to the table, creating it if need be.
 
-    A stream needs a checkpoint and gives its query; the sink's commit log makes each batch count
-    exactly once.
+    A stream needs a checkpoint and gives its query; each of its batches counts exactly once. If its
+    rows have their place in the log, that is not stored but used to skip what `mark_restored` names.
     """
     spark = rows.sparkSession
+    require_batch_table(spark, table.path)
+    exists = table.attach(spark)
+    if rows.isStreaming:
+        if not exists:
+            write_telemetry(local_table(spark, [], rows.drop(*LOG_POSITION).schema.toDDL()), table)
+        appender = _Appender(spark, table, checkpoint)
+        return checkpointed(rows, checkpoint, every).foreachBatch(appender.append).start()
     with clustered(rows, PARTITION_COLUMNS) as by_hour:
-        if rows.isStreaming:
-            Files(spark).make_folder(table.path)
-            writer = checkpointed(by_hour, checkpoint, every).partitionBy(*PARTITION_COLUMNS)
-            return writer.toTable(table.name, table.format, path=table.location(spark))
-        require_batch_table(spark, table.path)
-        table.attach(spark)
         writer = by_hour.write.mode("append").partitionBy(*PARTITION_COLUMNS)
         writer.saveAsTable(table.name, table.format, path=table.location(spark))
-        return None
+    return None
+
+
+def mark_restored(messages: DataFrame, table: TelemetryTable) -> None:
+    """Announce that a repair is about to store these messages, so that no stream adds them again.
+
+    A batch that a stopped stream had sealed is put in place first, for the repair to replace.
+    """
+    spark = messages.sparkSession
+    for seal in Files(spark).glob(f"{table.path}/_batches/*/sealed.json"):
+        _publish(spark, posixpath.dirname(seal), table)
+    messages.select(*ARRIVAL_ORDER).write.mode("append").parquet(f"{table.path}/_repairs/messages")
+
+
+class _Appender:
+    """Adds the batches of one stream to a table."""
+
+    def __init__(self, spark: SparkSession, table: TelemetryTable, checkpoint: str):
+        self._spark, self._table, self._checkpoint = spark, table, checkpoint
+        self._files = Files(spark)
+        self._batches = Scratch(spark, f"{table.path}/_batches")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = self._files.read_json(f"{self._checkpoint}/metadata")["id"]
+        name = f"{stream_id}_{batch_id}"
+        if seals := self._files.glob(f"{self._table.path}/_batches/{name}_*/sealed.json"):
+            folder = posixpath.dirname(seals[0])
+        else:
+            self._batches.discard()
+            folder = self._batches.make(name)
+            with clustered(self._unrestored(batch).drop(*LOG_POSITION), PARTITION_COLUMNS) as hours:
+                hours.write.save(f"{folder}/rows", self._table.format, partitionBy=PARTITION_COLUMNS)
+            written = self._files.glob(f"{folder}/rows/*=*/*=*")
+            self._files.write_json(f"{folder}/sealed.json", [p.split("/")[-2:] for p in written])
+        _publish(self._spark, folder, self._table)
+
+    def _unrestored(self, batch: DataFrame) -> DataFrame:
+        repairs = f"{self._table.path}/_repairs/messages"
+        if not (set(LOG_POSITION) <= set(batch.columns) and self._files.exists(repairs)):
+            return batch
+        earliest = batch.agg(F.unix_micros(F.min("enqueued_time"))).first()[0] or 0
+        restored = self._spark.read.schema(batch.select(*ARRIVAL_ORDER).schema).parquet(repairs)
+        recent = restored.where(f"enqueued_time >= timestamp_micros({earliest}L)")
+        return batch.join(recent, list(LOG_POSITION), "anti")
+
+
+def _publish(spark: SparkSession, batch: str, table: TelemetryTable) -> None:
+    """Move what is left of a sealed batch into the table, and enter its hours in the catalog."""
+    files = Files(spark)
+
+    def move(source: str, target: str) -> None:
+        for path in files.glob(f"{source}/[^_.]*"):
+            place = f"{target}/{posixpath.basename(path)}"
+            (move if files.exists(place) else files.rename)(path, place)
+
+    move(f"{batch}/rows", table.path)
+    if hours := files.read_json(f"{batch}/sealed.json"):
+        specs = (", ".join(part.replace("=", "='") + "'" for part in hour) for hour in hours)
+        partitions = " ".join(f"partition ({spec})" for spec in specs)
+        spark.sql(f"alter table {table.name} add if not exists {partitions}")
 
 
 def replace_hours(rows: DataFrame, table: TelemetryTable, **options: str | int) -> None:

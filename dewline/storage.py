@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -20,7 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="dewline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -90,6 +93,11 @@ class Files:
         system, location = self.resolve(path)
         return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
+    def total_size(self, path: str) -> int:
+        """The bytes of all files below `path`."""
+        system, location = self.resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         system, location = self.resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
@@ -103,14 +111,17 @@ class Files:
         if not system.rename(location, self._path(target)):
             raise OSError(f"Could not rename {path} to {target}")
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str) -> bytes:
         system, location = self.resolve(path)
         stream = system.open(location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
     def write_json(self, path: str, value: Any) -> None:
         """Create a JSON file that appears whole or not at all."""
         draft = f"{path}.draft"
@@ -129,17 +140,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, parent: str):
         self._files = Files(spark)
         self._parent = parent
-        self._made: deque[str] = deque()
+        self._made: set[str] = set()
 
     def make(self, prefix: str) -> str:
         """Create a folder with a name of its own."""
         folder = f"{self._parent}/{unique_name(prefix)}"
         self._files.make_folder(folder)
-        self._made.append(folder)
+        self._made.add(folder)
         return folder
 
-    def discard(self, keep_latest: int = 0) -> None:
-        """Remove the folders made so far, except for the latest ones."""
-        while len(self._made) > keep_latest:
-            system, location = self._files.resolve(self._made.popleft())
+    def discard(self, keep: Collection[str] = ()) -> None:
+        """Remove the folders made so far, except for those in `keep`."""
+        for folder in self._made.difference(keep):
+            system, location = self._files.resolve(folder)
             system.delete(location, True)
+            self._made.remove(folder)

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from dewline.operators.charts import chart_points, last_n, latest_points
+from dewline.operators.charts import chart_points, last_n
 from dewline.operators.decoding import decode, unwrap
 from dewline.protocol import CHART_LENGTH
 from dewline.schemas import ARRIVAL_ORDER
-from dewline.sources.sinks import checkpointed
-from dewline.streaming.jobs import PublishedStateJob, Snapshot, StreamJob
+from dewline.streaming.jobs import MergingJob, PublishedStateJob
+from dewline.streaming.state import Snapshot
 
 _POINT = (
     "enqueued_time timestamp, partition_id bigint, log_offset bigint, "
@@ -22,32 +20,22 @@ _POINT = (
 )
 
 
-class LiveCounts(StreamJob):
-    """Running totals per device. Each batch publishes the totals that it changed."""
+class LiveCounts(MergingJob):
+    """Running totals per device."""
 
     SCHEMA = "device_id string, messages bigint, unreadable bigint, body_bytes bigint"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        totals = (
-            decode(unwrap(stream), {})
-            .groupBy("device_id")
-            .agg(
-                F.expr("count(1) as messages"),
-                F.expr("count_if(not readable) as unreadable"),
-                F.expr("sum(coalesce(length(body), 0)) as body_bytes"),
-            )
-        )
-        writer = checkpointed(totals, self.checkpoint, every).outputMode("update")
-        return writer.foreachBatch(partial(self._append, key=["device_id"])).start()
-
-    def read(self) -> DataFrame:
-        """Each device's totals as last published."""
-        published = self._read_target(f"{self.SCHEMA}, batch_id bigint")
-        totals = ("messages", "unreadable", "body_bytes")
-        return published.groupBy("device_id").agg(
-            *(F.max_by(name, "batch_id").alias(name) for name in totals)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return decode(unwrap(stream), {}).selectExpr(
+            "device_id",
+            "1 as messages",
+            "int(not readable) as unreadable",
+            "coalesce(length(body), 0) as body_bytes",
         )
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("device_id").agg(*(F.sum(name).alias(name) for name in self.columns[1:]))
+
 
 @dataclass(frozen=True)
 class LiveFeed(PublishedStateJob):
@@ -57,11 +45,12 @@ class LiveFeed(PublishedStateJob):
 
     n: int = CHART_LENGTH
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ARRIVAL_ORDER, "body")
-
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        points, received = latest_points(batch, self.n).drop("slot"), batch.count()
+        counter = Observation()
+        drawable = chart_points(batch.observe(counter, F.expr("count(1) as messages")))
+        newest = last_n(drawable.drop("device_id"), ARRIVAL_ORDER, self.n).drop("slot")
+        points = batch.sparkSession.createDataFrame(newest.toArrow(), newest.schema)
+        received = counter.get["messages"]
         if carried:
             points = points.unionByName(carried.rows.select(points.columns))
             received += carried.facts["received"]
@@ -75,7 +64,7 @@ class LiveFeed(PublishedStateJob):
 
 
 @dataclass(frozen=True)
-class LiveDeviceCharts(PublishedStateJob):
+class LiveDeviceCharts(MergingJob):
     """Each device's last `n` chart points. Batches may come in any order."""
 
     SCHEMA = f"device_id string, slot int, {_POINT}, added_in bigint"
@@ -86,10 +75,10 @@ class LiveDeviceCharts(PublishedStateJob):
         return chart_points(stream).where("device_id is not null")
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        points = batch.selectExpr("*", f"{batch_id}L as added_in")
-        if carried:
-            points = points.unionByName(carried.rows.drop("slot"))
-        self.state.write(last_n(points, ARRIVAL_ORDER, self.n, by="device_id"), batch_id)
+        super().advance(batch.selectExpr("*", f"{batch_id}L as added_in"), carried, batch_id)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return last_n(rows.drop("slot"), ARRIVAL_ORDER, self.n, by="device_id")
 
     def changed_since(self, batch_id: int) -> DataFrame:
         """The whole buffers of the devices that gained a point after that batch, for redrawing."""

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.bounded import local_table
 from dewline.operators.decoding import query_view, to_telemetry
-from dewline.sources.envelopes import from_position, log_end
+from dewline.schemas import LOG_POSITION
+from dewline.sources.envelopes import LogSource, from_position, log_end
 from dewline.sources.sinks import checkpointed
 from dewline.sources.telemetry import TelemetryTable, write_telemetry
-from dewline.storage import Files, new_folder
+from dewline.storage import Files, Scratch, new_folder
 
 DECODED_VIEW = "live_telemetry"
+ALL_ROWS = f"select * from {DECODED_VIEW}"
 
 COMPLETENESS_BY_HOUR = f"""
     select date_enqueued, hour_enqueued, count(*) as messages,
@@ -28,13 +35,32 @@ COMPLETENESS_BY_HOUR = f"""
 class Inspection:
     """SQL over the decoded stream whose running result can be queried as the table `name`.
 
-    The result is held in the application's memory, so the SQL should aggregate, or else set a
-    limit and use the output mode 'append'.
+    With `echo`, the first rows of each batch are printed too.
     """
 
-    name: str
-    sql: str = COMPLETENESS_BY_HOUR
-    output_mode: str = "complete"
+    name: str = "debug_telemetry_data"
+    sql: str = ALL_ROWS
+    echo: bool = False
+
+
+def ingest(
+    spark: SparkSession,
+    log: LogSource,
+    target: TelemetryTable,
+    checkpoint: str,
+    start: Literal["beginning", "end"] | int = "beginning",
+    debug: Inspection | None = None,
+    **options,
+) -> StreamingQuery:
+    """`run_ingest` on a log from its beginning, its end, or an offset in all partitions on."""
+    source = log.stream(spark)
+    if start == "end" and debug:
+        source = from_position(source, log_end(log.table(spark)), inclusive=False)
+    elif start == "end":
+        source = after_log_end(source, log.table(spark), checkpoint)
+    elif start != "beginning":
+        source = from_position(source, int(start))
+    return run_ingest(source, target, checkpoint, debug, **options)
 
 
 def run_ingest(
@@ -44,29 +70,55 @@ def run_ingest(
     debug: Inspection | None = None,
     with_message_id: bool = True,
     every: str | None = None,
+    with_loader: bool = False,
 ) -> StreamingQuery:
     """Decode a stream of envelopes and append one row per message to `target`, exactly once.
 
     The decoded stream is available to SQL as `live_telemetry`. With `debug`, only the inspection
-    runs, and neither the table nor its checkpoint is touched.
+    runs, and neither the table nor its checkpoint is touched. `with_loader` adds the column
+    `loaded_by`, which tells these rows from those of a backfill.
     """
-    sql = debug.sql if debug else f"select * from {DECODED_VIEW}"
-    rows = query_view(to_telemetry(source, with_message_id), DECODED_VIEW, sql)
+    rows = to_telemetry(source, with_message_id, keep=LOG_POSITION)
+    shown = query_view(rows.drop(*LOG_POSITION), DECODED_VIEW, debug.sql if debug else ALL_ROWS)
     if debug:
-        return debug_sink(rows, debug.name, debug.output_mode, every)
+        return debug_sink(shown, debug.name, debug.echo, every)
+    if with_loader:
+        rows = rows.withColumn("loaded_by", F.lit("ingest"))
     return write_telemetry(rows, target, checkpoint, every)
 
 
 def debug_sink(
-    stream: DataFrame,
-    name: str | None = None,
-    output_mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, name: str, echo: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Show a small stream as the in-memory table `name`, or print it if there is no name."""
-    writer = checkpointed(stream, new_folder(stream.sparkSession, "debug"), every)
-    writer = writer.format("memory").queryName(name) if name else writer.format("console")
-    return writer.outputMode(output_mode).start()
+    """Keep a stream's result so far queryable as the view `name`, and with `echo` print batches.
+
+    The rows lie in the shared folder, so they may be many. Each batch adds to them, except that an
+    aggregation replaces them.
+    """
+    spark = stream.sparkSession
+    folder = new_folder(spark, "debug")
+    batches, written = Scratch(spark, f"{folder}/rows"), []
+
+    def read(path: str) -> DataFrame:
+        return spark.read.schema(stream.schema).parquet(path, recursiveFileLookup=True)
+
+    def show(batch: DataFrame, batch_id: int, whole: bool) -> None:
+        written.append(batches.make(f"batch_{batch_id}"))
+        batch.write.parquet(f"{written[-1]}/part")
+        read(written[-1] if whole else f"{folder}/rows").createOrReplaceTempView(name)
+        if whole:
+            batches.discard(keep=written[-3:])
+        if echo:
+            read(written[-1]).show(truncate=False)
+
+    local_table(spark, [], stream.schema.toDDL()).createOrReplaceTempView(name)
+    writer = checkpointed(stream, f"{folder}/checkpoint", every)
+    try:
+        return writer.foreachBatch(partial(show, whole=False)).start(outputMode="append")
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
+            raise
+        return writer.foreachBatch(partial(show, whole=True)).start(outputMode="complete")
 
 
 def after_log_end(source: DataFrame, log: DataFrame, checkpoint: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the streaming jobs have in common: where they write, and how a batch counts only once.
 
-Aggregations that Spark can combine before its shuffle live in the state store. Logic that
+Windows and sessions, which Spark combines before its shuffle, live in the state store. Logic that
 depends on the order of a device's messages does not: a stateful function would receive all of a
 gateway's rows in one task. Those jobs run batch operators inside `foreachBatch` and carry their
 state from batch to batch in a table. Spark may hand such a batch over twice after a failure, so
@@ -9,13 +9,11 @@ every write here is keyed by the batch id.
 
 from __future__ import annotations
 
-import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
-from typing import Any, ClassVar, NamedTuple, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dewline.bounded import local_table
-from dewline.functions.clock import arrival_date
+from dewline.functions.clock import DAY, HOUR, arrival_date, arrival_hour
 from dewline.sources.sinks import checkpointed, clustered, replace_partitions
-from dewline.storage import Files, Scratch, cached, new_folder
+from dewline.storage import Files, cached, new_folder
+from dewline.streaming.state import Snapshot, Snapshots
 
-BEFORE_FIRST_BATCH = -1
-
-# Hours from absurd clocks share the first and the last partition of a merged table.
-_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2099, 12, 31)
+# Hours from absurd clocks share the first and the last partition, in 1970 and 2099.
+_LAST_HOUR = 130 * 365 * DAY // HOUR
+_PARTITION = ["day", "hour"]
 
 
 @dataclass(frozen=True)
@@ -87,49 +85,13 @@ class StreamJob(ABC):
         rows.write.parquet(f"{folder}/attempt={len(attempts)}")
 
 
-class Snapshot(NamedTuple):
-    """A table and a few plain values, as of the end of a batch."""
-
-    batch_id: int
-    rows: DataFrame
-    facts: dict[str, Any]
-
-
-class Snapshots:
-    """The versions of a table that every batch writes anew.
-
-    A version counts once its manifest, written last, exists. Of its own versions a run keeps the
-    latest three, for readers that are still at them. Those of earlier runs are left alone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._files = Files(spark)
-        self._versions = Scratch(spark, path)
-
-    def write(self, rows: DataFrame, batch_id: int, **facts: Any) -> None:
-        folder = self._versions.make(f"version_{batch_id - BEFORE_FIRST_BATCH:012d}")
-        rows.write.parquet(f"{folder}/rows")
-        manifest = {"batch_id": batch_id, "schema": rows.schema.jsonValue(), "facts": facts}
-        self._files.write_json(f"{folder}/manifest.json", manifest)
-        self._versions.discard(keep_latest=3)
-
-    def latest(self) -> Snapshot | None:
-        manifests = self._files.glob(f"{self.path}/version_*/manifest.json")
-        if not manifests:
-            return None
-        manifest = self._files.read_json(manifests[-1])
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        rows = reader.parquet(f"{posixpath.dirname(manifests[-1])}/rows")
-        return Snapshot(manifest["batch_id"], rows, manifest["facts"])
-
-    def at_start_of(self, batch_id: int) -> Snapshot | None:
-        """The latest version, which is that of `batch_id` itself if the batch is being repeated."""
-        latest = self.latest()
-        if (latest.batch_id if latest else BEFORE_FIRST_BATCH) not in (batch_id - 1, batch_id):
-            raise RuntimeError(f"{self.path} and the stream's checkpoint do not belong together")
-        return latest
+def require_order(holds: bool) -> None:
+    """Stop a job that depends on the order of arrival before it stores a wrong result."""
+    if not holds:
+        raise ValueError(
+            "A batch is out of order: it holds rows older than those already processed. "
+            "Feed the job in order of arrival, for example through a Replay."
+        )
 
 
 class CarryingJob(StreamJob):
@@ -169,11 +131,25 @@ class PublishedStateJob(CarryingJob):
         return latest.rows if latest else local_table(self.spark, [], self.SCHEMA)
 
 
+class MergingJob(PublishedStateJob):
+    """A job whose prepared rows merge in any order. A batch stores only what it adds."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Prepared or merged rows, merged into fewer."""
+
+    def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
+        self.state.write(self.merge(batch), batch_id, carried, self.merge)
+
+    def read(self) -> DataFrame:
+        return self.merge(super().read())
+
+
 class HourlyMergeJob(StreamJob):
     """A job that merges each batch into a plain Parquet table of rows with an `hour_start`.
 
-    The table is partitioned by day, and a batch reads and rewrites only the days that it touches.
-    The merged days are stored aside before they replace the old ones, so a repeated batch puts the
+    The table is partitioned by day and hour, and a batch rewrites only the hours that it touches.
+    The merged hours are stored aside before they replace the old ones, so a repeated batch puts the
     same rows in place again instead of merging twice.
     """
 
@@ -194,24 +170,27 @@ class HourlyMergeJob(StreamJob):
         return writer.foreachBatch(self._merge).start()
 
     @cached_property
-    def _merged_days(self) -> Snapshots:
+    def _merged_hours(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.checkpoint}/merged")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self._merged_days.at_start_of(batch_id)
+        staged = self._merged_hours.at_start_of(batch_id)
         if staged is None or staged.batch_id < batch_id:
             with cached(self.combine(self.updates(batch))) as updates:
-                merged = self.combine(updates.unionByName(self._stored_on_days_of(updates)))
-                self._merged_days.write(_with_day(merged), batch_id)
-        with clustered(self._merged_days.latest().rows, ["day"]) as days:
-            replace_partitions(days, self.target, ["day"])
-
-    def _stored_on_days_of(self, updates: DataFrame) -> DataFrame:
-        days = _with_day(updates).select("day").distinct().take((_LAST_DAY - _FIRST_DAY).days + 1)
-        stored = self._read_target(f"{self.SCHEMA}, day date")
-        return stored.where(F.col("day").isin([row.day for row in days])).drop("day")
-
-
-def _with_day(hours: DataFrame) -> DataFrame:
-    day = F.greatest(arrival_date("hour_start"), F.lit(_FIRST_DAY))
-    return hours.withColumn("day", F.least(day, F.lit(_LAST_DAY)))
+                merged = self.combine(updates.unionByName(self._stored_in_hours_of(updates)))
+                self._merged_hours.write(_with_partition(merged), batch_id)
+        with clustered(self._merged_hours.latest().rows, _PARTITION) as hours:
+            replace_partitions(hours, self.target, _PARTITION)
+
+    def _stored_in_hours_of(self, updates: DataFrame) -> DataFrame:
+        number = F.expr("24 * unix_date(day) + hour")
+        touched = _with_partition(updates).select(number).distinct().take(_LAST_HOUR + 1)
+        stored = self._read_target(f"{self.SCHEMA}, day date, hour int")
+        return stored.where(number.isin([hour for (hour,) in touched])).drop(*_PARTITION)
+
+
+def _with_partition(hours: DataFrame) -> DataFrame:
+    held = F.expr(
+        f"timestamp_seconds(least(greatest(unix_seconds(hour_start), 0), {_LAST_HOUR * HOUR}))"
+    )
+    return hours.withColumns({"day": arrival_date(held), "hour": arrival_hour(held)})

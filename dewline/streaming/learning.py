@@ -3,33 +3,36 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from dewline.bounded import local_table
 from dewline.ml.linear import LinearModel
-from dewline.ml.logistic import PartedSamples
-from dewline.ml.newton import Penalty
+from dewline.ml.logistic import base_rate_weights, fit_arrays
+from dewline.ml.newton import ridge
 from dewline.ml.samples import usable_samples
 from dewline.protocol import FEATURES, LABEL
-from dewline.sources.sinks import checkpointed
-from dewline.storage import Files, cached
-from dewline.streaming.jobs import StreamJob
+from dewline.storage import cached
+from dewline.streaming.jobs import PublishedStateJob
+from dewline.streaming.state import Snapshot
 
-# Keeps the intercept finite while only one class has been seen.
-_INTERCEPT_PRECISION = 0.01
+# At first a cell is a four-thousandth of its value wide. Twenty-two halvings leave only the signs.
+_CELLS_PER_UNIT = 4096
+_MAX_HALVINGS = 22
+_CELL = [f"{name}_cell" for name in FEATURES]
+_UNTRAINED = {"samples": 0, "anomalies": 0, "weights": [0.0] * (len(FEATURES) + 1), "halvings": 0}
 
 
 @dataclass(frozen=True)
-class OnlineClassifier(StreamJob):
-    """Logistic regression that reads each batch once (a sequential Laplace approximation).
+class OnlineClassifier(PublishedStateJob):
+    """Logistic regression that reads each batch once, and ends the same in whatever order.
 
-    All earlier batches are summed up by the current weights and the curvature of the loss around
-    them. That quadratic is the penalty under which the next batch is fitted. The model after each
-    batch is stored as a JSON file in the target.
+    The samples so far are summed up as a count and a mean per label and cell of a logarithmic grid,
+    whose resolution halves whenever there would be more than `max_cells` of them. Each batch is
+    merged into that summary, and the model is brought to its optimum and stored with it.
     """
 
     SCHEMA = (
@@ -38,53 +41,60 @@ class OnlineClassifier(StreamJob):
     )
 
     c: float = 1.0
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        samples = usable_samples(stream).selectExpr(*FEATURES, LABEL, "0 as part")
-        return checkpointed(samples, self.checkpoint, every).foreachBatch(self._learn).start()
+    max_cells: int = 20_000
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable_samples(stream).select(*FEATURES, LABEL)
+
+    def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
+        halvings = (carried.facts if carried else _UNTRAINED)["halvings"]
+        places = (
+            f"shiftright(floor(asinh({name}) * {_CELLS_PER_UNIT}), {halvings}) as {cell}"
+            for name, cell in zip(FEATURES, _CELL, strict=True)
+        )
+        rows = batch.selectExpr("*", "1L as count", *places)
+        with cached(_merged(rows.unionByName(carried.rows) if carried else rows, 0)) as fine:
+            further = self._halvings_needed(fine)
+            summary = _merged(fine, further)
+            learnt = self._fit(summary.toArrow())
+            self.state.write(summary, batch_id, halvings=halvings + further, **learnt)
 
     def model(self) -> LinearModel:
         """The model as of the last batch."""
-        return LinearModel.from_weights(FEATURES, self._latest()["weights"])
+        return LinearModel.from_weights(FEATURES, self._facts()["weights"])
 
     def read(self) -> DataFrame:
         """One row with the current weights and what they were learnt from."""
-        latest = self._latest()
-        row = (latest["samples"], latest["anomalies"], *latest["weights"])
+        facts = self._facts()
+        row = (facts["samples"], facts["anomalies"], *facts["weights"])
         return local_table(self.spark, [row], self.SCHEMA)
 
-    def _learn(self, batch: DataFrame, batch_id: int) -> None:
-        files = Files(self.spark)
-        if files.exists(self._path(batch_id)):
-            return
-        learnt = files.read_json(self._path(batch_id - 1)) if batch_id else self._untrained()
-        with cached(batch):
-            samples, anomalies = batch.selectExpr("count(1)", f"count_if({LABEL} = 1)").first()
-            if samples:
-                so_far = Penalty(np.array(learnt["weights"]), np.array(learnt["precision"]))
-                (optimum,) = PartedSamples(batch).fit([([0], so_far)])
-                learnt = {
-                    "samples": learnt["samples"] + samples,
-                    "anomalies": learnt["anomalies"] + anomalies,
-                    "weights": optimum.weights.tolist(),
-                    "precision": optimum.hessian.tolist(),
-                }
-        files.write_json(self._path(batch_id), learnt)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.target}/model-{batch_id:012d}.json"
-
-    def _latest(self) -> dict[str, Any]:
-        files = Files(self.spark)
-        stored = files.glob(f"{self.target}/model-*.json")
-        return files.read_json(stored[-1]) if stored else self._untrained()
-
-    def _untrained(self) -> dict[str, Any]:
-        weights, precision = Penalty.ridge(len(FEATURES), self.c)
-        precision[-1, -1] = _INTERCEPT_PRECISION
-        return {
-            "samples": 0,
-            "anomalies": 0,
-            "weights": weights.tolist(),
-            "precision": precision.tolist(),
-        }
+    def _facts(self) -> dict:
+        latest = self.state.latest()
+        return latest.facts if latest else _UNTRAINED
+
+    def _halvings_needed(self, cells: DataFrame) -> int:
+        coarser = cells.selectExpr("*", f"explode(sequence(0, {_MAX_HALVINGS})) as halvings")
+        shifted = (f"shiftright({cell}, halvings)" for cell in _CELL)
+        sizes = coarser.selectExpr("halvings", LABEL, *shifted).distinct().groupBy("halvings").count()
+        fitting = sizes.where(f"count <= {self.max_cells} or halvings = {_MAX_HALVINGS}")
+        return fitting.agg(F.min("halvings")).first()[0] or 0
+
+    def _fit(self, summary: pa.Table) -> dict:
+        labels, counts = summary[LABEL].to_numpy(), summary["count"].to_numpy()
+        samples, anomalies = int(counts.sum()), int(counts @ labels)
+        if anomalies in (0, samples):
+            weights = base_rate_weights(FEATURES, samples + 2, anomalies + 1)
+        else:
+            means = np.column_stack([summary[name] for name in FEATURES])
+            weights = fit_arrays(means, labels, counts, ridge(len(FEATURES), self.c))
+        if weights is None:
+            raise ArithmeticError("The fit did not converge")
+        return {"samples": samples, "anomalies": anomalies, "weights": weights.tolist()}
+
+
+def _merged(cells: DataFrame, halvings: int) -> DataFrame:
+    """One row per label and cell, after that many further halvings of the resolution."""
+    shifted = (F.shiftright(cell, halvings).alias(cell) for cell in _CELL)
+    means = (F.expr(f"sum({name} * count) / sum(count) as {name}") for name in FEATURES)
+    return cells.groupBy(LABEL, *shifted).agg(F.expr("sum(count) as count"), *means)

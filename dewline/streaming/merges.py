@@ -14,10 +14,11 @@ from dewline.operators.decoding import decode, from_known_senders
 from dewline.operators.registry import with_site
 from dewline.protocol import MEASUREMENTS
 from dewline.schemas import READING_BODY
-from dewline.streaming.jobs import BEFORE_FIRST_BATCH, HourlyMergeJob, PublishedStateJob, Snapshot
+from dewline.streaming.jobs import HourlyMergeJob, MergingJob
+from dewline.streaming.state import BEFORE_FIRST_BATCH
 
 
-class DeviceState(PublishedStateJob):
+class DeviceState(MergingJob):
     """One current row per device: its message count, first and last arrival, and latest reading."""
 
     SCHEMA = (
@@ -29,16 +30,12 @@ class DeviceState(PublishedStateJob):
         """Build the table from stored readings, unless it exists already."""
         if self.state.latest() is None:
             known = history.where("device_id is not null")
-            self.state.write(self._merged(self._as_state(known)), BEFORE_FIRST_BATCH)
+            self.state.write(self.merge(self._as_state(known)), BEFORE_FIRST_BATCH)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._as_state(decode(from_known_senders(stream), READING_BODY))
 
-    def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        rows = batch.unionByName(carried.rows) if carried else batch
-        self.state.write(self._merged(rows), batch_id)
-
     @staticmethod
     def _as_state(readings: DataFrame) -> DataFrame:
         return readings.withColumn("complete", is_finite(*MEASUREMENTS)).selectExpr(
@@ -50,10 +47,9 @@ class DeviceState(PublishedStateJob):
             *(f"if(complete, {name}, null) as {name}" for name in MEASUREMENTS),
         )
 
-    @staticmethod
-    def _merged(states: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         return (
-            states.groupBy("device_id")
+            rows.groupBy("device_id")
             .agg(
                 F.expr("sum(messages) as messages"),
                 F.expr("min(first_seen) as first_seen"),

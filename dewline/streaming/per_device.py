@@ -1,6 +1,6 @@
 """Jobs that follow each device's events in order, with one row of state per device.
 
-Batches must follow that order; within a batch the rows may come in any.
+Batches must follow that order, or the job fails; within a batch the rows may come in any.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import ALERT_THRESHOLD, MEASUREMENTS
 from dewline.schemas import ARRIVAL_ORDER, LOG_POSITION
 from dewline.storage import cached
-from dewline.streaming.jobs import CarryingJob, Snapshot
+from dewline.streaming.jobs import CarryingJob, require_order
+from dewline.streaming.state import Snapshot
 
 
 class PerDeviceJob(CarryingJob):
@@ -43,32 +44,36 @@ class PerDeviceJob(CarryingJob):
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
         with cached(batch):
             series = Series.plan(batch, ["device_id"], self.ORDER)
-            events = self._with_carried_state(series.collapse(batch), series, carried)
-            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state"])
+            events = self._with_carried_state(batch, series, carried)
+            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state", "position"])
             with cached(self.trace(events, series).select(*needed)) as traced:
+                require_order(not carried or traced.where(f"{self._position} < position").isEmpty())
                 self._append(traced.where("emit"), batch_id, self.KEY)
-                self.state.write(self._latest_states(traced, carried), batch_id)
+                states = traced.selectExpr("device_id", f"{self._position} as position", "state")
+                self.state.write(_latest(states), batch_id, carried, _latest)
 
     @property
     def _position(self) -> str:
         return f"struct({', '.join(self.ORDER)})"
 
     def _with_carried_state(
-        self, events: DataFrame, series: Series, carried: Snapshot | None
+        self, batch: DataFrame, series: Series, carried: Snapshot | None
     ) -> DataFrame:
+        events = series.collapse(batch)
         if carried is None:
-            return events.selectExpr("*", f"cast(null as {self.STATE}) as carried")
-        known = carried.rows.selectExpr("device_id", "position", "state as carried")
+            return events.selectExpr(
+                "*", f"cast(null as {self.STATE}) as carried", f"{self._position} as position"
+            )
+        known = _latest(carried.rows.join(batch.select("device_id").distinct(), "device_id", "semi"))
+        attached = series.attach(events, known.withColumnRenamed("state", "carried"), "left")
         # The copy of a repeated row can open the next batch.
-        return series.attach(events, known, "left").where(f"not position <=> {self._position}")
-
-    def _latest_states(self, traced: DataFrame, carried: Snapshot | None) -> DataFrame:
-        states = traced.selectExpr("device_id", f"{self._position} as position", "state")
-        if carried:
-            states = states.unionByName(carried.rows)
-        return states.groupBy("device_id").agg(
-            F.expr("max(position) as position"), F.expr("max_by(state, position) as state")
-        )
+        return attached.where(f"not position <=> {self._position}")
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    return states.groupBy("device_id").agg(
+        F.expr("max(position) as position"), F.expr("max_by(state, position) as state")
+    )
 
 
 @dataclass(frozen=True)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import add_seconds
+from dewline.functions.clock import MICROS, add_seconds
 from dewline.functions.envelope import get_property
 from dewline.operators.decoding import unwrap
 from dewline.operators.series import Fold, Frame, Series
 from dewline.protocol import MESSAGE_ID_PROPERTY, MESSAGE_LIFETIME_SECONDS
 from dewline.schemas import ARRIVAL_ORDER, ENVELOPE, LOG_POSITION
 from dewline.storage import cached
-from dewline.streaming.jobs import CarryingJob, Snapshot
+from dewline.streaming.jobs import CarryingJob, require_order
+from dewline.streaming.state import Snapshot
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class DropResends(CarryingJob):
 
     Copies agree in device, message id and body. Every copy, kept or not, renews the period, which
     is why Spark's own deduplication within a watermark does not fit. The state is one digest per
-    message of the last period. Batches must follow the order of arrival.
+    message of the last period, to which a batch only adds its own. Batches must follow the order of
+    arrival, or the job fails.
     """
 
     SCHEMA = f"{ENVELOPE}, device_id string, message_id string"
@@ -41,18 +43,40 @@ class DropResends(CarryingJob):
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
         with cached(batch):
-            # A remembered copy has no place in the log, so it sorts first among equal times.
-            copies = batch.unionByName(carried.rows, allowMissingColumns=True) if carried else batch
+            arrival = F.unix_micros("enqueued_time")
+            first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+            front = carried.facts["front"] if carried else None
+            require_order(first is None or front is None or first >= front)
+            copies = batch
+            if carried and first is not None:
+                # A remembered copy has no place in the log, so it sorts first among equal times.
+                recent = carried.rows.where(self._still_counts(first))
+                repeated = recent.join(batch.select("digest").distinct(), "digest", "semi")
+                copies = batch.unionByName(repeated, allowMissingColumns=True)
             compared = Series.plan(batch, ["digest"], ARRIVAL_ORDER).running(
                 copies, last_copy=Fold("nearest", "enqueued_time", Frame.BEFORE)
             )
             is_resend = F.col("enqueued_time") <= add_seconds("last_copy", self.within_seconds)
-            kept = compared.where("log_offset is not null").where(
-                F.isnull("last_copy") | ~is_resend
+            new = compared.where("log_offset is not null")
+            self._append(new.where(F.isnull("last_copy") | ~is_resend), batch_id, LOG_POSITION)
+
+            front = front if last is None else last
+            self.state.write(
+                _last_copies(batch, self._still_counts(front)),
+                batch_id,
+                carried,
+                lambda rows: _last_copies(rows, self._still_counts(front)),
+                span=None if first is None else (max(first, self._expiry(last)), last),
+                expiry=self._expiry(front),
+                front=front,
             )
-            self._append(kept, batch_id, LOG_POSITION)
 
-            now = copies.agg(F.max("enqueued_time")).scalar()
-            recent = copies.where(add_seconds("enqueued_time", self.within_seconds) >= now)
-            latest = recent.groupBy("digest").agg(F.expr("max(enqueued_time) as enqueued_time"))
-            self.state.write(latest, batch_id)
+    def _expiry(self, now: int | None) -> int | None:
+        return None if now is None else now - self.within_seconds * MICROS
+
+    def _still_counts(self, now: int | None) -> Column:
+        return F.col("enqueued_time") >= F.timestamp_micros(F.lit(self._expiry(now)).cast("long"))
+
+
+def _last_copies(copies: DataFrame, recent: Column) -> DataFrame:
+    return copies.where(recent).groupBy("digest").agg(F.expr("max(enqueued_time) as enqueued_time"))

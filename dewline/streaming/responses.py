@@ -13,7 +13,8 @@ from dewline.operators.asof import asof_join
 from dewline.operators.decoding import unwrap
 from dewline.protocol import START_COMMAND
 from dewline.storage import cached
-from dewline.streaming.jobs import CarryingJob, Snapshot
+from dewline.streaming.jobs import CarryingJob, require_order
+from dewline.streaming.state import Snapshot
 
 _NOT_BEGUN = -(2**62)
 
@@ -43,6 +44,9 @@ class CommandResponses(CarryingJob):
     wait until they are answered or the messages have passed their deadline, and messages wait
     until the commands have passed them. The match is an as-of join, because an interval join
     would pair every command to a gateway with each of its messages in that minute.
+
+    A waiting message is stored once, and read again only if an open command can reach it. The open
+    commands are stored anew by each batch, which marks them as its own in `as_of`.
     """
 
     SCHEMA = (
@@ -53,22 +57,41 @@ class CommandResponses(CarryingJob):
     within_seconds: int = 60
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        arrivals = batch.withColumn("settled", F.lit(False))
-        with cached(arrivals.unionByName(carried.rows) if carried else arrivals) as events:
-            fronts = _fronts(events, carried)
-            heard = events.where("not is_command and device_id is not null")
-            with cached(self._outcomes(events, heard, fronts["messages"])) as outcomes:
+        with cached(batch.selectExpr("*", "false as settled", "bigint(null) as as_of")) as arrivals:
+            fronts, span = _fronts(arrivals, carried)
+            commands = arrivals.where("command_id is not null")
+            heard = new_messages = arrivals.where("not is_command and device_id is not null")
+            if carried:
+                commands = commands.unionByName(carried.rows.where(f"as_of = {carried.batch_id}"))
+                heard = heard.unionByName(self._within_reach(carried.rows, commands))
+
+            # A command yet to come can be answered by, or be a copy of, what is not before this.
+            ahead = F.col("enqueued_time") >= F.timestamp_micros(F.lit(fronts["commands"]))
+            with cached(self._outcomes(commands, heard, fronts["messages"])) as outcomes:
                 self._append(outcomes.where("certain and not settled"), batch_id, ["command_id"])
-                waiting = _still_needed(outcomes, heard, fronts["commands"])
-                self.state.write(waiting, batch_id, **fronts)
-
-    def _outcomes(self, events: DataFrame, heard: DataFrame, message_front: int) -> DataFrame:
+                waiting = _as_state(outcomes, batch_id).where(~F.col("settled") | ahead)
+                self.state.write(
+                    waiting.unionByName(new_messages.where(ahead), allowMissingColumns=True),
+                    batch_id,
+                    carried,
+                    lambda rows: rows.where(F.coalesce(F.col("as_of") == batch_id, ahead)),
+                    span=span,
+                    expiry=fronts["commands"],
+                    **fronts,
+                )
+
+    def _within_reach(self, held: DataFrame, commands: DataFrame) -> DataFrame:
+        """The held messages that these commands could be answered by, as a filter for the scan."""
+        issued = F.unix_micros("enqueued_time")
+        bounds = commands.agg(F.min(issued), F.max(issued) + self.within_seconds * MICROS).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
+        return held.where("not is_command").where(F.col("enqueued_time").between(first, last))
+
+    def _outcomes(self, commands: DataFrame, heard: DataFrame, message_front: int) -> DataFrame:
         """Each start command with its outcome so far, and whether that is `certain`."""
-        starts = (
-            events.where("command_id is not null")
-            .groupBy("command_id", "device_id", F.col("enqueued_time").alias("command_time"))
-            .agg(F.expr("bool_or(settled) as settled"))
-        )
+        starts = commands.groupBy(
+            "command_id", "device_id", F.col("enqueued_time").alias("command_time")
+        ).agg(F.expr("bool_or(settled) as settled"))
         replies = heard.selectExpr("device_id", "enqueued_time as reply_time", "log_offset")
         deadline = f"unix_micros(command_time) + {self.within_seconds * MICROS}"
         matched = asof_join(
@@ -91,7 +114,7 @@ class CommandResponses(CarryingJob):
         latest = self.state.latest()
         if latest is None:
             return local_table(self.spark, [], self.SCHEMA)
-        return latest.rows.where("is_command and not settled").selectExpr(
+        return latest.rows.where(f"as_of = {latest.batch_id} and not settled").selectExpr(
             "command_id",
             "device_id",
             "enqueued_time as command_time",
@@ -100,25 +123,26 @@ class CommandResponses(CarryingJob):
         )
 
 
-def _still_needed(outcomes: DataFrame, heard: DataFrame, command_front: int) -> DataFrame:
-    """The open commands, and what a command yet to come can be answered by or be a copy of."""
-    commands = outcomes.selectExpr(
+def _as_state(outcomes: DataFrame, batch_id: int) -> DataFrame:
+    return outcomes.selectExpr(
         "device_id",
         "command_time as enqueued_time",
         "true as is_command",
         "command_id",
         "certain as settled",
-    )
-    return commands.unionByName(heard, allowMissingColumns=True).where(
-        f"(is_command and not settled) or unix_micros(enqueued_time) >= {command_front}"
+        f"{batch_id}L as as_of",
     )
 
 
-def _fronts(events: DataFrame, carried: Snapshot | None) -> dict[str, int]:
-    """The latest arrival that each stream has shown so far, in microseconds."""
+def _fronts(
+    arrivals: DataFrame, carried: Snapshot | None
+) -> tuple[dict[str, int], tuple[int, int] | None]:
+    """In microseconds: each stream's latest arrival so far, and the span of the new messages."""
     fronts = dict(carried.facts) if carried else {"commands": _NOT_BEGUN, "messages": _NOT_BEGUN}
-    latest = events.groupBy("is_command").agg(F.expr("unix_micros(max(enqueued_time))")).take(2)
-    for is_command, micros in latest:
-        stream = "commands" if is_command else "messages"
-        fronts[stream] = max(fronts[stream], micros)
-    return fronts
+    arrival = F.unix_micros("enqueued_time")
+    by_stream = arrivals.groupBy(F.expr("if(is_command, 'commands', 'messages')"))
+    spans = {row[0]: row[1:] for row in by_stream.agg(F.min(arrival), F.max(arrival)).collect()}
+    for stream, (first, last) in spans.items():
+        require_order(first >= fronts[stream])
+        fronts[stream] = last
+    return fronts, spans.get("messages")

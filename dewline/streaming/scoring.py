@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.envelope import get_property
 from dewline.functions.numeric import is_finite
-from dewline.ml.linear import LinearModel
+from dewline.ml.linear import Model
 from dewline.ml.scoring import score
 from dewline.operators.decoding import decode, unwrap, with_arrival_partition
 from dewline.operators.routing import (
@@ -55,7 +55,7 @@ class EdgeScoring(StreamJob):
     )
 
     rules: DataFrame
-    model: LinearModel
+    model: Model
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         output = scorer_output(stream, self.rules, self.model).observe(
@@ -84,7 +84,7 @@ class Uplink(StreamJob):
     SCHEMA = ENVELOPE
 
     rules: DataFrame
-    model: LinearModel
+    model: Model
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         arrivals = hub_arrivals(stream, self.rules, self.model)
@@ -123,7 +123,7 @@ class HubScoring(StreamJob):
         "probability double"
     )
 
-    model: LinearModel
+    model: Model
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         readings = decode(stream, READING_BODY).where(is_finite(*MEASUREMENTS))

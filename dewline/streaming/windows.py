@@ -1,43 +1,75 @@
 """Time windows and sessions in Spark's state store, closed by a watermark.
 
-Batches must follow the arrival time to within `lateness`. A closed window is written once and
-leaves the state; those still open can be read from the checkpoint.
+Batches must follow the arrival time to within `lateness`, or the job fails. A closed window is
+written once and leaves the state; those still open can be read from the checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.bounded import local_table
-from dewline.functions.clock import add_seconds
+from dewline.functions.clock import DAY, add_seconds
 from dewline.operators.alerts import flag_alerts
 from dewline.operators.decoding import from_known_senders, unwrap, with_temperature
 from dewline.operators.registry import with_site
 from dewline.session import setting
 from dewline.sources.sinks import checkpointed
-from dewline.storage import Files
-from dewline.streaming.jobs import StreamJob
+from dewline.storage import Files, cached
+from dewline.streaming.jobs import StreamJob, require_order
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+# A watermark starts in 1970 and drops what lies before. So times are moved 2,300 years ahead on the
+# way in, and back on the way out.
+_SHIFT = 840_000 * DAY
+
 
 @dataclass(frozen=True, kw_only=True)
 class WatermarkedJob(StreamJob):
     """An aggregation whose groups close when the watermark passes them."""
 
+    KEY: ClassVar[tuple[str, ...]]
+
     lateness: str = "1 minute"
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        moved = stream.withColumn("enqueued_time", add_seconds("enqueued_time", _SHIFT))
+        watermarked = moved.withWatermark("enqueued_time", self.lateness)
+        # The aggregation drops late rows without a trace, so each arrival time also goes around it.
+        arrivals = moved.selectExpr("unix_millis(enqueued_time) as arrival")
+        both = self._aggregate(watermarked).unionByName(arrivals, allowMissingColumns=True)
+        with setting(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+            return checkpointed(both, self.checkpoint, every).foreachBatch(self._write).start()
+
     def still_open(self) -> DataFrame:
         """The rows that would be written if the stream ended now."""
         if not Files(self.spark).glob(f"{self.checkpoint}/commits/[0-9]*"):
             return local_table(self.spark, [], self.SCHEMA)
         return self._from_state(self.spark.read.format("statestore").load(self.checkpoint))
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        offsets = Files(self.spark).read_bytes(f"{self.checkpoint}/offsets/{batch_id}")
+        watermark = json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+        with cached(batch):
+            require_order(not batch.where(f"arrival < {watermark}").count())
+            self._append(self._describe(batch.where("arrival is null")), batch_id, self.KEY)
+
+    @abstractmethod
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        """The streaming aggregation."""
+
+    @abstractmethod
+    def _describe(self, groups: DataFrame) -> DataFrame:
+        """Output rows from those of the aggregation."""
+
     @abstractmethod
     def _from_state(self, state: DataFrame) -> DataFrame:
         """Output rows from the `key` and `value` columns of the state store."""
@@ -47,30 +79,23 @@ class WatermarkedJob(StreamJob):
 class DeviceSessions(WatermarkedJob):
     """Each device's stretches of traffic, ended by a silence of more than `gap_seconds`."""
 
+    KEY = ("device_id", "start_time")
     SCHEMA = "device_id string, start_time timestamp, end_time timestamp, messages bigint"
 
     gap_seconds: int = 300
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        sessions = (
-            from_known_senders(stream)
-            .select("device_id", "enqueued_time")
-            .withWatermark("enqueued_time", self.lateness)
-            .groupBy("device_id", F.session_window("enqueued_time", f"{self.gap_seconds} seconds"))
-            .count()
-        )
-        writer = checkpointed(self._describe(sessions), self.checkpoint, every)
-        with setting(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            return writer.start(self.target, "parquet")
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        session = F.session_window("enqueued_time", f"{self.gap_seconds} seconds")
+        return from_known_senders(messages).groupBy("device_id", session).count()
 
     def _from_state(self, state: DataFrame) -> DataFrame:
         return self._describe(state.select("value.*"))
 
-    def _describe(self, sessions: DataFrame) -> DataFrame:
-        return sessions.select(
+    def _describe(self, groups: DataFrame) -> DataFrame:
+        return groups.select(
             "device_id",
-            F.col("session_window.start").alias("start_time"),
-            add_seconds("session_window.end", -self.gap_seconds).alias("end_time"),
+            add_seconds("session_window.start", -_SHIFT).alias("start_time"),
+            add_seconds("session_window.end", -_SHIFT - self.gap_seconds).alias("end_time"),
             F.col("count").alias("messages"),
         )
 
@@ -83,6 +108,7 @@ class SiteWindows(WatermarkedJob):
     one row per device and window, not each message of a gateway.
     """
 
+    KEY = ("site", "window_start")
     SCHEMA = (
         "site string, window_start timestamp, readings bigint, alerts bigint, "
         "mean_temperature double, max_temperature double"
@@ -92,11 +118,9 @@ class SiteWindows(WatermarkedJob):
     length: str = "10 minutes"
     slide: str = "5 minutes"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        per_device = (
-            flag_alerts(with_temperature(unwrap(stream)))
-            .select("device_id", "enqueued_time", "temperature", "alert")
-            .withWatermark("enqueued_time", self.lateness)
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        return (
+            flag_alerts(with_temperature(unwrap(messages)))
             .groupBy("device_id", F.window("enqueued_time", self.length, self.slide))
             .agg(
                 F.expr("count(1) as readings"),
@@ -106,21 +130,16 @@ class SiteWindows(WatermarkedJob):
             )
         )
 
-        def write(closed: DataFrame, batch_id: int) -> None:
-            self._append(self._per_site(closed), batch_id, ["site", "window_start"])
-
-        return checkpointed(per_device, self.checkpoint, every).foreachBatch(write).start()
-
     def _from_state(self, state: DataFrame) -> DataFrame:
         # The store holds one unnamed value per aggregate, in the order given in `start`.
         figures = "struct<readings: bigint, alerts: bigint, degrees: double, highest: double>"
         named = state.select("key", F.col("value").cast(figures))
-        return self._per_site(named.select("key.*", "value.*"))
+        return self._describe(named.select("key.*", "value.*"))
 
-    def _per_site(self, per_device: DataFrame) -> DataFrame:
+    def _describe(self, groups: DataFrame) -> DataFrame:
         return (
-            with_site(per_device, self.registry)
-            .groupBy("site", F.col("window.start").alias("window_start"))
+            with_site(groups, self.registry)
+            .groupBy("site", add_seconds("window.start", -_SHIFT).alias("window_start"))
             .agg(
                 F.expr("sum(readings) as readings"),
                 F.expr("sum(alerts) as alerts"),

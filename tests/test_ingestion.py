@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dewline import maintenance
@@ -19,11 +20,18 @@ from dewline.operators.decoding import (
 from dewline.plans.ingestion_sql import TELEMETRY_ROWS
 from dewline.schemas import ENVELOPE
 from dewline.sources.archive import archive_raw, read_archive
-from dewline.sources.envelopes import BEGINNING, from_hub_connector, from_position, read_envelopes
+from dewline.sources.envelopes import (
+    BEGINNING,
+    LogSource,
+    from_hub_connector,
+    from_position,
+    read_envelopes,
+)
 from dewline.sources.quarantine import write_validated
 from dewline.sources.tables import Fleet
 from dewline.sources.telemetry import PARTITION_COLUMNS, TelemetryTable, write_telemetry
-from dewline.streaming.ingest import Inspection, after_log_end, run_ingest
+from dewline.storage import Files
+from dewline.streaming.ingest import Inspection, after_log_end, ingest, run_ingest
 from tests.builders import (
     Inbox,
     arrow_table,
@@ -221,17 +229,49 @@ def test_a_compaction_that_dies_while_swapping_loses_nothing(spark, table, histo
     assert compact(spark, table).where("rows_before != rows_after").isEmpty()
 
 
-def test_a_streamed_table_is_compacted_into_another(
+def test_a_streamed_table_is_compacted_with_or_without_its_repeats(
     spark, odd_dir, inbox, table, checkpoint, tmp_path
 ):
     stream = inbox.deliver(read_table(odd_dir, "hub_messages"))
     run_ingest(stream, table, checkpoint).awaitTermination()
-    with pytest.raises(ValueError, match="streaming file sink"):
-        compact(spark, table)
     curated = TelemetryTable.inside(f"{tmp_path}/curated")
     compact(spark, table, curated, where="hour_enqueued = 0")
-    compact(spark, table, curated)
-    assert_same_rows(
-        curated.read(spark).select(*TELEMETRY_COLUMNS),
-        run_sql(f"select distinct * from ({TELEMETRY_ROWS})", odd_dir),
-    )
+    compact(spark, table, curated, keep_repeats=True)
+    compact(spark, table)
+    for stored, rows in [(curated, "*"), (table, "distinct *")]:
+        expected = run_sql(f"select {rows} from ({TELEMETRY_ROWS})", odd_dir)
+        assert_same_rows(stored.read(spark).select(*TELEMETRY_COLUMNS), expected)
+
+
+@pytest.mark.parametrize("repair", [False, True])
+def test_a_stream_that_died_while_moving_files_resumes_with_or_without_a_backfill(
+    spark, odd_dir, inbox, table, checkpoint, tmp_path, monkeypatch, repair
+):
+    first, second, third, fourth = in_parts(read_table(odd_dir, "hub_messages"), 4)
+    run_ingest(inbox.deliver(first), table, checkpoint).awaitTermination()
+    rename = Files.rename
+
+    def die_halfway(files, path, target):
+        if "date_enqueued=2024-02-29" in target:
+            raise OSError("made up for the test")
+        rename(files, path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, "rename", die_halfway)
+        run_ingest(inbox.deliver(second), table, checkpoint).awaitTermination()
+    inbox.deliver(third)
+    if repair:
+        archive_raw(read_envelopes(spark, str(inbox.folder)), f"{tmp_path}/archive")
+        backfill(spark, f"{tmp_path}/archive", table, since=at(86400))
+    run_ingest(inbox.deliver(fourth), table, checkpoint).awaitTermination()
+    assert_same_rows(table.read(spark).select(*TELEMETRY_COLUMNS), run_sql(TELEMETRY_ROWS, odd_dir))
+
+
+def test_a_backlog_is_read_from_an_offset_in_bounded_batches(spark, inbox, table, checkpoint, capsys):
+    for offset in range(8, 12):
+        inbox.deliver(arrow_table("hub_messages", [envelope(offset, {"humidity": offset + 0.5})]))
+    log, inspection = LogSource(str(inbox.folder), batch_bound=2), Inspection(echo=True)
+    query = ingest(spark, log, table, checkpoint, start=9, debug=inspection)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1 and "11.5" in capsys.readouterr().out
+    assert sorted(row.humidity for row in spark.table(inspection.name).collect()) == [9.5, 10.5, 11.5]

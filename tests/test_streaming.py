@@ -1,5 +1,6 @@
 """Stateful jobs give their batch result wherever batches are cut, through restarts and crashes."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,12 +13,12 @@ from dewline.plans import ingestion_sql, live_sql
 from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
-from dewline.streaming.jobs import Snapshots
 from dewline.streaming.merges import DeviceState, ReadingHours
 from dewline.streaming.per_device import AlertTransitions, LateReadings, LiveGate
 from dewline.streaming.replay import Replay
 from dewline.streaming.resends import DropResends
 from dewline.streaming.responses import CommandResponses, commands_and_messages
+from dewline.streaming.state import Snapshots
 from dewline.streaming.windows import DeviceSessions, SiteWindows
 from tests.builders import (
     Inbox,
@@ -116,7 +117,7 @@ def test_a_batch_that_dies_half_written_is_completed(spark, fleet, inbox, in_ord
     assert_result(restarted.read(), live_sql.LATE_READINGS, fleet)
 
 
-def test_a_merge_that_dies_while_swapping_days_loses_nothing(
+def test_a_merge_that_dies_while_swapping_hours_loses_nothing(
     spark, fleet, inbox, in_any_order, monkeypatch
 ):
     job = ReadingHours.in_new_folder(spark, registry=fleet.table("device_registry"))
@@ -125,7 +126,7 @@ def test_a_merge_that_dies_while_swapping_days_loses_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr("dewline.streaming.jobs.replace_partitions", lose_the_connection)
         job.catch_up(inbox.deliver(second))
-    next(Path(job.target).glob("day=2024-02-28/*.parquet")).unlink()
+    next(Path(job.target).glob("day=2024-02-28/hour=0/*.parquet")).unlink()
     assert_result(job.catch_up(inbox.stream()).read(), ingestion_sql.HOURS_BY_READING_TIME, fleet)
 
 
@@ -140,11 +141,11 @@ def test_late_readings_correct_past_hours(spark, fleet, inbox, in_any_order):
     assert_result(feed(job, inbox, in_any_order).read(), ingestion_sql.HOURS_BY_READING_TIME, fleet)
 
 
-def test_a_merge_rewrites_only_the_days_that_it_touches(spark, fleet, inbox):
+def test_a_merge_rewrites_only_the_hours_that_it_touches(spark, fleet, inbox):
     job = ReadingHours.in_new_folder(spark, registry=fleet.table("device_registry"))
-    first_day = set(send(job, inbox, envelope(0, {"temperature": 20})).read().inputFiles())
-    assert first_day < set(
-        send(job, inbox, envelope(1, {"temperature": 21}, 86400)).read().inputFiles()
+    first_hour = set(send(job, inbox, envelope(0, {"temperature": 20})).read().inputFiles())
+    assert first_hour < set(
+        send(job, inbox, envelope(1, {"temperature": 21}, 3600)).read().inputFiles()
     )
 
 
@@ -246,3 +247,47 @@ def test_a_replay_delivers_every_row_once_and_in_time_order(fleet):
         assert len(arrived) > sizes[-1] and arrived == everything[: len(arrived)]
         sizes.append(len(arrived))
     assert len(sizes) == 5 and sizes[-1] == len(everything)
+
+
+POINT = {"timestamp": "2024-02-28 00:00:00", "temperature": 31, "humidity": 2}
+
+
+def test_arrivals_before_1970_reach_sessions_and_windows(spark, fleet, inbox):
+    early = (datetime(1969, 12, 31, 23, 50, tzinfo=UTC) - at(0)).total_seconds()
+    sessions = DeviceSessions.in_new_folder(spark)
+    send(sessions, inbox, envelope(0, POINT, early), envelope(1, POINT))
+    assert rows_of(sessions.read()) == [("d", at(early), at(early), 1)]
+    windows = SiteWindows.in_new_folder(spark, registry=fleet.table("device_registry"))
+    closed = windows.catch_up(inbox.stream()).read().select("window_start", "readings")
+    assert sorted(rows_of(closed)) == [(at(early - 300), 1), (at(early), 1)]
+
+
+@pytest.mark.parametrize("kind", [DeviceSessions, AlertTransitions, DropResends])
+def test_a_batch_out_of_order_stops_the_job_before_it_is_stored(spark, inbox, kind):
+    job = send(kind.in_new_folder(spark), inbox, envelope(0, POINT, 1000))
+    stored = set(Path(job.target).iterdir())
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        send(job, inbox, envelope(1, POINT, 0))
+    assert set(Path(job.target).iterdir()) == stored
+
+
+@pytest.mark.parametrize("kind", [DropResends, LateReadings, LiveCounts, LiveDeviceCharts])
+def test_a_small_batch_writes_only_the_state_that_it_touches(spark, inbox, kind):
+    job = kind.in_new_folder(spark)
+    send(job, inbox, *(envelope(n, POINT, n, f"device-{n}") for n in range(500)))
+    send(job, inbox, envelope(500, POINT, 500, "device-7"))
+    folders = (f"{job.state.path}/{segment.name}/rows" for segment in job.state.latest().segments)
+    assert [spark.read.parquet(folder).count() for folder in folders] == [500, 1]
+
+
+def test_restarts_leave_few_segments_and_no_copies_of_the_whole_state(spark, tmp_path):
+    def fold(rows):
+        return rows.distinct().coalesce(1)
+
+    Snapshots(spark, str(tmp_path)).write(spark.range(10_000), 0)
+    for batch_id in range(1, 11):
+        state = Snapshots(spark, str(tmp_path))
+        state.write(spark.range(-batch_id, 1 - batch_id, 1, 1), batch_id, state.latest(), fold)
+    latest = state.latest()
+    assert len(latest.segments) <= 4 and latest.rows.count() == 10_010
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/rows"))).count() < 10_100
