@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.rows import annotate, document_key, pack, sift, unpack
+from dewline.llm.rows import annotate, document_key, given, pack, sift, unpack
 from dewline.llm.text import ascii_lower
 from dewline.storage import materialize
 
@@ -42,7 +42,7 @@ def find_contamination(
         raise ValueError("A window needs at least one word")
     windows = materialize(_benchmark_windows(benchmark, window_words))
     packed = pack(docs, doc=document_key(id_column, text_column))
-    text = F.col("row")[text_column]
+    text = given(text_column)
     suspects = _lookups(packed.select("doc", text.alias("text")), windows, max_broadcast_windows)
     quotes = (
         suspects.groupBy("doc", "window")

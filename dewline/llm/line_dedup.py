@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import tally, to_lists
-from dewline.llm.rows import annotate, document_key, fetch, pack, sift, unpack
+from dewline.llm.rows import annotate, document_key, fetch, given, pack, sift, unpack
 from dewline.llm.text import WORD, decoded, scramble, small_batches
 from dewline.storage import materialize
 
@@ -45,7 +45,7 @@ def remove_repeated_lines(
     are one document and get the same result.
     """
     packed = pack(docs, doc=document_key(id_column, text_column))
-    text = F.col("row")[text_column]
+    text = given(text_column)
     repeats = _repeats(packed.select("doc", text.alias("text")), max_edits, min_near_chars)
     gone = materialize(repeats.groupBy("doc").agg(F.collect_set("line_no").alias("gone")))
     marked = annotate(packed, gone, "doc").withColumn("lines", F.split(text, "\n"))

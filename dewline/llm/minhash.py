@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm.arrays import from_matrix, ranges, run_starts, runs, to_matrix
 from dewline.llm.linking import BLOCK_ROWS, PairTest, spanning_links
-from dewline.llm.rows import fetch, pack, sift, unpack
+from dewline.llm.rows import fetch, given, pack, sift, unpack
 from dewline.llm.text import WORD, Words, pieces, scramble, small_batches
 from dewline.operators.components import connected_components
 from dewline.storage import materialize
@@ -201,7 +201,7 @@ def drop_near_duplicates(
     )
     packed = pack(docs, id=F.col(id_column).cast("long"))
     doubtful, unique = sift(packed, surplus, "id")
-    text = F.col("row")[text_column]
+    text = given(text_column)
     longest = Window.partitionBy("id").orderBy(F.length(text).desc(), F.xxhash64(text))
     chosen = (
         doubtful.withColumn("rank", F.row_number().over(longest))

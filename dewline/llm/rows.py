@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_CARRIED = "given:"
 _SIEVE_WORDS = 2**20
 _LAST_ID = 2**63 - 1
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """The `working` columns, and all of the caller's inside `row`, where no name can clash."""
-    return rows.select(F.struct("*").alias("row"), *_named(working))
+    """The `working` columns, and all of the caller's under a prefix, so that no name can clash."""
+    carried = (_quoted(name).alias(_CARRIED + name) for name in rows.columns)
+    return rows.select(*_named(working), *carried)
+
+
+def given(name: str) -> Column:
+    """One of the caller's columns in a packed table."""
+    return _quoted(_CARRIED + name)
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again. A result takes the place of its namesake or goes to the end."""
-    names = packed.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns |= {name.lower(): F.col("results")[name].alias(name) for name in results}
-    return packed.select("row", F.struct(*_named(results)).alias("results")).select(*columns.values())
+    extended = packed.withColumns({_CARRIED + name: column for name, column in results.items()})
+    names = [name for name in extended.columns if name.startswith(_CARRIED)]
+    return extended.select(*map(_quoted, names)).toDF(*(n.removeprefix(_CARRIED) for n in names))
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -48,7 +54,8 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
         "left",
     )
     passes = F.col("sieve_word").isNotNull() & (F.col("sieve_word").bitwiseAND(bits) == bits)
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+    columns = [_quoted(name) for name in rows.columns]
+    return tested.where(passes).select(columns), tested.where(~passes).select(columns)
 
 
 def fetch(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -71,5 +78,9 @@ def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.rows import annotate, document_key, pack, unpack
+from dewline.llm.rows import annotate, document_key, given, pack, unpack
 from dewline.llm.trigrams import ANY_TEXT, trigram_postings, trigram_query
 from dewline.storage import materialize
 
@@ -86,7 +86,7 @@ def find_secrets(
         .where("size(ranks) > 0")
     )
     packed = pack(docs, doc=document_key(id_column, text_column))
-    text = F.col("row")[text_column]
+    text = given(text_column)
     found = []
     for rank, rule in enumerate(rules):
         candidate = F.array_contains("ranks", rank) if rank in indexed else F.lit(True)
