@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from dewline.bounded import constant
 from dewline.llm.rows import pack, unpack
 from dewline.llm.text import WORD
+from dewline.session import shuffle_partitions
 from dewline.storage import materialize
 
 # Sums of decimals are exact, so they do not depend on how the rows are partitioned.
 _COPIES = "decimal(22, 15)"
 _TOTAL_COPIES = "decimal(32, 15)"
-_CELL_BITS = 12
 
 
 def mix_sources(
@@ -47,12 +47,13 @@ def mix_sources(
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("Need budget >= 0 and max_epochs > 0")
+    # Documents of one size are ordered by their draw. Cells only cut that order into stretches.
     draw = F.xxhash64(F.lit(seed), id_column, text_column)
     sized = pack(
         docs,
         source=_source_key(source_column),
         size=F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long"),
-        cell=F.shiftright(draw, 64 - _CELL_BITS),
+        cell=F.shiftright(draw, 64 - shuffle_partitions(docs.sparkSession).bit_length()),
         draw=draw,
     )
     cells = materialize(sized.groupBy("source", "size", "cell").count())
@@ -65,7 +66,7 @@ def mix_sources(
             "offset": offset.cast(_COPIES),
         }
     )
-    starts = materialize(_cell_starts(cells.join(materialize(rates), "source")))
+    starts = materialize(_cell_starts(cells, rates))
     begin = F.col("start") + _sum_before("expected", ["source", "size", "cell"], "draw")
     laid_out = sized.join(starts, ["source", "size", "cell"])
     return unpack(
@@ -131,22 +132,25 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _cell_starts(cells: DataFrame) -> DataFrame:
+def _cell_starts(cells: DataFrame, rates: DataFrame) -> DataFrame:
     """Where the stretch of each cell begins: after its source's offset and all earlier cells.
 
     A window holds one row per size of a source, or one row per cell of a size.
     """
-    cells = cells.withColumn("length", F.col("count").cast("decimal(15, 0)") * F.col("expected"))
-    by_size = cells.groupBy("source", "size").agg(F.sum("length").alias("length"))
-    before = _sum_before("length", ["source"], "size").alias("before")
-    start = F.col("offset") + F.col("before") + _sum_before("length", ["source", "size"], "cell")
+    length = F.col("count").cast("decimal(15, 0)") * F.col("expected")
+    sizes = (
+        cells.groupBy("source", "size")
+        .agg(F.sum("count").alias("count"))
+        .join(rates, "source")
+        .withColumn("offset", F.col("offset") + _sum_before(length, ["source"], "size"))
+    )
     return (
-        cells.join(by_size.select("source", "size", before), ["source", "size"])
-        .withColumn("start", start)
-        .select("source", "size", "cell", "source_size", "target", "expected", "start")
+        cells.join(sizes.drop("count"), ["source", "size"])
+        .withColumn("start", F.col("offset") + _sum_before(length, ["source", "size"], "cell"))
+        .drop("count", "offset")
     )
 
 
-def _sum_before(value: str, by: list[str], order: str) -> Column:
+def _sum_before(value: Column | str, by: list[str], order: str) -> Column:
     earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0)).cast(_TOTAL_COPIES)
