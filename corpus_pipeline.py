@@ -15,7 +15,7 @@ from dewline.llm.minhash import TensoredMinHash, drop_near_duplicates
 from dewline.llm.mixing import emit_copies
 from dewline.llm.quality import fit_quality_model, score_quality
 from dewline.llm.queries import read_table, training_mix
-from dewline.llm.rows import pack, unpack
+from dewline.llm.rows import given, pack, unpack
 from dewline.llm.text import WORD
 from dewline.storage import new_folder, write_and_read
 
@@ -31,7 +31,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     untouched = F.col("n_removed") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+        changes["n_chars"] = F.when(untouched, given("n_chars")).otherwise(F.length("text"))
     return unpack(cut.where(untouched | F.col("text").rlike(WORD)), **changes)
 
 
