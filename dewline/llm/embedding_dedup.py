@@ -1,9 +1,4 @@
-"""Near-duplicate vectors by cosine, found through an inverted multi-index and then verified.
-
-Cells are grouped into shards, and a vector travels once to each shard in which it visits a cell. Of
-two vectors in different cells only the one in the lower cell looks for the other, so each link is
-found once. Tasks can then return counts and spanning forests instead of pairs.
-"""
+"""Near-duplicate vectors by cosine, found through an inverted multi-index and then verified."""
 
 from __future__ import annotations
 
@@ -12,25 +7,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import run_starts, runs, to_lists, to_matrix, unite, whole_groups
+from dewline.llm.arrays import runs, to_matrix, whole_groups
 from dewline.llm.multi_index import MultiIndex, unit_rows
 from dewline.llm.rows import bounded_sample
-from dewline.llm.text import scramble
+from dewline.llm.vector_tiles import Routes, crowd_centres, crowd_of, deal, verify
 from dewline.operators.components import connected_components
 from dewline.storage import materialize
 
 _VECTORS_PER_CELL = 8
 _MAX_CODEWORDS = 4_096
 _SAMPLE_PER_CODEWORD = 64
-_VISITS_AT_ONCE = 2**18
-_COSINES_AT_ONCE = 2**20
-_FOUND = "node long, id long, root long, links long"
+_GUESTS_PER_HOST = 8
 
 
 @dataclass(frozen=True)
@@ -63,8 +54,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row: its id, `n_links` to other rows, `component_id` (the smallest id reached), `kept`.
 
-    Equal vectors are merged first and link with each other. Counting the links within a crowd of
-    different but close vectors takes quadratic work, which is spread over tiles of bounded size.
+    Equal vectors are merged first, and large, tight crowds are linked without comparing their
+    members. All other comparisons are spread over tiles of bounded size; no cell is capped.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor does a row with a null id, which is kept and has a null component. Vectors of different
@@ -114,117 +105,70 @@ def near_duplicate_vectors(
 
 def _search(distinct: DataFrame, count: int, search: CosineSearch) -> DataFrame:
     """For equally long vectors: parts of each one's `links`, and `root` ids that it reaches."""
-    codewords = min(math.isqrt(count // _VECTORS_PER_CELL) + 1, _MAX_CODEWORDS)
-    size = min(search.max_sample, _SAMPLE_PER_CODEWORD * codewords)
-    sample = bounded_sample(distinct, F.col("digest.a"), size).toArrow()["vector"]
-    sample = unit_rows(to_matrix(sample.combine_chunks()))
-    index = MultiIndex.fit(sample, codewords, search.threshold, search.recall, search.seed)
-    shard_cells = max(1, index.cells * search.tile_rows // (2 * count))
+    routes = _plan_routes(distinct, count, search)
     travellers = distinct.select("node", "id", "copies", "vector")
 
-    def count_stops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stops in _stops(batches, index, shard_cells):
-            yield stops.select(["shard", "resides"])
+    def list_stops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.drop_columns(["vector", "home", "cells"]) for batch in routes.stops(batches))
 
-    crowded = (
-        travellers.mapInArrow(count_stops, "shard long, resides boolean")
-        .groupBy("shard")
-        .agg(
-            F.expr(f"greatest(ceil(count_if(resides) / {search.tile_rows}), 1) as slices"),
-            F.expr(f"ceil(count(*) / {8 * search.tile_rows}) as lanes"),
-        )
-        .where("slices * lanes > 1")
-        .toArrow()
+    stops = travellers.mapInArrow(
+        list_stops, "node long, id long, copies long, shard long, resides boolean, calls boolean"
     )
+    busy = _busy_shards(stops, search.tile_rows)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stops in _stops(batches, index, shard_cells):
-            yield from _dealt(stops, crowded)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (dealt for batch in routes.stops(batches) for dealt in deal(batch, busy))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile"):
-            for tile in runs(tiles["tile"].to_numpy()):
-                yield _verified(tiles[tile], search.threshold)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            for tile in runs(batch["tile"].to_numpy()):
+                yield verify(batch[tile], search.threshold)
 
     added = ("0L as home", "array(0) as cells", "0L as tile", "true as host", "true as guest")
     schema = travellers.selectExpr("*", *added).schema.toNullable()
-    tiles = travellers.mapInArrow(deal, schema).repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(verify, _FOUND)
-
-
-def _stops(
-    batches: Iterator[pa.RecordBatch], index: MultiIndex, shard_cells: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and `shard` in which it visits `cells`, from its `home` upwards."""
-    step = max(1, _VISITS_AT_ONCE // index.visits)
-    for batch in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-        nearest = index.nearest_cells(unit_rows(to_matrix(batch["vector"])))
-        homes, visited = nearest[:, 0], np.sort(nearest)
-        owners, ranks = np.nonzero(visited >= homes[:, None])
-        cells = visited[owners, ranks]
-        starts = run_starts(owners << 32 | cells // shard_cells)
-        owners, shards = owners[starts], cells[starts] // shard_cells
-        yield _extended(
-            batch.take(owners),
-            home=homes[owners],
-            cells=to_lists(cells.astype(np.int32), np.diff(starts, append=len(cells))),
-            shard=shards,
-            resides=homes[owners] // shard_cells == shards,
-        )
+    tiles = travellers.mapInArrow(send, schema).repartition("tile").sortWithinPartitions("tile")
+    found = tiles.mapInArrow(compare, "node long, id long, root long, links long")
+    if not len(routes.centres):
+        return found
+    return found.union(_crowd_links(stops.where(f"resides and shard >= {routes.first_crowd}")))
 
 
-def _dealt(stops: pa.RecordBatch, crowded: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Split crowded shards into a grid of tiles: residents by slice, visitors by lane.
+def _plan_routes(distinct: DataFrame, count: int, search: CosineSearch) -> Routes:
+    """Find the crowds in a sample, and fit the index to the vectors outside them."""
 
-    A resident is a `host` in every tile of its slice, and a visitor a `guest` in every tile of its
-    lane, so each pair meets once. There are at most as many crowded shards as cells.
-    """
-    place = pc.index_in(stops["shard"], crowded["shard"])
-    slices, lanes = (crowded[n].take(place).fill_null(1).to_numpy() for n in ("slices", "lanes"))
-    draw = scramble(stops["node"].to_numpy().view(np.uint64)).view(np.int64)
-    resides = stops["resides"].to_numpy(zero_copy_only=False)
-    shards, own_slice, own_lane = stops["shard"].to_numpy(), draw % slices, (draw >> 32) % lanes
-    rows = stops.drop_columns(["shard", "resides"])
-    for number in range(slices.max()):
-        tile = shards << 38 | number << 19 | own_lane
-        host, guest = resides & (own_slice == number), np.ones_like(resides)
-        yield _extended(rows, tile=tile, host=host, guest=guest).filter(number < slices)
-    for number in range(lanes.max()):
-        tile = shards << 38 | own_slice << 19 | number
-        elsewhere = resides & (number < lanes) & (own_lane != number)
-        yield _extended(rows, tile=tile, host=resides, guest=~resides).filter(elsewhere)
-
-
-def _verified(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """Compare each cell's guests with its hosts by exact cosine."""
-    vectors = unit_rows(to_matrix(tile["vector"]))
-    nodes, ids, copies, homes = (tile[n].to_numpy() for n in ("node", "id", "copies", "home"))
-    hosts = np.flatnonzero(tile["host"].to_numpy(zero_copy_only=False))
-    hosts = hosts[np.argsort(homes[hosts])]
-    is_guest = tile["guest"].to_numpy(zero_copy_only=False)
-    visits = tile["cells"].filter(is_guest)
-    visited = visits.flatten().to_numpy()
-    order = np.argsort(visited)
-    guests = np.flatnonzero(is_guest)[pc.list_parent_indices(visits).to_numpy()[order]]
-    visited = visited[order].astype(np.int64)
-    links, sets = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for run in runs(homes[hosts]):
-        residents, cell = hosts[run], homes[hosts[run.start]]
-        first, last = np.searchsorted(visited, [cell, cell + 1])
-        step = max(1, _COSINES_AT_ONCE // len(residents))
-        for callers in (guests[at : min(at + step, last)] for at in range(first, last, step)):
-            close = vectors[callers] @ vectors[residents].T >= threshold
-            close &= (homes[callers, None] != cell) | (nodes[callers, None] < nodes[residents])
-            if close.any():
-                links[callers] += close @ copies[residents]
-                links[residents] += copies[callers] @ close
-                left, right = np.nonzero(close)
-                unite(sets, callers[left], residents[right])
-    roots = ids.copy()
-    np.minimum.at(roots, sets, ids)
-    found = pa.record_batch({"node": nodes, "id": ids, "root": roots[sets], "links": links})
-    return found.filter(links > 0)
-
-
-def _extended(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({**dict(zip(batch.schema.names, batch.columns, strict=True)), **columns})
+    def codewords(vectors: int) -> int:
+        return min(math.isqrt(vectors // _VECTORS_PER_CELL) + 1, _MAX_CODEWORDS)
+
+    size = min(search.max_sample, _SAMPLE_PER_CODEWORD * codewords(count))
+    sample = bounded_sample(distinct, F.col("digest.a"), size).toArrow()["vector"]
+    sample = unit_rows(to_matrix(sample.combine_chunks()))
+    centres = crowd_centres(sample, search.threshold)
+    alone = crowd_of(sample, centres, search.threshold) < 0
+    scattered = sample[alone] if alone.any() else sample[:1]
+    indexed = count * len(scattered) // len(sample)
+    index = MultiIndex.fit(
+        scattered, codewords(indexed), search.threshold, search.recall, search.seed
+    )
+    shard_cells = max(1, index.cells * search.tile_rows // (2 * indexed))
+    return Routes(index, shard_cells, centres, search.threshold)
+
+
+def _busy_shards(stops: DataFrame, tile_rows: int) -> pa.Table:
+    """The shards that need several tiles. They cannot outnumber the cells and crowds."""
+    return (
+        stops.groupBy("shard")
+        .agg(
+            F.expr(f"count_if(resides) div {tile_rows} + 1 as slices"),
+            F.expr(f"count_if(calls) div {_GUESTS_PER_HOST * tile_rows} + 1 as lanes"),
+        )
+        .where("slices * lanes > 1")
+        .toArrow()
+    )
+
+
+def _crowd_links(members: DataFrame) -> DataFrame:
+    """Link each member with the rest of its crowd. There are at most 256 crowds."""
+    members = materialize(members)
+    crowds = members.groupBy("shard").agg(F.expr("min(id) as root"), F.expr("sum(copies) as total"))
+    joined = members.join(F.broadcast(crowds), "shard")
+    return joined.selectExpr("node", "id", "root", "total - copies as links")

@@ -41,7 +41,8 @@ def test_cells_come_in_the_order_of_the_multi_sequence_traversal():
 def test_recall_against_brute_force_just_above_the_threshold(spark):
     rng = np.random.default_rng(1)
     base = unit_rows(rng.normal(size=(2_500, 64)))
-    vectors = np.vstack([base, turned(rng, base[:2_000], 0.9001), turned(rng, base[2_000:], 0.8999)])
+    partners = turned(rng, base[:2_000], 0.9001), turned(rng, base[2_000:], 0.8999)
+    vectors = np.vstack([base, *partners])
     found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())))
     links = dict(bag(found, "vec_id", "n_links").elements())
     true_links = {row[0]: row[1] for row in brute_force(vectors)}
@@ -59,6 +60,12 @@ def test_full_recall_equals_brute_force_when_crowds_are_split_into_tiles(spark):
     assert bag(found) == brute_force(vectors)
 
 
+def test_a_huge_crowd_of_near_copies_is_counted_without_pairs(spark):
+    noisy = "transform(sequence(1, 8), n -> 1 + xxhash64(id, n) / 1e20) as embedding"
+    found = near_duplicate_vectors(spark.range(100_000).selectExpr("id as vec_id", noisy))
+    assert bag(found, "n_links", "component_id") == {(99_999, 0): 100_000}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (22, [1.0, 1.0, 0.0]), (23, [2.0])]
