@@ -1,7 +1,8 @@
 """Finding and removing passages of evaluation benchmarks in training text.
 
 The hashes of all benchmark windows are broadcast, and each window of each document is looked up
-where the document lies. Only hits are shuffled, to be verified word for word. No step leaves the JVM.
+where the document lies. Only hits are shuffled, to be verified word for word. No step leaves the
+JVM.
 """
 
 from __future__ import annotations

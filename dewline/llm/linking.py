@@ -87,7 +87,7 @@ def _tiles_across_blocks(members: DataFrame, within: DataFrame) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, prepare: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
-    """For each linked member, the smallest id (`root`) and pivot (`anchor`) of its set in a tile."""
+    """For each linked member, the smallest id (`root`) and pivot (`anchor`) that it reaches."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):

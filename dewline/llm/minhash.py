@@ -40,7 +40,7 @@ class TensoredMinHash:
 
     Documents are compared as sets of `shingle_words` consecutive words, with A to Z lower-cased; a
     shorter document is one shingle. They are linked from a Jaccard similarity of `threshold`. A
-    pair right at the threshold shares no table with probability `miss_rate`, a closer one with less.
+    pair right at the threshold shares no table with probability `miss_rate`; closer ones do better.
     """
 
     shingle_words: int = 5

@@ -86,7 +86,7 @@ def emit_copies(mixed: DataFrame) -> DataFrame:
 def cycled_weights(
     docs: DataFrame, cycle: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
-    """Weights that repeat `cycle` over the sources in order of code points, the null source last."""
+    """Weights that repeat `cycle` over the sources in order of code points, with null last."""
     sources = materialize(docs.select(F.col(source_column).alias("source")).distinct())
     ordered = materialize(
         sources.orderBy(F.asc_nulls_last("source")).select(

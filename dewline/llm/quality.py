@@ -117,7 +117,7 @@ class Profile:
         return shares | {"commonest_word": commonest / words.counts.clip(1)}
 
     def features(self) -> Sparse:
-        """Relative frequencies of words, of pairs of shapes, and of shapes by length and novelty."""
+        """Relative frequencies of words, pairs of shapes, and shapes by length and novelty."""
         words = self.words
         shapes = hash_strings(self._shapes)[self._shape_codes]
         novelty = (self._repeated + 2 * self._stutter + 1).astype(np.uint64)
@@ -220,7 +220,8 @@ def fit_quality_model(
     texts = docs.select(F.xxhash64(text_column).alias("draw"), F.col(text_column).alias("text"))
     polled = texts.mapInArrow(poll, "draw long, pattern long")
     ballots = materialize(polled.groupBy("draw", "pattern").count())
-    patterns = ballots.groupBy("pattern").agg(F.sum("count").alias("n")).toArrow().sort_by("pattern")
+    tallies = ballots.groupBy("pattern").agg(F.sum("count").alias("n"))
+    patterns = tallies.toArrow().sort_by("pattern")
     label_model = LabelModel.fit(votes_of(patterns), patterns["n"].to_numpy())
 
     chosen = bounded_sample(ballots.drop("count"), F.col("draw"), max_examples)
@@ -238,13 +239,13 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, *, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """`docs` with `quality`, the probability of being good text, and `accepted`, from `threshold`.
+    """`docs` with `quality`, the probability of being good text, and `kept`, from `threshold`.
 
     A null or wordless text has quality 0. Only the text counts, so equal texts score the same.
     """
     worded = F.col(text_column).rlike(WORD)
     quality = F.when(worded, model.scorer.score(text_column)).otherwise(0.0)
-    return docs.withColumn("quality", quality).withColumn("accepted", F.col("quality") >= threshold)
+    return docs.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold)
 
 
 def quality_features(texts: pa.Array) -> Sparse:

@@ -53,7 +53,7 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
         F.col("sieve_hash").bitwiseAND(_SIEVE_WORDS - 1) == F.col("sieve_slot"),
         "left",
     )
-    passes = F.col("sieve_word").isNotNull() & (F.col("sieve_word").bitwiseAND(bits) == bits)
+    passes = F.isnotnull(key) & F.col("sieve_word").bitwiseAND(bits).eqNullSafe(bits)
     columns = [_quoted(name) for name in rows.columns]
     return tested.where(passes).select(columns), tested.where(~passes).select(columns)
 

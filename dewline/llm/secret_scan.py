@@ -123,11 +123,11 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
 
 
 def _running_sums(values: Column) -> Column:
-    """Prefix sums in log n doubling steps; appending one sum at a time would take quadratic time."""
+    """Prefix sums in log n doubling steps; appending them one by one would take quadratic time."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda x, at: F.coalesce(x + F.get(sums, at - reach), x))
 
     steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
     return F.aggregate(steps, values, add_earlier)

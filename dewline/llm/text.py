@@ -48,7 +48,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit values in which each bit affects all others (SplitMix64's last step)."""
+    """A bijection of 64-bit values in which each bit affects all others, as in SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))

@@ -112,7 +112,7 @@ def fit_toxicity_model(
     frequent are used.
 
     Labels other than 0 and 1 and null ids are ignored, an id with both labels is toxic, and a
-    repeated row counts once. Without any toxic example, every text scores 0.
+    repeated label counts once. Without any toxic example, every text scores 0.
     """
     known = (
         labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("int"))
@@ -187,7 +187,7 @@ def _swap_effects(examples: DataFrame, swapper: IdentitySwapper, cues: np.ndarra
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = batch["text"]
-            naming = texts.filter(pc.match_substring_regex(texts, swapper.pattern, ignore_case=True))
+            naming = texts.filter(pc.match_substring_regex(texts, f"(?i){swapper.pattern}"))
             pairs = (pair for text in decoded(naming) for pair in swapper.pairs(text))
             while some := list(islice(pairs, _PAIRS_AT_ONCE)):
                 before, after = (toxicity_features(pa.array(side)) for side in zip(*some))

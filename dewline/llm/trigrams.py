@@ -39,10 +39,13 @@ class Query:
     def holds(self, present: Column) -> Column:
         """Evaluate the query on the array of a text's trigrams."""
         tests = [
-            F.array_contains(present, F.lit(term.encode())) if isinstance(term, str) else term.holds(present)
+            term.holds(present)
+            if isinstance(term, Query)
+            else F.array_contains(present, F.lit(term.encode()))
             for term in sorted(self.terms, key=str)
         ]
-        return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
+        connective = operator.and_ if self.needs_all else operator.or_
+        return reduce(connective, tests, F.lit(self.needs_all))
 
     def __str__(self) -> str:
         return "(" + (" & " if self.needs_all else " | ").join(sorted(map(str, self.terms))) + ")"
@@ -55,9 +58,9 @@ def trigram_query(pattern: str) -> Query:
     """A query that holds for every text with a match; `ANY_TEXT` if no trigram is mandatory.
 
     Python's parser reads the pattern. Syntax that it rejects, or that Java reads differently
-    (nested classes, Unicode case folding, comments, the vertical-space class), asks for nothing.
+    (nested classes, Unicode case folding, comments, vertical space, octal codes) asks for nothing.
     """
-    if re.search(r"\[[^\]]*(\[|&&)|\(\?[a-zA-Z]*[uUx]|\\v", pattern):
+    if re.search(r"\[[^\]]*(\[|&&)|\(\?[a-zA-Z]*[uUx]|\\[v0]", pattern):
         return ANY_TEXT
     try:
         return _required(_sequence(syntax.parse(pattern)))

@@ -2,7 +2,7 @@
 
 The URLs that rules allow and block each train a character model: a variable-order Markov chain with
 Witten-Bell smoothing, which uses a context only as far back as it has been seen. Other URLs are
-judged by the difference between the two log-likelihoods per character, calibrated on ruled URLs that
+judged by the gap between the two log-likelihoods per character, calibrated on ruled URLs that
 were held out. No step leaves the JVM.
 """
 
@@ -51,9 +51,10 @@ def filter_urls(
 ) -> DataFrame:
     """`pages` with `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability`.
 
-    The longest fitting rule decides, or the first listed of equally long ones. Without one, a URL is
+    The longest fitting rule decides, or the first of equally long ones. Without one, a URL is
     blocked if its probability, at even prior odds, exceeds `block_above`. Each distinct URL trains
-    the models once, and contexts reach back `max_order` characters.
+    the models once, and contexts reach back `max_order` characters. The rules are constants of the
+    plan, so they should number thousands at most.
 
     A URL that is null or lacks `://` has an empty host and path; null is scored as empty. Unless
     rules both allow and block some URLs, there is nothing to learn and the probability is 0.
@@ -61,7 +62,8 @@ def filter_urls(
     url = F.coalesce(F.col(url_column), F.lit(""))
     packed = _with_rule(pack(pages, url=url, key=F.unhex(F.sha2(url, 256))), rules)
     held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
-    urls = materialize(packed.select("key", "url", "fit.verdict", held_out.alias("held")).distinct())
+    labelled = packed.select("key", "url", "fit.verdict", held_out.alias("held"))
+    urls = materialize(labelled.distinct())
     grams = urls.select("key", "verdict", "held", F.explode(_grams(max_order)).alias("gram"))
     ratios = materialize(_mean_ratios(grams, materialize(_gram_ratios(grams, max_order))))
     judged = packed.join(ratios, "key").withColumn("probability", _calibrated(urls, ratios))
@@ -127,7 +129,8 @@ def _gram_ratios(grams: DataFrame, max_order: int) -> DataFrame:
     )
     allowed, blocked = (
         f"aggregate(levels, {_UNSEEN_CHARACTER}D, (shorter, level) ->"
-        f" (level.{side} + level.{side}_kinds * shorter) / (level.{side}_total + level.{side}_kinds))"
+        f" (level.{side} + level.{side}_kinds * shorter)"
+        f" / (level.{side}_total + level.{side}_kinds))"
         for side in sides
     )
     ratio = f"cast(ln({allowed} / {blocked}) as decimal(12, 8)) as ratio"

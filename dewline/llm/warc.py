@@ -23,6 +23,7 @@ from dewline.storage import materialize, write_and_read
 PAGE_ID_FIELD = "Dewline-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP = b"\x1f\x8b"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _BATCH_BYTES = 8 * 2**20
@@ -103,22 +104,29 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def list_pages(records: DataFrame) -> DataFrame:
     """Per record of `page_records`: the size and SHA-1 of its full payload, and what it revisits.
 
-    Both are measured on the stored bytes: its own, or those of the response that it refers to.
+    Both are measured on the stored bytes: its own, or those of the response that it refers to. The
+    job fails if that digest is not the one that the record declares.
     """
     listed = materialize(
         records.select(
             header(PAGE_ID_FIELD).cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
+            header("WARC-Payload-Digest").alias("declared"),
             header("WARC-Type").alias("record_type"),
             F.coalesce(header("WARC-Refers-To"), header("WARC-Record-ID")).alias("response"),
         )
     )
     responses = listed.where("record_type = 'response'")
-    targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    targets = responses.drop("record_type", "declared").withColumnRenamed("page_id", "refers_to")
     revisits = listed.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = revisits.join(materialize(targets), "response", "left")
-    return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
+    resolved = revisits.join(materialize(targets.distinct()), "response", "left")
+    verified = F.expr(
+        "if(declared = 'sha1:' || payload_digest, payload_digest,"
+        " raise_error('Missing or damaged payload ' || declared))"
+    )
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
+    return pages.withColumn("payload_digest", verified).drop("response", "declared")
 
 
 def header(name: str) -> Column:
@@ -141,7 +149,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         for content in (file.as_py() for batch in batches for file in batch["content"]):
             stream = io.BytesIO(content)
             held, size = [], 0
-            for head, payload in _records(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream):
+            for head, payload in _records(gzip.open(stream) if content[:2] == _GZIP else stream):
                 held.append({"head": head, "payload": payload})
                 size += len(head) + len(payload)
                 if size >= _BATCH_BYTES:
@@ -163,7 +171,8 @@ def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         if block is None or stream.read(4) != _BLANK_LINE:
             raise ValueError(f"Broken WARC record: {head[:200]!r}")
         cut = 0
-        if re.search(rb"(?i)\r\ncontent-type:[ \t]*application/http", head) and _BLANK_LINE in block:
+        is_http = re.search(rb"(?i)\r\ncontent-type:[ \t]*application/http", head)
+        if is_http and _BLANK_LINE in block:
             cut = block.index(_BLANK_LINE) + len(_BLANK_LINE)
         yield head + block[:cut], block[cut:]
 
@@ -173,6 +182,6 @@ def _address(payload: Column) -> Column:
 
 
 def _record_id(page_id: str) -> Column:
-    """Made of the page's id and payload, so that reruns agree and a revisit can name its response."""
+    """Made of the page's id and payload, so reruns agree and a revisit can name its response."""
     parts = F.concat_ws(":", F.lower(F.hex(F.substring("address", 1, 16))), page_id)
     return F.concat(F.lit("<urn:x-dewline:"), parts, F.lit(">"))

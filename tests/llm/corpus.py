@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from dewline.bounded import local_table
 
 # Names that the operators use for their own work.
-CLASHING = ("row", "doc", "id", "key", "words", "lines", "gone", "ranks", "draw", "sieve_hash", "a.b")
+CLASHING = "row doc id key words lines gone ranks draw sieve_hash a.b given:text".split()
 
 _SYLLABLES = "ba ne ri to lu mas der kin vo sha pel gu ton ia fre zo".split()
 _SHORT_WORDS = "the of and to in a is it on as".split()

@@ -32,7 +32,7 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
 
 def test_quality_on_junk_and_odd_rows(spark):
     rng = random.Random(0)
-    spoilers = [lambda w: w + "###", lambda w: w.upper() + "!!", lambda w: w + " |", lambda w: f"{w} " * 9]
+    spoilers = ["{}###".format, "{} |".format, ("{0} " * 9).format, lambda w: w.upper() + "!!"]
     good = [corpus.prose(rng, rng.randint(1, 20)) for _ in range(150)] + [corpus.prose(rng, 20_000)]
     junk = [" ".join(map(spoil, corpus.words(rng, 60))) for spoil in spoilers for _ in range(8)]
     junk += [None, "", " \n", corpus.prose(rng, 100) + " spam###" * 100_000]
@@ -40,7 +40,7 @@ def test_quality_on_junk_and_odd_rows(spark):
     docs = corpus.with_clashes(documents(spark, rows))
     scored = score_quality(docs, fit_quality_model(docs, max_examples=150)).toArrow()
     assert scored.num_rows == len(rows)
-    assert all(accepted == (text in good) for text, accepted in bag(scored, "text", "accepted"))
+    assert all(kept == (text in good) for text, kept in bag(scored, "text", "kept"))
     assert len(bag(scored, "text", "quality")) == len(good + junk)
     corpus.assert_clashes_survive(scored)
 
@@ -48,21 +48,22 @@ def test_quality_on_junk_and_odd_rows(spark):
 def test_a_clean_corpus_is_kept_whole(spark):
     rng = random.Random(1)
     docs = documents(spark, [(n, corpus.prose(rng, 1 + n % 9)) for n in range(60)] + [(99, "Hi.")])
-    assert score_quality(docs, fit_quality_model(docs)).where("not accepted").isEmpty()
+    assert score_quality(docs, fit_quality_model(docs)).where("not kept").isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_rows_or_words(spark, rows):
     docs = documents(spark, rows)
-    assert [row.quality for row in score_quality(docs, fit_quality_model(docs)).collect()] == [0] * len(rows)
+    scored = score_quality(docs, fit_quality_model(docs))
+    assert [row.quality for row in scored.collect()] == [0] * len(rows)
     model = fit_toxicity_model(docs, labels(spark, [(1, 0)]))
     assert [row.toxicity for row in score_toxicity(docs, model).collect()] == [0] * len(rows)
 
 
 def test_the_quality_query_agrees_with_hand_labels_that_it_never_saw(spark, medium_dir):
-    accepted = dict(bag(queries.quality_scores(spark, medium_dir), "doc_id", "accepted").elements())
+    kept = dict(bag(queries.quality_scores(spark, medium_dir), "doc_id", "kept").elements())
     truth = corpus.stored(medium_dir, "labels", "doc_id", "quality")
-    assert np.mean([accepted[doc_id] == label for doc_id, label in truth]) > 0.99
+    assert np.mean([kept[doc_id] == label for doc_id, label in truth]) > 0.99
 
 
 def test_swaps_stay_within_groups_and_whole_words():
@@ -96,10 +97,12 @@ def test_the_counterfactual_penalty_clears_neutral_mentions(spark):
 def test_toxicity_on_odd_rows_and_labels(spark):
     rng = random.Random(0)
     rows = [(n, corpus.prose(rng, 3) + " You IDIOT!" * (n < 20)) for n in range(100)]
-    known = [(n, int(n < 20)) for n in range(100)] + [(0, 0), (1, 1), (None, 1), (50, None), (51, 7)]
-    rows += [(100, None), (101, ""), (None, "«idiot»"), rows[0], (102, corpus.prose(rng, 9_000) + "idiot")]
+    known = [(n, int(n < 20)) for n in range(100)]
+    known += [(0, 0), (1, 1), (None, 1), (50, None), (51, 7), (100, 0)]
+    rows += [(100, None), (101, ""), (None, "«idiot»"), rows[0]]
+    rows += [(102, corpus.prose(rng, 9_000) + "idiot")]
     docs = corpus.with_clashes(documents(spark, rows))
-    model = fit_toxicity_model(docs, corpus.with_clashes(labels(spark, known + [(100, 0)])), max_examples=90)
+    model = fit_toxicity_model(docs, corpus.with_clashes(labels(spark, known)), max_examples=90)
     scored = score_toxicity(docs, model).toArrow()
     assert scored.num_rows == len(rows)
     for text, score, toxic in bag(scored, "text", "toxicity", "toxic"):
@@ -109,6 +112,7 @@ def test_toxicity_on_odd_rows_and_labels(spark):
 
 def test_the_toxicity_query_on_held_out_documents(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
-    outcomes = bag(scored.join(queries.read_table(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
+    truth = queries.read_table(spark, large_dir, "labels")
+    outcomes = bag(scored.join(truth, "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85

@@ -22,7 +22,8 @@ def shingles(text, size):
 def brute_force(rows, size):
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(named, 2) if x and 5 * len(x & y) >= 4 * len(x | y)]
+    pairs = combinations(named, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
     component = corpus.smallest_reachable(dict(named), links) | {None: None}
     return Counter((n, len(own), component[n], component[n] == n) for n, own in sets)
 

@@ -61,8 +61,9 @@ def test_targets_are_met_on_odd_rows_whatever_the_partitioning(spark):
 
 def test_given_weights_and_emitted_copies(spark):
     docs = sourced(spark, [(n, "one two", "abc"[n % 3]) for n in range(300)])
-    weights = local_table(spark, [("a", 3.0), ("b", 1.0), ("x", 9.0)], "source string, weight double")
-    first, second = (emit_copies(mix_sources(docs, weights, seed=seed)).toArrow() for seed in (1, 2))
+    shares = [("a", 3.0), ("b", 1.0), ("x", 9.0)]
+    weights = local_table(spark, shares, "source string, weight double")
+    first, second = (emit_copies(mix_sources(docs, weights, seed=n)).toArrow() for n in (1, 2))
     assert bag(first, "source") == bag(second, "source") == {("a",): 225, ("b",): 75}
     assert set(bag(first, "doc_id", "copy").values()) == {1}
     assert bag(first, "doc_id") != bag(second, "doc_id")

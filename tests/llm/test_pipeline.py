@@ -22,10 +22,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     # The junk is made up for the test.
     junk = {100 + n: "### ".join(corpus.words(rng, 80)) for n in range(8)} | {108: None, 109: ""}
     texts |= {1: f"{texts[1]}\n{footer.format(2023)}", 2: f"{texts[2]}\n{footer.format(2024)}"}
-    planted = {200: texts[3], 201: texts[4].replace("\n", " "), 202: f"{corpus.prose(rng, 9)} {question}"}
-    rows = [(n, text, None, f"s{n % 3}", len(text or "")) for n, text in (texts | junk | planted).items()]
+    planted = {200: texts[3], 201: texts[4].replace("\n", " ")}
+    planted[202] = f"{corpus.prose(rng, 9)} {question}"
+    everything = texts | junk | planted
+    rows = [(n, text, None, f"s{n % 3}", len(text or "")) for n, text in everything.items()]
     rows += [rows[5], (None, corpus.prose(rng, 5), "en", None, None)]
-    docs = local_table(spark, rows, SCHEMA).selectExpr("*", "7 as row", "8 as quality", "9 as n_words")
+    clashing = "7 as row", "8 as quality", "9 as n_words"
+    docs = local_table(spark, rows, SCHEMA).selectExpr("*", *clashing)
     items = local_table(spark, [(1, question)], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -43,13 +46,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    local_table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    assert [table.num_rows for table in run_stages(spark, local_table(spark, [], SCHEMA), tmp_path)] == [0] * 5
+    items = local_table(spark, [], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    results = run_stages(spark, local_table(spark, [], SCHEMA), tmp_path)
+    assert [table.num_rows for table in results] == [0] * 5
 
 
 def test_the_whole_run_leaves_no_junk_and_no_repeated_line(spark, small_dir):
     mix = corpus_pipeline.run(spark, small_dir).where("copy = 1").collect()
     lines = [line for row in mix for line in row.text.split("\n")]
-    junk = {n for n, quality in corpus.stored(small_dir, "labels", "doc_id", "quality") if not quality}
+    junk = {n for n, good in corpus.stored(small_dir, "labels", "doc_id", "quality") if not good}
     assert len(mix) > 100 and len(lines) == len(set(lines))
     assert not junk & {row.doc_id for row in mix}

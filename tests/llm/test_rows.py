@@ -29,7 +29,7 @@ def test_annotate_is_a_left_join(spark):
 
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     one, many = (
-        bag(bounded_sample(spark.range(5_000, numPartitions=n), F.xxhash64("id"), 40)) for n in (1, 7)
+        bag(bounded_sample(spark.range(0, 5_000, 1, n), F.xxhash64("id"), 40)) for n in (1, 7)
     )
     assert one == many and len(one) == 40
 
@@ -64,7 +64,9 @@ def test_links_across_blocks_are_all_found(spark):
 
     table = local_table(spark, members, "group long, id long, weight double, place double")
     found = bag(spanning_links(table, prepare))
-    close = [(a, b) for g, a, _, x in members for h, b, _, y in members if g == h and abs(x - y) <= 2]
+    close = [
+        (a, b) for g, a, _, x in members for h, b, _, y in members if g == h and abs(x - y) <= 2
+    ]
     assert smallest_reachable(range(300), found) == smallest_reachable(range(300), close)
 
 

@@ -16,7 +16,11 @@ from tests.llm import corpus
 from tests.llm.corpus import bag, documents
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 PLAIN_RULES += [(rule.kind, rule.pattern, 0, 0) for rule in FORMAT_RULES]
 FRAGMENTS = [
     *["PassWord", "passwd", "secret", "ſecret", "TOKEN", "toKen", "api_key", "ApiKey", "AKIA"],
@@ -59,7 +63,9 @@ def test_derived_queries(pattern, query):
     assert str(trigram_query(pattern)) == query
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "abc|x", "(abc)?", "ab[^cd]", r"\p{L}abc", "a[b[c]]de"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]+", "abc|x", "(abc)?", "ab[^cd]", r"\p{L}abc", "a[b[c]]de", r"\0141bc"]
+)
 def test_patterns_without_mandatory_trigrams_ask_for_nothing(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 
@@ -67,7 +73,10 @@ def test_patterns_without_mandatory_trigrams_ask_for_nothing(pattern):
 PATTERNS = st.recursive(
     st.sampled_from(["a", "Bc", "abc", "cab", "[ab]", "[^a]", ".", "é"]),
     lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "{}({})+", "({}){{2}}{}"]), inner, inner
+        str.format,
+        st.sampled_from(["{}{}", "({}|{})", "({})?{}", "{}({})+", "({}){{2}}{}"]),
+        inner,
+        inner,
     ),
     max_leaves=7,
 )
@@ -83,7 +92,8 @@ def test_a_query_never_rules_out_a_match(pattern, data):
 def test_spans_equal_brute_force_on_odd_rows(spark):
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(FRAGMENTS, k=rng.randint(1, 40)))) for n in range(400)]
-    rows += [(None, "token=" + "a" * 12), (1, None), (2, ""), rows[5], (7, "token=secret:" + "k" * 12)]
+    rows += [(None, "token=" + "a" * 12), (1, None), (2, ""), rows[5]]
+    rows += [(7, "token=secret:" + "k" * 12)]
     rows += [(500 + n, "-" * (1_020 + n) + "AKIA" + "Q" * 14) for n in range(6)]
     rows += [(600, "z " * 300_000 + "passwd: " + "y" * 12), (601, "0123456789abcdef é" * 20_000)]
     found = find_secrets(corpus.with_clashes(documents(spark, rows)))
@@ -99,7 +109,8 @@ def test_a_stored_index_decides_which_documents_are_verified(spark):
     index = trigram_postings(docs)
     assert_equals_brute_force(find_secrets(docs, index=index).toArrow(), rows)
     partial = find_secrets(docs, BASE_RULES, index=index.where("doc.id = 1"))
-    assert bag(partial.select("doc_id", "secrets.kind")) == Counter([(1, ("assign",)), (2, ("hex",))])
+    kinds = bag(partial.select("doc_id", "secrets.kind"))
+    assert kinds == Counter([(1, ("assign",)), (2, ("hex",))])
 
 
 def test_an_empty_table_and_rules_that_all_scan_fully(spark):

@@ -31,7 +31,9 @@ def mean_log_likelihood(training):
         if not contexts:
             return 1 / 256
         after, shorter = seen[contexts[-1]], probability(contexts[:-1], character)
-        return (after[character] + len(after) * shorter) / (after.total() + len(after)) if after else shorter
+        if not after:
+            return shorter
+        return (after[character] + len(after) * shorter) / (after.total() + len(after))
 
     return lambda url: sum(math.log(probability(*step)) for step in steps(url)) / (len(url) + 1)
 
@@ -51,7 +53,8 @@ def test_hosts_paths_and_rules_on_odd_urls(spark):
         ("http://example.net" + long, "example.net", long, "example.net/en/"),
         *[(url, "", "", None) for url in ("example.net/en/", "", None, None)],
     ]
-    judged = filter_urls(corpus.with_clashes(pages(spark, [c[0] for c in cases])), queries.URL_RULES)
+    odd_pages = corpus.with_clashes(pages(spark, [case[0] for case in cases]))
+    judged = filter_urls(odd_pages, queries.URL_RULES)
     corpus.assert_stays_in_jvm(judged)
     judged = judged.toArrow()
     assert bag(judged, "url", "host", "path", "rule") == Counter(cases)
@@ -63,10 +66,14 @@ def test_hosts_paths_and_rules_on_odd_urls(spark):
 def test_the_model_equals_brute_force_and_carries_over_to_unruled_hosts(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "_BROADCAST_GRAMS", 50)
     rng = random.Random(0)
-    topics = {"allow": ["news", "science", "history", "wiki"], "block": ["casino", "bonus", "xxx", "pills"]}
+    topics = {
+        "allow": ["news", "science", "history", "wiki"],
+        "block": ["casino", "bonus", "xxx", "pills"],
+    }
 
     def url(domain, verdict):
-        return f"http://{corpus.words(rng, 1)[0]}.{domain}/" + "/".join(rng.choices(topics[verdict], k=6))
+        host = f"{corpus.words(rng, 1)[0]}.{domain}"
+        return f"http://{host}/" + "/".join(rng.choices(topics[verdict], k=6))
 
     unruled = {url("info", verdict): verdict for verdict in topics for _ in range(40)}
     ruled = [url(*kind) for kind in (("org", "allow"), ("biz", "block")) for _ in range(150)]
@@ -83,7 +90,8 @@ def test_the_model_equals_brute_force_and_carries_over_to_unruled_hosts(spark, m
 
 
 def test_without_examples_of_both_kinds_only_rules_block(spark):
-    judged = filter_urls(pages(spark, ["http://a.biz/", "http://a.bit/"]), [UrlRule("block", "biz")])
+    urls = ["http://a.biz/", "http://a.bit/"]
+    judged = filter_urls(pages(spark, urls), [UrlRule("block", "biz")])
     assert bag(judged, "page_id", "verdict") == Counter([(0, "block"), (1, "allow")])
 
 

@@ -54,7 +54,8 @@ def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
         b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n"
         b"Content-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\n\x00\xff\r\n",
     ]
-    (tmp_path / "in.warc.gz").write_bytes(b"".join(gzip.compress(r + b"\r\n\r\n") for r in originals))
+    members = (gzip.compress(record + b"\r\n\r\n") for record in originals)
+    (tmp_path / "in.warc.gz").write_bytes(b"".join(members))
     warc.write_archive(warc.read_warc_files(spark, str(tmp_path / "in.warc.gz")), str(tmp_path))
     restored = warc.read_archive(spark, str(tmp_path))
     found = restored.select(F.concat("head", "payload"), warc.header("WARC-Type").alias("type"))
@@ -64,10 +65,11 @@ def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
 
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
     warc.write_archive(warc.page_records(pages(spark)), str(tmp_path / "good"))
-    heads, payloads = (spark.read.parquet(f"{tmp_path}/good/{name}") for name in ("heads", "payloads"))
+    heads, payloads = (spark.read.parquet(f"{tmp_path}/good/{t}") for t in ("heads", "payloads"))
     heads.write.parquet(f"{tmp_path}/bad/heads")
     # The damage is made up for the test.
-    payloads.withColumn("payload", F.substring("payload", 1, 999)).write.parquet(f"{tmp_path}/bad/payloads")
+    cut_short = payloads.withColumn("payload", F.substring("payload", 1, 999))
+    cut_short.write.parquet(f"{tmp_path}/bad/payloads")
     with pytest.raises(Exception, match="damaged payload"):
         warc.read_archive(spark, f"{tmp_path}/bad").collect()
 
