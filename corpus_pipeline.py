@@ -22,7 +22,7 @@ from dewline.storage import new_folder, write_and_read
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the weakly supervised classifier rejects: junk, and null or wordless texts."""
-    return unpack(score_quality(_carried(docs), fit_quality_model(docs)).where("accepted"))
+    return unpack(score_quality(_carried(docs), fit_quality_model(docs)).where("kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is stored in the shared folder and reread."""
+    """Take `documents` through all stages, storing each result in the shared folder."""
     folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
