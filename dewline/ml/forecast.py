@@ -130,7 +130,8 @@ def _states(recent: DataFrame) -> DataFrame:
         .select(*_SERIES, "hours_observed", "n", "last_hour", "noise", "slope")
     )
     level = F.expr("median(value + slope * (last_hour - hour)) as level")
-    return recent.drop("hours_observed").join(trends, list(_SERIES)).groupBy(trends.columns).agg(level)
+    with_trend = recent.drop("hours_observed").join(trends, list(_SERIES))
+    return with_trend.groupBy(trends.columns).agg(level)
 
 
 def _with_swing(rows: DataFrame, cycle: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ Model = LinearModel | FormulaModel
 
 
 def log_odds_of_chosen(models: Sequence[Model], index: str, columns: Sequence[str]) -> Column:
-    """The score of each row under the model that its column `index` picks; null if it picks none."""
+    """The score of each row under the model that its column `index` picks, or else null."""
     table = [model.weights if isinstance(model, LinearModel) else None for model in models]
     weights = F.get(constant(table, "array<array<double>>"), index)
     terms = [weights[place] * F.col(name) for place, name in enumerate(columns)]

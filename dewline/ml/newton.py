@@ -36,7 +36,7 @@ class Trial(NamedTuple):
 
 
 class Moments(NamedTuple):
-    """The summed log loss of a trial, its two derivatives, and the largest feature that was seen."""
+    """The summed log loss of a trial, its two derivatives, and the largest feature seen."""
 
     loss: float
     gradient: np.ndarray
@@ -52,7 +52,7 @@ class Optimum(NamedTuple):
 
 
 def ridge(features: int, c: float = 1.0) -> np.ndarray:
-    """The penalty on each half squared weight: 1 / `c`, but none on the intercept, which is last."""
+    """The penalty on each half squared weight: 1 / `c`, but none on the last, the intercept."""
     return np.array([1 / c] * features + [0.0])
 
 

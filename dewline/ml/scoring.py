@@ -65,12 +65,14 @@ def score_as_of_arrival(
         "unix_micros(registered_time) as since", "*"
     )
     starts, models = [], []
-    for row in sorted(collect_at_most(versions, MAX_MODELS, "model versions"), key=lambda r: r.since):
+    rows = collect_at_most(versions, MAX_MODELS, "model versions")
+    for row in sorted(rows, key=lambda row: row.since):
         if not models or row.model_version > models[-1].version:
             starts.append(row.since)
             models.append(model_from_row(row))
 
-    begun = first_above(F.unix_micros("enqueued_time"), constant(starts, "array<long>"), len(starts))
+    timeline = constant(starts, "array<long>")
+    begun = first_above(F.unix_micros("enqueued_time"), timeline, len(starts))
     version = F.get(constant([model.version for model in models], "array<long>"), "_model")
     in_force = readings.where(is_finite(*MEASUREMENTS)).withColumn("_model", begun - 1)
     return _with_verdict(in_force, log_odds_of_chosen(models, "_model", MEASUREMENTS)).select(

@@ -18,7 +18,9 @@ from dewline.protocol import MESSAGE_LIFETIME_SECONDS
 _QUARTER_HOUR = 900
 
 
-def clock_offsets(messages: DataFrame, confirmations: int = 5, jitter_seconds: int = 2) -> DataFrame:
+def clock_offsets(
+    messages: DataFrame, confirmations: int = 5, jitter_seconds: int = 2
+) -> DataFrame:
     """Per device with a valid clock: such `messages`, and `offset_seconds` if a lead is confirmed.
 
     That takes `confirmations` clock times whose leads are at most `jitter_seconds` below it.
@@ -50,7 +52,7 @@ def clock_errors(
 ) -> DataFrame:
     """Per device, by how many seconds its clock runs ahead of its registered time zone.
 
-    The `verdict` is 'unknown' unless two clock times agree. Then it is 'right' within the tolerance,
+    The `verdict` is 'unknown' unless two clock times agree. It is 'right' within the tolerance,
     'wrong_zone' for a whole number of quarter hours within a day, and otherwise 'wrong_time'.
     """
     ahead = f"offset_seconds - bigint(utc_offset_minutes) * {MINUTE} as ahead_seconds"
@@ -58,7 +60,8 @@ def clock_errors(
     verdict = f"""case
         when ahead_seconds is null then 'unknown'
         when abs(ahead_seconds) <= {tolerance_seconds} then 'right'
-        when abs(ahead_seconds) < {DAY} and abs(ahead_seconds - {nearest_zone}) <= {tolerance_seconds}
+        when abs(ahead_seconds) < {DAY}
+         and abs(ahead_seconds - {nearest_zone}) <= {tolerance_seconds}
         then 'wrong_zone'
         else 'wrong_time' end as verdict"""
     offsets = with_site(clock_offsets(messages, confirmations=2), registry)

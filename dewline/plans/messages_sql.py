@@ -40,7 +40,8 @@ select *, messages / sum(messages) over (partition by firmware) as share from co
 def _clock_offsets(confirmations: int) -> str:
     return f"""{LOG},
     leads as (
-        select *, epoch(device_time)::bigint - floor(epoch(enqueued_time))::bigint as lead from log),
+        select *, epoch(device_time)::bigint - floor(epoch(enqueued_time))::bigint as lead
+        from log),
     offsets as (
         select device_id, max(lead) as offset_seconds
         from (

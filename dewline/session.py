@@ -25,7 +25,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Per session and key: the value from before the first open `setting` block, then those of all blocks.
+# Per session and key: the original value, then those of the open `setting` blocks.
 _OVERRIDES: dict[tuple[SparkSession, str], list[str]] = {}
 _OVERRIDES_LOCK = threading.Lock()
 

@@ -92,7 +92,8 @@ class LogSource:
         """The envelopes that have arrived so far."""
         if self.path is None:
             return from_hub_connector(spark.read.load(format=self.format, **self.options))
-        return self._envelopes(spark.read.load(self.path, self.format, self._schema, **self.options))
+        rows = spark.read.load(self.path, self.format, self._schema, **self.options)
+        return self._envelopes(rows)
 
     @property
     def _schema(self) -> str:

@@ -1,7 +1,7 @@
 """The telemetry table, partitioned by arrival day and hour.
 
 It is a plain folder of files, so streams and batch jobs can take turns at it. Spark's own file sink
-would claim it for the stream alone. Instead, a batch is written to a hidden folder, sealed, and then
+would claim it for the stream alone. Instead, a batch is written to a hidden folder, sealed, and
 moved into place; after a failure only the moving is repeated.
 """
 
@@ -67,7 +67,7 @@ def write_telemetry(
     """Append rows to the table, creating it if need be.
 
     A stream needs a checkpoint and gives its query; each of its batches counts exactly once. If its
-    rows have their place in the log, that is not stored but used to skip what `mark_restored` names.
+    rows have their place in the log, that only serves to skip what `mark_restored` names.
     """
     spark = rows.sparkSession
     require_batch_table(spark, table.path)
@@ -111,7 +111,8 @@ class _Appender:
             self._batches.discard()
             folder = self._batches.make(name)
             with clustered(self._unrestored(batch).drop(*LOG_POSITION), PARTITION_COLUMNS) as hours:
-                hours.write.save(f"{folder}/rows", self._table.format, partitionBy=PARTITION_COLUMNS)
+                writer = hours.write.partitionBy(*PARTITION_COLUMNS)
+                writer.save(f"{folder}/rows", self._table.format)
             written = self._files.glob(f"{folder}/rows/*=*/*=*")
             self._files.write_json(f"{folder}/sealed.json", [p.split("/")[-2:] for p in written])
         _publish(self._spark, folder, self._table)

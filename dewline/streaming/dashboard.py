@@ -34,7 +34,8 @@ class LiveCounts(MergingJob):
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("device_id").agg(*(F.sum(name).alias(name) for name in self.columns[1:]))
+        totals = (F.sum(name).alias(name) for name in self.columns[1:])
+        return rows.groupBy("device_id").agg(*totals)
 
 
 @dataclass(frozen=True)

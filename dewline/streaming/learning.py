@@ -76,7 +76,8 @@ class OnlineClassifier(PublishedStateJob):
     def _halvings_needed(self, cells: DataFrame) -> int:
         coarser = cells.selectExpr("*", f"explode(sequence(0, {_MAX_HALVINGS})) as halvings")
         shifted = (f"shiftright({cell}, halvings)" for cell in _CELL)
-        sizes = coarser.selectExpr("halvings", LABEL, *shifted).distinct().groupBy("halvings").count()
+        occupied = coarser.selectExpr("halvings", LABEL, *shifted).distinct()
+        sizes = occupied.groupBy("halvings").count()
         fitting = sizes.where(f"count <= {self.max_cells} or halvings = {_MAX_HALVINGS}")
         return fitting.agg(F.min("halvings")).first()[0] or 0
 

@@ -64,7 +64,8 @@ class PerDeviceJob(CarryingJob):
             return events.selectExpr(
                 "*", f"cast(null as {self.STATE}) as carried", f"{self._position} as position"
             )
-        known = _latest(carried.rows.join(batch.select("device_id").distinct(), "device_id", "semi"))
+        devices = batch.select("device_id").distinct()
+        known = _latest(carried.rows.join(devices, "device_id", "semi"))
         attached = series.attach(events, known.withColumnRenamed("state", "carried"), "left")
         # The copy of a repeated row can open the next batch.
         return attached.where(f"not position <=> {self._position}")

@@ -77,7 +77,8 @@ class Snapshots:
         schema = changes.schema.jsonValue()
         self._files.write_json(f"{folder}/manifest.json", manifest | {"schema": schema})
         self._in_use.append(segments)
-        self._folders.discard({f"{self.path}/{s.name}" for version in self._in_use for s in version})
+        names = {segment.name for version in self._in_use for segment in version}
+        self._folders.discard(keep={f"{self.path}/{name}" for name in names})
 
     def latest(self) -> Snapshot | None:
         for folder in reversed(self._files.glob(f"{self.path}/version_*")):

@@ -10,7 +10,7 @@ READING = b'{"timestamp": "x", "temperature": 20, "humidity": 40}'
 
 
 def log_with_leads(**leads):
-    """For each device a message per minute, whose clock is that many seconds ahead of its arrival."""
+    """Per device a message a minute, whose clock is that many seconds ahead of its arrival."""
     sent = [(device, 60 * n, lead) for device, own in leads.items() for n, lead in enumerate(own)]
     return [
         envelope(offset, {"timestamp": f"{at(seconds + lead):%Y-%m-%d %H:%M:%S}"}, seconds, device)
@@ -69,7 +69,10 @@ def test_the_scoring_module_counts_only_what_reaches_its_input(spark, tmp_path):
         ("unheard", "sensor", "*", SCORER_MODULE, "elsewhere"),
     ]
     sent = [("out", READING), ("out", READING), ("out", b""), ("other", READING)]
-    entries = [(n, "d", "sensor", out, at(0), None, None, None, body) for n, (out, body) in enumerate(sent)]
+    entries = [
+        (n, "d", "sensor", output, at(0), None, None, None, body)
+        for n, (output, body) in enumerate(sent)
+    ]
     tables = write_tables(tmp_path, edge_messages=entries, edge_routes=routes)
     found = edge.scoring_module_intake(spark, tables)
     assert sorted(found.collect()) == [("d", "empty", 1), ("d", "valid", 2)]

@@ -112,7 +112,7 @@ def test_anything_but_one_object_has_no_fields(spark, schema):
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.randoms(use_true_random=True))
 def test_nothing_may_follow_the_object(spark, random):
-    pieces = ["}", "]", ",", ":", "{", "[", '"frame"', '"x"', "1", "{}", "null", '},"frame":{"x":{}']
+    pieces = [*"}],:{[1", '"frame"', '"x"', "{}", "null", '},"frame":{"x":{}']
     bodies = ['{"d": 1}' + "".join(random.choices(pieces, k=1 + n % 6)) for n in range(600)]
     assert decode(log_of(spark, *bodies), SCHEMA).where("readable").select("body").collect() == []
 

@@ -129,13 +129,15 @@ def test_a_daily_cycle_in_local_time_is_forecast_through_spikes(spark, tmp_path)
 
 def test_a_drifting_sensor_is_followed_and_a_noisy_one_gets_a_wider_band(spark, tmp_path):
     random = Random(5)
-    sensors = {f"steady-{n}": (0, 0.1) for n in range(8)} | {"drift": (10 / 168, 0.1), "noisy": (0, 2)}
+    sensors = {f"steady-{n}": (0, 0.1) for n in range(8)}
+    sensors |= {"drift": (10 / 168, 0.1), "noisy": (0, 2)}
     readings = [
         (device, at(3600 * hour), None, random.gauss(20 + slope * hour, noise), None)
         for device, (slope, noise) in sensors.items()
         for hour in range(168)
     ]
-    found = training.forecast_device_climate(spark, write_tables(tmp_path, telemetry_history=readings))
+    tables = write_tables(tmp_path, telemetry_history=readings)
+    found = training.forecast_device_climate(spark, tables)
     rows = {(row.device_id, row.hours_ahead): row for row in found.collect()}
     width = {key: row.upper - row.lower for key, row in rows.items()}
     assert rows["drift", 1].forecast == pytest.approx(30, abs=0.2)

@@ -267,11 +267,12 @@ def test_a_stream_that_died_while_moving_files_resumes_with_or_without_a_backfil
     assert_same_rows(table.read(spark).select(*TELEMETRY_COLUMNS), run_sql(TELEMETRY_ROWS, odd_dir))
 
 
-def test_a_backlog_is_read_from_an_offset_in_bounded_batches(spark, inbox, table, checkpoint, capsys):
+def test_a_backlog_is_read_from_an_offset_in_batches(spark, inbox, table, checkpoint, capsys):
     for offset in range(8, 12):
         inbox.deliver(arrow_table("hub_messages", [envelope(offset, {"humidity": offset + 0.5})]))
     log, inspection = LogSource(str(inbox.folder), batch_bound=2), Inspection(echo=True)
     query = ingest(spark, log, table, checkpoint, start=9, debug=inspection)
     query.awaitTermination()
     assert query.lastProgress.batchId == 1 and "11.5" in capsys.readouterr().out
-    assert sorted(row.humidity for row in spark.table(inspection.name).collect()) == [9.5, 10.5, 11.5]
+    shown = spark.table(inspection.name).collect()
+    assert sorted(row.humidity for row in shown) == [9.5, 10.5, 11.5]

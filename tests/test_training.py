@@ -278,7 +278,8 @@ def test_any_learner_is_registered_beside_the_earlier_versions(spark, odd_dir, t
     registry = read_registry(spark, folders[0])
     assert load_model(spark, folders[1]) == newest_model(registry) == run.model
     rows = [(at(4e9), 20.0, 95.0), (at(4e9), 20.0, 50.0)]
-    readings = local_table(spark, rows, "enqueued_time timestamp, temperature double, humidity double")
+    schema = "enqueued_time timestamp, temperature double, humidity double"
+    readings = local_table(spark, rows, schema)
     for score in (score_latest, score_as_of_arrival):
         assert [row.prediction for row in score(readings, registry).collect()] == [1, 0]
 
@@ -287,7 +288,8 @@ def test_the_cubic_learner_goes_all_the_way_to_the_edge(spark, large_dir):
     found = training.deploy_custom_model(spark, large_dir).toArrow().to_pandas()
     scored_at_edge = run_sql(edge_sql.SCORED_MESSAGE_VALUES, large_dir).num_rows
     assert (found.source == "edge").sum() == scored_at_edge
-    samples = usable(large_dir).join(found[found.source == "sample"].set_index("row_id"), "sample_id")
+    scored = found[found.source == "sample"].set_index("row_id")
+    samples = usable(large_dir).join(scored, "sample_id")
     test, train = (samples[samples.subset == subset] for subset in ("test", "train"))
     loss = -np.log(np.where(test.anomaly == 1, test.p_anomaly, 1 - test.p_anomaly)).mean()
     assert loss <= 0.95 * losses(test, solve(train)).mean()
