@@ -38,13 +38,20 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("low")).agg(F.expr("min(low) as lowest"))
-    return _downhill(
-        links.join(lowest, "low", "left").selectExpr("high as a", "coalesce(lowest, low) as b")
-    )
+    return _with_lowest(links, "low").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("high").agg(F.expr("min(low) as b"))
-    return _downhill(links.join(lowest, "high").selectExpr("explode(array(high, low)) as a", "b"))
+    pairs = _with_lowest(links, "high").selectExpr("explode(array(high, low)) as a", "lowest as b")
+    return _downhill(pairs)
+
+
+def _with_lowest(links: DataFrame, end: str) -> DataFrame:
+    """Add `lowest`, the smallest neighbour below the given end of each link.
+
+    A null-safe join does not reuse the partitioning of the aggregate, which leaves adaptive
+    execution free to split the links of a hub over several tasks.
+    """
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.expr("min(low) as lowest"))
+    return links.join(lowest, F.expr(f"{end} <=> node"), "left")
