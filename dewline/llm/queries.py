@@ -72,7 +72,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, or else by the ruled URLs that it resembles."""
-    return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
