@@ -47,9 +47,17 @@ class PartedSamples:
     def fit(
         self, problems: Sequence[tuple[Collection[int], np.ndarray]], start: np.ndarray
     ) -> list[Optimum]:
-        """The optimum of each problem, given as the parts to learn from and a penalty."""
+        """The optimum of each problem, given as the parts to learn from and a penalty.
+
+        At the common start, each part is measured once for all problems.
+        """
 
         def evaluate(trials: Mapping[int, Trial]) -> dict[int, Moments]:
+            if len({tuple(_flat(trial)) for trial in trials.values()}) == 1:
+                trial = next(iter(trials.values()))
+                parts = list({part for i in trials for part in problems[i][0]})
+                of_part = dict(zip(parts, self.moments([([p], trial) for p in parts]), strict=True))
+                return {i: _total([of_part[part] for part in problems[i][0]]) for i in trials}
             found = self.moments([(problems[i][0], trial) for i, trial in trials.items()])
             return dict(zip(trials, found, strict=True))
 
@@ -120,10 +128,11 @@ def fit_per_group(
             F.expr(f"ceil(count(1) / {max(max_rows_per_task, 1)}) as blocks"),
         )
     )
+    # The grouping cannot rely on a null-safe join's partitioning, so a large group may be split.
     first_blocks = (
-        rows.join(sizes.select(group, "blocks"), group)
+        rows.join(sizes.selectExpr(f"{group} as _group", "blocks"), F.expr(f"{group} <=> _group"))
         .where(F.pmod(F.xxhash64(*features, label), "blocks") == 0)
-        .groupBy(F.xxhash64(group), group)
+        .groupBy(group)
         .applyInPandas(solve_block, f"{group} string, weights array<double>")
     )
     begun = materialize(sizes.join(first_blocks, group, "left"))
@@ -234,6 +243,11 @@ def _sums(tried: DataFrame, key: str, features: Sequence[str], label: str) -> Da
     )
 
 
+def _total(parts: Sequence[Moments]) -> Moments:
+    *additive, largest = zip(*parts, strict=True)
+    return Moments(*map(sum, additive), max(largest))
+
+
 def _flat(trial: Trial) -> list[float]:
     return [*map(float, trial.weights), trial.reach]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import add_seconds
-from dewline.functions.envelope import make_properties, message_id
+from dewline.functions.envelope import make_properties, message_id, set_property
 from dewline.ml.linear import Model
 from dewline.ml.scoring import score
 from dewline.operators.decoding import validate
@@ -139,7 +139,8 @@ def hub_arrivals(entries: DataFrame, rules: DataFrame, model: Model) -> DataFram
         .withColumnRenamed("route_name", "first_route")
     )
 
-    def envelopes(deliveries: DataFrame, origin: dict[str, Column]) -> DataFrame:
+    def envelopes(deliveries: DataFrame, route_column: str) -> DataFrame:
+        origin = {ENTRY_PROPERTY: F.col("entry_id"), ROUTE_PROPERTY: F.col(route_column)}
         identity = {
             DEVICE_PROPERTY: F.col("device_id"),
             MODULE_PROPERTY: F.col("module_name"),
@@ -148,16 +149,14 @@ def hub_arrivals(entries: DataFrame, rules: DataFrame, model: Model) -> DataFram
         return deliveries.select(
             F.col("uplink_time").alias("enqueued_time"),
             "body",
-            make_properties({ENTRY_PROPERTY: F.col("entry_id"), **origin}).alias("app_properties"),
+            make_properties(origin).alias("app_properties"),
             make_properties(identity).alias("system_properties"),
         )
 
-    direct = envelopes(route(entries, to_hub), {ROUTE_PROPERTY: F.col("route_name")})
-    forwarded = envelopes(
-        route(scored, to_hub),
-        {ROUTE_PROPERTY: F.col("first_route"), MODEL_PROPERTY: F.lit(model.version)},
-    )
-    return direct.unionByName(forwarded)
+    stamped = set_property("app_properties", MODEL_PROPERTY, F.lit(model.version))
+    forwarded = envelopes(route(scored, to_hub), "first_route")
+    direct = envelopes(route(entries, to_hub), "route_name")
+    return direct.unionByName(forwarded.withColumn("app_properties", stamped))
 
 
 def delivery_funnel(entries: DataFrame, rules: DataFrame) -> DataFrame:
