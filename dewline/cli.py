@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="?",
         const=ALL_ROWS,
         metavar="SQL",
-        help="store nothing, but print the decoded rows or this query of the view live_telemetry",
+        help="leave the table alone; print the decoded rows or this query of live_telemetry",
     )
     log_command(_archive, "archive checkpoint", "every")
     command(_backfill, "archive table path since")
@@ -154,7 +154,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the log into the telemetry table."""
-    debug = Inspection(sql=options.debug) if options.debug else None
+    debug = Inspection(sql=options.debug, echo=True) if options.debug else None
     query = ingest(
         spark,
         _log(options),
@@ -165,9 +165,6 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         with_message_id=not options.no_message_id,
         every=options.every,
     )
-    while debug and query.isActive:
-        query.awaitTermination(10)
-        spark.table(debug.name).show()
     query.awaitTermination()
 
 

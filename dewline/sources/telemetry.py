@@ -2,7 +2,7 @@
 
 It is a plain folder of files, so streams and batch jobs can take turns at it. Spark's own file sink
 would claim it for the stream alone. Instead, a batch is written to a hidden folder, sealed, and
-moved into place; after a failure only the moving is repeated.
+then moved into place; after a failure only the moving is repeated.
 """
 
 from __future__ import annotations

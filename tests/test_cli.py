@@ -1,5 +1,6 @@
 """The command line, from the log to a maintained table and from samples to scored messages."""
 
+import json
 import shlex
 
 import pytest
@@ -56,10 +57,25 @@ def test_debug_mode_prints_and_stores_nothing(dewline, tmp_path, capsys):
     assert not list(tmp_path.iterdir())
 
 
-def test_train_export_and_score(spark, dewline, odd_dir, tmp_path):
+def test_ingest_takes_a_format_and_a_start_offset(spark, dewline, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for offset in (9, 10, 11):
+        event = {"partition": "0", "offset": str(offset), "enqueuedTime": f"28.02.2024 {offset}"}
+        (tmp_path / "feed" / f"{offset}.json").write_text(json.dumps(event))
+    dewline(
+        "ingest --log WORK/feed --format json --connector-layout --batch-bound 2 --start 10 "
+        "--option 'timestampFormat=dd.MM.yyyy H' --option timeZone=UTC "
+        "--table fed --path WORK/fed --checkpoint WORK/position"
+    )
+    assert sorted(row.hour_enqueued for row in spark.table("fed").collect()) == [10, 11]
+    assert len(list(tmp_path.glob("position/commits/[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize("learner", ["linear", "dewline.ml.training:cubic_learner"])
+def test_train_export_and_score(spark, dewline, odd_dir, tmp_path, learner):
     dewline(
         "train --samples DATA/labeled_readings.parquet --registry WORK/models "
-        "--export WORK/trained --workspace WORK/runs"
+        f"--export WORK/trained --workspace WORK/runs --learner {learner}"
     )
     dewline("export --registry WORK/models --export WORK/deployed")
     dewline(

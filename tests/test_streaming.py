@@ -252,6 +252,11 @@ def test_a_replay_delivers_every_row_once_and_in_time_order(fleet):
 POINT = {"timestamp": "2024-02-28 00:00:00", "temperature": 31, "humidity": 2}
 
 
+def segment_rows(job):
+    folders = (f"{job.state.path}/{segment.name}/rows" for segment in job.state.latest().segments)
+    return [job.spark.read.parquet(folder).count() for folder in folders]
+
+
 def test_arrivals_before_1970_reach_sessions_and_windows(spark, fleet, inbox):
     early = (datetime(1969, 12, 31, 23, 50, tzinfo=UTC) - at(0)).total_seconds()
     sessions = DeviceSessions.in_new_folder(spark)
@@ -276,8 +281,16 @@ def test_a_small_batch_writes_only_the_state_that_it_touches(spark, inbox, kind)
     job = kind.in_new_folder(spark)
     send(job, inbox, *(envelope(n, POINT, n, f"device-{n}") for n in range(500)))
     send(job, inbox, envelope(500, POINT, 500, "device-7"))
-    folders = (f"{job.state.path}/{segment.name}/rows" for segment in job.state.latest().segments)
-    assert [spark.read.parquet(folder).count() for folder in folders] == [500, 1]
+    assert segment_rows(job) == [500, 1]
+
+
+def test_messages_that_wait_for_commands_are_stored_once(spark, inbox, tmp_path):
+    commands = Inbox(spark, tmp_path / "commands", TABLES["device_commands"])
+    job = CommandResponses.in_new_folder(spark)
+    for offsets in (range(500), [500]):
+        inbox.deliver(arrow_table("hub_messages", [envelope(n, None, n) for n in offsets]))
+        job.catch_up(commands_and_messages(commands.stream(), inbox.stream()))
+    assert segment_rows(job) == [500, 1]
 
 
 def test_restarts_leave_few_segments_and_no_copies_of_the_whole_state(spark, tmp_path):
