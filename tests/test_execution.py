@@ -102,7 +102,8 @@ def test_growing_tables_are_broadcast_only_while_they_are_small(spark, odd_dir,
 def test_a_hot_device_is_split_when_the_registry_is_too_large_to_broadcast(spark, explain):
     readings = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'gateway', string(id % 500)) as device_id",
-        "timestamp_seconds(id) as enqueued_time",
+        # A minute apart, so that the gateway is still hot once readings are summed per minute.
+        "timestamp_seconds(60 * id) as enqueued_time",
         "rand(0) as temperature",
     )
     registry = spark.range(500).selectExpr(
