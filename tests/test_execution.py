@@ -112,6 +112,7 @@ def test_a_hot_device_is_split_when_the_registry_is_too_large_to_broadcast(spark
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
     ):
