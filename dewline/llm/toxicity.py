@@ -46,8 +46,9 @@ _FEATURE_BITS = 22
 _SEPARATOR = r"[^\pL\pM\pN]+"
 _STEM_CHARS = (4, 5, 6, 7)
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_MIN_EVIDENCE = 4.0
-_RIDGE = 0.05
+_MIN_EVIDENCE = 3.0
+# A cue's ridge is this over its squared evidence, so chance cues cannot stand in for proven ones.
+_RIDGE = 30.0
 _PAIRS_AT_ONCE = 2_000
 
 
@@ -69,17 +70,17 @@ class IdentitySwapper:
 
 
 def toxicity_features(texts: pa.Array) -> Sparse:
-    """Which words and word stems each text holds.
+    """The words and word stems of each text. A stem of n different words counts 1 + ln n.
 
-    Presence is not divided by length, so harmless text around an insult does not hide it.
+    Nothing is divided by length, so harmless text around an insult does not hide it.
     """
     tokens = Words.of(texts)
     words = Words.of(pc.utf8_lower(tokens.vocabulary), _SEPARATOR)
     vocabulary = words.vocabulary
-    distinct = tally(tokens.owners << 32 | tokens.codes)[0]
-    held = distinct & (2**32 - 1)
-    owners = np.repeat(distinct >> 32, words.counts[held])
+    holders, held = _distinct_pairs(tokens.owners, tokens.codes)
+    owners = np.repeat(holders, words.counts[held])
     codes = words.codes[ranges(words.starts[held], words.counts[held])]
+    owners, codes = _distinct_pairs(owners, codes)
     lengths = pc.utf8_length(vocabulary).to_numpy()[codes]
     rows, hashes = [owners], [hash_strings(vocabulary)[codes]]
     for chars in _STEM_CHARS:
@@ -88,7 +89,7 @@ def toxicity_features(texts: pa.Array) -> Sparse:
         rows.append(owners[lengths >= chars])
         hashes.append(hashed[codes[lengths >= chars]])
     found = Sparse.counting(np.concatenate(rows), np.concatenate(hashes), len(texts), _FEATURE_BITS)
-    return Sparse(found.rows, found.columns, np.ones(len(found.rows)), found.height)
+    return Sparse(found.rows, found.columns, 1 + np.log(found.values), found.height)
 
 
 def fit_toxicity_model(
@@ -106,10 +107,10 @@ def fit_toxicity_model(
 ) -> HashedScorer:
     """Learn from at most `max_examples` of the `labels`, chosen by hash, and their documents.
 
-    The `max_cues` features that lean most clearly towards toxic texts get a weight. The loss is
-    the log loss plus `fairness` times half the squared change in the logit, for each swap of
-    identity terms in a labelled sentence. Equal changes are merged and the `max_swaps` most
-    frequent are used.
+    The `max_cues` features that lean most clearly towards toxic texts get a weight, which is shrunk
+    the more, the thinner the evidence for it. The loss is the log loss plus `fairness` times half
+    the squared change in the logit, for each swap of identity terms in a labelled sentence. Equal
+    changes are merged and the `max_swaps` most frequent are used.
 
     Labels other than 0 and 1 and null ids are ignored, an id with both labels is toxic, and a
     repeated label counts once. Without any toxic example, every text scores 0.
@@ -126,7 +127,7 @@ def fit_toxicity_model(
     examples = texts.join(F.broadcast(materialize(chosen)), "id").select(
         F.xxhash64("id", "text").alias("key"), "label", "text"
     )
-    cues = _cues(examples, max_cues)
+    cues, evidence = _cues(examples, max_cues)
     table = describe(examples, lambda texts: toxicity_features(texts).restricted(cues))
     table = table.distinct().orderBy("key").limit(max_examples).toArrow()
     targets = table["label"].to_numpy()
@@ -136,7 +137,7 @@ def fit_toxicity_model(
     swaps = swaps.orderBy(F.desc("count"), "change").limit(max_swaps).toArrow()
     tied = Sparse.from_arrow(swaps["change"]).scaled(np.sqrt(fairness * swaps["count"].to_numpy()))
     features = Sparse.from_arrow(table["features"])
-    weights, intercept = fit_logistic(features, targets, np.full(len(cues), _RIDGE), tied)
+    weights, intercept = fit_logistic(features, targets, _RIDGE / evidence**2, tied)
     return HashedScorer(toxicity_features, cues, weights, intercept)
 
 
@@ -151,8 +152,13 @@ def score_toxicity(
     return scored.withColumn("toxic", F.col("toxicity") >= threshold)
 
 
-def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The buckets whose share of toxic texts is highest by a likelihood-ratio test."""
+def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = tally(owners << 32 | codes)[0]
+    return pairs >> 32, pairs & (2**32 - 1)
+
+
+def _cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that lean most towards toxic texts, and the log-likelihood ratio that says so."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << _FEATURE_BITS, np.int32)
@@ -170,7 +176,7 @@ def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     counts = materialize(partial.groupBy("bucket").agg(*sums))
     totals = counts.agg(*sums).first()
     if not totals.clean or not totals.toxic:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     share = totals.toxic / (totals.clean + totals.toxic)
     clean, toxic = F.col("clean"), F.col("toxic")
     expected = (clean + toxic) * share
@@ -178,7 +184,9 @@ def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         F.greatest(clean, F.lit(1)) / (clean + toxic - expected)
     )
     leaning = counts.where((toxic > expected) & (evidence >= _MIN_EVIDENCE))
-    return leaning.orderBy(evidence.desc(), "bucket").limit(max_cues).toArrow()["bucket"].to_numpy()
+    ranked = leaning.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "bucket")
+    best = ranked.limit(max_cues).toArrow()
+    return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _swap_effects(examples: DataFrame, swapper: IdentitySwapper, cues: np.ndarray) -> DataFrame:

@@ -94,6 +94,22 @@ def test_the_counterfactual_penalty_clears_neutral_mentions(spark):
     assert (fair.probabilities(abusive) >= 0.3).all()
 
 
+def test_several_forms_of_a_stem_are_told_from_one_that_is_repeated(spark):
+    """One form of the stem comes up in harmless texts too; only a string of them is abuse."""
+    rng = random.Random(0)
+    forms = [f"blorgish{ending}" for ending in "abcdefghijklmnopqrstuvwxyz"]
+
+    def text(planted):
+        return " ".join([*corpus.words(rng, 30), *planted])
+
+    docs = documents(spark, [(n, text(rng.sample(forms, (5, 1, 0, 0)[n % 4]))) for n in range(400)])
+    model = fit_toxicity_model(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    unseen = [f"blorgish{number}" for number in range(5)]
+    repeated = ["blorgish0", "Blorgish0,", "BLORGISH0!", "(blorgish0)", "blorgish0."]
+    abusive, harmless = model.probabilities(pa.array([text(unseen), text(repeated)]))
+    assert abusive > 0.5 and harmless < 0.1
+
+
 def test_toxicity_on_odd_rows_and_labels(spark):
     rng = random.Random(0)
     rows = [(n, corpus.prose(rng, 3) + " You IDIOT!" * (n < 20)) for n in range(100)]
