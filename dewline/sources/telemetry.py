@@ -8,6 +8,7 @@ then moved into place; after a failure only the moving is repeated.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,11 +139,16 @@ def _publish(spark: SparkSession, batch: str, table: TelemetryTable) -> None:
 
     move(f"{batch}/rows", table.path)
     if hours := files.read_json(f"{batch}/sealed.json"):
-        specs = (", ".join(part.replace("=", "='") + "'" for part in hour) for hour in hours)
-        partitions = " ".join(f"partition ({spec})" for spec in specs)
+        partitions = " ".join(map(partition_clause, hours))
         spark.sql(f"alter table {table.name} add if not exists {partitions}")
 
 
+def partition_clause(folders: Sequence[str]) -> str:
+    """How SQL names the partition that lies in these nested `column=value` folders."""
+    values = (folder.replace("=", "='") + "'" for folder in folders)
+    return f"partition ({', '.join(values)})"
+
+
 def replace_hours(rows: DataFrame, table: TelemetryTable, **options: str | int) -> None:
     """Replace the hours of a Parquet table that `rows` has data for, creating it if need be."""
     spark = rows.sparkSession
