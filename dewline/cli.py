@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.maintenance import backfill, compact
 from dewline.ml.training import cubic_learner, linear_learner, train_and_publish
+from dewline.operators.charts import chart_points, last_n, select_device
+from dewline.operators.decoding import split_valid, unwrap
 from dewline.plans import (
     dashboard,
     edge,
@@ -23,8 +25,9 @@ from dewline.plans import (
     scoring,
     training,
 )
-from dewline.protocol import MODEL_NAME
-from dewline.schemas import TABLES
+from dewline.protocol import CHART_LENGTH, MODEL_NAME
+from dewline.retention import Retention
+from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.session import build_session
 from dewline.sources.archive import archive_raw
 from dewline.sources.envelopes import LogSource, stream_files
@@ -63,6 +66,7 @@ _OPTIONS = {
     "archive": "folder of the Avro archive",
     "checkpoint": "folder in which the stream keeps its position",
     "data": "folder with the fleet's tables",
+    "device": "id of a device",
     "devices": "Parquet table of the device registry",
     "entries": "folder into which broker entries arrive",
     "every": 'keep running at this interval, such as "30 seconds"; default: catch up and end',
@@ -73,7 +77,8 @@ _OPTIONS = {
     "registry": "folder of the model registry",
     "routes": "Parquet table of routing rules",
     "samples": "Parquet table of labelled readings",
-    "since": "ISO time from which to rebuild; UTC unless it has an offset",
+    "since": "ISO time of arrival from which to start; UTC unless it has an offset",
+    "summaries": "folder of the daily summaries that stand in for expired days",
     "table": "name of the telemetry table",
     "target": "folder for the job's output",
     "where": "condition on date_enqueued and hour_enqueued; default: all partitions",
@@ -132,6 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, "table path", "into where").add_argument(
         "--keep-repeats", action="store_true", help="with --into, keep every row"
     )
+    command(_expire, "table path summaries").add_argument(
+        "--keep-days", type=int, default=Retention.keep_days, help="calendar days of rows to keep"
+    )
+    log_command(_chart, "device", "since output").add_argument(
+        "--points", type=int, default=CHART_LENGTH, help="length of the chart"
+    )
+    log_command(_rejects, "", "device output")
     train = command(_train, "samples registry export workspace")
     train.add_argument("--learner", default="linear", help="linear, cubic or module:function")
     export = command(_export, "registry export")
@@ -145,11 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a plan over a folder of tables."""
-    result = PLANS[options.plan](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(PLANS[options.plan](spark, options.data), options)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,9 +184,8 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild hours of the telemetry table from the archive."""
-    since = datetime.fromisoformat(options.since)
     table = TelemetryTable(options.table, options.path)
-    backfill(spark, options.archive, table, since.replace(tzinfo=since.tzinfo or UTC))
+    backfill(spark, options.archive, table, _instant(options.since))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -188,6 +195,27 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(spark, table, into, options.where, keep_repeats=options.keep_repeats).show()
 
 
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace old days of the telemetry table by summaries, and print the folders to free."""
+    table = TelemetryTable(options.table, options.path)
+    for folder in Retention(spark, table, options.summaries, options.keep_days).expire():
+        print(folder)
+
+
+def _chart(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the last chart points of one device in the log."""
+    since = _instant(options.since) if options.since else None
+    own = select_device(unwrap(_log(options).table(spark)), options.device, since)
+    _deliver(last_n(chart_points(own), ARRIVAL_ORDER, options.points), options)
+
+
+def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the whole envelopes of the messages without a valid reading, each with its reason."""
+    log = unwrap(_log(options).table(spark))
+    _, rejected = split_valid(select_device(log, options.device) if options.device else log)
+    _deliver(rejected, options)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate, register and export a new version of the classifier."""
     learner = LEARNERS.get(options.learner) or pkgutil.resolve_name(options.learner)
@@ -221,6 +249,18 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(_log(options).stream(spark), options.every).awaitTermination()
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 def _log(options: argparse.Namespace) -> LogSource:
     if not options.log and options.format == "parquet":
         raise SystemExit("Name a folder with --log or a connector with --format")

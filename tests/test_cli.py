@@ -8,6 +8,7 @@ import pytest
 from dewline.cli import MONITORS, MONITORS_WITH_REGISTRY, PLANS, main
 from dewline.operators.decoding import TELEMETRY_COLUMNS
 from dewline.plans import edge_sql, ingestion_sql, reports_sql
+from tests.builders import envelope, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -49,6 +50,32 @@ def test_ingest_archive_compact_and_backfill(spark, dewline, odd_dir):
     assert_same_rows(spark.table("curated").select(*TELEMETRY_COLUMNS), expected)
 
 
+def test_expire_names_the_folders_to_free(spark, dewline, tmp_path, capsys):
+    write_tables(tmp_path, hub_messages=[envelope(day, {}, day * 86400) for day in range(3)])
+    table = "--table aging --path WORK/aging"
+    dewline(f"ingest --log WORK/hub_messages.parquet {table} --checkpoint WORK/position")
+    dewline(f"expire {table} --summaries WORK/daily --keep-days 2")
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/aging/date_enqueued=2024-02-28"]
+    assert spark.table("aging").count() == 2
+
+
+def test_one_device_s_chart_and_rejects(spark, dewline, tmp_path):
+    point = {"timestamp": "2024-02-28\n00:00:00", "temperature": 20, "humidity": 50}
+    log = [envelope(n, point, seconds=n, device="ab"[n % 2]) for n in range(8)]
+    log += [envelope(8, {"humidity": 50}, device="a"), envelope(9, None, device="b")]
+    write_tables(tmp_path, hub_messages=log)
+
+    def result(command, column):
+        output = tmp_path / command.replace(" ", "").replace(":", "")
+        dewline(f"{command} --log WORK/hub_messages.parquet --output {output}")
+        return sorted(row[column] for row in spark.read.parquet(str(output)).collect())
+
+    assert result("chart --device a --points 3", "log_offset") == [2, 4, 6]
+    assert result("chart --device b --since 2024-02-28T00:00:05", "log_offset") == [5, 7]
+    assert result("rejects", "reason") == ["empty", "missing"]
+    assert result("rejects --device a", "reason") == ["missing"]
+
+
 def test_debug_mode_prints_and_stores_nothing(dewline, tmp_path, capsys):
     dewline(
         "ingest --log DATA/hub_messages.parquet --table t --path WORK/t --checkpoint WORK/c --debug"
