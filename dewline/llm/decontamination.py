@@ -16,6 +16,9 @@ from dewline.storage import materialize
 
 MAX_BROADCAST_WINDOWS = 4_000_000
 
+_OPENING_WORDS = 3
+_OPENING_SLOTS = 2**20
+
 # ASCII characters other than letters and digits separate words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
@@ -97,17 +100,36 @@ def _benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
 
 def _lookups(texts: DataFrame, windows: DataFrame, max_broadcast_windows: int) -> DataFrame:
     """The windows of the documents that hash like a benchmark window, each with its `start`."""
-    by_length = dict(windows.groupBy(F.size("window")).count().collect())
+    count, shortest = windows.agg(F.count("*"), F.expr("ifnull(min(size(window)), 1)")).first()
     window = F.expr("slice(words, start + 1, length)")
-    scanned = (
-        texts.select("doc", _words("text"))
-        .withColumn("length", F.explode(F.lit(sorted(by_length)).cast("array<int>")))
-        .withColumn("start", F.expr("explode(sequence(0, greatest(size(words) - length, 0)))"))
-        .withColumn("hash", F.xxhash64(window))
-    )
+    scanned = _openings(texts, windows, shortest).withColumn("hash", F.xxhash64(window))
     hashes = windows.select(F.xxhash64("window").alias("hash")).distinct()
-    if sum(by_length.values()) <= max_broadcast_windows:
+    if count <= max_broadcast_windows:
         found = scanned.join(F.broadcast(hashes), "hash")
     else:
         found = sift(scanned, hashes, "hash")[0]
     return found.select("doc", "start", window.alias("window"))
+
+
+def _openings(texts: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
+    """Each `start` in the `words` of a text, with each `length` of the windows that may open there.
+
+    Short items make windows of many lengths, which need not all be hashed at every word. The first
+    words pick one of a fixed number of slots, so their table can be broadcast for any benchmark.
+    """
+
+    def slot(words: str, start: Column) -> Column:
+        first = (F.get(words, start + step) for step in range(min(shortest, _OPENING_WORDS)))
+        return F.xxhash64(*first).bitwiseAND(_OPENING_SLOTS - 1)
+
+    lengths = windows.groupBy(slot("window", F.lit(0)).alias("slot")).agg(
+        F.collect_set(F.size("window")).alias("lengths")
+    )
+    starts = F.expr(f"explode(sequence(0, greatest(size(words) - {shortest}, 0)))")
+    return (
+        texts.select("doc", _words("text"))
+        .withColumn("start", starts)
+        .withColumn("slot", slot("words", F.col("start")))
+        .join(F.broadcast(lengths), "slot")
+        .select("doc", "words", "start", F.explode("lengths").alias("length"))
+    )
