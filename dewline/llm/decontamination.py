@@ -19,9 +19,11 @@ MAX_BROADCAST_WINDOWS = 4_000_000
 _OPENING_WORDS = 3
 _OPENING_SLOTS = 2**20
 
-# ASCII characters other than letters and digits separate words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# ASCII characters other than letters and digits separate words. Java matches these named classes
+# several times faster than the same characters listed as ranges.
+_LETTERS = r"\p{Alnum}\P{ASCII}"
+_WORD = f"[{_LETTERS}]+"
+_GAP = f"[^{_LETTERS}]*"
 
 
 def find_contamination(
@@ -75,8 +77,8 @@ def drop_contaminated(found: DataFrame, max_hit_share: float = 0.0) -> DataFrame
 def cut_contaminated_spans(found: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of `find_contamination`, with each hit word and the separators after it cut out."""
     text = F.col(text_column)
-    opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    words = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    opening = F.regexp_extract(text, f"^{_GAP}", 0)
+    words = F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0)
     spared = F.expr("array_except(sequence(0, int(n_words) - 1), hit_words)")
     rest = F.transform(F.array(words), lambda all: F.transform(spared, lambda at: all[at]))[0]
     cut = F.concat(opening, F.array_join(rest, ""))

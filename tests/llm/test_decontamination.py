@@ -65,6 +65,13 @@ def test_hits_equal_brute_force_on_odd_rows(spark, max_broadcast_windows):
     corpus.assert_clashes_survive(found)
 
 
+def test_only_ascii_characters_separate_words(spark):
+    codes = [*range(0x250), 0x2003, 0x2028, 0x3000, 0xFEFF, 0x1F600]
+    rows, items = [(code, f"a{chr(code)}b") for code in codes], [(1, "a b")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found, "doc_id", "n_words", "hit_words", "item_ids") == brute_force(rows, items)
+
+
 def test_removing_spans_or_documents(spark):
     rows = [(1, "  Before. Red, green: BLUE! After."), (2, "Red and green."), (3, None)]
     found = find_contamination(documents(spark, rows), benchmark(spark, [(1, "red green blue")]))
