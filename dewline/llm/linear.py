@@ -50,13 +50,6 @@ class Sparse:
         lists = [to_lists(part, lengths) for part in parts]
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
-    def restricted(self, columns: np.ndarray) -> Sparse:
-        """Only the given columns, numbered by their place among them."""
-        places = pc.index_in(self.columns.astype(np.int64), pa.array(columns, pa.int64()))
-        found = places.is_valid().to_numpy(zero_copy_only=False)
-        numbers = places.drop_null().to_numpy().astype(np.int64)
-        return Sparse(self.rows[found], numbers, self.values[found], self.height)
-
     def scaled(self, factors: np.ndarray) -> Sparse:
         """Each row times its factor."""
         return Sparse(self.rows, self.columns, self.values * factors[self.rows], self.height)
@@ -77,21 +70,14 @@ class Sparse:
 
 @dataclass(frozen=True)
 class HashedScorer:
-    """A linear model over hashed features. Buckets that it does not list weigh nothing."""
+    """A linear model over hashed features, with a weight for each of their columns."""
 
     features: Callable[[pa.Array], Sparse]
-    buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        dense = np.zeros(self.buckets.max(initial=0) + 2)
-        dense[self.buckets] = self.weights
-        margins = []
-        for piece in pieces(texts):
-            found = self.features(texts[piece])
-            terms = dense.take(found.columns, mode="clip") * found.values
-            margins.append(np.bincount(found.rows, terms, found.height))
+        margins = [self.features(texts[piece]).times(self.weights) for piece in pieces(texts)]
         return sigmoid(np.concatenate(margins) + self.intercept)
 
     def score(self, text: Column | str) -> Column:

@@ -227,13 +227,12 @@ def fit_quality_model(
     chosen = bounded_sample(ballots.drop("count"), F.col("draw"), max_examples)
     sample = texts.join(F.broadcast(chosen), "draw").distinct()
     examples = describe(sample, quality_features).toArrow().sort_by("draw")
-    buckets = np.arange(2**_FEATURE_BITS)
     weights, intercept = fit_logistic(
         Sparse.from_arrow(examples["features"]),
         label_model.posterior(votes_of(examples)),
-        np.full(len(buckets), _RIDGE),
+        np.full(2**_FEATURE_BITS, _RIDGE),
     )
-    return QualityModel(label_model, HashedScorer(quality_features, buckets, weights, intercept))
+    return QualityModel(label_model, HashedScorer(quality_features, weights, intercept))
 
 
 def score_quality(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -69,27 +70,24 @@ class IdentitySwapper:
                 yield sentence, " ".join(cycle[turn % len(cycle)] for cycle in cycles)
 
 
-def toxicity_features(texts: pa.Array) -> Sparse:
-    """The words and word stems of each text. A stem of n different words counts 1 + ln n.
+def toxicity_features(texts: pa.Array, cues: np.ndarray | None = None) -> Sparse:
+    """The hashed words and word stems of each text. A stem of n different words counts 1 + ln n.
 
-    Nothing is divided by length, so harmless text around an insult does not hide it.
+    Nothing is divided by length, so harmless text around an insult does not hide it. With `cues`,
+    only those buckets are counted, and they are numbered by their place among them.
     """
     tokens = Words.of(texts)
     words = Words.of(pc.utf8_lower(tokens.vocabulary), _SEPARATOR)
-    vocabulary = words.vocabulary
-    holders, held = _distinct_pairs(tokens.owners, tokens.codes)
-    owners = np.repeat(holders, words.counts[held])
+    columns = _word_buckets(words.vocabulary)
+    if cues is not None:
+        places = pc.index_in(columns.ravel(), pa.array(cues, pa.int64()))
+        columns = places.fill_null(-1).to_numpy().reshape(columns.shape)
+    telling = (words.share((columns >= 0).any(axis=0)[words.codes]) > 0)[tokens.codes]
+    holders, held, _ = _count_pairs(tokens.owners[telling], tokens.codes[telling])
     codes = words.codes[ranges(words.starts[held], words.counts[held])]
-    owners, codes = _distinct_pairs(owners, codes)
-    lengths = pc.utf8_length(vocabulary).to_numpy()[codes]
-    rows, hashes = [owners], [hash_strings(vocabulary)[codes]]
-    for chars in _STEM_CHARS:
-        stems = pc.utf8_slice_codeunits(vocabulary, 0, chars).dictionary_encode()
-        hashed = scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
-        rows.append(owners[lengths >= chars])
-        hashes.append(hashed[codes[lengths >= chars]])
-    found = Sparse.counting(np.concatenate(rows), np.concatenate(hashes), len(texts), _FEATURE_BITS)
-    return Sparse(found.rows, found.columns, 1 + np.log(found.values), found.height)
+    owners, codes, _ = _count_pairs(np.repeat(holders, words.counts[held]), codes)
+    rows, columns, forms = _count_pairs(owners, columns[:, codes])
+    return Sparse(rows, columns, 1 + np.log(forms), len(texts))
 
 
 def fit_toxicity_model(
@@ -128,17 +126,17 @@ def fit_toxicity_model(
         F.xxhash64("id", "text").alias("key"), "label", "text"
     )
     cues, evidence = _cues(examples, max_cues)
-    table = describe(examples, lambda texts: toxicity_features(texts).restricted(cues))
-    table = table.distinct().orderBy("key").limit(max_examples).toArrow()
+    cue_counts = partial(toxicity_features, cues=cues)
+    table = describe(examples, cue_counts).distinct().orderBy("key").limit(max_examples).toArrow()
     targets = table["label"].to_numpy()
     if not targets.any():
-        return HashedScorer(toxicity_features, cues, np.zeros(len(cues)), -np.inf)
+        return HashedScorer(cue_counts, np.zeros(len(cues)), -np.inf)
     swaps = _swap_effects(examples, IdentitySwapper(identity_terms), cues)
     swaps = swaps.orderBy(F.desc("count"), "change").limit(max_swaps).toArrow()
     tied = Sparse.from_arrow(swaps["change"]).scaled(np.sqrt(fairness * swaps["count"].to_numpy()))
     features = Sparse.from_arrow(table["features"])
     weights, intercept = fit_logistic(features, targets, _RIDGE / evidence**2, tied)
-    return HashedScorer(toxicity_features, cues, weights, intercept)
+    return HashedScorer(cue_counts, weights, intercept)
 
 
 def score_toxicity(
@@ -152,9 +150,21 @@ def score_toxicity(
     return scored.withColumn("toxic", F.col("toxicity") >= threshold)
 
 
-def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = tally(owners << 32 | codes)[0]
-    return pairs >> 32, pairs & (2**32 - 1)
+def _word_buckets(vocabulary: pa.Array) -> np.ndarray:
+    """A row of buckets for the words and one per stem length, with -1 where a word is too short."""
+    hashes = [hash_strings(vocabulary)]
+    for chars in _STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, chars).dictionary_encode()
+        hashes.append(scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
+    buckets = (np.array(hashes) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+    long_enough = np.less_equal.outer((0, *_STEM_CHARS), pc.utf8_length(vocabulary).to_numpy())
+    return np.where(long_enough, buckets, -1)
+
+
+def _count_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs whose code is not negative, in order, and how often each comes."""
+    pairs, counts = tally((owners << 32 | codes)[codes >= 0])
+    return pairs >> 32, pairs & (2**32 - 1), counts
 
 
 def _cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +182,8 @@ def _cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
         )
 
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    partial = examples.mapInArrow(count, "bucket long, clean int, toxic int")
-    counts = materialize(partial.groupBy("bucket").agg(*sums))
+    per_task = examples.mapInArrow(count, "bucket long, clean int, toxic int")
+    counts = materialize(per_task.groupBy("bucket").agg(*sums))
     totals = counts.agg(*sums).first()
     if not totals.clean or not totals.toxic:
         return np.zeros(0, np.int64), np.zeros(0)
@@ -198,9 +208,8 @@ def _swap_effects(examples: DataFrame, swapper: IdentitySwapper, cues: np.ndarra
             naming = texts.filter(pc.match_substring_regex(texts, f"(?i){swapper.pattern}"))
             pairs = (pair for text in decoded(naming) for pair in swapper.pairs(text))
             while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-                before, after = (toxicity_features(pa.array(side)) for side in zip(*some))
-                change = before.restricted(cues).minus(after.restricted(cues))
-                yield pa.record_batch({"change": change.to_arrow()})
+                before, after = (toxicity_features(pa.array(side), cues) for side in zip(*some))
+                yield pa.record_batch({"change": before.minus(after).to_arrow()})
 
     changes = examples.select("text").mapInArrow(swap, f"change {SPARSE_ROW}")
     return changes.where("size(change.columns) > 0").groupBy("change").count()
