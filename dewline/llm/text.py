@@ -13,8 +13,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, anything but ASCII white space: the space, and tab to carriage return.
+WORD = r"\S+"
 
 _PIECE_BYTES = 2**20
 

@@ -91,3 +91,10 @@ def test_the_query(spark, medium_dir):
     assert len(rows) == len(corpus.stored(medium_dir, "documents", "doc_id"))
     assert all(row["taken"] == row["size"] * row["copies"] for row in rows)
     assert_mix_holds(rows)
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    gaps = [chr(code) for code in (*range(0x100), 0x2003, 0x2028, 0x3000, 0x1F600)]
+    docs = local_table(spark, [(ord(gap), f"a{gap}b") for gap in gaps], "doc_id long, text string")
+    mixed = queries.training_mix(docs.selectExpr("*", "'web' as source"))
+    assert {chr(row.doc_id) for row in mixed.where("size = 2").collect()} == set(" \t\n\v\f\r")
