@@ -108,10 +108,11 @@ def fit_toxicity_model(
     The `max_cues` features that lean most clearly towards toxic texts get a weight, which is shrunk
     the more, the thinner the evidence for it. The loss is the log loss plus `fairness` times half
     the squared change in the logit, for each swap of identity terms in a labelled sentence. Equal
-    changes are merged and the `max_swaps` most frequent are used.
+    changes are merged and the `max_swaps` most frequent are used. The corpus is read once, to set
+    the labelled documents aside.
 
     Labels other than 0 and 1 and null ids are ignored, an id with both labels is toxic, and a
-    repeated label counts once. Without any toxic example, every text scores 0.
+    repeated label or document counts once. Without any toxic example, every text scores 0.
     """
     known = (
         labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("int"))
@@ -122,12 +123,13 @@ def fit_toxicity_model(
     )
     chosen = bounded_sample(materialize(known), F.xxhash64("id"), max_examples)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    examples = texts.join(F.broadcast(materialize(chosen)), "id").select(
-        F.xxhash64("id", "text").alias("key"), "label", "text"
+    labelled = texts.join(F.broadcast(chosen), "id")
+    examples = materialize(
+        labelled.select(F.xxhash64("id", "text").alias("key"), "label", "text").distinct()
     )
     cues, evidence = _cues(examples, max_cues)
     cue_counts = partial(toxicity_features, cues=cues)
-    table = describe(examples, cue_counts).distinct().orderBy("key").limit(max_examples).toArrow()
+    table = describe(examples, cue_counts).orderBy("key").limit(max_examples).toArrow()
     targets = table["label"].to_numpy()
     if not targets.any():
         return HashedScorer(cue_counts, np.zeros(len(cues)), -np.inf)

@@ -126,6 +126,24 @@ def test_toxicity_on_odd_rows_and_labels(spark):
     corpus.assert_clashes_survive(scored)
 
 
+def test_toxicity_training_reads_the_corpus_once_and_ignores_repeated_rows(spark):
+    rng = random.Random(0)
+    rows = [(n, corpus.prose(rng, 3) + " You idiot!" * (n < 20)) for n in range(100)]
+    known = labels(spark, [(n, int(n < 20)) for n in range(100)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    repeated = documents(spark, rows + [rows[0]] * 50)
+    model = fit_toxicity_model(repeated.mapInArrow(counted, repeated.schema), known)
+    assert rows_read.value == 150
+    plain = fit_toxicity_model(documents(spark, rows), known)
+    np.testing.assert_array_equal(model.weights, plain.weights)
+
+
 def test_the_toxicity_query_on_held_out_documents(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     truth = queries.read_table(spark, large_dir, "labels")
