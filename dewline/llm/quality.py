@@ -93,7 +93,8 @@ class Profile:
         shapes = _shapes(words.vocabulary).dictionary_encode()
         self._shapes, self._shape_codes = shapes.dictionary, shapes.indices.to_numpy()[words.codes]
         self._lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
-        self._in_text = words.owners << 32 | words.codes
+        # Words count from 1, as 0 stands for the start of a text.
+        self._in_text = words.owners << 32 | (words.codes + 1)
         self._stutter = np.diff(self._in_text, prepend=-1) == 0
         phrases = self._in_text.view(np.uint64)
         for _ in range(2):
@@ -108,7 +109,7 @@ class Profile:
         capitals = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
         flags["shouted"] = capitals[words.codes] & (self._lengths > 2)
         flags["short_word"] = flags["plain"] & (self._lengths <= 3) & ~self._stutter
-        echo = self._stutter | (self._in_text == np.roll(self._in_text, 2))
+        echo = self._stutter | (self._in_text == self._previous(self._previous(self._in_text)))
         flags |= {"stutter": self._stutter, "echo": echo, "repeated_phrase": self._repeated}
         distinct, counts = tally(self._in_text)
         commonest = np.zeros(len(words.counts), np.int64)
