@@ -17,7 +17,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.operators.slicing import SLICE, Slicing, plan_slicing
+from dewline.operators.slicing import SLICE, Slicing, plan_slicing, plan_tasks
 from dewline.storage import materialize
 
 
@@ -93,15 +93,18 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slicing: Slicing | None = None
+    tasks: int | None = None
 
     @classmethod
     def plan(cls, profile: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """The series, with the hot keys of `profile` cut into slices.
+        """The series, with the hot keys of `profile` cut into slices and enough tasks for its rows.
 
         `profile` is counted and sampled, so pass the cheapest table that is distributed like the
         rows to come.
         """
-        return cls(tuple(keys), tuple(order), plan_slicing(profile, keys, order))
+        total = profile.count()
+        slicing = plan_slicing(profile, total, keys, order)
+        return cls(tuple(keys), tuple(order), slicing, plan_tasks(profile.sparkSession, total))
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -119,6 +122,15 @@ class Series:
             return rows
         return self.slicing.assign(rows)
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled by `partition`. More rows make more tasks rather than larger ones."""
+        rows = self.sliced(rows)
+        if not self.partition:
+            return rows
+        if self.tasks:
+            return rows.repartition(self.tasks, *self.partition)
+        return rows.repartition(*self.partition)
+
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and position, partitioned for the windows that follow.
 
@@ -126,12 +138,13 @@ class Series:
         shuffle. If the sample shows a position with very many rows, they are combined before a
         shuffle of their own instead.
         """
-        rows = self.sliced(rows)
-        if self.partition and not (self.slicing and self.slicing.heavy_ties):
-            rows = rows.repartition(*self.partition)
-        if not aggregates:
-            return rows.distinct()
-        return rows.groupBy(*self.partition, *self.order).agg(*aggregates)
+        combine_first = self.slicing and self.slicing.heavy_ties
+        rows = self.sliced(rows) if combine_first else self.partitioned(rows)
+        if aggregates:
+            rows = rows.groupBy(*self.partition, *self.order).agg(*aggregates)
+        else:
+            rows = rows.distinct()
+        return self.partitioned(rows) if combine_first and self.tasks else rows
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, as a window over the whole key would."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -24,6 +25,7 @@ MIN_SLICE_ROWS_SETTING = "spark.dewline.series.minSliceRows"
 # This bounds the cuts, and with them everything about slices that is collected or broadcast.
 MAX_SLICES = 100_000
 _MIN_SLICE_ROWS = 5_000
+_ROWS_PER_TASK = 500_000
 _SLICES_PER_PARTITION = 4
 _MIN_SAMPLES = 10_000
 _MIN_SAMPLES_PER_SLICE = 20
@@ -83,12 +85,27 @@ class Slicing:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(lookup)), same_key, "left")
 
 
-def plan_slicing(profile: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """Cut every key that would overfill a shuffle partition on its own; None if there is none."""
+def plan_tasks(spark: SparkSession, total: int) -> int | None:
+    """The number of tasks for `total` rows; None if they are few enough to leave that to Spark.
+
+    Spark sizes a task by its compressed bytes, and makes no more of them than the session has
+    shuffle partitions. Sorted and grouped, the same rows can take forty times that much memory.
+    """
+    needed = math.ceil(total / _ROWS_PER_TASK)
+    usual = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return needed if needed > usual else None
+
+
+def plan_slicing(
+    profile: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]
+) -> Slicing | None:
+    """Cut every key that would overfill a shuffle partition on its own; None if there is none.
+
+    `total` is the number of rows in `profile`.
+    """
     spark = profile.sparkSession
-    total = profile.count()
     fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slices = min(_wanted_slices(spark), total // fewest_rows, MAX_SLICES)
+    slices = min(_wanted_slices(spark, total), total // fewest_rows, MAX_SLICES)
     if slices <= _SLICES_PER_PARTITION:
         return None
     per_slice = min(max(_MIN_SAMPLES_PER_SLICE, _MIN_SAMPLES // slices), total // slices)
@@ -115,8 +132,9 @@ def plan_slicing(profile: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
 
 
-def _wanted_slices(spark: SparkSession) -> int:
-    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+def _wanted_slices(spark: SparkSession, total: int) -> int:
+    tasks = plan_tasks(spark, total) or 0
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, tasks)
     return int(spark.conf.get(SLICES_SETTING, str(_SLICES_PER_PARTITION * partitions)))
 
 

@@ -12,11 +12,12 @@ from dewline.bounded import local_table
 from dewline.operators import scan as scanning
 from dewline.operators.asof import asof_join
 from dewline.operators.encoding import assign_sequence
+from dewline.operators.health import stuck_runs
 from dewline.operators.runs import find_runs
 from dewline.operators.scan import scan
 from dewline.operators.series import Fold, Frame, Series
 from dewline.operators.slicing import SLICE
-from dewline.session import setting
+from dewline.session import SHUFFLE_PARTITIONS_SETTING, setting
 from tests.builders import at, rows_of
 
 KEYS = ["hot"] * 6 + [None] * 3 + ["", *"abcdefgh"]
@@ -154,3 +155,30 @@ def test_a_third_of_all_rows_as_copies_is_combined_before_the_shuffle(spark):
     collapsed = series.collapse(table, F.expr("count(1) as copies"))
     assert series.slicing.heavy_ties
     assert collapsed.agg(F.max("copies"), F.count("copies")).first() == (30_000, 60_001)
+
+
+def test_more_readings_make_more_tasks_for_stuck_runs_rather_than_larger_ones(spark):
+    readings = spark.range(1_500_000).selectExpr(
+        "string(id div 500) as device_id",
+        "timestamp_seconds(id) as enqueued_time",
+        "double(id div 25) as temperature",
+        "50D as humidity",
+    )
+    with setting(spark, SHUFFLE_PARTITIONS_SETTING, "1"):
+        runs = stuck_runs(readings).select(F.spark_partition_id().alias("task"), "points")
+        tasks = runs.groupBy("task", "points").agg(F.sum("points").alias("held")).collect()
+    assert {task.points for task in tasks} == {25}
+    assert sum(task.held for task in tasks) == 1_500_000
+    assert max(task.held for task in tasks) < 600_000
+
+
+def test_rows_that_are_combined_before_the_shuffle_also_get_enough_tasks(spark):
+    table = spark.range(1_500_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 1000)) as key", "if(id % 3 = 0, 0, id) as time"
+    )
+    with setting(spark, SHUFFLE_PARTITIONS_SETTING, "1"):
+        series = Series.plan(table, ["key"], ["time"])
+        tasks = series.collapse(table).groupBy(F.spark_partition_id()).count().collect()
+    assert series.slicing.heavy_ties
+    assert sum(task["count"] for task in tasks) == 1_000_001
+    assert max(task["count"] for task in tasks) < 600_000
