@@ -42,19 +42,21 @@ class DropResends(CarryingJob):
         )
 
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
-        with cached(batch):
+        # Only the output needs whole messages. Cached, every other pass would read them as well.
+        with cached(batch.select("digest", *ARRIVAL_ORDER)) as digests:
             arrival = F.unix_micros("enqueued_time")
-            first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+            first, last = digests.agg(F.min(arrival), F.max(arrival)).first()
             front = carried.facts["front"] if carried else None
             require_order(first is None or front is None or first >= front)
             copies = batch
             if carried and first is not None:
                 # A remembered copy has no place in the log, so it sorts first among equal times.
                 recent = carried.rows.where(self._still_counts(first))
-                repeated = recent.join(batch.select("digest").distinct(), "digest", "semi")
+                repeated = recent.join(digests.select("digest").distinct(), "digest", "semi")
                 copies = batch.unionByName(repeated, allowMissingColumns=True)
-            compared = Series.plan(batch, ["digest"], ARRIVAL_ORDER).running(
-                copies, last_copy=Fold("nearest", "enqueued_time", Frame.BEFORE)
+            series = Series.plan(digests, ["digest"], ARRIVAL_ORDER)
+            compared = series.running(
+                series.partitioned(copies), last_copy=Fold("nearest", "enqueued_time", Frame.BEFORE)
             )
             is_resend = F.col("enqueued_time") <= add_seconds("last_copy", self.within_seconds)
             new = compared.where("log_offset is not null")
@@ -62,7 +64,7 @@ class DropResends(CarryingJob):
 
             front = front if last is None else last
             self.state.write(
-                _last_copies(batch, self._still_counts(front)),
+                _last_copies(digests, self._still_counts(front)),
                 batch_id,
                 carried,
                 lambda rows: _last_copies(rows, self._still_counts(front)),

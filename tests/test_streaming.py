@@ -12,6 +12,8 @@ from dewline.operators.commands import device_events
 from dewline.plans import ingestion_sql, live_sql
 from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
+from dewline.storage import cached
+from dewline.streaming import resends
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
 from dewline.streaming.merges import DeviceState, ReadingHours
 from dewline.streaming.per_device import AlertTransitions, LateReadings, LiveGate
@@ -179,6 +181,22 @@ def test_dropped_copies_renew_the_period_and_old_ones_are_forgotten(spark, inbox
     assert job.state.latest().rows.count() == 1
 
 
+def test_resends_are_dropped_without_caching_the_bodies(spark, inbox, monkeypatch):
+    cached_bytes = []
+
+    def measured(rows):
+        cached_bytes.append(rows.toArrow().nbytes)
+        return cached(rows)
+
+    monkeypatch.setattr(resends, "cached", measured)
+    bodies = [b"%04d" % n * 1000 for n in range(50)]
+    log = [envelope(n, body, n) for n, body in enumerate(bodies * 2)]
+    job = DropResends.in_new_folder(spark)
+    send(send(job, inbox, *log[:75]), inbox, *log[75:])
+    assert sorted(rows_of(job.read().select("log_offset", "body"))) == list(enumerate(bodies))
+    assert 0 < sum(cached_bytes) < 100 * len(log)
+
+
 def test_the_gate_counts_a_row_once_whose_copy_opens_the_next_batch(
     spark, fleet, tmp_path, either_way
 ):
