Shuffle a batch's readings once in live_alert_transitions

Symptom: With a hot device in a batch, live_alert_transitions shuffled that device's readings and looked up the carried state four times.
Evidence: Each of the three running steps rebuilt its whole input; on 1,016,875 messages that made 85 stages and four scans of the state.
Fix: Cache the readings once they are shuffled and joined to their state, keeping of each hot or cool run only the first few, which can change the alert, and the last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 840 s, shuffle 0.25 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.20 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2461 -> 2037 s, shuffle 1.54 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 34.94 -> 13.64 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 911 -> 872 s, shuffle 0.25 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.20 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,6 +6,7 @@ Batches must follow that order, or the job fails; within a batch the rows may co
 from __future__ import annotations
 
 from abc import abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -41,13 +42,23 @@ class PerDeviceJob(CarryingJob):
         The events have `carried`, the device's state before the batch; null for a new device.
         """
 
+    def condensed(self, events: DataFrame, series: Series) -> AbstractContextManager[DataFrame]:
+        """For the length of a block, the events that `trace` gets; by default all of them.
+
+        Each device's first and last event must stay, for the check of order and for the state.
+        """
+        return nullcontext(events)
+
     def advance(self, batch: DataFrame, carried: Snapshot | None, batch_id: int) -> None:
         with cached(batch):
             series = Series.plan(batch, ["device_id"], self.ORDER)
             events = self._with_carried_state(batch, series, carried)
-            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state", "position"])
-            with cached(self.trace(events, series).select(*needed)) as traced:
-                require_order(not carried or traced.where(f"{self._position} < position").isEmpty())
+            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state", "out_of_order"])
+            with (
+                self.condensed(events, series) as condensed,
+                cached(self.trace(condensed, series).select(*needed)) as traced,
+            ):
+                require_order(not carried or traced.where("out_of_order").isEmpty())
                 self._append(traced.where("emit"), batch_id, self.KEY)
                 states = traced.selectExpr("device_id", f"{self._position} as position", "state")
                 self.state.write(_latest(states), batch_id, carried, _latest)
@@ -62,13 +73,14 @@ class PerDeviceJob(CarryingJob):
         events = series.collapse(batch)
         if carried is None:
             return events.selectExpr(
-                "*", f"cast(null as {self.STATE}) as carried", f"{self._position} as position"
+                "*", f"cast(null as {self.STATE}) as carried", "false as out_of_order"
             )
         devices = batch.select("device_id").distinct()
         known = _latest(carried.rows.join(devices, "device_id", "semi"))
         attached = series.attach(events, known.withColumnRenamed("state", "carried"), "left")
         # The copy of a repeated row can open the next batch.
-        return attached.where(f"not position <=> {self._position}")
+        new = attached.where(f"not position <=> {self._position}")
+        return new.selectExpr("*", f"{self._position} < position as out_of_order").drop("position")
 
 
 def _latest(states: DataFrame) -> DataFrame:
@@ -172,9 +184,29 @@ class AlertTransitions(PerDeviceJob):
         readings = with_temperature(from_known_senders(stream))
         return readings.select("device_id", *ARRIVAL_ORDER, "temperature")
 
+    def condensed(self, events: DataFrame, series: Series) -> AbstractContextManager[DataFrame]:
+        """The events with `readings`, the number of readings that each stands for.
+
+        With a hot device, every step of `trace` would shuffle its input and look up the state
+        again, so that input is cached. Of a run of hot or of cool readings only the first
+        `confirmations` can change the alert; the run's last one stands for all the rest.
+        """
+        if not series.slicing:
+            return nullcontext(events.withColumn("readings", F.lit(1)))
+        deciding = max(self.confirmations, 1)
+        neighbours = series.window.rowsBetween(-deciding, 1)
+        all_agree = F.abs(F.expr("sum(if(alert, 1, -1))").over(neighbours)) == deciding + 2
+        run_ends = (
+            flag_alerts(events, threshold=self.threshold)
+            .withColumns({"mid_run": all_agree, "number": F.row_number().over(series.window)})
+            .where("not mid_run")
+        )
+        readings = F.col("number") - F.lag("number", default=0).over(series.window)
+        return cached(run_ends.select(*events.columns, readings.alias("readings")))
+
     def trace(self, events: DataFrame, series: Series) -> DataFrame:
         numbered = series.running(
-            flag_alerts(events, threshold=self.threshold), place=Fold("sum", "1")
+            flag_alerts(events, threshold=self.threshold), place=Fold("sum", "readings")
         )
         carried_streak = "if(carried.alert = alert, carried.streak, 0)"
         streak_start = f"coalesce(if(alert, last_cool, last_hot), -{carried_streak})"

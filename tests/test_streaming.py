@@ -12,7 +12,7 @@ from dewline.operators.commands import device_events
 from dewline.plans import ingestion_sql, live_sql
 from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
-from dewline.storage import cached
+from dewline.storage import cached, materialize
 from dewline.streaming import resends
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
 from dewline.streaming.merges import DeviceState, ReadingHours
@@ -197,6 +197,52 @@ def test_resends_are_dropped_without_caching_the_bodies(spark, inbox, monkeypatc
     assert 0 < sum(cached_bytes) < 100 * len(log)
 
 
+def runs_of_readings(*lengths):
+    """One device's messages, hot and cool by turns."""
+    values = [31 - run % 2 for run, length in enumerate(lengths) for _ in range(length)]
+    return [envelope(n, {"temperature": value}, n) for n, value in enumerate(values)]
+
+
+def test_alerts_of_a_hot_device_do_not_reread_the_state_at_every_step(
+    spark, inbox, hot_keys, monkeypatch
+):
+    files_per_step = []
+
+    def watched(rows):
+        files_per_step.append(rows.inputFiles())
+        return materialize(rows)
+
+    log = runs_of_readings(150, 150)
+    job = send(AlertTransitions.in_new_folder(spark), inbox, *log[:2])
+    monkeypatch.setattr("dewline.operators.series.materialize", watched)
+    changes = send(job, inbox, *log[2:]).read().select("log_offset", "transition")
+    assert sorted(rows_of(changes)) == [(2, "raised"), (152, "cleared")]
+    assert files_per_step and not any(files_per_step)
+
+
+@pytest.mark.parametrize(
+    ("confirmations", "offsets"),
+    [(1, [0, 200, 202, 203, 206, 210, 215]), (3, [2, 205, 208, 212, 217]), (30, [29])],
+)
+def test_alerts_count_runs_across_slices_batches_and_odd_rows(
+    spark, inbox, either_way, confirmations, offsets
+):
+    log = runs_of_readings(200, 2, 1, 3, 4, 5, 385)
+    # The damaged bodies are made up for the test.
+    odd = [
+        envelope(1000, None, 203.5),
+        envelope(1001, '{"temperature": NaN}', 206.5),
+        envelope(1002, '{"temperature": 3', 207.5),
+        envelope(1003, {"temperature": 40}, 210.5, None),
+    ]
+    job = AlertTransitions.in_new_folder(spark, confirmations=confirmations)
+    send(send(job, inbox, *log[:2]), inbox)
+    send(job, inbox, *log[1:], *log[195:220], *odd)
+    assert sorted(job.read().toArrow()["log_offset"].to_pylist()) == offsets
+    _, state = max(job.state.latest().rows.select("position", "state").collect())
+    assert state == (True, 385, True)
+
+
 def test_the_gate_counts_a_row_once_whose_copy_opens_the_next_batch(
     spark, fleet, tmp_path, either_way
 ):
@@ -294,6 +340,13 @@ def test_a_batch_out_of_order_stops_the_job_before_it_is_stored(spark, inbox, ki
     assert set(Path(job.target).iterdir()) == stored
 
 
+def test_an_old_reading_within_a_run_of_a_hot_device_stops_the_job(spark, inbox, hot_keys):
+    log = runs_of_readings(400)
+    job = send(AlertTransitions.in_new_folder(spark), inbox, log[6])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        send(job, inbox, *log[5:])
+
+
 @pytest.mark.parametrize("kind", [DropResends, LateReadings, LiveCounts, LiveDeviceCharts])
 def test_a_small_batch_writes_only_the_state_that_it_touches(spark, inbox, kind):
     job = kind.in_new_folder(spark)
