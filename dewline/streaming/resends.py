@@ -49,10 +49,12 @@ class DropResends(CarryingJob):
             front = carried.facts["front"] if carried else None
             require_order(first is None or front is None or first >= front)
             copies = batch
-            if carried and first is not None:
+            if front is not None and first is not None:
+                # One period after the front, every remembered copy has expired.
+                in_reach = digests.where(arrival <= front + self.within_seconds * MICROS)
                 # A remembered copy has no place in the log, so it sorts first among equal times.
                 recent = carried.rows.where(self._still_counts(first))
-                repeated = recent.join(digests.select("digest").distinct(), "digest", "semi")
+                repeated = recent.join(in_reach.select("digest").distinct(), "digest", "semi")
                 copies = batch.unionByName(repeated, allowMissingColumns=True)
             series = Series.plan(digests, ["digest"], ARRIVAL_ORDER)
             compared = series.running(

@@ -197,6 +197,34 @@ def test_resends_are_dropped_without_caching_the_bodies(spark, inbox, monkeypatc
     assert 0 < sum(cached_bytes) < 100 * len(log)
 
 
+def test_only_messages_within_a_period_of_the_state_are_looked_up_in_it(spark, inbox, monkeypatch):
+    frame, looked_up = type(spark.range(0)), []
+
+    def watched(rows, other, *arguments, join=frame.join):
+        looked_up.append(other.count())
+        return join(rows, other, *arguments)
+
+    job = send(DropResends.in_new_folder(spark), inbox, envelope(0, "a"), envelope(1, "b"))
+    later = [envelope(n, str(n), 8000 + n) for n in range(4, 50)]
+    monkeypatch.setattr(frame, "join", watched)
+    send(job, inbox, envelope(2, "a", 7200), envelope(3, "b", 7200.000001), *later)
+    assert sorted(job.read().toArrow()["log_offset"].to_pylist()) == [0, 1, *range(3, 50)]
+    assert looked_up == [1]
+
+
+def test_resends_with_null_fields_repeated_rows_and_empty_batches(spark, inbox):
+    def without_time(offset):
+        return offset, 0, None, *envelope(offset, "same")[3:]
+
+    job = send(DropResends.in_new_folder(spark), inbox)
+    send(job, inbox, without_time(0))
+    send(job, inbox, *[envelope(1, None, 0, None), envelope(2, "same", 0)] * 2)
+    send(job, inbox)
+    copies = [envelope(2, "same", 0), without_time(3), envelope(4, None, 7200, None)]
+    send(job, inbox, *copies, envelope(5, "", 7200, None), envelope(6, None, 14400, None))
+    assert sorted(job.read().toArrow()["log_offset"].to_pylist()) == [0, 1, 2, 3, 5]
+
+
 def runs_of_readings(*lengths):
     """One device's messages, hot and cool by turns."""
     values = [31 - run % 2 for run, length in enumerate(lengths) for _ in range(length)]
