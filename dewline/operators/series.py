@@ -96,13 +96,16 @@ class Series:
     tasks: int | None = None
 
     @classmethod
-    def plan(cls, profile: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def plan(
+        cls, profile: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+    ) -> Series:
         """The series, with the hot keys of `profile` cut into slices and enough tasks for its rows.
 
         `profile` is counted and sampled, so pass the cheapest table that is distributed like the
-        rows to come.
+        rows to come. If its number of rows is known, pass that as `total` to spare the count.
         """
-        total = profile.count()
+        if total is None:
+            total = profile.count()
         slicing = plan_slicing(profile, total, keys, order)
         return cls(tuple(keys), tuple(order), slicing, plan_tasks(profile.sparkSession, total))
 

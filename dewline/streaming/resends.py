@@ -45,7 +45,7 @@ class DropResends(CarryingJob):
         # Only the output needs whole messages. Cached, every other pass would read them as well.
         with cached(batch.select("digest", *ARRIVAL_ORDER)) as digests:
             arrival = F.unix_micros("enqueued_time")
-            first, last = digests.agg(F.min(arrival), F.max(arrival)).first()
+            total, first, last = digests.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
             front = carried.facts["front"] if carried else None
             require_order(first is None or front is None or first >= front)
             copies = batch
@@ -56,7 +56,7 @@ class DropResends(CarryingJob):
                 recent = carried.rows.where(self._still_counts(first))
                 repeated = recent.join(in_reach.select("digest").distinct(), "digest", "semi")
                 copies = batch.unionByName(repeated, allowMissingColumns=True)
-            series = Series.plan(digests, ["digest"], ARRIVAL_ORDER)
+            series = Series.plan(digests, ["digest"], ARRIVAL_ORDER, total)
             compared = series.running(
                 series.partitioned(copies), last_copy=Fold("nearest", "enqueued_time", Frame.BEFORE)
             )

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from dewline.operators.asof import MERGED_ORDER
 from dewline.operators.commands import device_events
+from dewline.operators.slicing import plan_tasks
 from dewline.plans import ingestion_sql, live_sql
 from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
@@ -212,6 +214,18 @@ def test_only_messages_within_a_period_of_the_state_are_looked_up_in_it(spark, i
     assert looked_up == [1]
 
 
+def test_resends_size_their_tasks_without_a_separate_count(spark, inbox):
+    frame, log = type(spark.range(0)), [envelope(n, "same", n) for n in range(5)]
+    with (
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+        mock.patch("dewline.operators.series.plan_tasks", wraps=plan_tasks) as sizing,
+    ):
+        job = send(DropResends.in_new_folder(spark), inbox, *log)
+    count.assert_not_called()
+    sizing.assert_called_once_with(mock.ANY, len(log))
+    assert rows_of(job.read().select("log_offset")) == [(0,)]
+
+
 def test_resends_with_null_fields_repeated_rows_and_empty_batches(spark, inbox):
     def without_time(offset):
         return offset, 0, None, *envelope(offset, "same")[3:]
