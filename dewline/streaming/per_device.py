Cache only the traced rows that live_alert_transitions uses

Symptom: live_alert_transitions and the other per-device jobs cached every traced row and scanned them all for the order check, the output and the state.
Evidence: Those passes need only emitted rows, rows out of order and each device's last row; on about 100,000 messages without a hot device the job read 25 MB from its caches.
Fix: Mark each device's last row in the window that runs anyway, and filter before caching.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 840 s, shuffle 0.25 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.20 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2461 -> 2037 s, shuffle 1.54 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 34.94 -> 13.64 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 911 -> 872 s, shuffle 0.25 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.20 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -53,10 +53,9 @@ class PerDeviceJob(CarryingJob):
         with cached(batch):
             series = Series.plan(batch, ["device_id"], self.ORDER)
             events = self._with_carried_state(batch, series, carried)
-            needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state", "out_of_order"])
             with (
                 self.condensed(events, series) as condensed,
-                cached(self.trace(condensed, series).select(*needed)) as traced,
+                cached(self._outcome(condensed, series)) as traced,
             ):
                 require_order(not carried or traced.where("out_of_order").isEmpty())
                 self._append(traced.where("emit"), batch_id, self.KEY)
@@ -67,6 +66,13 @@ class PerDeviceJob(CarryingJob):
     def _position(self) -> str:
         return f"struct({', '.join(self.ORDER)})"
 
+    def _outcome(self, events: DataFrame, series: Series) -> DataFrame:
+        """The traced rows that are output, are out of order, or can hold a device's final state."""
+        is_last = F.lead(F.lit(False), default=True).over(series.window)
+        traced = self.trace(events.withColumn("is_last", is_last), series)
+        needed = dict.fromkeys([*self.columns, *self.ORDER, "emit", "state", "out_of_order"])
+        return traced.where("emit or out_of_order or is_last").select(*needed)
+
     def _with_carried_state(
         self, batch: DataFrame, series: Series, carried: Snapshot | None
     ) -> DataFrame:

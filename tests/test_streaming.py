@@ -15,7 +15,7 @@ from dewline.plans import ingestion_sql, live_sql
 from dewline.schemas import ARRIVAL_ORDER, TABLES
 from dewline.sources.tables import Fleet
 from dewline.storage import cached, materialize
-from dewline.streaming import resends
+from dewline.streaming import per_device, resends
 from dewline.streaming.dashboard import LiveCounts, LiveDeviceCharts, LiveFeed
 from dewline.streaming.merges import DeviceState, ReadingHours
 from dewline.streaming.per_device import AlertTransitions, LateReadings, LiveGate
@@ -262,6 +262,21 @@ def test_alerts_of_a_hot_device_do_not_reread_the_state_at_every_step(
     assert files_per_step and not any(files_per_step)
 
 
+def test_alerts_keep_only_the_traced_rows_that_they_store(spark, inbox, monkeypatch):
+    cached_rows = []
+
+    def measured(rows):
+        cached_rows.append(rows.count())
+        return cached(rows)
+
+    monkeypatch.setattr(per_device, "cached", measured)
+    log = runs_of_readings(3, *[2] * 49)
+    job = send(AlertTransitions.in_new_folder(spark), inbox, *log)
+    assert rows_of(job.read().select("log_offset", "transition")) == [(2, "raised")]
+    assert job.state.latest().rows.first().state == (False, 2, True)
+    assert cached_rows == [len(log), 2]
+
+
 @pytest.mark.parametrize(
     ("confirmations", "offsets"),
     [(1, [0, 200, 202, 203, 206, 210, 215]), (3, [2, 205, 208, 212, 217]), (30, [29])],
